@@ -45,6 +45,11 @@ def name_at(names: Sequence[str], position: Column | str) -> Column:
     return F.get(F.lit(list(names)), as_column(position))
 
 
+def record_digest(columns: Sequence[str]) -> Column:
+    """The SHA-256 of some columns: 32 bytes that are equal for equal values, null included, and otherwise differ."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*(F.col(name).alias(str(no)) for no, name in enumerate(columns)))), 256))
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.models.terms import MAX_TERMS, Condition, Term
-from tabwright.session import checkpoint, collect_bounded, scratch_folder
+from tabwright.session import checkpoint, collect_bounded
+from tabwright.sources.locations import Location
 from tabwright.specs import BoostingSpec
 
 # Candidate thresholds per feature. Amounts that are mostly zero need many to get any among the rest.
@@ -49,7 +50,7 @@ def grow_ensemble(prepared: DataFrame, spec: BoostingSpec, seed: int = 42) -> GB
 
 def ensemble_terms(spark: SparkSession, ensemble: GBTClassificationModel, features: Sequence[str]) -> tuple[Term, ...]:
     """One term per leaf. Python can see the nodes of a Spark ML model only in its saved form."""
-    saved = scratch_folder(spark, "ensemble")
+    saved = f"{Location.temporary(spark, 'ensemble')}/model"
     ensemble.save(saved)
     trees: dict[int, dict[int, Row]] = {}
     for tree_id, node in collect_bounded(spark.read.parquet(f"{saved}/data"), 2 * MAX_TERMS, "tree nodes"):

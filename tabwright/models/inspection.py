@@ -1,25 +1,50 @@
-"""Looking into a fitted model: how its loss develops tree by tree, and which features it leans on.
+"""Looking into a fitted model: whether it answers at all, how its loss develops, and which features it leans on.
 
 The input has finite features and the boolean ``actual``. Tasks reduce their rows to a few sums, and only those
 are aggregated.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.models.scoring import FeatureBatch
-from tabwright.models.terms import Model
+from tabwright.functions.values import all_finite
+from tabwright.models.scoring import FeatureBatch, predict_each
+from tabwright.models.terms import Model, usable_models
 from tabwright.operators.splitting import SEED, random_draw
-from tabwright.session import ship_library
+from tabwright.session import ship_library, small_table
 
 _ROWS_PER_BLOCK = 2048
 
 
+def smoke_test(
+    examples: DataFrame, models: Sequence[Model], features: Sequence[str], margin_models: Collection[str] = ()
+) -> DataFrame:
+    """Per model: whether it can be used, gives a finite score for every row, and tells rows apart at all.
+
+    A model is ``intact`` if it answers every row, and ``one_class_only`` if it answers them all alike.
+    """
+    usable, defects = usable_models(models, features)
+    listed = small_table(
+        examples.sparkSession,
+        [(model.name, len(model.terms), defects.get(model.name)) for model in models],
+        "model_name string, n_terms bigint, defect string",
+    )
+    scored = predict_each(examples, usable, margin_models).where(all_finite("margin"))
+    answers = scored.groupBy("model_name").agg(
+        F.count("*").alias("n_scored"), F.expr("count_if(margin > 0) as n_high"), F.var_pop("score").alias("score_variance")
+    )
+    # One row per model.
+    checked = listed.join(F.broadcast(answers), "model_name", "left").fillna(0, ["n_scored", "n_high"])
+    return checked.withColumn("n_rows", F.lit(examples.count()).cast("bigint")).selectExpr(
+        "*", "defect is null and n_scored = n_rows as intact", "n_high in (0, n_scored) as one_class_only"
+    )
+
+
 def loss_curve(examples: DataFrame, model: Model) -> DataFrame:
     """Per ``split`` and ``tree_no``: the log loss and accuracy of the model cut off after that tree."""
     ship_library()

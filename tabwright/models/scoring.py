@@ -5,6 +5,7 @@ JVM's limit on the size of a method and run slower than this.
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +30,34 @@ class FeatureBatch:
     def from_arrow(cls, batch: pa.RecordBatch | pa.Table, features: Iterable[str]) -> "FeatureBatch":
         return cls({name: batch[name].to_numpy(zero_copy_only=False) for name in features}, batch.num_rows)
 
-    def margin(self, terms: Iterable[Term]) -> np.ndarray:
+    def margin(self, terms: Sequence[Term]) -> np.ndarray:
         """The sum of the terms for every row."""
         total = np.zeros(self.n_rows)
+        constants = [term for term in terms if term.feature is None]
+        # Which of eight terms apply fits into a byte, and one look-up of their sum replaces eight additions.
+        for start in range(0, len(constants), 8):
+            pattern, sums = np.zeros(self.n_rows, np.uint8), np.zeros(1)
+            for term in constants[start : start + 8]:
+                pattern += pattern
+                pattern += self._applies(term)
+                sums = np.add.outer(sums, (0.0, term.weight)).ravel()
+            total += sums.take(pattern)
         with np.errstate(invalid="ignore", over="ignore"):
             for term in terms:
-                applies = True
-                for condition in term.conditions:
-                    applies = self._holds(condition) if applies is True else applies & self._holds(condition)
-                weight = applies * term.weight
-                total += weight if term.feature is None else weight * self.columns[term.feature]
+                if term.feature is not None:
+                    total += self._applies(term) * term.weight * self.columns[term.feature]
         return total
 
+    def _applies(self, term: Term) -> np.ndarray:
+        """1 for the rows that meet all conditions of the term, and 0 for the others."""
+        return reduce(np.bitwise_and, map(self._holds, term.conditions)) if term.conditions else np.ones(1, np.uint8)
+
     def _holds(self, condition: Condition) -> np.ndarray:
         if condition not in self._tested:
             feature, above, up_to = condition
             values = self.columns[feature]
             low, high = -np.inf if above is None else above, np.inf if up_to is None else up_to
-            self._tested[condition] = (values > low) & (values <= high)
+            self._tested[condition] = ((values > low) & (values <= high)).view(np.uint8)
         return self._tested[condition]
 
 

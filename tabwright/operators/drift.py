@@ -15,6 +15,8 @@ from tabwright.specs import TableSpec
 # An empty bin counts with this share, which keeps the logarithm of the stability index finite.
 MIN_SHARE = 0.0001
 
+_PRESENT = "if(value is null, 0, n)"
+
 
 def _counts_by_split(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     compared = rows.where("split in ('train', 'test')").withColumn("_is_train", F.col("split") == "train")
@@ -70,9 +72,9 @@ def category_distance(counts: DataFrame, baseline_counts: DataFrame, by: str) ->
     )
     baseline_sizes = baseline.groupBy("feature").agg(F.sum("n_base").alias("base_size"))
     matched = (
-        lookup(counts, baseline, ["feature", "value"], "left")
+        lookup(counts, baseline, ["value", "feature"], "left")
         .join(F.broadcast(baseline_sizes), "feature", "left")
-        .withColumns({"present": F.expr("if(value is null, 0, n)"), "n_base": F.expr("coalesce(n_base, 0)")})
+        .withColumns({"present": F.expr(_PRESENT), "n_base": F.expr("coalesce(n_base, 0)")})
     )
     gaps = "sum(abs(try_divide(present, present_total) - n_base / base_size))"
     left_over = "(max(base_size) - sum(n_base)) / max(base_size)"
@@ -96,23 +98,17 @@ def numeric_distance(counts: DataFrame, baseline_counts: DataFrame, by: str) ->
     Both inputs come from ``value_counts``. The gap between the two distribution functions peaks at one of the
     group's own values or just below it, so the baseline is read off only there and never copied per group.
     """
-    # The baseline enters the common order twice, just before the groups' equal values and just after them.
-    baseline = baseline_counts.where("value is not null").selectExpr(
-        "feature", "value", "stack(2, 0, n, 0L, 2, 0L, n) as (step, base_up_to, base_below)"
-    )
-    merged = counts.withColumn("step", F.lit(1)).unionByName(baseline, allowMissingColumns=True)
-    placed = (
-        running_totals(merged, ["feature"], ["value", "step", by], sums=["base_up_to", "base_below"])
-        .where("step = 1")
-        .select(
-            by,
-            "feature",
-            "value",
-            F.expr("if(value is null, 0, n) as present"),
-            F.expr("try_divide(base_up_to_before, base_up_to_total) as share_up_to"),
-            F.expr("try_divide(base_below_before, base_below_total) as share_below"),
-        )
+    counts = checkpoint(counts)
+    baseline = baseline_counts.withColumnRenamed("n", "n_base")
+    values = counts.selectExpr("feature", "value", "0L as n_base").unionByName(baseline).where("value is not null")
+    steps = values.groupBy("feature", "value").agg(F.sum("n_base").alias("n_base"))
+    shares = running_totals(steps, ["feature"], ["value"], sums=["n_base"]).select(
+        "feature",
+        "value",
+        F.expr("try_divide(n_base_before + n_base, n_base_total) as share_up_to"),
+        F.expr("try_divide(n_base_before, n_base_total) as share_below"),
     )
+    placed = lookup(counts, shares, ["value", "feature"], "left").withColumn("present", F.expr(_PRESENT))
     gap_at = "abs(try_divide(present_before + present, present_total) - share_up_to)"
     gap_below = "abs(try_divide(present_before, present_total) - share_below)"
     return (

@@ -1,7 +1,7 @@
 """Duplicate records and repeated versions.
 
-Rows are compared on their values, not on hashes, and null equals null. Every operator aggregates before it
-shuffles, so a record with millions of copies leaves each task as one row.
+Null equals null. Every operator aggregates before it shuffles, so a record with millions of copies leaves each
+task as one row. Those that do not return the records shuffle their SHA-256 digests instead.
 """
 
 from collections.abc import Sequence
@@ -9,8 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.values import record_digest
 from tabwright.operators.joins import lookup
+from tabwright.operators.labelling import attach_labels, clean_labels
 from tabwright.session import checkpoint
+from tabwright.sources.tables import stage_table
 
 
 def keep_first(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,28 +28,43 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
-def count_duplicates(labelled: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``duplicates``, the rows that repeat another in ``columns`` and ``income``, and ``n_unlabelled``."""
-    copies = labelled.groupBy(*by, *columns, "income").agg(F.count("*").alias("_copies"))
+def digested(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace ``columns`` by their ``digest``."""
+    return rows.withColumn("digest", record_digest(columns)).drop(*columns)
+
+
+def count_duplicates(
+    features: DataFrame, labels: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per group: ``duplicates``, the rows that repeat another in ``columns`` and raw label, and ``n_unlabelled``."""
+    copies = attach_labels(digested(features, columns), labels).groupBy("digest", "income", *by).count()
     return copies.groupBy(*by).agg(
-        F.expr("coalesce(sum(_copies - 1), 0) as duplicates"),
-        F.expr("coalesce(sum(if(income is null, _copies, 0)), 0) as n_unlabelled"),
+        F.expr("coalesce(sum(count - 1), 0) as duplicates"),
+        F.expr("coalesce(sum(if(income is null, count, 0)), 0) as n_unlabelled"),
     )
 
 
-def repeated_groups(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per set of two or more equal rows: its values, its extent and the deliveries it came in."""
-    groups = rows.groupBy(*columns).agg(
+def repeated_groups(features: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per set of rows that are equal in ``columns`` and raw label: its extent, deliveries and label."""
+    labelled = attach_labels(digested(features, columns), labels)
+    groups = labelled.groupBy("digest", "income").agg(
         F.min("row_id").alias("first_row_id"),
         F.max("row_id").alias("last_row_id"),
         F.count("*").alias("n_rows"),
         F.count_distinct("batch_id").alias("n_batches"),
     )
-    return groups.where("n_rows > 1")
+    return groups.where("n_rows > 1").select("first_row_id", "last_row_id", "n_rows", "n_batches", "income")
 
 
-def dropped_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``row_id`` of every row that :func:`keep_first` drops, with the ``kept_row_id`` that stands for it."""
-    groups = rows.groupBy(*columns).agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("_copies"))
-    members = lookup(rows, groups.where("_copies > 1"), columns, null_safe=True)
-    return checkpoint(members.where("row_id > kept_row_id").select("row_id", "kept_row_id"))
+def dropped_rows(features: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row that :func:`keep_first` drops, the row kept in its place, and the cleaned labels of both."""
+    records = stage_table(digested(features, columns).select("row_id", "digest"), "digests")
+    groups = records.groupBy("digest").agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("n_rows"))
+    members = lookup(records, groups.where("n_rows > 1"), ["digest"])
+    dropped = checkpoint(members.where("row_id > kept_row_id").select("row_id", "kept_row_id"))
+    cleaned = clean_labels(labels, "label")
+    return (
+        lookup(dropped, cleaned.toDF("kept_row_id", "kept_label"), ["kept_row_id"], "left")
+        .join(cleaned, "row_id", "left")
+        .selectExpr("row_id", "kept_row_id", "label", "kept_label", "(label != kept_label) is true as label_conflict")
+    )

@@ -13,7 +13,7 @@ from tabwright.functions.values import count_true, quoted
 from tabwright.operators.fitting import CategoryStatistics, category_modes, numeric_state
 from tabwright.operators.joins import broadcast_limit, fits_broadcast
 from tabwright.operators.reshape import value_counts
-from tabwright.session import checkpoint, concurrently
+from tabwright.session import checkpoint, concurrently, small_table
 from tabwright.sources.locations import Location, locate
 from tabwright.sources.tables import read_table, write_tables
 from tabwright.specs import EncodingSpec
@@ -98,6 +98,19 @@ class FeatureEncoder:
             **settings,
         )
 
+    def parameters(self) -> DataFrame:
+        """The whole state as one table of ``feature``, ``parameter``, ``category`` and ``value``, for review and diffs."""
+        scalars = [(name, "mean", None, mean) for name, mean in self.means.items()]
+        scalars += [(name, "scale", None, scale) for name, scale in self.scales.items()]
+        scalars += [(name, "mode", mode, None) for name, mode in self.modes.items()]
+        scalars += [(name, "fallback", None, self._fallback(name)) for name in self.encoding.text]
+        ddl = "feature string, parameter string, category string, value double"
+        return (
+            small_table(self.category_codes.sparkSession, scalars, ddl)
+            .union(self.category_codes.selectExpr("feature", "'code'", "category", "double(code)"))
+            .union(self.target_encoding.selectExpr("feature", "'rate'", "category", "encoded_value"))
+        )
+
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return ``keep``, which should identify a row, and the encoded features. Works on streams too.
 
@@ -106,15 +119,20 @@ class FeatureEncoder:
         filled = rows.select(*keep, *self.encoding.features).withColumns(_filled(self.means, self.modes))
         encoded = {name: (F.col(name) - self.means[name]) / self.scales[name] for name in self.encoding.scaled}
         encoded |= {name: F.log1p(name) for name in self.encoding.logged}
-        for name in self.encoding.text:
-            fallback = UNKNOWN_CODE if name in self.encoding.ordinal else self.positive_rate
-            encoded[name] = F.coalesce(f"_{name}_value", F.lit(fallback))
+        for no, name in enumerate(self.encoding.text):
+            encoded[name] = F.coalesce(f"_value_{no}", F.lit(self._fallback(name)))
         return self._look_up(filled, keep).select(*keep, *(value.alias(name) for name, value in encoded.items()))
 
+    def _fallback(self, feature: str) -> float:
+        return UNKNOWN_CODE if feature in self.encoding.ordinal else self.positive_rate
+
     @cached_property
     def _dictionary(self) -> DataFrame:
-        codes = self.category_codes.selectExpr("feature", "category", "n_rows", "double(code) as value")
-        return codes.union(self.target_encoding.select("feature", "category", "n_rows", "encoded_value"))
+        """Both dictionaries under the key ``<feature number>=<category>``, so that one broadcast serves all features."""
+        codes = self.category_codes.selectExpr("feature", "category", "n_rows", "double(code) as _found")
+        entries = codes.union(self.target_encoding.select("feature", "category", "n_rows", "encoded_value"))
+        feature_no = F.array_position(F.lit(self.encoding.text), F.col("feature")) - 1
+        return entries.select(F.concat(feature_no, F.lit("="), "category").alias("_key"), "_found", "n_rows")
 
     @cached_property
     def _frequent_entries(self) -> DataFrame:
@@ -122,33 +140,28 @@ class FeatureEncoder:
         if fits_broadcast(self._dictionary):
             return self._dictionary
         room = broadcast_limit(self._dictionary.sparkSession) // _BROADCAST_ENTRY_BYTES
-        short = self._dictionary.where(F.octet_length("category") <= _BROADCAST_ENTRY_BYTES)
-        return checkpoint(short.orderBy(F.desc("n_rows"), "feature", "category").limit(room))
+        short = self._dictionary.where(F.octet_length("_key") <= _BROADCAST_ENTRY_BYTES)
+        return checkpoint(short.orderBy(F.desc("n_rows"), "_key").limit(room))
 
     def _look_up(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Add ``_<feature>_value`` for every text feature. Only rows that hold a rare category are shuffled."""
-        for name in self.encoding.text:
-            rows = rows.join(F.broadcast(_entries(self._frequent_entries, name, f"_{name}_value")), name, "left")
+        """Add ``_value_<number>`` for every text feature. Only rows that hold a rare category are shuffled."""
+        keys = {f"_value_{no}": F.concat(F.lit(f"{no}="), name) for no, name in enumerate(self.encoding.text)}
+        frequent = F.broadcast(self._frequent_entries.drop("n_rows"))
+        for value, key in keys.items():
+            rows = rows.join(frequent, key == F.col("_key"), "left").drop("_key").withColumnRenamed("_found", value)
         if self._frequent_entries is self._dictionary:
             return rows
 
-        resolved = F.expr(" and ".join(f"{quoted(f'_{name}_value')} is not null" for name in self.encoding.text))
+        resolved = F.expr(" and ".join(f"{value} is not null" for value in keys))
         rest = rows.where(~resolved)
-        for name in self.encoding.text:
-            value = f"_{name}_value"
+        for value, key in keys.items():
             # A cell that has its value joins on a scattered key that matches nothing, not on its common category.
-            wanted = F.when(F.isnull(value), F.concat(F.lit("="), name)).otherwise(F.hex(F.xxhash64(*identity)))
-            rare = _entries(self._dictionary, name, "_rare").select(F.concat(F.lit("="), name).alias("_key"), "_rare")
-            rest = rest.withColumn("_key", wanted).join(rare, "_key", "left")
-            rest = rest.withColumn(value, F.coalesce(value, "_rare")).drop("_key", "_rare")
+            wanted = F.when(F.isnull(value), key).otherwise(F.hex(F.xxhash64(*identity)))
+            rest = rest.join(self._dictionary.drop("n_rows"), wanted == F.col("_key"), "left")
+            rest = rest.withColumn(value, F.coalesce(value, "_found")).drop("_key", "_found")
         return rows.where(resolved).unionByName(rest)
 
 
-def _entries(dictionary: DataFrame, feature: str, value_name: str) -> DataFrame:
-    entries = dictionary.where(F.col("feature") == feature)
-    return entries.select(F.col("category").alias(feature), F.col("value").alias(value_name))
-
-
 def fill_undefined_logs(encoded: DataFrame, encoding: EncodingSpec) -> DataFrame:
     """Treat an amount too negative to have a logarithm as zero, so that the row can still be trained on or scored."""
     return encoded.fillna(0.0, list(encoding.logged))

@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.errors import InputError
 from tabwright.functions.labels import POSITIVE
 from tabwright.functions.values import quoted
+from tabwright.operators.joins import attach_summary
 from tabwright.operators.reshape import for_every_feature, value_counts
 from tabwright.operators.running import number_rows
+from tabwright.operators.splitting import assign_folds
 from tabwright.session import checkpoint
 from tabwright.specs import EncodingSpec
 
@@ -47,6 +50,17 @@ def category_modes(counts: DataFrame, features: Sequence[str]) -> DataFrame:
     return for_every_feature(modes, features, counts=["n_mode", "n_missing", "n_categories"])
 
 
+def smoothed_rate(n_positive: Column, n_rows: Column, prior: Column) -> Column:
+    """A category's positive rate, shrunk towards the ``prior`` rate of all rows.
+
+    The shrinkage is empirical Bayes (Micci-Barreca, 2001): the smaller a category and the more mixed its
+    labels, the less its own rate counts.
+    """
+    rate = F.try_divide(n_positive, n_rows)
+    own_weight, prior_weight = prior * (1 - prior) * n_rows, rate * (1 - rate)
+    return F.coalesce(F.try_divide(own_weight * rate + prior_weight * prior, own_weight + prior_weight), prior)
+
+
 @dataclass(frozen=True)
 class CategoryStatistics:
     """The modes of some text features, and their categories' counts once the gaps are filled with those modes.
@@ -77,24 +91,42 @@ class CategoryStatistics:
         return coded.select("feature", "category", "code", "n_rows")
 
     def target_encoding(self, features: Sequence[str]) -> DataFrame:
-        """Each category's positive rate, shrunk towards the overall rate, which is also the ``default_value``.
-
-        The shrinkage is empirical Bayes (Micci-Barreca, 2001): the smaller a category and the more mixed its
-        labels, the less its own rate counts.
-        """
+        """Each category's :func:`smoothed_rate`, and the overall rate as the ``default_value`` for unseen ones."""
         counts = self._only(features)
+        # One row per feature.
         overall = counts.groupBy("feature").agg(F.expr("sum(n_positive) / sum(n_rows) as default_value"))
-        prior, rate = F.col("default_value"), F.expr("n_positive / n_rows")
-        own_weight, prior_weight = prior * (1 - prior) * F.col("n_rows"), rate * (1 - rate)
-        blend = F.try_divide(own_weight * rate + prior_weight * prior, own_weight + prior_weight)
+        rate = smoothed_rate(F.col("n_positive"), F.col("n_rows"), F.col("default_value"))
         return counts.join(F.broadcast(overall), "feature").select(
-            "feature", "category", "n_rows", "n_positive", F.coalesce(blend, prior).alias("encoded_value"), prior
+            "feature", "category", "n_rows", "n_positive", rate.alias("encoded_value"), "default_value"
         )
 
     def _only(self, features: Sequence[str]) -> DataFrame:
         return self.counts.where(F.col("feature").isin(list(features)))
 
 
+def out_of_fold_rates(train: DataFrame, feature: str, n_folds: int = 5) -> DataFrame:
+    """Target-encode each train row from the other folds only, so that its own label cannot leak into its value.
+
+    Returns ``row_id``, ``fold``, the filled ``category`` and ``encoded_value``.
+    """
+    mode = category_modes(value_counts(train, [feature]), [feature]).first().mode_value
+    if mode is None:
+        raise InputError(f"The train rows have no value for {feature}.")
+    category, actual = F.coalesce(feature, F.lit(mode)), F.col("income").eqNullSafe(POSITIVE)
+    rows = assign_folds(train.select("row_id", category.alias("category"), actual.alias("actual")), "actual", n_folds)
+    cells = checkpoint(rows.groupBy("category", "fold").agg(F.count("*").alias("n"), F.count_if("actual").alias("high")))
+
+    def in_other_folds(name: str, *keys: str) -> Column:
+        """These windows span one row per fold."""
+        return F.sum(name).over(Window.partitionBy(*keys)) - F.col(name)
+
+    folds = cells.groupBy("fold").agg(F.sum("n").alias("n"), F.sum("high").alias("high"))
+    priors = folds.select("fold", F.try_divide(in_other_folds("high"), in_other_folds("n")).alias("prior"))
+    rate = smoothed_rate(in_other_folds("high", "category"), in_other_folds("n", "category"), F.col("prior"))
+    rates = cells.join(F.broadcast(priors), "fold").select("category", "fold", rate.alias("encoded_value"))
+    return attach_summary(rows, rates, ["category", "fold"]).select("row_id", "fold", "category", "encoded_value")
+
+
 def unknown_categories(records: DataFrame, train: DataFrame, features: Sequence[str]) -> DataFrame:
     """The non-null values of ``records`` that no train row has in that feature, and where they occur."""
     measures = [F.count("*").alias("n"), F.min("row_id").alias("row_id")]

@@ -49,30 +49,21 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key_hash for row in hottest.collect()]
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    null_safe: bool = False,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner- or left-join ``rows`` to a ``table`` of any size that has at most one row per key.
 
-    Rows with a hot key are never shuffled: they meet a broadcast of the few table rows for those keys.
-    All other rows take the ordinary join.
+    Rows with a hot key are never shuffled: they meet a broadcast of the table's rows for those keys, of which
+    there are at most a thousand. All other rows take the ordinary join. Finding the hot keys reads the key
+    columns of ``rows`` once more, so pass a scan or a checkpoint rather than a costly plan.
     """
-
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        return join_null_safe(left, right, keys, how) if null_safe else left.join(right, list(keys), how)
-
     hashes = hot_key_hashes(rows, keys)
     if not hashes:
-        return join(rows, table)
+        return rows.join(table, list(keys), how)
     # Equal keys hash equally only if their types agree.
-    types = dict(table.dtypes)
-    is_hot = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys)).isin(hashes)
-    hot = join(rows.where(is_hot), F.broadcast(table.where(is_hot)))
-    return hot.unionByName(join(rows.where(~is_hot), table.where(~is_hot)))
+    types = dict(rows.dtypes)
+    is_hot = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).isin(hashes)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how)
+    return hot.unionByName(rows.where(~is_hot).join(table, list(keys), how))
 
 
 def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:

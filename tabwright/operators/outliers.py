@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.values import quoted
+from tabwright.functions.values import name_at, quoted
 from tabwright.operators.joins import attach_summary
 from tabwright.operators.quantiles import quantiles, rank_values
 from tabwright.operators.reshape import for_every_feature
@@ -30,6 +30,7 @@ def fence_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: exact quartiles, the fences, and how many values lie below and above them. One scan."""
     ranked = rank_values(rows, columns)
     fences = _exact_fences(ranked)
+    # The fences are one row per column.
     summary = (
         ranked.join(F.broadcast(fences), "feature")
         .groupBy(*fences.columns)
@@ -69,12 +70,16 @@ def estimated_fence_summary(rows: DataFrame, columns: Sequence[str], rank_error:
 
 def outlying_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every outlying cell: ``row_id``, ``column_name``, ``cell_value`` and its ``side``, low or high."""
-    fences = _exact_fences(rank_values(rows, columns)).withColumnRenamed("feature", "column_name")
-    return (
-        rows.unpivot("row_id", list(columns), "column_name", "cell_value")
-        .join(F.broadcast(fences), "column_name")
-        .where("cell_value not between lower_fence and upper_fence and not isnan(cell_value)")
-        .selectExpr("row_id", "column_name", "cell_value", "if(cell_value < lower_fence, 'low', 'high') as side")
+    fences = _exact_fences(rank_values(rows, columns)).select("feature", F.array("lower_fence", "upper_fence"))
+    bounds = dict.fromkeys(columns, (None, None)) | dict(fences.collect())
+    lower, upper = (F.lit(list(ends)).cast("array<double>")[F.col("position")] for ends in zip(*bounds.values(), strict=True))
+    value = F.col("cell_value")
+    cells = rows.select("row_id", F.posexplode(F.array(*columns)).alias("position", "cell_value"))
+    return cells.where(~value.between(lower, upper) & ~F.isnan(value)).select(
+        "row_id",
+        name_at(columns, "position").alias("column_name"),
+        value,
+        F.when(value < lower, "low").otherwise("high").alias("side"),
     )
 
 

@@ -45,7 +45,7 @@ def final_outcomes(log: DataFrame, labels: DataFrame) -> DataFrame:
     last = F.max(F.struct("scored_at", "predicted"))["predicted"]
     final = (
         with_truth(log, labels, "left")
-        .groupBy(*RUN_AND_MODEL, "row_id", "truth")
+        .groupBy("row_id", *RUN_AND_MODEL, "truth")
         .agg(last.alias("predicted"), F.count("*").alias("n_attempts"))
         .withColumns({"actual": is_positive("truth"), "called": is_positive("predicted")})
     )
@@ -59,7 +59,7 @@ def head_to_head(outcomes: DataFrame, baseline_model: str) -> DataFrame:
     """From :func:`final_outcomes`: who is right where a model and the baseline model judged the same record of a run."""
     is_baseline = F.col("model_name") == baseline_model
     # A record has at most one final prediction per model in a run, so this window is tiny.
-    baseline_right = F.max(F.when(is_baseline, F.col("is_right"))).over(Window.partitionBy("run_id", "row_id"))
+    baseline_right = F.max(F.when(is_baseline, F.col("is_right"))).over(Window.partitionBy("row_id", "run_id"))
     matches = (
         outcomes.withColumn("is_right", F.expr("actual = called"))
         .where("is_right is not null")
@@ -125,29 +125,30 @@ def log_integrity(log: DataFrame, records: DataFrame, model_names: Sequence[str]
 def predictions_before_labels(predictions: DataFrame, messages: DataFrame, max_delay_days: int) -> DataFrame:
     """Per label message and model: the predictions on its record in the days up to it, and how many were right.
 
-    ``predictions`` counts ``n_calls`` and ``n_high`` per record, model and ``scored_at``; ``messages`` has
-    ``message_id``, ``row_id``, ``sent_at`` and ``actual``. A busy record would yield a vast number of pairs, so
-    none are formed. Each prediction opens and later closes on its record's timeline, and a message reads off
-    the running total of those that are open at its time.
+    Both inputs have ``row_id`` and ``moment``; predictions also ``model_name`` and ``called``, and messages
+    ``message_id`` and ``actual``. A busy record would yield a vast number of pairs, so none are formed. Each
+    prediction opens and later closes on its record's timeline, and a message reads off the running total of
+    those that are open at its moment.
     """
-    models = predictions.groupBy("row_id").agg(F.collect_set("model_name").alias("model_names"))
-    questions = lookup(messages, models, ["row_id"]).selectExpr(
-        "row_id", "explode(model_names) as model_name", "sent_at as moment", "1 as step", "message_id", "actual"
+    calls = checkpoint(
+        lookup(predictions, messages.select("row_id").distinct(), ["row_id"])
+        .groupBy("row_id", "model_name", "moment")
+        .agg(F.count("*").alias("n_calls"), F.count_if("called").alias("n_high"))
     )
-    # At equal times a prediction opens (step 0) before a message (1) and closes (2) after it: both ends count.
-    closing = f"scored_at + interval {max_delay_days} days"
-    changes = lookup(predictions, messages.select("row_id").distinct(), ["row_id"]).selectExpr(
-        "row_id",
-        "model_name",
-        f"stack(2, scored_at, 0, n_calls, n_high, {closing}, 2, -n_calls, -n_high) as (moment, step, n_calls, n_high)",
+    # At equal moments a prediction opens (step 0) before a message (1) and closes (2) after it: both ends count.
+    opening, closing = "moment, 0, n_calls, n_high", f"moment + interval {max_delay_days} days, 2, -n_calls, -n_high"
+    changes = calls.selectExpr("row_id", "model_name", f"stack(2, {opening}, {closing}) as (moment, step, n, n_high)")
+    models = calls.groupBy("row_id").agg(F.collect_set("model_name").alias("model_names"))
+    questions = lookup(messages, models, ["row_id"]).selectExpr(
+        "row_id", "explode(model_names) as model_name", "moment", "1 as step", "message_id", "actual"
     )
     timeline = changes.unionByName(questions, allowMissingColumns=True)
-    totals = running_totals(checkpoint(timeline), ["row_id", "model_name"], ["moment", "step", "message_id"], ["n_calls", "n_high"])
-    return totals.where("step = 1 and n_calls_before > 0").selectExpr(
+    totals = running_totals(timeline, ["row_id", "model_name"], ["moment", "step", "message_id"], ["n", "n_high"])
+    return totals.where("step = 1 and n_before > 0").selectExpr(
         "message_id",
         "model_name",
         "row_id",
         "actual",
-        "n_calls_before as n_predictions",
-        "if(actual, n_high_before, n_calls_before - n_high_before) as n_correct",
+        "n_before as n_predictions",
+        "if(actual, n_high_before, n_before - n_high_before) as n_correct",
     )

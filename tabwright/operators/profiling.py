@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.values import UNKNOWN_MARKER, count_true, is_missing, quoted
 from tabwright.operators.duplicates import count_duplicates
-from tabwright.operators.labelling import attach_labels
 from tabwright.operators.outliers import flag_outlying_rows
 from tabwright.operators.rules import is_invalid
 from tabwright.specs import TableSpec
@@ -68,7 +67,7 @@ def quality_by_group(features: DataFrame, labels: DataFrame, table: TableSpec, b
             F.count_if("is_outlier").alias("n_outlier_rows"),
         )
     )
-    repeats = count_duplicates(attach_labels(features, labels), table.names, by)
+    repeats = count_duplicates(features, labels, table.names, by)
     return checks.join(repeats, list(by)).select(
         *by,
         "n_rows",

@@ -35,7 +35,7 @@ def running_totals(
     # The range bounds come from a sample; the checkpoint makes every later step see the same ones.
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     n_slices = sliced.rdd.getNumPartitions()
-    within_slice = _window_totals([_SLICE, *keys], order, sums, maxima)
+    within_slice = _window_totals([*keys, _SLICE], order, sums, maxima)
     if n_slices <= 1:
         return sliced.coalesce(1).withColumns(within_slice).drop(_SLICE)
 

@@ -11,8 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions.values import count_true
 from tabwright.operators.joins import attach_summary, broadcast_if_small
-from tabwright.operators.running import number_rows
+from tabwright.operators.running import number_rows, running_totals
 from tabwright.session import checkpoint
 
 SEED = 42
@@ -37,7 +38,7 @@ def assign_split(rows: DataFrame, stratum: str, test_share: float = TEST_SHARE,
     )
     ranked = number_rows(classes, [], ["shortfall", stratum], "place", sums=["whole"])
     starts = ranked.select(stratum, F.expr(f"array(whole + if(place < {n_train} - whole_total, 1, 0)) as starts"))
-    dealt = _deal(drawn, histogram, starts, stratum)
+    dealt = _deal(drawn, histogram, starts, stratum, n_parts=2)
     return dealt.withColumn("split", F.expr("if(_part = 0, 'train', 'test')")).drop("_part")
 
 
@@ -48,7 +49,17 @@ def assign_folds(rows: DataFrame, stratum: str, n_folds: int, seed: int = SEED)
     drawn, histogram, _ = _draw(rows, stratum, seed)
     ranks = ", ".join(f"sum(n) * {fold} div {n_folds}" for fold in range(1, n_folds))
     starts = histogram.groupBy(stratum).agg(F.expr(f"array({ranks}) as starts"))
-    return _deal(drawn, histogram, starts, stratum).withColumnRenamed("_part", "fold")
+    return _deal(drawn, histogram, starts, stratum, n_folds).withColumnRenamed("_part", "fold")
+
+
+def split_composition(rows: DataFrame, stratum: str) -> DataFrame:
+    """Per split and class: ``n_rows``, the class's share of the split, and the split's share of all rows."""
+    counts = rows.groupBy("split", stratum).agg(F.count("*").alias("n_rows"))
+    return running_totals(counts, ["split"], [stratum], sums=["n_rows"]).select(
+        *counts.columns,
+        F.expr("n_rows / n_rows_total as class_share"),
+        F.try_divide("n_rows_total", F.lit(rows.count())).alias("split_share"),
+    )
 
 
 def random_draw(seed: int) -> Column:
@@ -65,7 +76,7 @@ def _draw(rows: DataFrame, stratum: str, seed: int) -> tuple[DataFrame, DataFram
     return drawn, checkpoint(drawn.groupBy(stratum, "_bucket").agg(F.count("*").alias("n"))), n_rows
 
 
-def _deal(drawn: DataFrame, histogram: DataFrame, starts: DataFrame, stratum: str) -> DataFrame:
+def _deal(drawn: DataFrame, histogram: DataFrame, starts: DataFrame, stratum: str, n_parts: int) -> DataFrame:
     """Add ``_part``. ``starts`` lists, per class, the ranks from 0 at which the second and later parts begin."""
     earlier = F.sum("n").over(Window.partitionBy(stratum).orderBy("_bucket")) - F.col("n")
     boundaries = (
@@ -85,5 +96,5 @@ def _deal(drawn: DataFrame, histogram: DataFrame, starts: DataFrame, stratum: st
         .groupBy(stratum)
         .agg(F.collect_list("_draw").alias("_cuts"))
     )
-    part = F.expr("coalesce(array_size(filter(_cuts, cut -> cut <= _draw)), 0)")
+    part = count_true(f"get(_cuts, {cut}) <= _draw" for cut in range(n_parts - 1))
     return attach_summary(drawn, cuts, [stratum]).withColumn("_part", part).drop("_draw", "_bucket", "_cuts")

@@ -1,33 +1,60 @@
-"""Stage 1: land the source's raw lines."""
+"""Stage 1: land the source's data as a features table and a labels table, both keyed by ``row_id``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright import census
-from tabwright.session import concurrently
+from tabwright.errors import InputError
 from tabwright.sources.lines import landing_tables, parse_lines
 from tabwright.sources.locations import new_version
-from tabwright.sources.tables import read_table, write_tables
+from tabwright.sources.positional import number_in_file_order, read_text_lines
+from tabwright.sources.tables import read_labels, read_table, stage_table, write_tables
 from tabwright.specs import TableSpec
 
 
-def ingest(spark: SparkSession, lines_path: str, output_dir: str, table: TableSpec = census.TABLE) -> DataFrame:
+def ingest(
+    spark: SparkSession, lines_path: str, output_dir: str, text_files: bool = False, table: TableSpec = census.TABLE
+) -> DataFrame:
     """Write ``features``, ``labels`` and the ``quarantine`` of malformed lines, replacing any earlier output.
 
-    Returns the lines per raw label, with the numbers of landed rows, features and rejected lines.
+    The input is a table of lines or, with ``text_files``, the download itself. Returns the lines per raw label,
+    with the numbers of landed rows, features and rejected lines.
     """
-    parsed = parse_lines(read_table(spark, lines_path, ["line_id", "batch_id", "raw_line"]), table)
+    columns = ["line_id", "batch_id", "raw_line"]
+    lines = read_text_lines(spark, lines_path) if text_files else read_table(spark, lines_path, columns)
+    parsed = stage_table(parse_lines(lines, table), "parsed-lines")
     with new_version(spark, output_dir) as version:
         landed = write_tables(landing_tables(parsed, table), version)
-    n_rows, n_rejected = concurrently(spark, landed["labels"].count, landed["quarantine"].count)
+    return _landing_summary(landed["labels"], len(table.columns), landed["quarantine"].count())
+
+
+def ingest_unkeyed_tables(spark: SparkSession, features_path: str, labels_path: str, output_dir: str) -> DataFrame:
+    """Land two Parquet tables that match row by row but have no key, as pandas writes them.
+
+    A row's position becomes its ``row_id``, hyphens in column names become underscores, and the single column
+    of the second table becomes ``income``. Returns the same summary as :func:`ingest`.
+    """
+    features, labels = read_table(spark, features_path), read_table(spark, labels_path)
+    if len(labels.columns) != 1:
+        raise InputError(f"The table {labels_path} must have exactly one column, but has {labels.columns}.")
+    numbered = number_in_file_order(features, "row_id")
+    tables = {
+        "features": numbered.toDF(*(name.replace("-", "_") for name in numbered.columns)),
+        "labels": number_in_file_order(labels, "row_id").drop("batch_id").toDF("row_id", "income"),
+    }
+    with new_version(spark, output_dir) as version:
+        write_tables(tables, version)
+    return _landing_summary(read_labels(spark, f"{version}/labels"), len(features.columns), n_rejected=0)
+
+
+def _landing_summary(labels: DataFrame, n_features: int, n_rejected: int) -> DataFrame:
     return (
-        landed["labels"]
-        .where("income is not null")
+        labels.where("income is not null")
         .groupBy("income")
         .agg(
             F.count("*").alias("n_lines"),
-            F.lit(n_rows).cast("bigint").alias("n_rows"),
-            F.lit(len(table.columns)).alias("n_features"),
+            F.lit(labels.count()).cast("bigint").alias("n_rows"),
+            F.lit(n_features).alias("n_features"),
             F.lit(n_rejected).cast("bigint").alias("n_rejected"),
         )
     )

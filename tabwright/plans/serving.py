@@ -11,7 +11,7 @@ from tabwright.models.terms import read_models, save_models
 from tabwright.models.training import fit_models, usable_examples
 from tabwright.operators.encoding import FeatureEncoder, fill_undefined_logs
 from tabwright.sources.locations import locate, new_version
-from tabwright.sources.tables import read_split_rows
+from tabwright.sources.tables import read_split_rows, read_table, write_table
 from tabwright.specs import EncodingSpec, ModelSpec
 
 
@@ -22,7 +22,7 @@ def train_scorer(
     spec: ModelSpec = census.GLOBAL,
     encoding: EncodingSpec = census.ENCODING,
 ) -> None:
-    """Fit both on the cleaned train rows and publish them as one version, so that they can never be mismatched."""
+    """Fit an encoder and a model on the cleaned train rows; publish them together, so that they always match."""
     train = read_split_rows(spark, input_path, only="train")
     with new_version(spark, scorer_dir) as version:
         encoder = FeatureEncoder.fit(train, encoding).save(version / "encoder")
@@ -38,3 +38,10 @@ def score_records(records: DataFrame, scorer_dir: str, keep: Sequence[str]) -> D
     (model,) = read_models(spark, f"{saved_encoder.parent}/terms")
     encoded = encoder.transform(records.withColumns(markers_to_null(encoder.encoding.text)), keep)
     return predict(fill_undefined_logs(encoded, encoder.encoding), model).select(*keep, "score", "predicted")
+
+
+def score_table(spark: SparkSession, records_path: str, scorer_dir: str, output_dir: str) -> DataFrame:
+    """Score a table of raw records with a saved encoder and model, and write ``scores``."""
+    scores = score_records(read_table(spark, records_path, ["row_id"]), scorer_dir, ["row_id"])
+    with new_version(spark, output_dir) as version:
+        return write_table(scores, version / "scores")

@@ -1,5 +1,6 @@
 """Stage 5: train and save the models."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from tabwright.sources.locations import new_version
 from tabwright.sources.tables import read_split_rows, require_columns
 from tabwright.specs import ModelSpec
 
+log = logging.getLogger(__name__)
+
 
 def train(
     spark: SparkSession,
@@ -34,3 +37,4 @@ def publish_models(spark: SparkSession, model_dir: str, specs: Sequence[ModelSpe
     """Make these models the current content of a model folder."""
     with new_version(spark, model_dir) as version:
         save_models(version, specs, models)
+    log.info("Saved %s in %s.", ", ".join(model.name for model in models), version)

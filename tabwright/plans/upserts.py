@@ -42,18 +42,14 @@ def merge_feed(
         if not labels.exists():
             labels.put(read_labels(spark, labels_path).withColumns(no_message))
 
-    def latest_messages() -> DataFrame:
-        messages = feed.select("row_id", *table.names, unwrap_label("income").alias("income"), *_MESSAGE_ORDER)
-        return stage_table(keep_latest(messages, ["row_id"], _MESSAGE_ORDER), "latest-messages")
-
-    latest, _, _ = concurrently(spark, latest_messages, start_features, start_labels)
-    landed_ids = features.read().where("origin != 'inserted'").select("row_id", F.lit("updated").alias("origin"))
-    records = latest.drop("income").join(landed_ids, "row_id", "left").fillna({"origin": "inserted"})
-    concurrently(
-        spark,
-        lambda: features.merge(records),
-        lambda: labels.merge(latest.select("row_id", "income", *_MESSAGE_ORDER)),
-    )
+    concurrently(spark, start_features, start_labels)
+    messages = feed.select("row_id", *table.names, unwrap_label("income").alias("income"), *_MESSAGE_ORDER)
+    newer = features.newer(keep_latest(messages, ["row_id"], _MESSAGE_ORDER), stored_columns=["origin"])
+    origin = F.expr("if(origin in ('landed', 'updated'), 'updated', 'inserted')")
+    changes = stage_table(newer.withColumn("origin", origin), "feed-changes")
+    # The features decide what is new, so they go last: after a stop in between, both tables are written again.
+    labels.put(changes.select("row_id", "income", *_MESSAGE_ORDER))
+    features.put(changes.drop("income"))
     return attach_labels(features.read(), labels.read()).select("row_id", *table.names, "income", "message_id", "origin")
 
 

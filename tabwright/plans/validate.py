@@ -5,14 +5,21 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright import census
-from tabwright.functions.values import count_true, is_missing
-from tabwright.operators.labelling import attach_labels
+from tabwright.functions.values import is_missing
+from tabwright.operators.duplicates import count_duplicates
 from tabwright.operators.outliers import first_outlier_ids, outlying_cells
-from tabwright.operators.rules import failing_cells, failure_count, first_failures, is_invalid, schema_mismatches
+from tabwright.operators.rules import (
+    declared_rules,
+    failing_cells,
+    failure_count,
+    first_failures,
+    is_invalid,
+    schema_mismatches,
+)
 from tabwright.session import concurrently, small_table
 from tabwright.sources.locations import Location, new_version
 from tabwright.sources.tables import read_labels, read_table, write_tables
@@ -22,6 +29,7 @@ log = logging.getLogger(__name__)
 
 # The report names this many outliers per column; ``outlying_cells`` lists them all.
 REPORTED_OUTLIERS = 50
+LOGGED_FAILURES = 5
 
 
 @dataclass(frozen=True)
@@ -95,38 +103,44 @@ def inspect_tables(features: DataFrame, labels: DataFrame, table: TableSpec) ->
         return dict(sorted(first_outlier_ids(outlying_cells(features, sound.numeric), REPORTED_OUTLIERS).collect()))
 
     def totals_and_examples() -> tuple[Row, list[Row]]:
-        totals = _totals(attach_labels(features, labels).select(*present, "income"), sound)
-        return totals, first_failures(features, sound).collect() if totals.n_failures else []
-
-    (totals, examples), outlier_ids, n_labels = concurrently(
-        features.sparkSession, totals_and_examples, outliers, labels.count
+        totals = _totals(features.select("row_id", *present), sound)
+        if not totals.n_failures:
+            return totals, []
+        # Each broken rule has a first failure, so the examples lie no later than the first few of those.
+        firsts = sorted(row_id for row_id in totals.first_failing_ids if row_id is not None)
+        enough = len(firsts) >= LOGGED_FAILURES
+        early = features.where(F.col("row_id") <= firsts[LOGGED_FAILURES - 1]) if enough else features
+        return totals, first_failures(early, sound, LOGGED_FAILURES).collect()
+
+    (totals, examples), outlier_ids, repeats, n_labels = concurrently(
+        features.sparkSession,
+        totals_and_examples,
+        outliers,
+        count_duplicates(features, labels, present).first,
+        labels.count,
     )
     return ValidationReport(
         n_rows=totals.n_rows,
         n_labels=n_labels,
         n_features=len(present),
-        duplicates=totals.n_rows - totals.n_distinct,
+        duplicates=repeats.duplicates,
         n_failures=totals.n_failures,
         first_failures=[example.asDict() for example in examples],
         mismatches=mismatches,
-        null_counts=dict(zip([*present, "income"], totals.null_counts, strict=True)),
+        null_counts=dict(zip(present, totals.null_counts, strict=True)) | {"income": repeats.n_unlabelled},
         outliers=outlier_ids,
     )
 
 
-def _totals(labelled: DataFrame, table: TableSpec) -> Row:
-    """Count rows, distinct rows, nulls and rule failures in one job, weighting each distinct row by its copies."""
-
-    def total(per_row: Column) -> Column:
-        return F.zeroifnull(F.sum(per_row * F.col("_copies")))
-
-    nulls = [total(count_true([is_missing(name, dtype)])) for name, dtype in labelled.dtypes]
-    distinct = labelled.groupBy(*labelled.columns).agg(F.count("*").alias("_copies"))
-    return distinct.agg(
-        total(F.lit(1)).alias("n_rows"),
-        F.count("*").alias("n_distinct"),
-        total(failure_count(table)).alias("n_failures"),
-        F.array(*nulls).alias("null_counts"),
+def _totals(features: DataFrame, table: TableSpec) -> Row:
+    """Count rows, nulls and rule failures in one scan."""
+    nulls = [f"count_if({is_missing(name, dtype)})" for name, dtype in features.dtypes if name != "row_id"]
+    firsts = [f"min(if({rule.broken}, row_id, null))" for rule in declared_rules(table)]
+    return features.agg(
+        F.count("*").alias("n_rows"),
+        F.zeroifnull(F.sum(failure_count(table))).alias("n_failures"),
+        F.array(*map(F.expr, nulls)).alias("null_counts"),
+        F.array(*map(F.expr, firsts)).alias("first_failing_ids"),
     ).first()
 
 

@@ -38,6 +38,7 @@ STAGE_NAMES = ("ingest", "validate", "clean", "features", "train", "evaluate", "
 class Settings:
     """Everything but the data that decides what the stages produce."""
 
+    text_files: bool = False
     table: TableSpec = census.TABLE
     test_share: float = TEST_SHARE
     seed: int = SEED
@@ -59,8 +60,8 @@ class Stage:
 
 def stages_from_lines(lines_path: str, work_dir: str, settings: Settings) -> list[Stage]:
     """All seven stages. Each writes to the folder of its name in ``work_dir``."""
-    landing = Stage("ingest", ingest, [lines_path], f"{work_dir}/ingest", {"table": settings.table})
-    landed = landing.output_dir
+    landed = f"{work_dir}/ingest"
+    landing = Stage("ingest", ingest, [lines_path], landed, {"text_files": settings.text_files, "table": settings.table})
     return [landing, *stages_from_tables(f"{landed}/features", f"{landed}/labels", work_dir, settings)]
 
 

@@ -1,14 +1,12 @@
 """Clean labels, unique records, and the split into train and test."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabwright import census
 from tabwright.functions.labels import clean_label, is_positive, unwrap_label
 from tabwright.operators.duplicates import dropped_rows
-from tabwright.operators.joins import lookup
 from tabwright.operators.labelling import clean_labels, rank_classes
-from tabwright.operators.splitting import assign_split
+from tabwright.operators.splitting import assign_split, split_composition
 from tabwright.plans.clean import clean, cleaned_records
 from tabwright.queries import _sql as sql
 from tabwright.queries._tables import load, path_of, without_markers
@@ -58,12 +56,8 @@ where row_id = kept_row_id
 
 def dropped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record that deduplication removes, the one kept in its place, and whether their labels disagree."""
-    dropped = dropped_rows(without_markers(load(spark, data_dir, "census_features")), census.TABLE.names)
-    labels = clean_labels(load(spark, data_dir, "census_targets"), "label")
-    with_kept_label = lookup(dropped, labels.toDF("kept_row_id", "kept_label"), ["kept_row_id"], "left")
-    return with_kept_label.join(labels, "row_id", "left").selectExpr(
-        "row_id", "kept_row_id", "label", "kept_label", "(label != kept_label) is true as label_conflict"
-    )
+    features = without_markers(load(spark, data_dir, "census_features"))
+    return dropped_rows(features, load(spark, data_dir, "census_targets"), census.TABLE.names)
 
 
 DROPPED_DUPLICATES_SQL = f"""
@@ -97,3 +91,15 @@ select label,
        (select count(*) from cleaned) as n_rows_clean, (select count(*) - count(label) from cleaned) as n_unlabelled
 from shares
 """
+
+
+def split_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a split that the supplier made: is it 80/20, and are the classes as common in test as in train?"""
+    return split_composition(load(spark, data_dir, "split_records"), "income")
+
+
+SPLIT_SHARE_SQL = """
+select *, n_rows / sum(n_rows) over (partition by split) as class_share,
+       sum(n_rows) over (partition by split) / sum(n_rows) over () as split_share
+from (select split, income, count(*) as n_rows from split_records group by all)
+"""

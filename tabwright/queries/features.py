@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.census import ENCODING
-from tabwright.operators.encoding import fill_gaps
-from tabwright.operators.fitting import CategoryStatistics, category_modes, numeric_state, unknown_categories
+from tabwright.operators.encoding import FeatureEncoder, fill_gaps
+from tabwright.operators.fitting import (
+    CategoryStatistics,
+    category_modes,
+    numeric_state,
+    out_of_fold_rates,
+    unknown_categories,
+)
 from tabwright.operators.reshape import value_counts
 from tabwright.plans.features import encode
 from tabwright.queries import _sql as sql
 from tabwright.queries._tables import load, path_of, train_records, without_markers
 from tabwright.session import scratch_folder
+from tabwright.sources.locations import Location
 
 
 def fit_numeric_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +80,30 @@ group by category, m, v
 """
 
 
+def out_of_fold_target_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train row's education encoded without its own fold. A rare level otherwise gives the row's label away."""
+    return out_of_fold_rates(train_records(spark, data_dir), "education")
+
+
+def fitted_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the whole encoder, save it, and list everything that a later job would load."""
+    path = scratch_folder(spark, "encoder")
+    FeatureEncoder.fit(train_records(spark, data_dir), ENCODING).save(Location(spark, path))
+    return FeatureEncoder.load(spark, path).parameters()
+
+
+FITTED_PARAMS_SQL = f"""
+with numbers as ({FIT_NUMERIC_STATE_SQL}), rates as ({FIT_TARGET_ENCODING_SQL})
+select feature, 'mean' as parameter, null::varchar as category, mean_value as value from numbers
+union all select feature, 'scale', null, scale_value from numbers where scale_value is not null
+union all select feature, 'mode', mode_value, null from ({FIT_CATEGORY_MODES_SQL})
+union all select feature, 'code', category, code from ({FIT_ORDINAL_CODES_SQL})
+union all select feature, 'fallback', null, -1 from {sql.names(ENCODING.ordinal)}
+union all select 'education', 'rate', category, encoded_value from rates
+union all select 'education', 'fallback', null, max(default_value) from rates
+"""
+
+
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows with their gaps filled from the train rows but otherwise unencoded, for people to read."""
     filled = fill_gaps(load(spark, data_dir, "split_records"), train_records(spark, data_dir), ENCODING)

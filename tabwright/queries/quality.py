@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import census
 from tabwright.operators.duplicates import repeated_groups
-from tabwright.operators.labelling import attach_labels, misaligned_rows
+from tabwright.operators.labelling import misaligned_rows
 from tabwright.operators.outliers import estimated_fence_summary, fence_summary, outlying_cells
 from tabwright.operators.profiling import estimated_distinct_counts, missing_values, quality_by_group
 from tabwright.operators.rules import first_failures, rule_summary
@@ -100,9 +100,8 @@ where value < lower_fence or value > upper_fence
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of raw records that agree in every feature and in their raw label."""
-    labelled = attach_labels(load(spark, data_dir, "census_features"), load(spark, data_dir, "census_targets"))
-    groups = repeated_groups(labelled, [*census.TABLE.names, "income"])
-    return groups.select("first_row_id", "last_row_id", "n_rows", "n_batches", "income")
+    features, labels = load(spark, data_dir, "census_features"), load(spark, data_dir, "census_targets")
+    return repeated_groups(features, labels, census.TABLE.names)
 
 
 DUPLICATE_GROUPS_SQL = f"""

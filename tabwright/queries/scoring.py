@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import census
-from tabwright.models.inspection import loss_curve, shuffle_importance
+from tabwright.models.inspection import loss_curve, shuffle_importance, smoke_test
 from tabwright.models.routing import Route, route
 from tabwright.models.scoring import predict_each
-from tabwright.models.terms import Model, load_models
+from tabwright.models.terms import Model, load_models, read_models
 from tabwright.plans.evaluate import evaluate
 from tabwright.queries import _sql as sql
 from tabwright.queries._tables import load, model_examples, path_of
@@ -39,7 +39,7 @@ def _value_of(name: str) -> str:
 _KNOWN = "(" + sql.each("'{0}'", census.MODEL_FEATURES) + ")"
 
 # Common table expressions that end in ``parts``: what each tree of each usable model adds to each finite row.
-TREE_PARTS = f"""
+_TREE_PARTS = f"""
 usable as (
     select * from model_terms
     qualify bool_and(isfinite(weight) and coalesce(feature in {_KNOWN}, true) and coalesce(list_bool_and([
@@ -62,13 +62,32 @@ def predict_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PREDICT_SAVED_MODELS_SQL = f"""
-with {TREE_PARTS}
+with {_TREE_PARTS}
 select model_name, row_id, sum(part) as margin, if(model_name = 'time_linear', margin, 1 / (1 + exp(-margin))) as score,
        if(margin > 0, '>50K', '<=50K') as predicted
 from parts group by model_name, row_id
 """
 
 
+def saved_model_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before deployment: does each saved model load, answer every complete row, and ever predict both classes?"""
+    models = read_models(spark, path_of(data_dir, "model_terms"))
+    checks = smoke_test(model_examples(spark, data_dir), models, census.MODEL_FEATURES, census.MARGIN_MODELS)
+    return checks.drop("defect")
+
+
+SAVED_MODEL_INTEGRITY_SQL = f"""
+select model_name, n_terms, count(row_id) as n_scored, count(*) filter (margin > 0) as n_high,
+       var_pop(score) as score_variance, (select count(*) from model_inputs where {sql.FINITE}) as n_rows,
+       model_name in (with {_TREE_PARTS} select model_name from usable)
+           and n_scored = (select count(*) from model_inputs where {sql.FINITE}) as intact,
+       n_high in (0, n_scored) as one_class_only
+from (select model_name, count(*) as n_terms from model_terms group by all)
+left join (select * from ({PREDICT_SAVED_MODELS_SQL}) where isfinite(margin)) using (model_name)
+group by model_name, n_terms
+"""
+
+
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the evaluation stage and show each saved model's test metrics, per label and overall."""
     inputs = path_of(data_dir, "model_inputs"), path_of(data_dir, "model_terms")
@@ -76,7 +95,7 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVALUATE_MODELS_SQL = f"""
-with {TREE_PARTS},
+with {_TREE_PARTS},
 pairs as materialized (
     select model_name, income as truth, sum(part) as score, if(score > 0, '>50K', '<=50K') as predicted
     from parts where split = 'test' group by model_name, row_id, income)
@@ -96,7 +115,7 @@ def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOOSTING_LOSS_CURVE_SQL = f"""
-with {TREE_PARTS}
+with {_TREE_PARTS}
 select split, tree_no, count(*) as n_rows, avg(greatest(-y * margin, 0) + ln(1 + exp(-abs(margin)))) as log_loss,
        avg(((margin > 0) = (y = 1))::int) as accuracy
 from (select *, if(income = '>50K', 1, -1) as y, sum(part) over (partition by row_id order by tree_no) as margin

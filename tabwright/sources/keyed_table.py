@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import MissingInputError
 from tabwright.operators.duplicates import keep_latest
-from tabwright.operators.joins import join_null_safe
 from tabwright.sources.locations import current_version, new_version
 from tabwright.sources.tables import append_once, count_parts, read_appended, read_table
 
-# Changes are folded into the base when they outgrow it, or when they lie in this many folders.
-MAX_CHANGE_PARTS = 256
+# Changes are folded into the base once they lie in a few folders and outgrow it, or lie in very many.
+MIN_PARTS_TO_COMPACT = 4
+MAX_PARTS = 256
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key, in which the row with the greatest ``order`` is the current one.
+    """A stored table with one row per non-null key: the one with the greatest ``order`` so far.
 
     It consists of a base and of the changes since. An upsert writes only the changed rows, so its cost in
     writing follows the size of the update and not that of the table. One job may write at a time.
@@ -38,19 +38,22 @@ class KeyedTable:
         if version is None:
             raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
         base = read_table(self.spark, f"{version}/base")
-        if count_parts(version / "changes") == 0:
+        n_parts = count_parts(version / "changes")
+        if n_parts == 0:
             return base
         changes = read_appended(self.spark, f"{version}/changes")
-        untouched = join_null_safe(base, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(keep_latest(changes, self.keys, self.order))
+        untouched = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
+        return untouched.unionByName(changes if n_parts == 1 else keep_latest(changes, self.keys, self.order))
 
     def merge(self, updates: DataFrame) -> None:
-        """Of updates that are unique by key, store those newer than the stored row. Late and repeated ones do nothing."""
-        if self.exists():
-            stored = self.read().select(*self.keys, F.struct(*self.order).alias("_stored"))
-            is_newer = F.isnull("_stored") | (F.struct(*self.order) > F.col("_stored"))
-            updates = join_null_safe(updates, stored, self.keys, "left").where(is_newer).drop("_stored")
-        self.put(updates)
+        """Store the updates, unique by key, that are newer than the stored row. Late and repeated ones do nothing."""
+        self.put(self.newer(updates) if self.exists() else updates)
+
+    def newer(self, updates: DataFrame, stored_columns: Sequence[str] = ()) -> DataFrame:
+        """The updates that :meth:`merge` would store, with some columns of the rows that they replace."""
+        stored = self.read().select(*self.keys, *stored_columns, F.struct(*self.order).alias("_stored"))
+        is_newer = F.isnull("_stored") | (F.struct(*self.order) > F.col("_stored"))
+        return updates.join(stored, list(self.keys), "left").where(is_newer).drop("_stored")
 
     def put(self, rows: DataFrame) -> None:
         """Store rows that the caller knows to be unique by key and no older than the stored ones."""
@@ -61,7 +64,7 @@ class KeyedTable:
         changes = version / "changes"
         n_parts = count_parts(changes) + 1
         append_once(rows, changes, n_parts)
-        if n_parts >= MAX_CHANGE_PARTS or changes.size() > (version / "base").size():
+        if n_parts >= MAX_PARTS or (n_parts >= MIN_PARTS_TO_COMPACT and changes.size() > (version / "base").size()):
             self.compact()
 
     def compact(self) -> None:

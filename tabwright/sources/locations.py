@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from tabwright.errors import MissingInputError
+from tabwright.session import scratch_folder
 
 _PUBLISHED = "_PUBLISHED"
 _VERSION = re.compile(r"v(\d{6,})")
@@ -29,6 +30,14 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._path.toString()
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, purpose: str) -> "Location":
+        """Make a new, uniquely named folder in the shared folder. It is removed when this application ends."""
+        folder = cls(spark, scratch_folder(spark, purpose))
+        folder._files.mkdirs(folder._path)
+        folder._files.deleteOnExit(folder._path)
+        return folder
+
     def __str__(self) -> str:
         return self.path
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from tabwright.errors import InputError
 from tabwright.functions.labels import unwrap_label
-from tabwright.session import concurrently, scratch_folder
+from tabwright.session import concurrently
 from tabwright.sources.locations import Location, current_version, locate
 
 SPLITS = ("train", "test")
@@ -52,8 +52,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: Location) -> dict[str,
 
 def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of a wide table. Unlike a checkpoint, Parquet lets later steps read single columns."""
-    spark = rows.sparkSession
-    return write_table(rows, Location(spark, scratch_folder(spark, purpose)))
+    return write_table(rows, Location.temporary(rows.sparkSession, purpose) / "rows")
 
 
 def append_once(rows: DataFrame, table: Location, part_no: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabwright import census
 from tabwright.functions.labels import clean_label, unwrap_label
-from tabwright.functions.values import UNKNOWN_MARKER, count_true, markers_to_null
+from tabwright.functions.values import UNKNOWN_MARKER, count_true, markers_to_null, record_digest
 from tabwright.operators.drift import category_distance
 from tabwright.operators.encoding import FeatureEncoder
 from tabwright.operators.reshape import value_counts
@@ -17,6 +17,7 @@ from tabwright.streaming.runner import (
     Pace,
     append_rows,
     append_tables,
+    computed_once,
     handle_batches,
     keep_current,
     read_current,
@@ -37,18 +38,28 @@ def start_validation(spark: SparkSession, feed_path: str, output_dir: str, pace:
     """Append the messages that break a declared rule to ``quarantine``, and keep a ``tally`` per day."""
     table = census.TABLE
 
-    def check(messages: DataFrame, batch_no: int) -> None:
+    @computed_once
+    def record(messages: DataFrame, batch_no: int) -> None:
         tally = messages.groupBy("sent_date").agg(
             F.count("*").alias("n_messages"),
-            F.count_if(is_invalid(table)).alias("n_invalid"),
-            F.sum(failure_count(table, NOT_NULL)).alias("n_null_failures"),
-            F.sum(failure_count(table, RANGE)).alias("n_range_failures"),
-            F.sum(count_true(f"{name} = '{UNKNOWN_MARKER}'" for name in table.text)).alias("n_marked"),
+            F.count("invalid").alias("n_invalid"),
+            *(F.sum(name).alias(name) for name in ("n_null_failures", "n_range_failures", "n_marked")),
         )
-        append_tables({"quarantine": messages.where(is_invalid(table)), "tally": tally}, output_dir, batch_no)
-
-    messages = _read_messages(spark, feed_path, pace, "row_id", "sent_at", "sent_date", *table.names, "income")
-    return handle_batches(messages, output_dir, check, pace)
+        quarantine = messages.where("invalid is not null").select("message_id", "invalid.*")
+        append_tables({"quarantine": quarantine, "tally": tally}, output_dir, batch_no)
+
+    # Only an invalid message takes its content through the shuffle; the others are reduced to their counts.
+    messages = _read_messages(
+        spark,
+        feed_path,
+        pace,
+        "sent_date",
+        failure_count(table, NOT_NULL).alias("n_null_failures"),
+        failure_count(table, RANGE).alias("n_range_failures"),
+        count_true(f"{name} = '{UNKNOWN_MARKER}'" for name in table.text).alias("n_marked"),
+        F.when(is_invalid(table), F.struct("row_id", "sent_at", *table.names, "income")).alias("invalid"),
+    )
+    return handle_batches(messages, output_dir, record, pace)
 
 
 def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -60,19 +71,19 @@ def start_deduplication(spark: SparkSession, feed_path: str, output_dir: str, pa
     """Keep one stored row per distinct record: that of its lowest ``message_id``, even if it arrives last."""
     features = census.TABLE.names
     label = clean_label(unwrap_label("income")).alias("label")
-    messages = _read_messages(spark, feed_path, pace, "row_id", label, *features)
+    first = F.min_by(F.struct("message_id", "row_id", "label", *features), "message_id")
     survivors = (
-        messages.withColumns(markers_to_null(census.TABLE.text))
-        .groupBy(*features)
-        .agg(F.min(F.struct("message_id", "row_id", "label")).alias("first"), F.count("*").alias("n_messages"))
-        .select("first.*", "n_messages", *features)
+        _read_messages(spark, feed_path, pace, "row_id", label, *features)
+        .withColumns(markers_to_null(census.TABLE.text))
+        .groupBy(record_digest(features).alias("digest"))
+        .agg(first.alias("first"), F.count("*").alias("n_messages"))
     )
-    return keep_current(survivors, output_dir, features, pace)
+    return keep_current(survivors.select("digest", "first.*", "n_messages"), output_dir, ["digest"], pace)
 
 
 def read_survivors(spark: SparkSession, output_dir: str) -> DataFrame:
     """The distinct records so far, each with its first message, that message's label and its number of messages."""
-    return read_current(spark, output_dir, census.TABLE.names)
+    return read_current(spark, output_dir, ["digest"]).drop("digest")
 
 
 def start_encoding(
@@ -92,12 +103,13 @@ def read_encoded(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_category_counts(spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the messages per day, text feature and category, from which drift against any baseline follows."""
     text = census.TABLE.text
-    messages = _read_messages(spark, feed_path, pace, "sent_date", *text).withColumns(markers_to_null(text))
+    # The stored keys may not be null, so all missing answers are counted under the marker.
+    messages = _read_messages(spark, feed_path, pace, "sent_date", *text).fillna(UNKNOWN_MARKER)
     return keep_current(value_counts(messages, text, by=["sent_date"]), output_dir, _CATEGORY_KEYS, pace)
 
 
 def read_daily_drift(baseline: DataFrame, output_dir: str) -> DataFrame:
     """How far each day's text features, as counted so far, lie from those of the ``baseline`` records."""
     text = census.TABLE.text
-    counts = read_current(baseline.sparkSession, output_dir, _CATEGORY_KEYS)
+    counts = read_current(baseline.sparkSession, output_dir, _CATEGORY_KEYS).withColumns(markers_to_null(["value"]))
     return category_distance(counts, value_counts(baseline.withColumns(markers_to_null(text)), text), "sent_date")

@@ -6,12 +6,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabwright import census
 from tabwright.sources.lines import OK, landing_tables, parse_lines
-from tabwright.streaming.runner import CATCH_UP, Pace, append_tables, handle_batches, read_stream, read_tally
+from tabwright.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    append_tables,
+    computed_once,
+    handle_batches,
+    read_stream,
+    read_tally,
+)
 
 
 def start_landing(spark: SparkSession, lines_path: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Parse each line once and append it to ``features`` and ``labels``, or to ``quarantine``; keep a ``tally``."""
 
+    @computed_once
     def land(parsed: DataFrame, batch_no: int) -> None:
         is_landed = F.col("status") == OK
         tally = parsed.groupBy("batch_id").agg(

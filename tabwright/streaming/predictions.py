@@ -15,7 +15,7 @@ from tabwright.models.terms import load_models
 from tabwright.operators.joins import lookup
 from tabwright.operators.prediction_log import decided_pairs, predictions_before_labels, with_valid_call
 from tabwright.session import checkpoint
-from tabwright.sources.tables import read_appended, read_labels, read_table
+from tabwright.sources.tables import PART, read_labels, read_table
 from tabwright.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -92,37 +92,34 @@ def start_label_matching(
     """Keep, per label message and model, how many predictions of the week before it there were and how many were right.
 
     A stream-to-stream join would form every pair of a busy record in one task. Instead both sides are appended
-    to ``predictions`` and ``messages``, and each batch recounts just the messages that its rows can affect.
+    to the table ``history``, and each batch recounts just the messages that its rows can affect.
     """
     log = with_valid_call(read_stream(spark, log_path, census.PREDICTION_LOG_DDL, pace))
     feed = read_stream(spark, feed_path, census.FEED_DDL, pace)
     labelled = feed.withColumn("actual", is_positive(clean_label(unwrap_label("income")))).where("actual is not null")
-    arrivals = log.selectExpr("row_id", "scored_at", "model_name", "called").unionByName(
-        labelled.selectExpr("row_id", "sent_at", "message_id", "actual"), allowMissingColumns=True
+    events = log.selectExpr("row_id", "scored_at as moment", "model_name", "called").unionByName(
+        labelled.selectExpr("row_id", "sent_at as moment", "message_id", "actual"), allowMissingColumns=True
     )
 
     def match(batch: DataFrame, batch_no: int) -> None:
-        calls = batch.where("called is not null").groupBy("row_id", "model_name", "scored_at")
-        sides = {
-            "predictions": calls.agg(F.count("*").alias("n_calls"), F.count_if("called").alias("n_high")),
-            "messages": batch.where("actual is not null").select("message_id", "row_id", "sent_at", "actual"),
-        }
-        append_tables(sides, output_dir, batch_no)
-        store_current(_recount_affected(batch, output_dir), batch_no, output_dir, _MATCH_KEYS)
-
-    return handle_batches(arrivals, output_dir, match, pace)
-
-
-def _recount_affected(batch: DataFrame, output_dir: str) -> DataFrame:
-    """Count anew for the batch's records. The time bounds let the scans skip the rest of the history."""
-    spark, delay = batch.sparkSession, F.lit(timedelta(days=MAX_LABEL_DELAY_DAYS))
-    span = batch.selectExpr("string(min(coalesce(scored_at, sent_at)))", "string(max(coalesce(scored_at, sent_at)))")
-    first, last = (F.lit(time).cast("timestamp_ntz") for time in span.first())
-    messages = read_appended(spark, f"{output_dir}/messages").where(F.col("sent_at").between(first, last + delay))
-    affected = checkpoint(lookup(messages, batch.select("row_id").distinct(), ["row_id"]).distinct())
-    predictions = read_appended(spark, f"{output_dir}/predictions")
-    in_reach = predictions.where(F.col("scored_at").between(first - delay, last + delay))
-    return predictions_before_labels(in_reach, affected, MAX_LABEL_DELAY_DAYS)
+        append_tables({"history": batch}, output_dir, batch_no)
+        history = read_table(spark, f"{output_dir}/history")
+        counts = _recount_affected(history.where(F.col(PART) == batch_no), history)
+        store_current(counts, batch_no, output_dir, _MATCH_KEYS)
+
+    return handle_batches(events, output_dir, match, pace)
+
+
+def _recount_affected(arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """Count anew for the records with new events. The time bounds let the scans skip the rest of the history."""
+    span = arrived.selectExpr("string(min(moment))", "string(max(moment))").first()
+    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
+    delay = F.lit(timedelta(days=MAX_LABEL_DELAY_DAYS))
+    messages = history.where(F.isnotnull("actual") & F.col("moment").between(first, last + delay))
+    predictions = history.where(F.isnotnull("called") & F.col("moment").between(first - delay, last + delay))
+    affected = lookup(messages, arrived.select("row_id").distinct(), ["row_id"])
+    unique = checkpoint(affected.select("row_id", "message_id", "moment", "actual").distinct())
+    return predictions_before_labels(predictions, unique, MAX_LABEL_DELAY_DAYS)
 
 
 def read_label_matches(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -13,10 +13,17 @@ from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.locations import Location, locate
 from tabwright.sources.tables import append_once, read_appended
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _MICRO_BATCH = "micro_batch"
 _BYTES_PER_CORE_AND_BATCH = 512 * 1024 * 1024
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State without a watermark outgrows the heap, so it is kept on disk unless the session says otherwise.
+_STATE_SETTINGS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -49,20 +56,22 @@ def append_rows(stream: DataFrame, output_dir: str, table_name: str, pace: Pace)
     return _start(stream.sparkSession, writer, output_dir, pace)
 
 
-def handle_batches(
-    stream: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], None], pace: Pace
-) -> StreamingQuery:
+def handle_batches(stream: DataFrame, output_dir: str, handle: BatchHandler, pace: Pace) -> StreamingQuery:
     """Call ``handle`` with each batch and its number. After a stop the last batch may be handed over again."""
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(handle), output_dir, pace)
+
+
+def computed_once(handle: BatchHandler) -> BatchHandler:
+    """Wrap a handler that reads its batch several times, or on a repeat not at all, as a stateful stream forbids."""
 
     def handle_cached(batch: DataFrame, batch_no: int) -> None:
-        # Computing the whole batch first commits any state behind it once, even if the handler has nothing to do.
-        batch.persist().count()
         try:
+            batch.persist().count()
             handle(batch, batch_no)
         finally:
             batch.unpersist()
 
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(handle_cached), output_dir, pace)
+    return handle_cached
 
 
 def append_tables(tables: Mapping[str, DataFrame], output_dir: str, batch_no: int) -> None:
@@ -103,11 +112,13 @@ def keep_current(aggregate: DataFrame, output_dir: str, keys: Sequence[str], pac
 def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{output_dir}/_progress")
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    # State without a watermark outgrows the heap. A query keeps the settings that it was started with.
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    wanted = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_SETTINGS.items()}
+    borrowed = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    # A query keeps the settings that it was started with, so the session can have its own back at once.
+    for key, value in borrowed.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in borrowed:
+            spark.conf.unset(key)

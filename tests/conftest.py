@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tabwright.session import build_session
+from tests.odd_tables import odd_tables, write_folder
 from tests.support import LARGE_TABLE_SETTINGS, settings
 
 
@@ -34,6 +35,16 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small tables take the paths that are meant for large ones."""
