@@ -70,5 +70,7 @@ def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) ->
     """Give every row the summary row of its group: by broadcast if the summary measures small, else by lookup."""
     summary = checkpoint(summary)
     if fits_broadcast(summary):
-        return rows.join(F.broadcast(summary), list(keys), "left")
-    return lookup(rows, summary, keys, "left")
+        joined = rows.join(F.broadcast(summary), list(keys), "left")
+    else:
+        joined = lookup(rows, summary, keys, "left")
+    return joined.select(*rows.columns, *(name for name in summary.columns if name not in keys))

@@ -8,6 +8,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
+from tabwright import census
+
 # Nothing is broadcast unasked, partitions are not merged, and a handful of rows makes a key hot.
 LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -77,6 +79,12 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def finite_rows(data_dir):
+    """The processed rows that models can use, with the boolean ``actual``."""
+    rows = pd.read_parquet(f"{data_dir}/model_inputs.parquet")
+    return rows.assign(actual=rows.income == ">50K")[np.isfinite(rows[list(census.MODEL_FEATURES)]).all(axis=1)]
+
+
 def area_under_roc(actual, scores):
     actual, ranks = np.asarray(actual, bool), pd.Series(np.asarray(scores)).rank().to_numpy()
     n_positive = actual.sum()
