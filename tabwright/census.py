@@ -22,7 +22,7 @@ TABLE = TableSpec(
     )
 )
 
-# The treatment of each feature. The survey weight and the numeric school level are not used.
+# The treatment of each feature. The sampling weight and the numeric school level are not used.
 ENCODING = EncodingSpec(
     scaled=("age", "hours_per_week"),
     logged=("capital_gain", "capital_loss"),

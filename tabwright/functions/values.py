@@ -28,6 +28,11 @@ def is_missing(name: str, dtype: str) -> str:
     return f"{quoted(name)} is null" + (f" or isnan({quoted(name)})" if dtype in ("float", "double") else "")
 
 
+def known_number(name: str) -> str:
+    """SQL for a numeric column as a double, with NaN turned into null."""
+    return f"nanvl(double({quoted(name)}), null)"
+
+
 def all_finite(*columns: str) -> Column:
     """True if none of the columns is null, NaN or infinite; never null itself."""
     # Spark orders NaN above infinity, so one comparison rules out both.

@@ -28,7 +28,8 @@ def boosting_input(examples: DataFrame, features: Sequence[str], n_rows: int) ->
     are laid out by their values: the model then does not depend on how the input is divided into files.
     """
     usual = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_partitions = max(min(usual, math.ceil(n_rows / _MIN_ROWS_PER_PARTITION)), math.ceil(n_rows / _MAX_ROWS_PER_PARTITION))
+    fewest, most = math.ceil(n_rows / _MAX_ROWS_PER_PARTITION), math.ceil(n_rows / _MIN_ROWS_PER_PARTITION)
+    n_partitions = max(fewest, min(usual, most))
     points = examples.groupBy(*features, "actual").agg(F.count("*").cast("double").alias("_weight"))
     laid_out = points.repartition(n_partitions, *features).sortWithinPartitions(*features, "actual")
     assembled = VectorAssembler(inputCols=list(features), outputCol="_vector").transform(laid_out)

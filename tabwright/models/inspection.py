@@ -36,7 +36,9 @@ def smoke_test(
     )
     scored = predict_each(examples, usable, margin_models).where(all_finite("margin"))
     answers = scored.groupBy("model_name").agg(
-        F.count("*").alias("n_scored"), F.expr("count_if(margin > 0) as n_high"), F.var_pop("score").alias("score_variance")
+        F.count("*").alias("n_scored"),
+        F.expr("count_if(margin > 0) as n_high"),
+        F.var_pop("score").alias("score_variance"),
     )
     # One row per model.
     checked = listed.join(F.broadcast(answers), "model_name", "left").fillna(0, ["n_scored", "n_high"])
@@ -78,7 +80,11 @@ def loss_curve(examples: DataFrame, model: Model) -> DataFrame:
         examples.select("split", "actual", *features)
         .mapInArrow(partial_sums, "split string, tree_no int, n bigint, loss double, hits double")
         .groupBy("split", "tree_no")
-        .agg(F.expr("sum(n) as n_rows"), F.expr("sum(loss) / sum(n) as log_loss"), F.expr("sum(hits) / sum(n) as accuracy"))
+        .agg(
+            F.expr("sum(n) as n_rows"),
+            F.expr("sum(loss) / sum(n) as log_loss"),
+            F.expr("sum(hits) / sum(n) as accuracy"),
+        )
     )
 
 

@@ -25,6 +25,7 @@ SMALL_SEGMENT_ROWS = 20_000
 MAX_LARGE_SEGMENTS = 100_000
 
 _MAX_STEPS = 500
+_FIT_DDL = "n_train bigint, n_positive bigint, intercept double, weights array<double>, min_objective double"
 
 # Maps some segments' numbers and trial coefficients to their log loss, its gradient and its Hessian.
 Derivatives = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -85,9 +86,11 @@ def fit_logistic_per_segment(
     spark, n_features = examples.sparkSession, len(features)
     points = _distinct_points(examples, segment, features)
     segment_ddl = f"segment {dict(points.dtypes)['segment']}"
-    ddl = f"{segment_ddl}, n_train bigint, n_positive bigint, intercept double, weights array<double>, min_objective double"
+    ddl = f"{segment_ddl}, {_FIT_DDL}"
 
-    sizes = points.groupBy("segment").agg(F.sum("n").alias("n_train"), F.sum("n_high").alias("n_positive"), F.count("*").alias("n_points"))
+    sizes = points.groupBy("segment").agg(
+        F.sum("n").alias("n_train"), F.sum("n_high").alias("n_positive"), F.count("*").alias("n_points")
+    )
     large = sizes.where(F.col("n_points") > max(small_segment_rows, points.count() // MAX_LARGE_SEGMENTS)).collect()
     large_keys = F.broadcast(small_table(spark, [(row.segment,) for row in large], segment_ddl))
     small_fits = (

@@ -21,7 +21,9 @@ class Route(NamedTuple):
     condition: str = "true"
 
 
-def route(rows: DataFrame, models: Sequence[Model], routes: Sequence[Route], margin_models: Collection[str] = ()) -> DataFrame:
+def route(
+    rows: DataFrame, models: Sequence[Model], routes: Sequence[Route], margin_models: Collection[str] = ()
+) -> DataFrame:
     """Add ``reason``, ``model_name``, ``margin``, ``score`` and ``predicted`` from the first route that fits.
 
     A route fits if its condition holds, its model is among ``models`` and that model's own features are

@@ -91,9 +91,9 @@ def predict_each(rows: DataFrame, models: Sequence[Model], margin_models: Collec
     The score is a probability, except for the ``margin_models``, whose score is the margin itself.
     """
     # The optimizer guards a plain explode with a filter that would score every row a second time.
-    scored = rows.select("*", F.posexplode_outer(margins(models)).alias("_model_no", "margin")).where(F.lit(bool(models)))
+    scored = rows.select("*", F.posexplode_outer(margins(models)).alias("_model_no", "margin"))
     named = scored.withColumn("model_name", name_at([model.name for model in models], "_model_no").cast("string"))
-    return with_decision(named.drop("_model_no"), margin_models)
+    return with_decision(named if models else named.limit(0), margin_models).drop("_model_no")
 
 
 def with_decision(rows: DataFrame, margin_models: Collection[str]) -> DataFrame:

@@ -82,7 +82,10 @@ def models_from_terms(terms: DataFrame) -> list[Model]:
 
 
 def _term(row: Row) -> Term:
-    conditions = tuple(Condition(None) if c is None else Condition(c.feature, c.above, c.up_to) for c in row.conditions or ())
+    conditions = tuple(
+        Condition(None) if condition is None else Condition(condition.feature, condition.above, condition.up_to)
+        for condition in row.conditions or ()
+    )
     return Term(row.weight, row.feature, conditions, row.tree_no)
 
 

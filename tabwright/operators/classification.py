@@ -73,7 +73,8 @@ def binary_metrics(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A single unusable score makes the group's ROC-AUC null rather than quietly leaving that pair out.
     """
-    ranked = rank_scores(pairs.withColumn("score", F.when(all_finite("score"), F.col("score"))), keys, confusion.count_cells())
+    finite_or_null = F.when(all_finite("score"), F.col("score"))
+    ranked = rank_scores(pairs.withColumn("score", finite_or_null), keys, confusion.count_cells())
     area = F.when(F.every(F.isnotnull("score")), area_under_curve())
     totals = ranked.groupBy(*keys).agg(*confusion.sum_cells(), area.alias("roc_auc"))
     return totals.select(*keys, confusion.n_pairs(), confusion.accuracy(), confusion.f1_macro(), "roc_auc")
@@ -117,6 +118,7 @@ def f1_intervals(
 
 def _resampled_f1(cells: list[int], n_resamples: int, seed: int) -> np.ndarray:
     n_pairs = sum(cells)
-    tn, fp, fn, tp = np.random.default_rng([seed, *cells]).multinomial(n_pairs, np.divide(cells, n_pairs), n_resamples).T
+    generator = np.random.default_rng([seed, *cells])
+    tn, fp, fn, tp = generator.multinomial(n_pairs, np.divide(cells, n_pairs), n_resamples).T
     with np.errstate(invalid="ignore"):
         return np.nanmean([2 * tp / (2 * tp + fp + fn), 2 * tn / (2 * tn + fp + fn)], axis=0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
 from tabwright.functions.labels import POSITIVE
-from tabwright.functions.values import count_true, quoted
+from tabwright.functions.values import count_true, known_number, quoted
 from tabwright.operators.fitting import CategoryStatistics, category_modes, numeric_state
 from tabwright.operators.joins import broadcast_limit, fits_broadcast
 from tabwright.operators.reshape import value_counts
@@ -29,17 +29,13 @@ def fill_gaps(rows: DataFrame, train: DataFrame, encoding: EncodingSpec) -> Data
     modes = category_modes(value_counts(train, encoding.text), encoding.text).select("feature", "mode_value")
     means = numeric_state(train, encoding).select("feature", "mean_value")
     means, modes = map(dict, concurrently(rows.sparkSession, means.collect, modes.collect))
-    gaps = [f"{_number(name)} is null" for name, mean in means.items() if mean is not None]
+    gaps = [f"{known_number(name)} is null" for name, mean in means.items() if mean is not None]
     gaps += [f"{quoted(name)} is null" for name, mode in modes.items() if mode is not None]
     return rows.withColumns({"n_filled": count_true(gaps), **_filled(means, modes)})
 
 
-def _number(name: str) -> str:
-    return f"nanvl(double({quoted(name)}), null)"
-
-
 def _filled(means: Mapping[str, float | None], modes: Mapping[str, str | None]) -> dict[str, Column]:
-    numbers = {name: F.coalesce(F.expr(_number(name)), F.lit(mean)) for name, mean in means.items()}
+    numbers = {name: F.coalesce(F.expr(known_number(name)), F.lit(mean)) for name, mean in means.items()}
     return numbers | {name: F.coalesce(name, F.lit(mode)) for name, mode in modes.items()}
 
 
@@ -99,7 +95,7 @@ class FeatureEncoder:
         )
 
     def parameters(self) -> DataFrame:
-        """The whole state as one table of ``feature``, ``parameter``, ``category`` and ``value``, for review and diffs."""
+        """The whole state as one table of ``feature``, ``parameter``, ``category`` and ``value``."""
         scalars = [(name, "mean", None, mean) for name, mean in self.means.items()]
         scalars += [(name, "scale", None, scale) for name, scale in self.scales.items()]
         scalars += [(name, "mode", mode, None) for name, mode in self.modes.items()]
@@ -128,7 +124,7 @@ class FeatureEncoder:
 
     @cached_property
     def _dictionary(self) -> DataFrame:
-        """Both dictionaries under the key ``<feature number>=<category>``, so that one broadcast serves all features."""
+        """Both dictionaries keyed by ``<feature number>=<category>``, so that one broadcast serves all features."""
         codes = self.category_codes.selectExpr("feature", "category", "n_rows", "double(code) as _found")
         entries = codes.union(self.target_encoding.select("feature", "category", "n_rows", "encoded_value"))
         feature_no = F.array_position(F.lit(self.encoding.text), F.col("feature")) - 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
 from tabwright.functions.labels import POSITIVE
-from tabwright.functions.values import quoted
+from tabwright.functions.values import known_number
 from tabwright.operators.joins import attach_summary
 from tabwright.operators.reshape import for_every_feature, value_counts
 from tabwright.operators.running import number_rows
@@ -25,7 +25,7 @@ def numeric_state(train: DataFrame, encoding: EncodingSpec) -> DataFrame:
     """
 
     def statistics(name: str) -> Column:
-        value = f"nanvl(double({quoted(name)}), null)"
+        value = known_number(name)
         deviation = f"sqrt(var_pop({value}) * try_divide(count({value}), count(*)))"
         return F.struct(
             F.lit(name).alias("feature"),
@@ -114,7 +114,8 @@ def out_of_fold_rates(train: DataFrame, feature: str, n_folds: int = 5) -> DataF
         raise InputError(f"The train rows have no value for {feature}.")
     category, actual = F.coalesce(feature, F.lit(mode)), F.col("income").eqNullSafe(POSITIVE)
     rows = assign_folds(train.select("row_id", category.alias("category"), actual.alias("actual")), "actual", n_folds)
-    cells = checkpoint(rows.groupBy("category", "fold").agg(F.count("*").alias("n"), F.count_if("actual").alias("high")))
+    counts = rows.groupBy("category", "fold").agg(F.count("*").alias("n"), F.count_if("actual").alias("high"))
+    cells = checkpoint(counts)
 
     def in_other_folds(name: str, *keys: str) -> Column:
         """These windows span one row per fold."""

@@ -62,7 +62,7 @@ def _judge(decoded: DataFrame, min_f1: float) -> DataFrame:
 
 
 def f1_history(reports: DataFrame, min_f1: float = MIN_F1) -> DataFrame:
-    """Each usable macro F1 beside the model's previous and best earlier one, flagged where it falls through the gate."""
+    """Each usable macro F1 beside the model's previous and best earlier one, flagged where it stops passing."""
     order = ["written_at", "report_id"]
     figures = checkpoint(report_models(reports.select(*order, "body"), "f1_macro").where("f1_macro is not null"))
     # The greatest earlier (time, id, figure) is the row before.

@@ -24,7 +24,8 @@ def known_classes(labels: DataFrame) -> DataFrame:
 
 def misaligned_rows(features: DataFrame, labels: DataFrame) -> DataFrame:
     """The ids that have a record but no label row, a label row but no record, or a null label."""
-    matched = features.withColumn("_record", F.lit(True)).join(labels.withColumn("_label", F.lit(True)), "row_id", "full")
+    records, label_rows = features.withColumn("_record", F.lit(True)), labels.withColumn("_label", F.lit(True))
+    matched = records.join(label_rows, "row_id", "full")
     problem = (
         F.when(F.isnull("_label"), "no_label_row")
         .when(F.isnull("_record"), "no_feature_row")

@@ -3,33 +3,33 @@
 A column whose quartiles coincide, such as one that is mostly zero, has every other value as an outlier.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.values import name_at, quoted
+from tabwright.functions.values import known_number, name_at, quoted
 from tabwright.operators.joins import attach_summary
 from tabwright.operators.quantiles import quantiles, rank_values
 from tabwright.operators.reshape import for_every_feature
+from tabwright.operators.running import running_totals
+from tabwright.operators.sketches import quantile_points
 
 FENCE_DISTANCE = 1.5
 _QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
-def _with_fences(quartiles: DataFrame) -> DataFrame:
+def _fences(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     reach = FENCE_DISTANCE * (F.col("q3") - F.col("q1"))
-    return quartiles.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
-
-
-def _exact_fences(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return _with_fences(quantiles(ranked, _QUARTILES, by))
+    ends = {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
+    return quantiles(ranked, _QUARTILES, by).withColumns(ends)
 
 
 def fence_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: exact quartiles, the fences, and how many values lie below and above them. One scan."""
     ranked = rank_values(rows, columns)
-    fences = _exact_fences(ranked)
+    fences = _fences(ranked)
     # The fences are one row per column.
     summary = (
         ranked.join(F.broadcast(fences), "feature")
@@ -43,36 +43,34 @@ def fence_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return complete.withColumnRenamed("feature", "column_name")
 
 
-def estimated_fence_summary(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0002) -> DataFrame:
+def estimated_fence_summary(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Per column: sketched quartiles, their fences and the exact number of values beyond them.
 
     Each quartile is within ``rank_error`` of its true rank. Two scans, and only sketches are shuffled.
     """
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            F.percentile_approx(F.col(name).cast("double"), list(_QUARTILES.values()), round(1 / rank_error)).alias("q"),
-        )
-        for name in columns
-    ]
-    quartiles = rows.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
-    fences = _with_fences(quartiles.selectExpr("column_name", "n_values", "q[0] as q1", "q[1] as q3"))
-    summaries = [
-        F.struct(
-            *(F.lit(fence[field.name]).cast(field.dataType).alias(field.name) for field in fences.schema),
-            F.count_if(~F.col(fence.column_name).between(fence.lower_fence, fence.upper_fence)).alias("n_outliers"),
-        )
-        for fence in fences.collect()
-    ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    n_points = math.ceil(1 / rank_error)
+    fences = _fences(running_totals(quantile_points(rows, columns, n_points), ["feature"], ["value"], sums=["n"]))
+    found = {fence.feature: fence.asDict() for fence in fences.collect()}
+
+    def summary(name: str) -> Column:
+        figures = {
+            figure: F.lit(found.get(name, {}).get(figure)).cast("double").alias(figure)
+            for figure in (*_QUARTILES, "lower_fence", "upper_fence")
+        }
+        value = F.expr(known_number(name))
+        beyond = F.count_if(~value.between(figures["lower_fence"], figures["upper_fence"]))
+        counted = F.count(value).alias("n_values")
+        return F.struct(F.lit(name).alias("column_name"), counted, *figures.values(), beyond.alias("n_outliers"))
+
+    return rows.agg(F.array(*map(summary, columns)).alias("summaries")).select(F.inline("summaries"))
 
 
 def outlying_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every outlying cell: ``row_id``, ``column_name``, ``cell_value`` and its ``side``, low or high."""
-    fences = _exact_fences(rank_values(rows, columns)).select("feature", F.array("lower_fence", "upper_fence"))
+    fences = _fences(rank_values(rows, columns)).select("feature", F.array("lower_fence", "upper_fence"))
     bounds = dict.fromkeys(columns, (None, None)) | dict(fences.collect())
-    lower, upper = (F.lit(list(ends)).cast("array<double>")[F.col("position")] for ends in zip(*bounds.values(), strict=True))
+    lowers, uppers = map(list, zip(*bounds.values(), strict=True))
+    lower, upper = (F.get(F.lit(ends).cast("array<double>"), "position") for ends in (lowers, uppers))
     value = F.col("cell_value")
     cells = rows.select("row_id", F.posexplode(F.array(*columns)).alias("position", "cell_value"))
     return cells.where(~value.between(lower, upper) & ~F.isnan(value)).select(
@@ -92,7 +90,7 @@ def first_outlier_ids(cells: DataFrame, limit: int) -> DataFrame:
 
 def flag_outlying_rows(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Add ``is_outlier``: whether any of the columns lies beyond the fences of the row's own group."""
-    fences = _exact_fences(rank_values(rows, columns, by), by)
+    fences = _fences(rank_values(rows, columns, by), by)
     bounds = {
         f"_{fence}_{position}": F.max(F.when(F.col("feature") == name, F.col(fence)))
         for position, name in enumerate(columns)

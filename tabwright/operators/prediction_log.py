@@ -56,7 +56,7 @@ def final_outcomes(log: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def head_to_head(outcomes: DataFrame, baseline_model: str) -> DataFrame:
-    """From :func:`final_outcomes`: who is right where a model and the baseline model judged the same record of a run."""
+    """From :func:`final_outcomes`: who is right where a model and the baseline judged the same record of a run."""
     is_baseline = F.col("model_name") == baseline_model
     # A record has at most one final prediction per model in a run, so this window is tiny.
     baseline_right = F.max(F.when(is_baseline, F.col("is_right"))).over(Window.partitionBy("row_id", "run_id"))

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tabwright.functions.values import UNKNOWN_MARKER, count_true, is_missing, quoted
 from tabwright.operators.duplicates import count_duplicates
 from tabwright.operators.outliers import flag_outlying_rows
+from tabwright.operators.reshape import for_every_feature
 from tabwright.operators.rules import is_invalid
+from tabwright.operators.sketches import distinct_estimates
 from tabwright.specs import TableSpec
 
-# 2^17 HyperLogLog registers give a relative standard error of 0.3%.
-_SKETCH_BITS = 17
-
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the cells that are null or NaN and those that hold the unknown marker."""
@@ -38,21 +37,11 @@ def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimated_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sketch the distinct values of each column and, under the name ``record``, of all columns together."""
-    cells = list(map(quoted, columns))
-    hashes = [f"if({cell} is null, null, xxhash64({cell}))" for cell in cells]
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns}
     # xxhash64 skips nulls, so each cell is preceded by whether it is one.
-    hashes.append("xxhash64(" + ", ".join(f"{cell} is null, {cell}" for cell in cells) + ")")
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"count(h{position}) as n_values"),
-            F.expr(f"hll_sketch_estimate(hll_sketch_agg(h{position}, {_SKETCH_BITS})) as n_distinct"),
-        )
-        for position, name in enumerate([*columns, "record"])
-    ]
-    hashed = rows.selectExpr(*(f"{value} as h{position}" for position, value in enumerate(hashes)))
-    estimates = hashed.agg(F.array(*sketches).alias("sketches")).select(F.inline("sketches"))
-    return estimates.withColumn("n_distinct", F.least("n_distinct", "n_values"))
+    hashes["record"] = F.xxhash64(*(part for name in columns for part in (F.isnull(name), name)))
+    estimates = for_every_feature(distinct_estimates(rows, hashes), list(hashes), counts=["n_values", "n_distinct"])
+    return estimates.withColumnRenamed("feature", "column_name")
 
 
 def quality_by_group(features: DataFrame, labels: DataFrame, table: TableSpec, by: Sequence[str]) -> DataFrame:

@@ -4,13 +4,15 @@ The input has the boolean ``actual`` and a ``score``. Pairs are first counted pe
 ties exact and cheap, and then ranked by running totals, so no group is sorted in a single task.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import confusion
 from tabwright.operators.running import running_totals
+from tabwright.operators.sketches import quantile_points
 
 # F1 values are compared at this precision, so that floating-point noise decides neither a tie nor a gate.
 F1_DECIMALS = 12
@@ -27,7 +29,9 @@ def rank_scores(pairs: DataFrame, keys: Sequence[str], measures: Sequence[Column
 def area_under_curve() -> Column:
     """Aggregate over :func:`rank_scores`: how often a positive outscores a negative, ties counting half."""
     wins = "sum(positives * (negatives_before + negatives / 2))"
-    return F.expr(f"try_divide({wins}, double(sum(positives)) * sum(negatives))")
+    contests = "double(sum(positives)) * sum(negatives)"
+    # Beyond 2^53 the sums are rounded, which must not push the share past 1.
+    return F.expr(f"try_divide(least({wins}, {contests}), {contests})")
 
 
 def exact_auc(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,33 +84,21 @@ def best_cutoff(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def estimated_auc(pairs: DataFrame, keys: Sequence[str], max_error: float = 0.002) -> DataFrame:
     """Per group: the class sizes and a ROC-AUC within ``max_error``, from one scan that shuffles only sketches.
 
-    Each class is replaced by k evenly spaced quantiles of its scores, each off by at most a share e in rank.
-    That moves its distribution function by at most 1/(2k) + e, and the area by the sum of this over both
-    classes. The bound is on ranks, so it holds however the scores are tied or crowded.
+    Each class's scores are replaced by points whose distribution function is off by less than half the allowed
+    error, and the area can be off by no more than the sum of the two.
     """
-    n_points, accuracy = round(2 / max_error), round(8 / max_error)
-    grid = ", ".join(f"{(point + 0.5) / n_points!r}d" for point in range(n_points))
-    sketches = pairs.groupBy(*keys, "actual").agg(
-        F.count("*").alias("n"), F.expr(f"percentile_approx(score, array({grid}), {accuracy}) as points")
+    n_points = math.ceil(2 / max_error)
+    weights = (
+        quantile_points(pairs, ["score"], n_points, by=[*keys, "actual"])
+        .groupBy(*keys, "value")
+        .agg(F.expr("sum(if(actual, n, 0)) as positives"), F.expr("sum(if(actual, 0, n)) as negatives"))
     )
-    points = (
-        sketches.withColumn("score", F.explode("points"))
-        .groupBy(*keys, "score")
-        .agg(
-            F.expr("count_if(actual) as positives"),
-            F.expr("count_if(not actual) as negatives"),
-            F.expr("max(if(actual, n, 0)) as n_positive"),
-            F.expr("max(if(actual, 0, n)) as n_negative"),
-        )
-    )
-    # A group now has at most 2k rows, so a plain window will do.
-    negatives_before = F.sum("negatives").over(Window.partitionBy(*keys).orderBy("score")) - F.col("negatives")
     return (
-        points.withColumn("negatives_before", negatives_before)
+        running_totals(weights, keys, ["value"], sums=["negatives"])
         .groupBy(*keys)
         .agg(
-            F.max("n_positive").alias("n_positive"),
-            F.max("n_negative").alias("n_negative"),
+            F.expr(f"sum(positives) div {n_points} as n_positive"),
+            F.expr(f"sum(negatives) div {n_points} as n_negative"),
             area_under_curve().alias("roc_auc"),
         )
     )

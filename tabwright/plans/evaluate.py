@@ -40,7 +40,8 @@ def evaluate(
     available = [name for name in features if name in rows.columns]
     models, left_out = usable_models(read_models(spark, models_path), available)
     scored = predict_each(usable_examples(rows, available), models)
-    pairs = stage_table(scored.selectExpr("model_name", "income as truth", "predicted", "actual", "margin as score"), "scored")
+    needed = scored.selectExpr("model_name", "income as truth", "predicted", "actual", "margin as score")
+    pairs = stage_table(needed, "scored")
 
     with new_version(spark, output_dir) as version:
         confusion, areas = concurrently(
@@ -75,7 +76,9 @@ def _metric_documents(metrics: DataFrame) -> dict[str, dict]:
     return documents
 
 
-def evaluate_log(spark: SparkSession, log_path: str, labels_path: str, output_dir: str, min_f1: float = MIN_F1) -> DataFrame:
+def evaluate_log(
+    spark: SparkSession, log_path: str, labels_path: str, output_dir: str, min_f1: float = MIN_F1
+) -> DataFrame:
     """Evaluate and gate every model of every scoring run; write ``runs``, one JSON record per run."""
     pairs = decided_pairs(read_table(spark, log_path), read_labels(spark, labels_path))
     metrics = binary_metrics(pairs, RUN_AND_MODEL).withColumn("passed", F.round("f1_macro", F1_DECIMALS) >= min_f1)

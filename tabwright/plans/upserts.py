@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables current as corrections and new metrics files arrive, in any order and any number of times."""
+"""Jobs that keep stored tables current as corrections and metrics files arrive, late or more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ def merge_feed(
     ``origin`` tells whether a record is as ``landed``, has been ``updated``, or was ``inserted`` by the feed.
     """
     feed = read_table(spark, feed_path, ["row_id", *_MESSAGE_ORDER, *table.names, "income"])
-    features, labels = (KeyedTable(spark, f"{store_dir}/{name}", ["row_id"], _MESSAGE_ORDER) for name in ("features", "labels"))
+    features = KeyedTable(spark, f"{store_dir}/features", ["row_id"], _MESSAGE_ORDER)
+    labels = KeyedTable(spark, f"{store_dir}/labels", ["row_id"], _MESSAGE_ORDER)
     no_message = {name: F.lit(None).cast(feed.schema[name].dataType) for name in _MESSAGE_ORDER}
 
     def start_features() -> None:
@@ -50,7 +51,8 @@ def merge_feed(
     # The features decide what is new, so they go last: after a stop in between, both tables are written again.
     labels.put(changes.select("row_id", "income", *_MESSAGE_ORDER))
     features.put(changes.drop("income"))
-    return attach_labels(features.read(), labels.read()).select("row_id", *table.names, "income", "message_id", "origin")
+    records = attach_labels(features.read(), labels.read())
+    return records.select("row_id", *table.names, "income", "message_id", "origin")
 
 
 def merge_metrics(spark: SparkSession, reports_path: str, store_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ class Stage:
 def stages_from_lines(lines_path: str, work_dir: str, settings: Settings) -> list[Stage]:
     """All seven stages. Each writes to the folder of its name in ``work_dir``."""
     landed = f"{work_dir}/ingest"
-    landing = Stage("ingest", ingest, [lines_path], landed, {"text_files": settings.text_files, "table": settings.table})
+    arguments = {"text_files": settings.text_files, "table": settings.table}
+    landing = Stage("ingest", ingest, [lines_path], landed, arguments)
     return [landing, *stages_from_tables(f"{landed}/features", f"{landed}/labels", work_dir, settings)]
 
 

@@ -54,7 +54,8 @@ MESSAGES = "(select distinct * from census_feed)"
 
 FINITE = each("coalesce(isfinite({0}), false)", census.MODEL_FEATURES, " and ")
 
-DECIDED = f"(select * from prediction_log join {TRUTH} using (row_id) where truth in {CLASSES} and predicted in {CLASSES})"
+DECIDED = f"""(
+    select * from prediction_log join {TRUTH} using (row_id) where truth in {CLASSES} and predicted in {CLASSES})"""
 CONFUSION = """
     count(*) filter (truth = '<=50K' and predicted = '<=50K') as tn,
     count(*) filter (truth = '<=50K' and predicted = '>50K') as fp,
@@ -88,7 +89,7 @@ def per_class(source: str, keys: str) -> str:
 
 
 def shares_beside_train(source: str, group: str, features: Iterable[str]) -> str:
-    """A subquery with every value of either side per group and feature, and its share there ``p`` and in train ``q``."""
+    """A subquery with every value of either side per group and feature, its share ``p``, and ``q`` in train."""
     return f"""(
     with own as {cells(unmarked(source), features, group)},
     base as (select feature, value, count(value) as n from {cells(unmarked(TRAIN), features)} group by all),

@@ -21,7 +21,19 @@ from tabwright.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingestion, quality, cleaning, features, training, scoring, evaluation, monitoring, reports, streams, workflows)
+_MODULES = (
+    ingestion,
+    quality,
+    cleaning,
+    features,
+    training,
+    scoring,
+    evaluation,
+    monitoring,
+    reports,
+    streams,
+    workflows,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -24,7 +24,8 @@ from tabwright.session import scratch_folder
 
 SLICING_FEATURES = ("workclass", "occupation", "race", "sex")
 
-_SCORED = f"(select * from prediction_log join {sql.TRUTH} using (row_id) where truth in {sql.CLASSES} and isfinite(score))"
+_SCORED = f"""(
+    select * from prediction_log join {sql.TRUTH} using (row_id) where truth in {sql.CLASSES} and isfinite(score))"""
 
 
 def _log_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -43,7 +43,8 @@ def fit_category_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 _TEXT_CELLS = sql.cells(sql.TRAIN, ENCODING.text, "row_id, income")
 FIT_CATEGORY_MODES_SQL = f"""
 select feature, first(value order by n desc, value) filter (value is not null) as mode_value,
-       coalesce(max(n) filter (value is not null), 0) as n_mode, coalesce(max(n) filter (value is null), 0) as n_missing,
+       coalesce(max(n) filter (value is not null), 0) as n_mode,
+       coalesce(max(n) filter (value is null), 0) as n_missing,
        count(value) as n_categories
 from {sql.names(ENCODING.text)}
 left join (select feature, value, count(*) as n from {_TEXT_CELLS} group by all) using (feature)

@@ -21,7 +21,8 @@ reports as (
               and report_id not in (select report_id from members where json_type(m) is distinct from 'OBJECT')
               as readable
     from metric_reports),
-models as (select report_id, run_id, written_at, model_name, m from reports join members using (report_id) where readable)
+models as (
+    select report_id, run_id, written_at, model_name, m from reports join members using (report_id) where readable)
 """
 
 

@@ -127,7 +127,8 @@ def stream_pair_late_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_PAIR_LATE_LABELS_SQL = f"""
-select message_id, model_name, row_id, truth, count(*) as n_predictions, count(*) filter (predicted = truth) as n_correct
+select message_id, model_name, row_id, truth, count(*) as n_predictions,
+       count(*) filter (predicted = truth) as n_correct
 from (select *, {sql.label("income[1]")} as truth from {sql.MESSAGES}) join prediction_log using (row_id)
 where truth in {sql.CLASSES} and predicted in {sql.CLASSES} and sent_at between scored_at and scored_at + interval 7 day
 group by all

@@ -17,7 +17,10 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """
     block = ["_file", "_block"]
     placed = scan.selectExpr(
-        "*", "_metadata.file_path as _file", "_metadata.file_block_start as _block", "monotonically_increasing_id() as _no"
+        "*",
+        "_metadata.file_path as _file",
+        "_metadata.file_block_start as _block",
+        "monotonically_increasing_id() as _no",
     )
     rows = stage_table(placed, "numbering")
     blocks = rows.groupBy(*block).agg(F.count("*").alias("n"), F.min("_no").alias("first_no"))

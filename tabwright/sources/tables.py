@@ -104,7 +104,8 @@ def read_split_rows(spark: SparkSession, path: str, only: str | None = None) ->
 
 
 def files_signature(spark: SparkSession, path: str) -> str:
-    """A value that changes when a file of a table or output folder is added, removed or rewritten. Reads no contents."""
+    """A value that changes when a file of a table or output is added, removed or rewritten. Reads no contents."""
     location = current_version(spark, path) or locate(spark, path)
     files = spark.read.format("binaryFile").load(location.path, recursiveFileLookup=True)
-    return files.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+    n_files, mixed = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{n_files}:{mixed}"

@@ -15,6 +15,7 @@ from tabwright.sources.tables import read_table
 from tabwright.streaming.runner import (
     CATCH_UP,
     Pace,
+    add_to_current,
     append_rows,
     append_tables,
     computed_once,
@@ -22,7 +23,6 @@ from tabwright.streaming.runner import (
     keep_current,
     read_current,
     read_stream,
-    read_tally,
 )
 
 _CATEGORY_KEYS = ("sent_date", "feature", "value")
@@ -35,7 +35,7 @@ def _read_messages(spark: SparkSession, feed_path: str, pace: Pace, *columns: Co
 
 
 def start_validation(spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Append the messages that break a declared rule to ``quarantine``, and keep a ``tally`` per day."""
+    """Append the messages that break a declared rule to ``quarantine``, and keep a tally per day."""
     table = census.TABLE
 
     @computed_once
@@ -46,7 +46,8 @@ def start_validation(spark: SparkSession, feed_path: str, output_dir: str, pace:
             *(F.sum(name).alias(name) for name in ("n_null_failures", "n_range_failures", "n_marked")),
         )
         quarantine = messages.where("invalid is not null").select("message_id", "invalid.*")
-        append_tables({"quarantine": quarantine, "tally": tally}, output_dir, batch_no)
+        append_tables({"quarantine": quarantine}, output_dir, batch_no)
+        add_to_current(tally, batch_no, output_dir, ["sent_date"])
 
     # Only an invalid message takes its content through the shuffle; the others are reduced to their counts.
     messages = _read_messages(
@@ -64,7 +65,7 @@ def start_validation(spark: SparkSession, feed_path: str, output_dir: str, pace:
 
 def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     """The counts of :func:`start_validation` so far, with each day's verdict."""
-    return read_tally(spark, output_dir, ["sent_date"]).withColumn("schema_valid", F.col("n_invalid") == 0)
+    return read_current(spark, output_dir, ["sent_date"]).withColumn("schema_valid", F.col("n_invalid") == 0)
 
 
 def start_deduplication(spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -100,7 +101,9 @@ def read_encoded(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_table(spark, f"{output_dir}/encoded")
 
 
-def start_category_counts(spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_category_counts(
+    spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep the messages per day, text feature and category, from which drift against any baseline follows."""
     text = census.TABLE.text
     # The stored keys may not be null, so all missing answers are counted under the marker.

@@ -9,16 +9,17 @@ from tabwright.sources.lines import OK, landing_tables, parse_lines
 from tabwright.streaming.runner import (
     CATCH_UP,
     Pace,
+    add_to_current,
     append_tables,
     computed_once,
     handle_batches,
+    read_current,
     read_stream,
-    read_tally,
 )
 
 
 def start_landing(spark: SparkSession, lines_path: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Parse each line once and append it to ``features`` and ``labels``, or to ``quarantine``; keep a ``tally``."""
+    """Parse each line once and append it to ``features`` and ``labels``, or to ``quarantine``; keep a tally."""
 
     @computed_once
     def land(parsed: DataFrame, batch_no: int) -> None:
@@ -29,7 +30,8 @@ def start_landing(spark: SparkSession, lines_path: str, output_dir: str, pace: P
             F.count_if(~is_landed).alias("n_rejected"),
             F.count_if(is_landed & F.isnull("income")).alias("n_unlabelled"),
         )
-        append_tables(landing_tables(parsed, census.TABLE) | {"tally": tally}, output_dir, batch_no)
+        append_tables(landing_tables(parsed, census.TABLE), output_dir, batch_no)
+        add_to_current(tally, batch_no, output_dir, ["batch_id"])
 
     lines = read_stream(spark, lines_path, census.SOURCE_LINES_DDL, pace)
     return handle_batches(parse_lines(lines, census.TABLE), output_dir, land, pace)
@@ -37,4 +39,4 @@ def start_landing(spark: SparkSession, lines_path: str, output_dir: str, pace: P
 
 def read_delivery_tally(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines seen, landed, rejected and unlabelled so far, per delivery."""
-    return read_tally(spark, output_dir, ["batch_id"])
+    return read_current(spark, output_dir, ["batch_id"])

@@ -19,12 +19,12 @@ from tabwright.sources.tables import PART, read_labels, read_table
 from tabwright.streaming.runner import (
     CATCH_UP,
     Pace,
+    add_to_current,
     append_rows,
     append_tables,
     handle_batches,
     read_current,
     read_stream,
-    read_tally,
     store_current,
 )
 
@@ -67,11 +67,11 @@ def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
 def start_daily_confusion(
     spark: SparkSession, log_path: str, labels_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep a ``tally`` of confusion counts per model and day, against a static table of labels."""
+    """Keep a tally of confusion counts per model and day, against a static table of labels."""
 
     def count(log: DataFrame, batch_no: int) -> None:
         pairs = decided_pairs(log, read_labels(spark, labels_path))
-        append_tables({"tally": pairs.groupBy(*_DAY_KEYS).agg(*confusion.count_cells())}, output_dir, batch_no)
+        add_to_current(pairs.groupBy(*_DAY_KEYS).agg(*confusion.count_cells()), batch_no, output_dir, _DAY_KEYS)
 
     log = read_stream(spark, log_path, census.PREDICTION_LOG_DDL, pace)
     needed = log.selectExpr("model_name", "row_id", "predicted", "date(scored_at) as scored_date")
@@ -81,7 +81,7 @@ def start_daily_confusion(
 def read_rolling_metrics(spark: SparkSession, output_dir: str, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Metrics per model over windows that start every midnight. Days are added up, so no row is counted per window."""
     starts = F.explode(F.sequence(F.date_sub("scored_date", window_days - 1), "scored_date"))
-    days = read_tally(spark, output_dir, _DAY_KEYS).withColumn("window_start", starts)
+    days = read_current(spark, output_dir, _DAY_KEYS).withColumn("window_start", starts)
     windows = days.groupBy("model_name", "window_start").agg(*confusion.sum_cells())
     return windows.select("*", confusion.accuracy(), confusion.f1_macro())
 

@@ -12,7 +12,7 @@ from tabwright.streaming.runner import CATCH_UP, Pace, keep_current, read_curren
 def start_gating(
     spark: SparkSession, reports_path: str, output_dir: str, pace: Pace = CATCH_UP, min_f1: float = MIN_F1
 ) -> StreamingQuery:
-    """Keep each run's report counts and the verdict of its latest report. A late, older report only adds to the counts."""
+    """Keep each run's report counts and the verdict of its latest report. A late report is only counted."""
     verdicts = report_verdicts(read_stream(spark, reports_path, census.METRIC_REPORTS_DDL, pace), min_f1)
     runs = verdicts.groupBy("run_id").agg(
         F.count("*").alias("n_reports"),

@@ -1,4 +1,4 @@
-"""The source and the three kinds of sink that the streaming jobs share."""
+"""The source and the sinks that the streaming jobs share."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tabwright.session import concurrently
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.locations import Location, locate
-from tabwright.sources.tables import append_once, read_appended
+from tabwright.sources.tables import append_once
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -81,12 +81,6 @@ def append_tables(tables: Mapping[str, DataFrame], output_dir: str, batch_no: in
     concurrently(spark, *(partial(append_once, rows, output / name, batch_no) for name, rows in tables.items()))
 
 
-def read_tally(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
-    """Add up the counts that all batches have appended to the table ``tally``."""
-    tally = read_appended(spark, f"{output_dir}/tally")
-    return tally.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in tally.columns if name not in keys))
-
-
 def _current_table(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> KeyedTable:
     """The table ``current`` of a streaming job, in which a later batch overrides an earlier one."""
     return KeyedTable(spark, f"{output_dir}/current", keys, [_MICRO_BATCH])
@@ -98,6 +92,17 @@ def store_current(rows: DataFrame, batch_no: int, output_dir: str, keys: Sequenc
     _current_table(rows.sparkSession, output_dir, keys).put(stamped)
 
 
+def add_to_current(counts: DataFrame, batch_no: int, output_dir: str, keys: Sequence[str]) -> None:
+    """Add a batch's counts to the stored totals of their keys, except to totals that already include this batch."""
+    table = _current_table(counts.sparkSession, output_dir, keys)
+    if table.exists():
+        stored = table.read().select(*keys, F.struct("*").alias("stored"))
+        totals = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in counts.columns if name not in keys}
+        not_yet_added = F.isnull("stored") | (F.col("stored")[_MICRO_BATCH] < batch_no)
+        counts = counts.join(stored, list(keys), "left").where(not_yet_added).withColumns(totals).drop("stored")
+    store_current(counts, batch_no, output_dir, keys)
+
+
 def read_current(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
     return _current_table(spark, output_dir, keys).read().drop(_MICRO_BATCH)
 

@@ -17,15 +17,18 @@ from tabwright import census
 NAN, INF = math.nan, math.inf
 
 # The last two sort differently by code point than by UTF-16 unit.
-TEXTS = ["a", "a", "b", "b", "A", " a", "", "?", " ?", None, "it's", "1=a", "\xe9", "e" + chr(0x301), chr(0xFF5E), chr(0x1F600)]
+NON_ASCII = ["\xe9", "e" + chr(0x301), chr(0xFF5E), chr(0x1F600)]
+TEXTS = ["a", "a", "b", "b", "A", " a", "", "?", " ?", None, "it's", "1=a", *NON_ASCII]
 NUMBERS = [0, 0, 1, 9, 16, 17, 40, 40, 40, 90, 91, 99, 100, -1, -7, 123456, None]
 CLEAN_LABELS = ["<=50K", "<=50K", ">50K"]
-RAW_LABELS = [*CLEAN_LABELS * 4, ">50K.", " <=50K. ", "\t>50K..", "\xa0<=50K" + chr(0x3000), ". >50K", ">50k", "", "?", None]
+PADDED_LABELS = [">50K.", " <=50K. ", "\t>50K..", "\xa0<=50K" + chr(0x3000), ". >50K"]
+RAW_LABELS = [*CLEAN_LABELS * 4, *PADDED_LABELS, ">50k", "", "?", None]
 SPLITS = [*["train"] * 6, "test", "test", "test", "Train", ""]
 MODEL_NAMES = ["global", "global", "capital_logit", "time_linear", "Global"]
 
 _RAW = [(column.name, pa.int64() if column.dtype == "bigint" else pa.string()) for column in census.TABLE.columns]
 _ID, _TEXT, _REAL, _TIME = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us")
+_ENCODED = [(feature, _REAL) for feature in census.MODEL_FEATURES]
 _CONDITIONS = pa.list_(pa.struct([("feature", _TEXT), ("above", _REAL), ("up_to", _REAL)]))
 SCHEMAS = {
     "source_lines": [("line_id", _ID), ("batch_id", _ID), ("raw_line", _TEXT)],
@@ -33,7 +36,7 @@ SCHEMAS = {
     "census_targets": [("row_id", _ID), ("income", _TEXT)],
     "census_feed": [("message_id", _ID), ("row_id", _ID), ("sent_at", _TIME), *_RAW, ("income", pa.list_(_TEXT))],
     "split_records": [("row_id", _ID), ("split", _TEXT), *_RAW, ("income", _TEXT)],
-    "model_inputs": [("row_id", _ID), ("split", _TEXT), *((f, _REAL) for f in census.MODEL_FEATURES), ("income", _TEXT)],
+    "model_inputs": [("row_id", _ID), ("split", _TEXT), *_ENCODED, ("income", _TEXT)],
     "model_terms": [
         ("term_id", _ID),
         ("model_name", _TEXT),
@@ -98,18 +101,24 @@ def odd_tables(seed=7, n=240):
     def encoded():
         return pick([None, NAN, -INF, INF]) if rng.random() < 0.01 else pick([-1.0, -0.0, 0.0, 0.5, 1.0, 2.0, 3.25])
 
+    def score(run):
+        if run == 2:
+            return 0.1
+        if run < 6 and rng.random() < 0.1:
+            return pick([None, NAN, INF])
+        return pick([0.0, -0.0, 0.25, 0.5, 0.5, 1.0, -3.0, 7.5, rng.random()])
+
     ids = [2**40 + 3 * i for i in range(n - 1)] + [-5]
     rng.shuffle(ids)
     wrappers = [[label] for label in RAW_LABELS] + [[], None, [">50K", "checked"]]
     feed = [(i, mostly(ids[0], pick(ids[:40] + [1, 2, 3])), moment(), *record(), pick(wrappers)) for i in range(n)]
-    scores = [0.0, -0.0, 0.25, 0.5, 0.5, 1.0, -3.0, 7.5]
     log = [
         (
             run := mostly(1, rng.randrange(2, 14)),
             pick(MODEL_NAMES),
             mostly(ids[0], pick(ids[:40] + [1, 99])),
             pick([*CLEAN_LABELS * 4, None, "1", ">50K."]),
-            0.1 if run == 2 else pick([None, NAN, INF]) if run < 6 and rng.random() < 0.1 else pick([*scores, rng.random()]),
+            score(run),
             moment(),
         )
         for _ in range(3 * n)
@@ -164,6 +173,8 @@ def _odd_body(rng):
         members = {"accuracy": figure(), "f1_macro": figure(), "roc_auc": figure(), "classification_report": report}
         return {key: value for key, value in members.items() if rng.random() < 0.9} | {"F1_MACRO": 1}
 
-    body = json.dumps({name: model() for name in rng.sample([*MODEL_NAMES, "", "a.b"], 3)}, indent=rng.choice([None, 2]))
+    models = {name: model() for name in rng.sample([*MODEL_NAMES, "", "a.b"], 3)}
+    body = json.dumps(models, indent=rng.choice([None, 2]))
     repeated = body[:-1] + ', "twice": 3, "twice": {"f1_macro": 0.8}}'
-    return rng.choice([body] * 12 + [repeated, None, "", "{}", "[]", f"[{body}]", body[:40], body + "x", '{"global": 1}'])
+    unreadable = ["[]", f"[{body}]", body[:40], body + "x", '{"global": 1}']
+    return rng.choice([body] * 12 + [repeated, None, "", "{}", *unreadable])

@@ -94,4 +94,5 @@ def area_under_roc(actual, scores):
 def macro_f1(actual, called):
     actual, called = np.asarray(actual), np.asarray(called)
     labels = set(actual) | set(called)
-    return np.mean([2 * ((actual == x) & (called == x)).sum() / ((actual == x).sum() + (called == x).sum()) for x in labels])
+    sides = [(actual == label, called == label) for label in labels]
+    return np.mean([2 * (true & said).sum() / (true.sum() + said.sum()) for true, said in sides])

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright import census
+from tabwright.operators import sketches
 from tabwright.operators.classification import f1_intervals
 from tabwright.operators.outliers import estimated_fence_summary
 from tabwright.operators.profiling import estimated_distinct_counts
@@ -15,6 +16,11 @@ from tabwright.queries import evaluation, quality
 from tests.support import area_under_roc, assert_rows, macro_f1, run_sql
 
 
+@pytest.fixture(autouse=True)
+def small_shards(monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_SHARD", 3)
+
+
 def check_fences(summary, table):
     for row in summary.collect():
         values = table[row.column_name].dropna().to_numpy()
@@ -22,7 +28,8 @@ def check_fences(summary, table):
         for estimate, share in ((row.q1, 0.25), (row.q3, 0.75)):
             assert (values < estimate).sum() <= (share + 0.001) * len(values) + 1
             assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1
-        assert (row.lower_fence, row.upper_fence) == (row.q1 - 1.5 * (row.q3 - row.q1), row.q3 + 1.5 * (row.q3 - row.q1))
+        reach = 1.5 * (row.q3 - row.q1)
+        assert (row.lower_fence, row.upper_fence) == (row.q1 - reach, row.q3 + reach)
         assert row.n_outliers == ((values < row.lower_fence) | (values > row.upper_fence)).sum()
 
 
@@ -41,7 +48,8 @@ def test_distinct_counts_on_odd_rows(spark, odd_data):
     expected = [(name, int(table[name].count()), table[name].nunique()) for name in table]
 
     assert_rows(
-        quality.approx_distinct_counts(spark, odd_data), [*expected, ("record", len(table), len(table.drop_duplicates()))]
+        quality.approx_distinct_counts(spark, odd_data),
+        [*expected, ("record", len(table), len(table.drop_duplicates()))],
     )
 
 

@@ -38,4 +38,4 @@ def test_a_summary_is_broadcast_only_if_it_measures_small(spark, skewed, table,
         joined = attach_summary(skewed, table, ["key"])
 
         assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
-        assert_rows(joined, skewed.join(table, "key", "left").collect())
+        assert_rows(joined, skewed.join(table, "key", "left").select("id", "key", "value").collect())

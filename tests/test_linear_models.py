@@ -48,7 +48,7 @@ def awkward():
     return pd.concat(pd.DataFrame({"case": name, "a": a, "b": b, "actual": y}) for name, (a, b, y) in segments.items())
 
 
-@pytest.mark.parametrize("small_segment_rows", [0, 100, 10_000], ids=["across the cluster", "both ways", "within tasks"])
+@pytest.mark.parametrize("small_segment_rows", [0, 100, 10_000], ids=["distributed", "both ways", "within tasks"])
 def test_awkward_segments_converge(spark, awkward, small_segment_rows):
     fits = fit_logistic_per_segment(spark.createDataFrame(awkward), "case", ["a", "b"], small_segment_rows)
 
@@ -86,7 +86,8 @@ def test_logistic_fit_agrees_with_spark_ml(spark, awkward):
 
     fit = fit_logistic(examples, ["a", "b"])
 
-    assert [fit.intercept, *fit.weights.values()] == pytest.approx([expected.intercept, *expected.coefficients], abs=1e-4)
+    assert fit.intercept == pytest.approx(expected.intercept, abs=1e-4)
+    assert list(fit.weights.values()) == pytest.approx(list(expected.coefficients), abs=1e-4)
 
 
 def test_a_single_class_has_a_ridge_fit_but_no_logistic_one(spark):

@@ -49,7 +49,8 @@ def test_auc_of_tied_scores_and_of_a_single_class(spark):
     rows += [("mixed", True, 0.9), ("mixed", True, 0.4), ("mixed", False, 0.4), ("mixed", False, -2.0)]
     pairs = spark.createDataFrame(rows, "case string, actual boolean, score double")
 
-    assert_rows(exact_auc(pairs, ["case"]), [("tied", 1, 1, 1, 0.5), ("one class", 2, 0, 2, None), ("mixed", 2, 2, 3, 0.875)])
+    expected = [("tied", 1, 1, 1, 0.5), ("one class", 2, 0, 2, None), ("mixed", 2, 2, 3, 0.875)]
+    assert_rows(exact_auc(pairs, ["case"]), expected)
 
 
 def test_what_a_model_may_give_as_its_macro_f1(spark):
@@ -81,7 +82,8 @@ def test_which_bodies_are_readable(spark):
 
 
 def test_a_busy_record_is_matched_without_forming_its_billions_of_pairs(spark):
-    events = spark.range(100_000).selectExpr("id", "1L as row_id", "timestamp_ntz'2025-01-01' + id * interval 1 second as moment")
+    moment = "timestamp_ntz'2025-01-01' + id * interval 1 second as moment"
+    events = spark.range(100_000).selectExpr("id", "1L as row_id", moment)
     predictions = events.withColumns({"model_name": F.lit("m"), "called": F.expr("id % 2 = 0")})
     messages = events.withColumns({"message_id": F.col("id"), "actual": F.lit(True)})
 

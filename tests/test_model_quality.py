@@ -66,7 +66,8 @@ def test_cross_validation(results, truth):
 
 
 def test_raw_messages(results, medium_data):
-    labels = pd.DataFrame(run_sql(medium_data, cleaning.UNWRAP_LABELS_SQL)[1], columns=["message_id", "row_id", "_", "y"])
+    _, messages = run_sql(medium_data, cleaning.UNWRAP_LABELS_SQL)
+    labels = pd.DataFrame(messages, columns=["message_id", "row_id", "label", "y"])
     scored = results[training.score_raw_records].merge(labels, validate="1:1")
     labelled = scored.dropna(subset="y")
 
@@ -98,6 +99,6 @@ def test_whole_workflow(results, medium_data):
 def test_a_new_minimum_reruns_only_the_gate(results):
     runs = results[workflows.rerun_changed_stages]
 
-    assert dict(zip(runs.run_no, runs.stages_run, strict=True)) == {1: "validate,clean,features,train,evaluate,gate", 2: "gate"}
+    assert list(runs.groupby("run_no").stages_run.first()) == ["validate,clean,features,train,evaluate,gate", "gate"]
     assert (runs.passed == (runs.f1_macro >= runs.min_f1)).all()
     assert (runs.groupby("model_name").f1_macro.nunique() == 1).all()

@@ -52,7 +52,8 @@ def test_range_ends_pass_and_a_null_breaks_only_not_null(spark):
     hours = "hours-per-week"
 
     assert_rows(rule_summary(rows, TABLE), [(hours, "range", 2, 3, False), (hours, "not_null", 1, 4, False)])
-    assert_rows(failing_cells(rows, TABLE), [(3, hours, "range", 0), (4, hours, "not_null", None), (5, hours, "range", 100)])
+    cells = [(3, hours, "range", 0), (4, hours, "not_null", None), (5, hours, "range", 100)]
+    assert_rows(failing_cells(rows, TABLE), cells)
 
 
 def test_absent_and_mistyped_columns_are_reported_and_extra_ones_pass(spark):
@@ -103,6 +104,7 @@ def test_validation_and_cleaning_mean_different_things_by_duplicate(spark):
 
 def test_digests_keep_cells_apart(spark):
     pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a,", "b"), ("a", ",b"), ('a","1":"b', None), ("a", "b")]
-    rows = spark.createDataFrame([(i, *pair) for i, pair in enumerate([*pairs, pairs[1]])], "row_id long, x string, y string")
+    numbered = [(row_id, *pair) for row_id, pair in enumerate([*pairs, pairs[1]])]
+    rows = spark.createDataFrame(numbered, "row_id bigint, x string, y string")
 
     assert_rows(dropped_rows(rows, labels(spark, []), ["x", "y"]), [(8, 1, None, None, False)])

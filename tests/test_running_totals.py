@@ -14,7 +14,8 @@ from tests.support import assert_rows, settings
 def test_totals_equal_those_of_a_plain_window(spark, as_if_large, n_slices):
     rng = random.Random(n_slices)
     keys = ["hot"] * 6 + [None, None, "a", "b", "z"]
-    rows = [(rng.choice(keys), i, rng.choice([None, -4, 0, 1, rng.randrange(999)])) for i in rng.sample(range(400), 400)]
+    positions = rng.sample(range(400), 400)
+    rows = [(rng.choice(keys), position, rng.choice([None, -4, 0, 1, rng.randrange(999)])) for position in positions]
     frame = spark.createDataFrame(rows, "key string, position int, n bigint").withColumn("peak", F.col("n"))
     group = Window.partitionBy("key")
     earlier = group.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)

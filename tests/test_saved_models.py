@@ -35,7 +35,8 @@ def test_models_survive_a_round_trip(spark, tmp_path):
 
     assert read_models(spark, str(tmp_path)) == models
     assert read_models(spark, str(tmp_path), ["line"]) == models[1:]
-    assert [json.loads(card.read_text())["features"] for card in tmp_path.glob("*/model_*.json")] == [["age", "sex"]] * 2
+    cards = [json.loads(path.read_text()) for path in tmp_path.glob("*/model_*.json")]
+    assert {card["model_name"]: card["features"] for card in cards} == {model.name: ["age", "sex"] for model in models}
 
 
 def test_defective_models_are_left_out_and_reported(spark, odd_data, caplog):
@@ -110,7 +111,8 @@ def test_routed_answers_are_those_of_the_chosen_model(spark, odd_data):
     for answer in (answer for answer in answers if answer.reason != NO_ROUTE):
         margin = margin_of(models[answer.model_name], rows.loc[answer.row_id])
         assert answer.predicted == (">50K" if margin > 0 else "<=50K")
-        assert answer.score == pytest.approx(margin if answer.model_name == "time_linear" else 1 / (1 + math.exp(-margin)))
+        score = margin if answer.model_name == "time_linear" else 1 / (1 + math.exp(-margin))
+        assert answer.score == pytest.approx(score)
 
 
 def test_without_models_there_are_no_answers(spark, tmp_path):

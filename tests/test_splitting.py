@@ -29,7 +29,7 @@ def classes(spark, sizes):
 def test_split_equals_sorting_each_class_by_its_draws(spark, as_if_large, sizes):
     rows, quotas = classes(spark, sizes), train_quotas(sizes)
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(random_draw(SEED))))
-    expected = [(row_id, label, "train" if rank <= quotas[label] else "test") for row_id, label, rank in ranked.collect()]
+    expected = [(i, label, "train" if rank <= quotas[label] else "test") for i, label, rank in ranked.collect()]
 
     assert_rows(assign_split(rows, "label"), expected)
 

@@ -93,7 +93,8 @@ def test_every_record_is_either_valid_or_quarantined(run, odd_data, tmp_path):
     assert run("quarantine", "@census_features", tmp_path) == 0
 
     assert list(table(tmp_path, "quarantine").row_id) == sorted(failing)
-    assert list(table(tmp_path, "valid").row_id) == sorted({row[0] for row in odd_tables()["census_features"]} - failing)
+    all_ids = {row[0] for row in odd_tables()["census_features"]}
+    assert list(table(tmp_path, "valid").row_id) == sorted(all_ids - failing)
 
 
 def test_cleaning_writes_a_repeatable_split_and_its_backup(run, tmp_path, caplog):
@@ -130,7 +131,8 @@ def test_metrics_files_feed_the_gate(run, tmp_path):
     singles = [json.loads(path.read_text()) for path in folder.glob("metrics_*.json")]
     (result,) = json_lines(tmp_path / "gate" / "v000001" / "results")
     assert combined == {single["model_name"]: single for single in singles} and len(combined) == 4
-    assert {"<=50K", ">50K", "accuracy", "macro avg", "weighted avg"} == set(combined["global"]["classification_report"])
+    entries = set(combined["global"]["classification_report"])
+    assert entries == {"<=50K", ">50K", "accuracy", "macro avg", "weighted avg"}
     assert "unknown_feature" in json.loads((folder / "left_out.json").read_text())
     assert {name: detail["metrics"] for name, detail in result["details"].items()} == combined
 

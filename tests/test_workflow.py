@@ -26,8 +26,9 @@ def test_only_unfinished_or_outdated_stages_run(spark, small_data, tmp_path):
             spark.range(1).write.parquet(f"{version}/train_features")
             raise RuntimeError("stopped")
 
+    doomed = [replace(stage, job=die_while_writing) if stage.name == "features" else stage for stage in stages()]
     with pytest.raises(RuntimeError, match="stopped"):
-        run_stages(spark, [replace(stage, job=die_while_writing) if stage.name == "features" else stage for stage in stages()])
+        run_stages(spark, doomed)
     assert run_stages(spark, stages()) == ["features", "train", "evaluate", "gate"]
     verdicts = read_verdicts(spark, work_dir).collect()
 
