@@ -42,6 +42,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--text-files": {"action": "store_true", "help": "the lines are text files, not a table"},
     "--json-files": {"action": "store_true", "help": "the reports are metrics.json files, not a table"},
     "--zero-undefined-logs": {"action": "store_true", "help": "encode amounts without a logarithm as 0, not null"},
+    "--classes": {"nargs": "+", "help": "labels to accept; by default every label is a class"},
+    "--only": {"nargs": "+", "help": "models to refit; the others stay as they are"},
     "--until": {"choices": STAGE_NAMES, "default": STAGE_NAMES[-1], "help": "last stage to run"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most files in one batch"},
@@ -105,9 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("ingest-unkeyed", ingest_unkeyed_tables, "features_path labels_path output_dir")
     add("validate", validate, "features_path labels_path report_path")
     add("quarantine", quarantine_invalid_rows, "features_path output_dir")
-    add("clean", clean, "features_path labels_path output_dir backup_dir --test-share --seed")
+    add("clean", clean, "features_path labels_path output_dir backup_dir --test-share --seed --classes")
     add("features", encode, "input_path output_dir --zero-undefined-logs")
-    add("train", train, "input_path model_dir")
+    add("train", train, "input_path model_dir --only")
     add("evaluate", evaluate, "test_path models_path output_dir")
     add("gate", gate, "reports_path output_dir --min-f1 --json-files --strict")
     add("train-scorer", train_scorer, "input_path scorer_dir")

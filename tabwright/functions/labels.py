@@ -15,7 +15,9 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 
 def clean_label(raw: Column | str) -> Column:
     """Remove every dot, then the white space around what is left. Case and inner spaces stay."""
-    return F.btrim(F.replace(raw, F.lit("."), F.lit("")), F.lit(WHITE_SPACE))
+    raw = as_column(raw)
+    trimmed = F.btrim(F.replace(raw, F.lit("."), F.lit("")), F.lit(WHITE_SPACE))
+    return F.when(raw.isin(NEGATIVE, POSITIVE), raw).otherwise(trimmed)
 
 
 def unwrap_label(wrapped: Column | str) -> Column:

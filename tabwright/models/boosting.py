@@ -31,7 +31,9 @@ def boosting_input(examples: DataFrame, features: Sequence[str], n_rows: int) ->
     fewest, most = math.ceil(n_rows / _MAX_ROWS_PER_PARTITION), math.ceil(n_rows / _MIN_ROWS_PER_PARTITION)
     n_partitions = max(fewest, min(usual, most))
     points = examples.groupBy(*features, "actual").agg(F.count("*").cast("double").alias("_weight"))
-    laid_out = points.repartition(n_partitions, *features).sortWithinPartitions(*features, "actual")
+    # Single precision hides the last-digit noise that a fitted scale picks up from the order of summation.
+    coarse = [F.col(name).cast("float") for name in features]
+    laid_out = points.repartition(n_partitions, *coarse).sortWithinPartitions(*features, "actual")
     assembled = VectorAssembler(inputCols=list(features), outputCol="_vector").transform(laid_out)
     return checkpoint(assembled.selectExpr("_vector as features", "double(actual) as label", "_weight as weight"))
 

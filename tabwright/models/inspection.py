@@ -1,7 +1,7 @@
 """Looking into a fitted model: whether it answers at all, how its loss develops, and which features it leans on.
 
-The input has finite features and the boolean ``actual``. Tasks reduce their rows to a few sums, and only those
-are aggregated.
+The input has ``row_id``, finite features and the boolean ``actual``. Tasks reduce their rows to a few sums, and
+only those are aggregated.
 """
 
 import math
@@ -16,7 +16,7 @@ from tabwright.functions.values import all_finite
 from tabwright.models.scoring import FeatureBatch, predict_each
 from tabwright.models.terms import Model, usable_models
 from tabwright.operators.splitting import SEED, random_draw
-from tabwright.session import ship_library, small_table
+from tabwright.session import ship_library, small_table, spread
 
 _ROWS_PER_BLOCK = 2048
 
@@ -77,7 +77,8 @@ def loss_curve(examples: DataFrame, model: Model) -> DataFrame:
             )
 
     return (
-        examples.select("split", "actual", *features)
+        spread(examples, "row_id")
+        .select("split", "actual", *features)
         .mapInArrow(partial_sums, "split string, tree_no int, n bigint, loss double, hits double")
         .groupBy("split", "tree_no")
         .agg(

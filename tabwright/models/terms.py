@@ -8,6 +8,7 @@ import logging
 import math
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote
@@ -15,9 +16,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.session import collect_bounded, small_table
-from tabwright.sources.locations import Location, current_version
-from tabwright.sources.tables import read_table
+from tabwright.session import collect_bounded, concurrently, small_table
+from tabwright.sources.locations import Location, current_version, locate
 from tabwright.specs import ModelSpec
 
 log = logging.getLogger(__name__)
@@ -91,7 +91,8 @@ def _term(row: Row) -> Term:
 
 def read_models(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> list[Model]:
     """Read all models, or those named, from a terms table or from the output folder of a training job."""
-    terms = read_table(spark, path if current_version(spark, path) is None else f"{path}/terms")
+    folder = current_version(spark, path) or locate(spark, path)
+    terms = spark.read.parquet(f"{folder}/model_*/terms" if folder.names("model_*/terms") else folder.path)
     return models_from_terms(terms if names is None else terms.where(F.col("model_name").isin(list(names))))
 
 
@@ -120,14 +121,16 @@ def file_name(model_name: str) -> str:
 
 
 def save_models(folder: Location, specs: Sequence[ModelSpec], models: Sequence[Model]) -> None:
-    """Write the table ``terms`` and, per model, ``model_<name>.json`` with its kind and its list of features."""
-    named_terms = [(model.name, term) for model in models for term in model.terms]
-    rows = [
-        (term_id, name, term.tree_no, term.feature, term.weight, [condition._asdict() for condition in term.conditions])
-        for term_id, (name, term) in enumerate(named_terms)
-    ]
-    small_table(folder.spark, rows, TERMS_DDL).coalesce(1).write.parquet(f"{folder}/terms")
-    for spec, model in zip(specs, models, strict=True):
-        card = {"model_name": model.name, "kind": spec.kind, "features": spec.features, "n_terms": len(model.terms)}
-        settings = asdict(spec.boosting) if spec.kind == "boosted_trees" else {}
-        (folder / f"model_{file_name(model.name)}.json").write_json(card | settings)
+    """Write a folder ``model_<name>`` per model: its ``terms``, and ``model.json`` with its kind and features."""
+
+    def save(spec: ModelSpec, model: Model) -> None:
+        own = folder / f"model_{file_name(model.name)}"
+        rows = [
+            (no, model.name, term.tree_no, term.feature, term.weight, list(map(Condition._asdict, term.conditions)))
+            for no, term in enumerate(model.terms)
+        ]
+        small_table(folder.spark, rows, TERMS_DDL).coalesce(1).write.parquet(f"{own}/terms")
+        card = {"model_name": model.name, "kind": spec.kind, "features": spec.features}
+        (own / "model.json").write_json(card | (asdict(spec.boosting) if spec.kind == "boosted_trees" else {}))
+
+    concurrently(folder.spark, *(partial(save, *pair) for pair in zip(specs, models, strict=True)))

@@ -152,6 +152,7 @@ class FeatureEncoder:
         rest = rows.where(~resolved)
         for value, key in keys.items():
             # A cell that has its value joins on a scattered key that matches nothing, not on its common category.
+            # Only a category that is common here but was not in training is left to the adaptive skew join.
             wanted = F.when(F.isnull(value), key).otherwise(F.hex(F.xxhash64(*identity)))
             rest = rest.join(self._dictionary.drop("n_rows"), wanted == F.col("_key"), "left")
             rest = rest.withColumn(value, F.coalesce(value, "_found")).drop("_key", "_found")

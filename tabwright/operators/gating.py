@@ -27,7 +27,7 @@ def model_verdicts(reports: DataFrame, min_f1: float = MIN_F1) -> DataFrame:
 
 
 def report_verdicts(reports: DataFrame, min_f1: float = MIN_F1) -> DataFrame:
-    """Per report: whether it is readable, its model counts and its verdict. No shuffle; works on streams too."""
+    """Per report: whether it is readable, its model counts and its verdict. Works on streams too."""
     return _judge(decode_reports(reports, "f1_macro"), min_f1).drop("models")
 
 

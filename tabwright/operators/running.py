@@ -37,7 +37,7 @@ def running_totals(
     n_slices = sliced.rdd.getNumPartitions()
     within_slice = _window_totals([*keys, _SLICE], order, sums, maxima)
     if n_slices <= 1:
-        return sliced.coalesce(1).withColumns(within_slice).drop(_SLICE)
+        return sliced.withColumns(within_slice).drop(_SLICE)
 
     local = sliced.repartitionById(n_slices, _SLICE).withColumns(within_slice)
     carried = F.broadcast(_carried_totals(sliced, keys, sums, maxima))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import known_number, name_at
+from tabwright.session import checkpoint
 
 TASKS_PER_SHARD = 256
 
@@ -49,7 +50,8 @@ def quantile_points(rows: DataFrame, columns: Sequence[str], n_points: int, by:
     grid = f"cast(split('{shares}', ',') as array<double>)"
     values = map(known_number, columns)
     sketches = [f"struct(count({v}) as n, percentile_approx({v}, {grid}, {4 * n_points}) as points)" for v in values]
-    shards = _sharded(rows).groupBy(*by, "_shard").agg(F.array(*map(F.expr, sketches)).alias("sketches"))
+    # A sketch depends on the order in which it is merged, so it must not be recomputed once it has been read.
+    shards = checkpoint(_sharded(rows).groupBy(*by, "_shard").agg(F.array(*map(F.expr, sketches)).alias("sketches")))
     return shards.select(*by, F.posexplode("sketches").alias("position", "sketch")).select(
         *by, name_at(columns, "position").alias("feature"), F.explode("sketch.points").alias("value"), "sketch.n"
     )

@@ -35,7 +35,7 @@ def score_records(records: DataFrame, scorer_dir: str, keep: Sequence[str]) -> D
     spark = records.sparkSession
     saved_encoder = locate(spark, f"{scorer_dir}/encoder")
     encoder = FeatureEncoder.load(spark, saved_encoder.path)
-    (model,) = read_models(spark, f"{saved_encoder.parent}/terms")
+    (model,) = read_models(spark, saved_encoder.parent.path)
     encoded = encoder.transform(records.withColumns(markers_to_null(encoder.encoding.text)), keep)
     return predict(fill_undefined_logs(encoded, encoder.encoding), model).select(*keep, "score", "predicted")
 

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tabwright import census
-from tabwright.models.terms import Model, save_models
+from tabwright.errors import InputError
+from tabwright.models.terms import Model, read_models, save_models
 from tabwright.models.training import fit_models, usable_examples
-from tabwright.sources.locations import new_version
+from tabwright.sources.locations import current_version, new_version
 from tabwright.sources.tables import read_split_rows, require_columns
 from tabwright.specs import ModelSpec
 
@@ -21,15 +22,22 @@ def train(
     model_dir: str,
     specs: Sequence[ModelSpec] = census.MODELS,
     features: Sequence[str] = census.MODEL_FEATURES,
+    only: Sequence[str] | None = None,
 ) -> list[Model]:
     """Fit the declared models on the processed train rows and save them together.
 
     All models learn from the same rows, those in which all ``features`` are finite, so they can be compared.
+    With ``only``, just the named models are fitted; others that the folder already holds stay as they are.
     """
+    declared = {spec.name: spec for spec in specs}
+    if unknown := set(only or ()) - set(declared):
+        raise InputError(f"There is no model named {', '.join(sorted(unknown))}.")
     rows = read_split_rows(spark, input_path, only="train")
     require_columns(rows, features, f"The table {input_path}")
-    models = fit_models(usable_examples(rows, features), specs)
-    publish_models(spark, model_dir, specs, models)
+    models = fit_models(usable_examples(rows, features), [spec for spec in specs if not only or spec.name in only])
+    if only and current_version(spark, model_dir):
+        models += read_models(spark, model_dir, [name for name in declared if name not in only])
+    publish_models(spark, model_dir, [declared[model.name] for model in models], models)
     return models
 
 

@@ -54,7 +54,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that later steps survive the loss of executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    # This moves nothing. It tells the planner that a tiny result is in one piece and needs no more shuffles.
+    return saved.coalesce(1) if saved.rdd.getNumPartitions() <= 1 else saved
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row, give every core a share of a scan that is too small to fill the cluster itself."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() > n_cores:
+        return rows
+    return rows.repartition(n_cores, key)
 
 
 def ship_library() -> None:

@@ -62,9 +62,9 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        entries = self._files.listStatus(self._path) if self.exists() else []
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern; none if it is no folder."""
+        entries = self._files.globStatus((self / pattern)._path) if self._files.isDirectory(self._path) else []
         return [entry.getPath().getName() for entry in entries]
 
     def move_to(self, target: "Location") -> None:
@@ -88,7 +88,7 @@ class Location:
 
 
 def _version_numbers(output: Location) -> list[int]:
-    matches = map(_VERSION.fullmatch, output.names())
+    matches = map(_VERSION.fullmatch, output.names("v[0-9]*"))
     return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tabwright.session import ship_library
+from tabwright.session import ship_library, spread
 from tabwright.sources.locations import locate
 
 _DECIMAL = re.compile(r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *")
@@ -95,7 +95,7 @@ def decode_reports(reports: DataFrame, *fields: str) -> DataFrame:
         return pa.array([_decode(body.as_py(), fields) for body in bodies], arrow_type)
 
     # Without this mark the optimizer copies the call into filters and decodes each body more than once.
-    return reports.withColumn("models", decode.asNondeterministic()("body")).drop("body")
+    return spread(reports, "report_id").withColumn("models", decode.asNondeterministic()("body")).drop("body")
 
 
 def report_models(reports: DataFrame, *fields: str) -> DataFrame:

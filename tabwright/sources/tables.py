@@ -1,7 +1,7 @@
 """Parquet tables: checked reads, appends that happen once, and the layout of train and test tables."""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +70,7 @@ def append_once(rows: DataFrame, table: Location, part_no: int) -> None:
 
 def count_parts(table: Location) -> int:
     """How many partitions :func:`append_once` has added to a table."""
-    return sum(name.startswith(f"{PART}=") for name in table.names())
+    return len(table.names(f"{PART}=*"))
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:

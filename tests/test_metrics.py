@@ -1,6 +1,5 @@
 """Metrics and gate verdicts against known figures. The metrics files are made up for the test."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tabwright.functions import confusion

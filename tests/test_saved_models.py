@@ -35,7 +35,7 @@ def test_models_survive_a_round_trip(spark, tmp_path):
 
     assert read_models(spark, str(tmp_path)) == models
     assert read_models(spark, str(tmp_path), ["line"]) == models[1:]
-    cards = [json.loads(path.read_text()) for path in tmp_path.glob("*/model_*.json")]
+    cards = [json.loads(path.read_text()) for path in tmp_path.glob("*/model_*/model.json")]
     assert {card["model_name"]: card["features"] for card in cards} == {model.name: ["age", "sex"] for model in models}
 
 

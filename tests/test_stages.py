@@ -8,6 +8,7 @@ import pytest
 
 from tabwright import census
 from tabwright.cli import EXIT_BAD_INPUT, EXIT_GATE_FAILED, build_parser, main
+from tabwright.models.terms import read_models
 from tabwright.queries import quality, reports
 from tests.odd_tables import odd_tables
 from tests.support import run_sql
@@ -122,6 +123,17 @@ def test_the_feature_stage_saves_its_state_and_tables(run, tmp_path):
     assert list(table(tmp_path, "train_features").row_id) == list(table(tmp_path, "train_labels").row_id)
 
 
+def test_refitting_one_model_keeps_the_others(spark, run, tmp_path):
+    assert run("train", "@model_inputs", tmp_path, "--only", "time_linear") == 0
+    first = read_models(spark, str(tmp_path))
+
+    assert run("train", "@model_inputs", tmp_path, "--only", "work_binary") == 0
+    assert run("train", "@model_inputs", tmp_path, "--only", "no_such_model") == EXIT_BAD_INPUT
+
+    kept, added = read_models(spark, str(tmp_path))
+    assert [kept] == first and added.name == "work_binary"
+
+
 def test_metrics_files_feed_the_gate(run, tmp_path):
     assert run("evaluate", "@model_inputs", "@model_terms", tmp_path / "metrics") == 0
     assert run("gate", tmp_path / "metrics", tmp_path / "gate", "--json-files", "--min-f1", 0, "--strict") == 0
