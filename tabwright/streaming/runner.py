@@ -1,6 +1,8 @@
 """The source and the sinks that the streaming jobs share."""
 
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +26,7 @@ _STATE_SETTINGS = {
     "rocksdb.changelogCheckpointing.enabled": "true",
     "rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -117,13 +120,20 @@ def keep_current(aggregate: DataFrame, output_dir: str, keys: Sequence[str], pac
 def _start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{output_dir}/_progress")
     writer = writer.trigger(processingTime=pace.interval) if pace.interval else writer.trigger(availableNow=True)
-    wanted = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_SETTINGS.items()}
-    borrowed = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    # A query keeps the settings that it was started with, so the session can have its own back at once.
-    for key, value in borrowed.items():
-        spark.conf.set(key, value)
-    try:
+    with _state_on_disk(spark):
         return writer.start()
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the state settings that it lacks. A query keeps the settings that it was started with."""
+    wanted = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_SETTINGS.items()}
+    with _SETTINGS_LOCK:
+        lent = [key for key in wanted if spark.conf.get(key, None) is None]
+        try:
+            for key in lent:
+                spark.conf.set(key, wanted[key])
+            yield
+        finally:
+            for key in lent:
+                spark.conf.unset(key)

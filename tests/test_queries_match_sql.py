@@ -1,31 +1,42 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tabwright.errors import InputError
 from tabwright.queries.catalog import all_queries, sql_of
-from tests.support import assert_matches_sql
+from tests.support import LARGE_TABLE_SETTINGS, assert_matches_sql, settings
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 NEED_TRAIN_ROWS = ("build_features", "fitted_params", "stream_encode_feed")
 
-every_query = pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
+# The data folders, and the settings under which each is queried.
+CASES = {"small_data": {}, "odd_data": LARGE_TABLE_SETTINGS, "empty_data": {}}
+
+
+@pytest.fixture(scope="module", params=CASES)
+def case(request):
+    return request.param
 
 
-@every_query
-def test_on_delivered_tables(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), small_data, sql_of(query))
+@pytest.fixture(scope="module")
+def comparisons(spark, request, case):
+    """Compare the selected queries side by side: on tiny tables one query leaves most cores idle."""
+    data_dir = request.getfixturevalue(case)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
 
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql_of(query))
 
-@every_query
-def test_on_odd_tables_with_the_plans_for_large_ones(spark, odd_data, as_if_large, query):
-    assert_matches_sql(query(spark, odd_data), odd_data, sql_of(query))
+    with settings(spark, CASES[case]), ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, query) for name, query in QUERIES.items() if name in selected}
 
 
-@every_query
-def test_on_empty_tables(spark, empty_data, query):
-    if query.__name__ in NEED_TRAIN_ROWS:
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, case, name):
+    if case == "empty_data" and name in NEED_TRAIN_ROWS:
         with pytest.raises(InputError, match="no value for age"):
-            query(spark, empty_data)
+            comparisons[name].result()
     else:
-        assert_matches_sql(query(spark, empty_data), empty_data, sql_of(query))
+        comparisons[name].result()
