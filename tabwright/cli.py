@@ -43,6 +43,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--json-files": {"action": "store_true", "help": "the reports are metrics.json files, not a table"},
     "--zero-undefined-logs": {"action": "store_true", "help": "encode amounts without a logarithm as 0, not null"},
     "--classes": {"nargs": "+", "help": "labels to accept; by default every label is a class"},
+    "--write-labelled": {"action": "store_true", "help": "also write features and labels as one table"},
     "--only": {"nargs": "+", "help": "models to refit; the others stay as they are"},
     "--until": {"choices": STAGE_NAMES, "default": STAGE_NAMES[-1], "help": "last stage to run"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
@@ -102,13 +103,14 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in arguments.split():
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
 
-    add("run", _run_workflow, "lines_path work_dir --text-files --test-share --seed --min-f1 --until --strict")
+    split = "--test-share --seed"
+    add("run", _run_workflow, f"lines_path work_dir --text-files {split} --min-f1 --until --strict")
     add("ingest", ingest, "lines_path output_dir --text-files")
     add("ingest-unkeyed", ingest_unkeyed_tables, "features_path labels_path output_dir")
     add("validate", validate, "features_path labels_path report_path")
     add("quarantine", quarantine_invalid_rows, "features_path output_dir")
-    add("clean", clean, "features_path labels_path output_dir backup_dir --test-share --seed --classes")
-    add("features", encode, "input_path output_dir --zero-undefined-logs")
+    add("clean", clean, f"features_path labels_path output_dir backup_dir {split} --classes --write-labelled")
+    add("features", encode, "input_path output_dir --zero-undefined-logs --write-labelled")
     add("train", train, "input_path model_dir --only")
     add("evaluate", evaluate, "test_path models_path output_dir")
     add("gate", gate, "reports_path output_dir --min-f1 --json-files --strict")

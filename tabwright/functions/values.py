@@ -51,7 +51,7 @@ def name_at(names: Sequence[str], position: Column | str) -> Column:
 
 
 def record_digest(columns: Sequence[str]) -> Column:
-    """The SHA-256 of some columns: 32 bytes that are equal for equal values, null included, and otherwise differ."""
+    """The SHA-256 of some numbers and texts: 32 bytes that stand for their values, nulls included."""
     return F.unhex(F.sha2(F.to_json(F.struct(*(F.col(name).alias(str(no)) for no, name in enumerate(columns)))), 256))
 
 

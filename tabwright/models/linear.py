@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.errors import InputError
 from tabwright.functions.values import sigmoid
 from tabwright.models.terms import Term
+from tabwright.operators.joins import join_null_safe
 from tabwright.session import checkpoint, ship_library, small_table
 
 # A segment with at most this many distinct rows is fitted within one task.
@@ -91,10 +93,11 @@ def fit_logistic_per_segment(
     sizes = points.groupBy("segment").agg(
         F.sum("n").alias("n_train"), F.sum("n_high").alias("n_positive"), F.count("*").alias("n_points")
     )
+    # This threshold leaves at most MAX_LARGE_SEGMENTS to be collected and broadcast.
     large = sizes.where(F.col("n_points") > max(small_segment_rows, points.count() // MAX_LARGE_SEGMENTS)).collect()
     large_keys = F.broadcast(small_table(spark, [(row.segment,) for row in large], segment_ddl))
     small_fits = (
-        points.join(large_keys, "segment", "left_anti")
+        join_null_safe(points, large_keys, ["segment"], "left_anti")
         .groupBy("segment")
         .applyInArrow(lambda table: _fit_in_task(table, n_features), ddl)
         .where("intercept is not null")
@@ -102,7 +105,7 @@ def fit_logistic_per_segment(
 
     mixed = [row for row in large if 0 < row.n_positive < row.n_train]
     numbers = small_table(spark, [(row.segment, no) for no, row in enumerate(mixed)], f"{segment_ddl}, segment_no int")
-    derivatives = _cluster_derivatives(points.join(F.broadcast(numbers), "segment"), n_features)
+    derivatives = _cluster_derivatives(join_null_safe(points, F.broadcast(numbers), ["segment"]), n_features)
     solutions = _minimise(derivatives, np.array([row.n_positive / row.n_train for row in mixed]), n_features)
     large_fits = [
         (row.segment, row.n_train, row.n_positive, coefficients[0], coefficients[1:], objective)
@@ -179,6 +182,8 @@ def _minimise(derivatives: Derivatives, positive_rates: np.ndarray, n_features:
             return coefficients, objectives
         trials = coefficients[pending] - steps[pending]
         losses, gradients, hessians = derivatives(pending, trials)
+        if not np.isfinite(hessians).all():
+            raise InputError("Some feature values are too large to be squared.")
         reached = losses + trials**2 @ penalised / 2
         better = reached <= objectives[pending] * (1 + 1e-12)
         steps[pending[~better]] /= 2

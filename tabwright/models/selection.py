@@ -19,7 +19,8 @@ from tabwright.sources.tables import stage_table
 from tabwright.specs import BoostingSpec, ModelSpec
 
 # The settings to try. Each is grown to its full length, and every shorter ensemble is judged along the way.
-SEARCH_GRID = tuple(BoostingSpec(100, depth, step) for depth in (3, 5) for step in (0.1, 0.3))
+# A larger step needs fewer trees to go as far.
+SEARCH_GRID = tuple(BoostingSpec(n_trees, depth, step) for depth in (3, 4) for step, n_trees in ((0.1, 100), (0.3, 50)))
 
 
 class Trial(NamedTuple):

@@ -92,7 +92,7 @@ def _term(row: Row) -> Term:
 def read_models(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> list[Model]:
     """Read all models, or those named, from a terms table or from the output folder of a training job."""
     folder = current_version(spark, path) or locate(spark, path)
-    terms = spark.read.parquet(f"{folder}/model_*/terms" if folder.names("model_*/terms") else folder.path)
+    terms = spark.read.parquet(*(table.path for table in folder.glob("model_*/terms") or [folder]))
     return models_from_terms(terms if names is None else terms.where(F.col("model_name").isin(list(names))))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.values import quoted
 from tabwright.session import checkpoint
 
-# Session settings and their defaults: the rows from which a key counts as hot, and the largest broadcast.
+# Session settings and their defaults: the fewest rows of a hot key, and the largest broadcast.
 HOT_KEY_ROWS = ("spark.tabwright.hotKeyRows", "50000")
 BROADCAST_BYTES = ("spark.tabwright.broadcastBytes", str(32 * 1024 * 1024))
 
@@ -41,12 +41,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would swamp a task. They are estimated, and only ever choose a join strategy."""
-    hot_rows = int(rows.sparkSession.conf.get(*HOT_KEY_ROWS))
+    """Hashes of the keys that are large in themselves and would also fill half a shuffle partition or more.
+
+    The counts are estimated from a sample. They only ever choose a join strategy, never a row of the result.
+    """
+    settings = rows.sparkSession.conf
+    hot_rows, n_partitions = int(settings.get(*HOT_KEY_ROWS)), int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SIGHTINGS_OF_HOT_KEY / hot_rows)
-    sightings = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = sightings.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row.key_hash for row in hottest.collect()]
+    hashes = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    large = hashes.rollup("key_hash").count().where(F.col("count") >= hot_rows * fraction)
+    sightings = dict(large.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
+    per_partition = sightings.pop(None, 0) / n_partitions
+    return [key_hash for key_hash, count in sightings.items() if count >= per_partition / 2]
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.values import count_true, quoted
+from tabwright.functions.values import count_true, is_missing, quoted
 from tabwright.specs import TableSpec
 
 NOT_NULL = "not_null"
@@ -21,16 +21,16 @@ class Rule(NamedTuple):
 
 
 def declared_rules(table: TableSpec) -> list[Rule]:
-    """The rules of a table. A null breaks only ``not_null``, never ``range``."""
+    """The rules of a table. A missing value breaks only ``not_null``, never ``range``."""
     rules = []
     for column in table.columns:
-        name = quoted(column.name)
+        name, missing = quoted(column.name), is_missing(column.name, column.dtype)
         if not column.nullable:
-            rules.append(Rule(column.name, NOT_NULL, f"{name} is null"))
+            rules.append(Rule(column.name, NOT_NULL, missing))
         limits = {"<": column.at_least, "<=": column.above, ">": column.at_most}
         outside = [f"{name} {operator} {limit!r}" for operator, limit in limits.items() if limit is not None]
         if outside:
-            rules.append(Rule(column.name, RANGE, f"({' or '.join(outside)}) is true"))
+            rules.append(Rule(column.name, RANGE, f"not ({missing}) and ({' or '.join(outside)})"))
     return rules
 
 

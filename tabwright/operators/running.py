@@ -43,8 +43,8 @@ def running_totals(
     carried = F.broadcast(_carried_totals(sliced, keys, sums, maxima))
     merged = {f"{name}_before": F.greatest(f"{name}_before", f"_carried.{name}_before") for name in maxima}
     for name in sums:
-        merged[f"{name}_before"] = F.expr(f"{name}_before + coalesce(_carried.{name}_before, 0)")
-        merged[f"{name}_total"] = F.expr(f"coalesce(_carried.{name}_total, {name}_total)")
+        merged[f"{name}_before"] = F.col(f"{name}_before") + F.zeroifnull(f"_carried.{name}_before")
+        merged[f"{name}_total"] = F.coalesce(f"_carried.{name}_total", f"{name}_total")
     return join_null_safe(local, carried, [_SLICE, *keys], "left").withColumns(merged).drop(_SLICE, "_carried")
 
 

@@ -13,7 +13,7 @@ from tabwright.operators.labelling import attach_labels, clean_labels
 from tabwright.operators.splitting import SEED, TEST_SHARE, assign_split
 from tabwright.session import concurrently
 from tabwright.sources.locations import new_version
-from tabwright.sources.tables import read_labels, read_table, split_tables, stage_table, write_tables
+from tabwright.sources.tables import LABELLED, read_labels, read_table, split_tables, stage_table, write_tables
 from tabwright.specs import TableSpec
 
 log = logging.getLogger(__name__)
@@ -37,20 +37,23 @@ def clean(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     classes: Sequence[str] | None = None,
+    write_labelled: bool = False,
     table: TableSpec = census.TABLE,
 ) -> DataFrame:
     """Write the four split tables, a backup of them, and the ``quarantine`` of records without a usable label.
 
-    Any non-null label is usable unless ``classes`` names the ones to accept. Returns the train and test rows
-    per class, with the numbers of raw, cleaned and quarantined rows.
+    Any non-null label is usable unless ``classes`` names the ones to accept. ``write_labelled`` adds a table
+    with features, label and split together, which saves the next stage a shuffle. Returns the train and test
+    rows per class, with the numbers of raw, cleaned and quarantined rows.
     """
     features = read_table(spark, features_path, ["row_id", *table.names])
     records = stage_table(cleaned_records(features, read_labels(spark, labels_path), table), "cleaned")
     usable = F.isnotnull("income") if classes is None else F.col("income").isin(list(classes)).eqNullSafe(True)
     assigned = assign_split(records.where(usable), "income", test_share, seed)
     splits = split_tables(features=assigned, labels=assigned)
+    others = {"quarantine": records.where(~usable)} | ({LABELLED: assigned} if write_labelled else {})
     with new_version(spark, output_dir) as version:
-        written = write_tables(splits | {"quarantine": records.where(~usable)}, version)
+        written = write_tables(splits | others, version)
         with new_version(spark, backup_dir) as backup:
             write_tables({name: written[name] for name in splits}, backup)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabwright import census
 from tabwright.operators.encoding import FeatureEncoder, fill_undefined_logs
 from tabwright.sources.locations import new_version
-from tabwright.sources.tables import SPLITS, read_split_rows, require_columns, split_tables, write_tables
+from tabwright.sources.tables import LABELLED, SPLITS, read_split_rows, require_columns, split_tables, write_tables
 from tabwright.specs import EncodingSpec
 
 
@@ -17,21 +17,24 @@ def encode(
     input_path: str,
     output_dir: str,
     zero_undefined_logs: bool = False,
+    write_labelled: bool = False,
     encoding: EncodingSpec = census.ENCODING,
 ) -> DataFrame:
     """Write the fitted ``encoder`` and the four processed split tables; return all rows with their ``split``.
 
     Rows of any split but train and test go to ``other_features``. With ``zero_undefined_logs``, amounts too
     negative for a logarithm become 0 instead of null, so that training and evaluation skip no row.
+    ``write_labelled`` adds a table with features, label and split together, which saves those stages a shuffle.
     """
     records = read_split_rows(spark, input_path)
     require_columns(records, encoding.features, f"The table {input_path}")
     with new_version(spark, output_dir) as version:
         encoder = FeatureEncoder.fit(records.where("split = 'train'"), encoding).save(version / "encoder")
-        encoded = encoder.transform(records, ["row_id", "split"])
+        encoded = encoder.transform(records, ["row_id", "split", "income"])
         if zero_undefined_logs:
             encoded = fill_undefined_logs(encoded, encoding)
-        others = encoded.where(~F.col("split").isin(*SPLITS) | F.isnull("split"))
-        written = write_tables(split_tables(encoded, records) | {"other_features": others}, version)
+        tables = split_tables(features=encoded, labels=records) | ({LABELLED: encoded} if write_labelled else {})
+        tables["other_features"] = encoded.where(~F.col("split").isin(*SPLITS) | F.isnull("split")).drop("income")
+        written = write_tables(tables, version)
     splits = (written[f"{split}_features"].withColumn("split", F.lit(split)) for split in SPLITS)
     return reduce(DataFrame.unionByName, splits, written["other_features"])

@@ -84,9 +84,17 @@ def stages_from_tables(features_path: str, labels_path: str, work_dir: str, sett
             test_share=settings.test_share,
             seed=settings.seed,
             classes=(NEGATIVE, POSITIVE),
+            write_labelled=True,
             table=settings.table,
         ),
-        stage("features", encode, [folder["clean"]], zero_undefined_logs=True, encoding=settings.encoding),
+        stage(
+            "features",
+            encode,
+            [folder["clean"]],
+            zero_undefined_logs=True,
+            write_labelled=True,
+            encoding=settings.encoding,
+        ),
         stage("train", train, [folder["features"]], specs=settings.models, features=features),
         stage("evaluate", evaluate, [folder["features"], folder["train"]], features=features),
         stage("gate", gate, [f"{folder['evaluate']}/{COMBINED_FILE}"], min_f1=settings.min_f1, json_files=True),

@@ -62,10 +62,10 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob pattern; none if it is no folder."""
+    def glob(self, pattern: str) -> list["Location"]:
+        """Whatever matches the pattern below this folder; nothing if it is no folder."""
         entries = self._files.globStatus((self / pattern)._path) if self._files.isDirectory(self._path) else []
-        return [entry.getPath().getName() for entry in entries]
+        return [Location(self.spark, entry.getPath().toString()) for entry in entries]
 
     def move_to(self, target: "Location") -> None:
         if not self._files.rename(self._path, target._path):
@@ -88,7 +88,7 @@ class Location:
 
 
 def _version_numbers(output: Location) -> list[int]:
-    matches = map(_VERSION.fullmatch, output.names("v[0-9]*"))
+    matches = (_VERSION.fullmatch(folder.name) for folder in output.glob("v[0-9]*"))
     return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 

@@ -14,6 +14,7 @@ from tabwright.session import concurrently
 from tabwright.sources.locations import Location, current_version, locate
 
 SPLITS = ("train", "test")
+LABELLED = "labelled"
 PART = "part_no"
 
 
@@ -70,7 +71,7 @@ def append_once(rows: DataFrame, table: Location, part_no: int) -> None:
 
 def count_parts(table: Location) -> int:
     """How many partitions :func:`append_once` has added to a table."""
-    return len(table.names(f"{PART}=*"))
+    return len(table.glob(f"{PART}=*"))
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
@@ -89,13 +90,17 @@ def split_tables(features: DataFrame, labels: DataFrame) -> dict[str, DataFrame]
 
 
 def read_split_rows(spark: SparkSession, path: str, only: str | None = None) -> DataFrame:
-    """Read labelled rows with a ``split`` column, from one table or from a job's four split tables."""
-    if current_version(spark, path) is None:
-        rows = read_table(spark, path, ["row_id", "split", "income"])
+    """Read labelled rows with a ``split`` column, from one table or from the output folder of a job.
+
+    In a folder, the table ``labelled`` is used if the job wrote it. Otherwise the split tables are joined.
+    """
+    version = current_version(spark, path)
+    if version is None or (version / LABELLED).exists():
+        rows = read_table(spark, path if version is None else f"{version}/{LABELLED}", ["row_id", "split", "income"])
         return rows if only is None else rows.where(F.col("split") == only)
     splits = [
-        read_table(spark, f"{path}/{split}_features")
-        .join(read_table(spark, f"{path}/{split}_labels"), "row_id")
+        read_table(spark, f"{version}/{split}_features")
+        .join(read_table(spark, f"{version}/{split}_labels"), "row_id")
         .withColumn("split", F.lit(split))
         for split in (SPLITS if only is None else [only])
     ]

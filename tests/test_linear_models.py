@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
+from tabwright.errors import InputError
 from tabwright.models.linear import fit_logistic, fit_logistic_per_segment, fit_ridge
 from tabwright.queries import training
 from tests.support import finite_rows
@@ -97,6 +98,19 @@ def test_a_single_class_has_a_ridge_fit_but_no_logistic_one(spark):
     assert fit_ridge(examples, ["a"]) == (1, -1.0, {"a": 0.0}, 0.0)
 
 
+def test_rows_without_a_segment_form_one(spark, awkward):
+    examples = spark.createDataFrame(awkward).selectExpr("string(null) as case", "b", "actual")
+
+    (fit,) = fit_logistic_per_segment(examples, "case", ["b"], small_segment_rows=0).collect()
+
+    check_optimum(awkward, ["b"], fit.intercept, fit.weights)
+
+
+def test_values_that_overflow_are_refused_at_once(spark):
+    with pytest.raises(InputError, match="too large"):
+        fit_logistic(spark.createDataFrame([(1e200, True), (0.0, False)], "a double, actual boolean"), ["a"])
+
+
 def test_no_rows_give_no_fit(spark, empty_data):
     assert training.train_capital_logit(spark, empty_data).isEmpty()
     assert training.train_segment_models(spark, empty_data).isEmpty()

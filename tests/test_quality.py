@@ -80,6 +80,8 @@ def test_nan_is_missing_and_no_outlier(spark):
 
     assert missing_values(rows, ["x"]).first().n_null == 2
     assert_rows(outlying_cells(rows, ["x"]), [(9, "x", 1.0, "high")])
+    summary = rule_summary(rows, TableSpec((ColumnSpec("x", "double", at_most=1),)))
+    assert_rows(summary.select("rule_name", "n_failed"), [("not_null", 2), ("range", 0)])
 
 
 def test_a_value_on_the_fence_is_no_outlier(spark):

@@ -10,8 +10,9 @@ from tabwright import census
 from tabwright.cli import EXIT_BAD_INPUT, EXIT_GATE_FAILED, build_parser, main
 from tabwright.models.terms import read_models
 from tabwright.queries import quality, reports
+from tabwright.sources.tables import read_split_rows
 from tests.odd_tables import odd_tables
-from tests.support import run_sql
+from tests.support import assert_rows, run_sql
 
 SPLIT_TABLES = ["train_features", "train_labels", "test_features", "test_labels"]
 
@@ -114,6 +115,16 @@ def test_cleaning_writes_a_repeatable_split_and_its_backup(run, tmp_path, caplog
         assert table(output, name).equals(table(output, name, version=2))
 
 
+def test_the_labelled_table_holds_what_joining_the_split_tables_gives(spark, run, tmp_path):
+    inputs = "@census_features", "@census_targets"
+    assert run("clean", *inputs, tmp_path / "apart", tmp_path / "backup") == 0
+    assert run("clean", *inputs, tmp_path / "together", tmp_path / "backup", "--write-labelled") == 0
+
+    apart, together = (read_split_rows(spark, f"{tmp_path}/{name}") for name in ("apart", "together"))
+
+    assert_rows(together.select(*apart.columns), apart.collect())
+
+
 def test_the_feature_stage_saves_its_state_and_tables(run, tmp_path):
     assert run("features", "@split_records", tmp_path) == 0
 
