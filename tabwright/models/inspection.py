@@ -18,7 +18,7 @@ from tabwright.models.terms import Model, usable_models
 from tabwright.operators.splitting import SEED, random_draw
 from tabwright.session import ship_library, small_table, spread
 
-_ROWS_PER_BLOCK = 2048
+_ROWS_PER_BLOCK = 8192
 
 
 def smoke_test(

@@ -6,6 +6,8 @@ task as one row. Those that do not return the records shuffle their SHA-256 dige
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,22 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per numeric ``key`` of a stream in which rows with the same key are copies.
+
+    Streaming deduplication shuffles every row, so a message that is sent over and over would swamp one task.
+    Repeats that lie close together are therefore dropped where they are read. Only the key goes to Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        first = np.zeros(len(keys), bool)
+        first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(first)
+
+    return stream.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
+
+
 def digested(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``columns`` by their ``digest``."""
     return rows.withColumn("digest", record_digest(columns)).drop(*columns)

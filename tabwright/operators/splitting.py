@@ -19,6 +19,10 @@ from tabwright.session import checkpoint
 SEED = 42
 TEST_SHARE = 0.2
 
+# There are about sqrt(n) buckets, but few enough for each task's histogram to stay tiny. That leaves 15 million
+# draws to rank in a bucket for a trillion rows.
+_MAX_BUCKET_BITS = 16
+
 
 def assign_split(rows: DataFrame, stratum: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``, train or test, to rows with a unique ``row_id`` and a non-null ``stratum``.
@@ -70,8 +74,7 @@ def random_draw(seed: int) -> Column:
 def _draw(rows: DataFrame, stratum: str, seed: int) -> tuple[DataFrame, DataFrame, int]:
     """Return the rows with their draws, the histogram of the draws per class, and the row count."""
     n_rows = rows.count()
-    # About sqrt(n) buckets of about sqrt(n) rows: a million of each for a trillion rows.
-    bucket_bits = max(n_rows.bit_length() // 2, 1)
+    bucket_bits = min(max(n_rows.bit_length() // 2, 1), _MAX_BUCKET_BITS)
     drawn = rows.withColumn("_draw", random_draw(seed)).withColumn("_bucket", F.shiftright("_draw", 64 - bucket_bits))
     return drawn, checkpoint(drawn.groupBy(stratum, "_bucket").agg(F.count("*").alias("n"))), n_rows
 

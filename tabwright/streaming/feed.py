@@ -8,6 +8,7 @@ from tabwright import census
 from tabwright.functions.labels import clean_label, unwrap_label
 from tabwright.functions.values import UNKNOWN_MARKER, count_true, markers_to_null, record_digest
 from tabwright.operators.drift import category_distance
+from tabwright.operators.duplicates import drop_redeliveries
 from tabwright.operators.encoding import FeatureEncoder
 from tabwright.operators.reshape import value_counts
 from tabwright.operators.rules import NOT_NULL, RANGE, failure_count, is_invalid
@@ -31,7 +32,7 @@ _CATEGORY_KEYS = ("sent_date", "feature", "value")
 def _read_messages(spark: SparkSession, feed_path: str, pace: Pace, *columns: Column | str) -> DataFrame:
     """``message_id`` and the given columns, once per message. The state holds only the ids."""
     feed = read_stream(spark, feed_path, census.FEED_DDL, pace).withColumn("sent_date", F.col("sent_at").cast("date"))
-    return feed.select("message_id", *columns).dropDuplicates(["message_id"])
+    return drop_redeliveries(feed.select("message_id", *columns), "message_id")
 
 
 def start_validation(spark: SparkSession, feed_path: str, output_dir: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -93,7 +94,7 @@ def start_encoding(
     """Append each message to ``encoded``, transformed by a saved encoder that the stream never refits."""
     encoder = FeatureEncoder.load(spark, encoder_path)
     feed = read_stream(spark, feed_path, census.FEED_DDL, pace).withColumns(markers_to_null(encoder.encoding.text))
-    encoded = encoder.transform(feed, ["message_id", "row_id"]).dropDuplicates(["message_id"])
+    encoded = drop_redeliveries(encoder.transform(feed, ["message_id", "row_id"]), "message_id")
     return append_rows(encoded, output_dir, "encoded", pace)
 
 

@@ -65,7 +65,11 @@ def handle_batches(stream: DataFrame, output_dir: str, handle: BatchHandler, pac
 
 
 def computed_once(handle: BatchHandler) -> BatchHandler:
-    """Wrap a handler that reads its batch several times, or on a repeat not at all, as a stateful stream forbids."""
+    """Compute and cache each batch before it is handled.
+
+    A stateful stream needs its batch computed exactly once, but a handler that fills several tables reads it
+    several times, and one that finds its work already done does not read it at all.
+    """
 
     def handle_cached(batch: DataFrame, batch_no: int) -> None:
         try:

@@ -59,6 +59,22 @@ def test_a_dictionary_too_large_to_broadcast_is_still_applied_whole(spark):
     assert {row.job for row in expected} == set(range(2001))
 
 
+def test_a_common_category_that_training_never_saw_is_split_over_tasks(spark, saved_encoder, as_if_large):
+    rows = spark.range(0, 50_000, numPartitions=8).selectExpr(
+        "id as row_id", "id as age", "id as `capital-gain`", "'new' as job", "'pure' as school"
+    )
+    tiny = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+
+    with settings(spark, tiny):
+        encoded = FeatureEncoder.load(spark, saved_encoder).transform(rows, ["row_id"])
+
+        assert "skew=true" in executed_plan(encoded)
+        assert_rows(encoded.groupBy("job", "school").count(), [(-1.0, 1.0, 50_000)])
+
+
 def test_a_feature_without_train_values_cannot_be_encoded_but_can_be_left_unfilled(spark):
     train = spark.createDataFrame([(1, None, 2, None, "a", ">50K"), (2, None, None, None, None, ">50K")], DDL)
 

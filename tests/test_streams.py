@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from tabwright import census
+from tabwright.operators.duplicates import drop_redeliveries
 from tabwright.operators.encoding import FeatureEncoder
 from tabwright.queries import streams
 from tabwright.sources.locations import Location
 from tabwright.sources.tables import read_appended
 from tabwright.streaming import feed, lines, predictions, reports
-from tabwright.streaming.runner import Pace
+from tabwright.streaming.runner import Pace, append_rows, read_stream
 from tests.odd_tables import odd_tables, write_rows
 from tests.support import assert_matches_sql
 
@@ -115,6 +116,17 @@ def test_gating(spark, odd_data, interrupted):
     assert_matches_sql(reports.read_run_verdicts(spark, output), odd_data, streams.STREAM_GATE_REPORTS_SQL)
 
 
+def test_a_flood_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path):
+    spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) as message_id").write.parquet(f"{tmp_path}/feed")
+    messages = drop_redeliveries(read_stream(spark, f"{tmp_path}/feed", "message_id bigint", Pace()), "message_id")
+
+    query = append_rows(messages, str(tmp_path), "unique", Pace())
+    query.awaitTermination()
+
+    assert spark.read.parquet(f"{tmp_path}/unique").count() == 40_001
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path):
     rows, before = odd_tables()["metric_reports"], spark.conf.getAll
     write_rows(tmp_path / "reports" / "0.parquet", "metric_reports", rows[:10])
