@@ -47,7 +47,7 @@ def count_true(conditions: Iterable[str]) -> Column:
 
 def name_at(names: Sequence[str], position: Column | str) -> Column:
     """The name at a position counted from 0. Rows are grouped by position and named afterwards."""
-    return F.get(F.lit(list(names)), as_column(position))
+    return F.get(F.lit(list(names)).cast("array<string>"), as_column(position))
 
 
 def record_digest(columns: Sequence[str]) -> Column:

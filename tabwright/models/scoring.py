@@ -92,7 +92,7 @@ def predict_each(rows: DataFrame, models: Sequence[Model], margin_models: Collec
     """
     # The optimizer guards a plain explode with a filter that would score every row a second time.
     scored = rows.select("*", F.posexplode_outer(margins(models)).alias("_model_no", "margin"))
-    named = scored.withColumn("model_name", name_at([model.name for model in models], "_model_no").cast("string"))
+    named = scored.withColumn("model_name", name_at([model.name for model in models], "_model_no"))
     return with_decision(named if models else named.limit(0), margin_models).drop("_model_no")
 
 

@@ -26,9 +26,9 @@ _BROADCAST_ENTRY_BYTES = 512
 
 def fill_gaps(rows: DataFrame, train: DataFrame, encoding: EncodingSpec) -> DataFrame:
     """Fill missing numbers with the train mean and missing text with the train mode, and count them in ``n_filled``."""
-    modes = category_modes(value_counts(train, encoding.text), encoding.text).select("feature", "mode_value")
-    means = numeric_state(train, encoding).select("feature", "mean_value")
-    means, modes = map(dict, concurrently(rows.sparkSession, means.collect, modes.collect))
+    numbers = numeric_state(train, encoding).select("feature", "mean_value")
+    texts = category_modes(value_counts(train, encoding.text), encoding.text).select("feature", "mode_value")
+    means, modes = map(dict, concurrently(rows.sparkSession, numbers.collect, texts.collect))
     gaps = [f"{known_number(name)} is null" for name, mean in means.items() if mean is not None]
     gaps += [f"{quoted(name)} is null" for name, mode in modes.items() if mode is not None]
     return rows.withColumns({"n_filled": count_true(gaps), **_filled(means, modes)})
@@ -53,7 +53,7 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, train: DataFrame, encoding: EncodingSpec) -> "FeatureEncoder":
-        """Learn from rows with the features and a clean ``income``. Every column is read once."""
+        """Learn from rows with the features and a clean ``income``. Every feature is read once."""
         numbers, categories, rate = concurrently(
             train.sparkSession,
             numeric_state(train, encoding).collect,

@@ -35,7 +35,9 @@ def numeric_state(train: DataFrame, encoding: EncodingSpec) -> DataFrame:
             F.expr(f"{deviation if name in encoding.scaled else 'double(null)'} as std_value"),
         )
 
-    state = train.agg(F.array(*map(statistics, encoding.numeric)).alias("state")).select(F.inline("state"))
+    fields = "feature: string, n_values: bigint, n_missing: bigint, mean_value: double, std_value: double"
+    per_feature = F.array(*map(statistics, encoding.numeric)).cast(f"array<struct<{fields}>>")
+    state = train.agg(per_feature.alias("state")).select(F.inline("state"))
     return state.withColumn("scale_value", F.expr("if(std_value = 0, 1, std_value)"))
 
 
@@ -79,7 +81,8 @@ class CategoryStatistics:
         measures = [F.count("*").alias("n"), F.count_if("_positive").alias("n_positive")]
         raw = checkpoint(value_counts(flagged, features, measures=measures))
         modes = {row.feature: row.mode_value for row in category_modes(raw, features).collect()}
-        mode = F.create_map(*(F.lit(text).cast("string") for pair in modes.items() for text in pair))[F.col("feature")]
+        by_feature = F.create_map(*(F.lit(text) for pair in modes.items() for text in pair))
+        mode = by_feature.cast("map<string, string>")[F.col("feature")]
         filled = raw.groupBy("feature", F.coalesce("value", mode).alias("category")).agg(
             F.sum("n").alias("n_rows"), F.sum("n_positive").alias("n_positive")
         )

@@ -62,7 +62,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     there are at most a thousand. All other rows take the ordinary join. Finding the hot keys reads the key
     columns of ``rows`` once more, so pass a scan or a checkpoint rather than a costly plan.
     """
-    hashes = hot_key_hashes(rows, keys)
+    hashes = [] if _broadcast_unasked(table) else hot_key_hashes(rows, keys)
     if not hashes:
         return rows.join(table, list(keys), how)
     # Equal keys hash equally only if their types agree.
@@ -72,6 +72,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return hot.unionByName(rows.where(~is_hot).join(table, list(keys), how))
 
 
+def _broadcast_unasked(table: DataFrame) -> bool:
+    """Whether the table passes Spark's own size check for a broadcast, in which case no key can be a problem."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give every row the summary row of its group: by broadcast if the summary measures small, else by lookup."""
     summary = checkpoint(summary)

@@ -20,8 +20,8 @@ def value_counts(
     Returns ``by``, ``feature``, ``value`` and the measures, by default the count ``n``. Every task adds up its
     own rows before the shuffle, so a dominant value costs no more than a rare one.
     """
-    values = ", ".join(map(quoted, columns))
-    cells = rows.selectExpr("*", f"posexplode(array({values})) as (_position, _value)")
+    values = f"array({', '.join(map(quoted, columns))})" if columns else "cast(array() as array<string>)"
+    cells = rows.selectExpr("*", f"posexplode({values}) as (_position, _value)")
     counts = cells.groupBy(*by, "_position", "_value").agg(*(measures or [F.count("*").alias("n")]))
     named = counts.withColumn("_position", name_at(columns, "_position"))
     return named.withColumnsRenamed({"_position": "feature", "_value": "value"})

@@ -43,10 +43,10 @@ class TableSpec:
 class EncodingSpec:
     """How each feature becomes a number. Features that are not named here are dropped."""
 
-    scaled: tuple[str, ...]
-    logged: tuple[str, ...]
-    ordinal: tuple[str, ...]
-    target_encoded: tuple[str, ...]
+    scaled: tuple[str, ...] = ()
+    logged: tuple[str, ...] = ()
+    ordinal: tuple[str, ...] = ()
+    target_encoded: tuple[str, ...] = ()
 
     @property
     def numeric(self) -> list[str]:

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import pandas as pd
 import pytest
@@ -40,6 +41,17 @@ def test_a_loaded_encoder_gives_the_hand_worked_values_without_a_shuffle(spark,
     assert "ShuffleQueryStage" not in executed_plan(encoded)
 
 
+@pytest.mark.parametrize("role", ["scaled", "logged", "ordinal", "target_encoded"])
+def test_each_treatment_works_without_the_others(spark, tmp_path, role):
+    encoding = replace(EncodingSpec(), **{role: getattr(ENCODING, role)})
+    position = 1 + ENCODING.features.index(encoding.features[0])
+    FeatureEncoder.fit(spark.createDataFrame(TRAIN, DDL), encoding).save(Location(spark, tmp_path))
+
+    encoded = FeatureEncoder.load(spark, str(tmp_path)).transform(spark.createDataFrame(NEW, DDL), ["row_id"])
+
+    assert_rows(encoded, [(row[0], row[position]) for row in ENCODED])
+
+
 def test_a_dictionary_too_large_to_broadcast_is_still_applied_whole(spark):
     rows = spark.range(3000).selectExpr(
         "id as row_id",

@@ -28,10 +28,17 @@ def test_no_task_receives_a_hot_key_whole(skewed, table, as_if_large):
     assert max(row[2] for row in sizes.collect()) < 400
 
 
-def test_without_hot_keys_there_is_a_single_join(table):
+def test_without_hot_keys_there_is_a_single_join(table, as_if_large):
     assert "Union" not in executed_plan(lookup(table.select("key"), table, ["key"]))
 
 
+def test_a_small_table_is_broadcast_whole_despite_hot_keys(spark, skewed, table):
+    with settings(spark, {"spark.tabwright.hotKeyRows": "12"}):
+        plan = executed_plan(lookup(skewed, table, ["key"], "left"))
+
+    assert "BroadcastHashJoin" in plan and "Union" not in plan
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("1000000", True), ("1000", False)])
 def test_a_summary_is_broadcast_only_if_it_measures_small(spark, skewed, table, limit, is_broadcast):
     with settings(spark, {"spark.tabwright.broadcastBytes": limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -7,7 +7,7 @@ from tabwright import census
 from tabwright.plans.workflow import STAGE_NAMES, Settings, read_verdicts, run_stages, stages_from_lines
 from tabwright.sources.locations import new_version
 from tabwright.sources.tables import read_table
-from tabwright.specs import BoostingSpec
+from tabwright.specs import BoostingSpec, ColumnSpec, EncodingSpec, ModelSpec, TableSpec
 
 QUICK = Settings(models=(replace(census.GLOBAL, boosting=BoostingSpec(n_trees=2)), census.TIME_LINEAR))
 
@@ -45,3 +45,17 @@ def test_only_unfinished_or_outdated_stages_run(spark, small_data, tmp_path):
     delivered[400:].to_parquet(lines / "second.parquet")
     assert run_stages(spark, stages(models=(census.TIME_LINEAR,))) == list(STAGE_NAMES)
     assert read_table(spark, f"{work_dir}/ingest/features").count() > n_landed
+
+
+def test_another_dataset_needs_only_its_own_declarations(spark, tmp_path):
+    table = TableSpec((ColumnSpec("hourly-pay", "double", above=0), ColumnSpec("region", "string", nullable=True)))
+    encoding = EncodingSpec(scaled=("hourly-pay",), ordinal=("region",))
+    model = ModelSpec("pay", "logistic", tuple(encoding.features))
+    lines = [f"{i / 4},{'north' if i % 3 else '?'},{'>50K.' if i > 140 else '<=50K'}" for i in range(200)]
+    (tmp_path / "download.csv").write_text("\n".join(["pay,region,class", *lines, *lines[:20]]))
+    settings = Settings(text_files=True, table=table, encoding=encoding, models=(model,))
+
+    run_stages(spark, stages_from_lines(f"{tmp_path}/download.csv", f"{tmp_path}/work", settings))
+
+    (verdict,) = read_verdicts(spark, f"{tmp_path}/work").collect()
+    assert (verdict.model_name, verdict.n_train, verdict.n_test, verdict.passed) == ("pay", 160, 40, True)
