@@ -51,17 +51,17 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--output": {"help": "write the whole result to this new Parquet table"},
 }
 
-# Each streaming job with its inputs.
+# Each streaming job with its inputs, and the function that reads its results.
 _STREAMS = {
-    "stream-ingest": (lines.start_landing, "lines_path"),
-    "stream-validate": (feed.start_validation, "feed_path"),
-    "stream-dedupe": (feed.start_deduplication, "feed_path"),
-    "stream-encode": (feed.start_encoding, "feed_path encoder_path"),
-    "stream-categories": (feed.start_category_counts, "feed_path"),
-    "stream-score": (predictions.start_scoring, "inputs_path models_path"),
-    "stream-confusion": (predictions.start_daily_confusion, "log_path labels_path"),
-    "stream-match-labels": (predictions.start_label_matching, "log_path feed_path"),
-    "stream-gate": (reports.start_gating, "reports_path --min-f1"),
+    "stream-ingest": (lines.start_landing, "lines_path", lines.read_delivery_tally),
+    "stream-validate": (feed.start_validation, "feed_path", feed.read_daily_quality),
+    "stream-dedupe": (feed.start_deduplication, "feed_path", feed.read_survivors),
+    "stream-encode": (feed.start_encoding, "feed_path encoder_path", feed.read_encoded),
+    "stream-categories": (feed.start_category_counts, "feed_path", feed.read_category_counts),
+    "stream-score": (predictions.start_scoring, "inputs_path models_path", predictions.read_scores),
+    "stream-confusion": (predictions.start_daily_confusion, "log_path labels_path", predictions.read_rolling_metrics),
+    "stream-match-labels": (predictions.start_label_matching, "log_path feed_path", predictions.read_label_matches),
+    "stream-gate": (reports.start_gating, "reports_path --min-f1", reports.read_run_verdicts),
 }
 
 
@@ -83,12 +83,15 @@ def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 
 def _run_stream(
     start: Callable[..., StreamingQuery],
+    read: Callable[[SparkSession, str], DataFrame],
     spark: SparkSession,
+    output_dir: str,
     interval: str | None,
     files_per_batch: int | None,
-    **arguments: Any,
-) -> None:
-    start(spark, pace=Pace(interval, files_per_batch), **arguments).awaitTermination()
+    **inputs: Any,
+) -> DataFrame:
+    start(spark, output_dir=output_dir, pace=Pace(interval, files_per_batch), **inputs).awaitTermination()
+    return read(spark, output_dir)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -119,8 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("evaluate-log", evaluate_log, "log_path labels_path output_dir --min-f1 --strict")
     add("merge-feed", merge_feed, "features_path labels_path feed_path store_dir")
     add("merge-metrics", merge_metrics, "reports_path store_dir")
-    for name, (start, inputs) in _STREAMS.items():
-        add(name, partial(_run_stream, start), f"{inputs} output_dir --interval --files-per-batch", start)
+    for name, (start, inputs, read) in _STREAMS.items():
+        add(name, partial(_run_stream, start, read), f"{inputs} output_dir --interval --files-per-batch", start)
     add("query", _run_query, "name data_dir --output")
     return parser
 

@@ -112,8 +112,13 @@ def start_category_counts(
     return keep_current(value_counts(messages, text, by=["sent_date"]), output_dir, _CATEGORY_KEYS, pace)
 
 
+def read_category_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The counts so far, with missing answers under a null ``value``."""
+    return read_current(spark, output_dir, _CATEGORY_KEYS).withColumns(markers_to_null(["value"]))
+
+
 def read_daily_drift(baseline: DataFrame, output_dir: str) -> DataFrame:
     """How far each day's text features, as counted so far, lie from those of the ``baseline`` records."""
     text = census.TABLE.text
-    counts = read_current(baseline.sparkSession, output_dir, _CATEGORY_KEYS).withColumns(markers_to_null(["value"]))
+    counts = read_category_counts(baseline.sparkSession, output_dir)
     return category_distance(counts, value_counts(baseline.withColumns(markers_to_null(text)), text), "sent_date")

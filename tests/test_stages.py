@@ -196,6 +196,11 @@ def test_a_missing_input_ends_the_command_with_a_clear_error(run, tmp_path, capl
     assert "Input not found" in caplog.text and not list(tmp_path.iterdir())
 
 
+def test_a_stream_command_catches_up_and_shows_its_results(run, tmp_path, capsys):
+    assert run("stream-gate", "@metric_reports", tmp_path, "--min-f1", 0.5) == 0
+    assert "latest_report_id" in capsys.readouterr().out
+
+
 def test_a_query_can_be_written_to_a_table(run, odd_data, tmp_path):
     assert run("query", "missing_value_profile", odd_data, "--output", tmp_path / "profile") == 0
     assert run("query", "no_such_query", odd_data) == EXIT_BAD_INPUT
