@@ -1,6 +1,6 @@
 """The census-income dataset: its declared columns, how they are encoded, and the four models."""
 
-from tabwright.specs import ColumnSpec, EncodingSpec, ModelSpec, TableSpec
+from tabwright.specs import ColumnSpec, EncodingSpec, ModelSpec, Route, TableSpec
 
 # The 14 raw features with their types, permitted nulls and valid ranges.
 TABLE = TableSpec(
@@ -41,6 +41,21 @@ MODELS = (GLOBAL, CAPITAL_LOGIT, TIME_LINEAR, WORK_BINARY)
 # A ridge margin is no log-odds, so these models report the margin itself as their score.
 MARGIN_MODELS = tuple(model.name for model in MODELS if model.kind == "ridge")
 
+# Which model answers which case, first match first. Age and hours are in standard deviations from their mean.
+ROUTES = (
+    Route("capital_activity", CAPITAL_LOGIT.name, "capital_gain > 0 or capital_loss > 0"),
+    Route("extreme_age_or_hours", TIME_LINEAR.name, "abs(age) > 3 or abs(hours_per_week) > 3"),
+    Route(
+        "only_employment_familiar",
+        WORK_BINARY.name,
+        "least(workclass, occupation) >= 0 and least(marital_status, relationship, race, sex, native_country) < 0",
+    ),
+    Route("ordinary", GLOBAL.name),
+    Route("incomplete_record", TIME_LINEAR.name),
+    Route("incomplete_record", WORK_BINARY.name),
+    Route("incomplete_record", CAPITAL_LOGIT.name),
+)
+
 # Schemas of the tables that also arrive as streams. Times are UTC clock times without a zone.
 SOURCE_LINES_DDL = "line_id bigint, batch_id bigint, raw_line string"
 FEED_DDL = f"message_id bigint, row_id bigint, sent_at timestamp_ntz, {TABLE.ddl}, income array<string>"

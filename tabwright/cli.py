@@ -15,12 +15,14 @@ from tabwright.errors import InputError
 from tabwright.operators.gating import MIN_F1
 from tabwright.operators.splitting import SEED, TEST_SHARE
 from tabwright.plans.clean import clean
+from tabwright.plans.diagnose import MAX_DISTANCE, MAX_VARIANCE, MIN_VARIANCE, check_drift, check_models
 from tabwright.plans.evaluate import evaluate, evaluate_log
 from tabwright.plans.features import encode
 from tabwright.plans.gate import gate
 from tabwright.plans.ingest import ingest, ingest_unkeyed_tables
-from tabwright.plans.serving import score_table, train_scorer
+from tabwright.plans.serving import route_table, score_table, train_scorer
 from tabwright.plans.train import train
+from tabwright.plans.tune import tune
 from tabwright.plans.upserts import merge_feed, merge_metrics
 from tabwright.plans.validate import ValidationReport, quarantine_invalid_rows, validate
 from tabwright.plans.workflow import STAGE_NAMES, Settings, read_verdicts, run_stages, stages_from_lines
@@ -38,7 +40,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--test-share": {"type": float, "default": TEST_SHARE, "help": "share of the rows to hold out (%(default)s)"},
     "--seed": {"type": int, "default": SEED, "help": "seed of the split (%(default)s)"},
     "--min-f1": {"type": float, "default": MIN_F1, "help": "lowest macro F1 that passes (%(default)s)"},
-    "--strict": {"action": "store_true", "help": f"exit with {EXIT_GATE_FAILED} if anything fails the gate"},
+    "--max-distance": {"type": float, "default": MAX_DISTANCE, "help": "largest drift that passes (%(default)s)"},
+    "--min-variance": {"type": float, "default": MIN_VARIANCE, "help": "lowest score variance (%(default)s)"},
+    "--max-variance": {"type": float, "default": MAX_VARIANCE, "help": "highest score variance (%(default)s)"},
+    "--strict": {"action": "store_true", "help": f"exit with {EXIT_GATE_FAILED} unless everything passes"},
     "--text-files": {"action": "store_true", "help": "the lines are text files, not a table"},
     "--json-files": {"action": "store_true", "help": "the reports are metrics.json files, not a table"},
     "--zero-undefined-logs": {"action": "store_true", "help": "encode amounts without a logarithm as 0, not null"},
@@ -117,6 +122,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("train", train, "input_path model_dir --only")
     add("evaluate", evaluate, "test_path models_path output_dir")
     add("gate", gate, "reports_path output_dir --min-f1 --json-files --strict")
+    add("tune", tune, "input_path model_dir")
+    add("check-drift", check_drift, "input_path output_dir --max-distance --strict")
+    add("check-models", check_models, "test_path models_path output_dir --min-variance --max-variance --strict")
+    add("route", route_table, "rows_path models_path output_dir")
     add("train-scorer", train_scorer, "input_path scorer_dir")
     add("score", score_table, "records_path scorer_dir output_dir")
     add("evaluate-log", evaluate_log, "log_path labels_path output_dir --min-f1 --strict")

@@ -1,41 +1,36 @@
 """Answering each row with the model that is meant for its case."""
 
 from collections.abc import Collection, Sequence
-from typing import NamedTuple
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.values import all_finite
+from tabwright.functions.values import all_finite, known_number
 from tabwright.models.scoring import margins, with_decision
 from tabwright.models.terms import Model
+from tabwright.specs import Route
 
 NO_ROUTE = "no_usable_model"
 
 
-class Route(NamedTuple):
-    """Send the rows that meet a SQL ``condition`` to a model."""
-
-    reason: str
-    model_name: str
-    condition: str = "true"
-
-
 def route(
     rows: DataFrame, models: Sequence[Model], routes: Sequence[Route], margin_models: Collection[str] = ()
 ) -> DataFrame:
     """Add ``reason``, ``model_name``, ``margin``, ``score`` and ``predicted`` from the first route that fits.
 
     A route fits if its condition holds, its model is among ``models`` and that model's own features are
-    finite in the row. A row that no route fits is kept, without a prediction.
+    finite in the row. To a condition, NaN is null. A row that no route fits is kept, without a prediction.
     """
     positions = {model.name: position for position, model in enumerate(models)}
     choice = F.expr(f"named_struct('reason', '{NO_ROUTE}', 'model_name', string(null), 'margin', double(null))")
-    for reason, name, condition in reversed(routes):
+    for reason, name, condition in map(astuple, reversed(routes)):
         if name in positions:
             fits = F.expr(condition) & all_finite(*sorted(models[positions[name]].features))
             margin = F.col("_margins")[positions[name]]
             answer = F.struct(F.lit(reason).alias("reason"), F.lit(name).alias("model_name"), margin.alias("margin"))
             choice = F.when(fits, answer).otherwise(choice)
-    chosen = rows.withColumn("_margins", margins(models)).withColumn("_choice", choice)
-    return with_decision(chosen.select(*rows.columns, "_choice.*"), margin_models)
+    # Spark orders NaN above every number, so left as it is it would meet conditions such as ``amount > 0``.
+    numbers = {name: F.expr(known_number(name)) for name, dtype in rows.dtypes if dtype == "double"}
+    prepared = rows.withColumns({"_row": F.struct(*rows.columns), "_margins": margins(models)}).withColumns(numbers)
+    return with_decision(prepared.withColumn("_choice", choice).select("_row.*", "_choice.*"), margin_models)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabwright.session import collect_bounded, concurrently, small_table
 from tabwright.sources.locations import Location, current_version, locate
-from tabwright.specs import ModelSpec
+from tabwright.specs import BoostingSpec, ModelSpec
 
 log = logging.getLogger(__name__)
 
@@ -134,3 +134,12 @@ def save_models(folder: Location, specs: Sequence[ModelSpec], models: Sequence[M
         (own / "model.json").write_json(card | (asdict(spec.boosting) if spec.kind == "boosted_trees" else {}))
 
     concurrently(folder.spark, *(partial(save, *pair) for pair in zip(specs, models, strict=True)))
+
+
+def read_specs(folder: Location) -> dict[str, ModelSpec]:
+    """The declarations that :func:`save_models` recorded in a folder, by model name."""
+    specs = {}
+    for card in map(Location.read_json, folder.glob("model_*/model.json")):
+        name, kind, features = card.pop("model_name"), card.pop("kind"), tuple(card.pop("features"))
+        specs[name] = ModelSpec(name, kind, features, BoostingSpec(**card))
+    return specs

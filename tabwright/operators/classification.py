@@ -22,9 +22,9 @@ MACRO_AVERAGE = "macro avg"
 WEIGHTED_AVERAGE = "weighted avg"
 
 
-def confusion_counts(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``n_pairs`` for every combination of group, truth and prediction that occurs."""
-    return pairs.groupBy(*keys, "truth", "predicted").agg(F.count("*").alias("n_pairs"))
+def confusion_counts(pairs: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+    """``n_pairs`` per group, truth and prediction that occur together. Each row stands for ``weight`` pairs."""
+    return pairs.groupBy(*keys, "truth", "predicted").agg(F.expr(f"sum({weight}) as n_pairs"))
 
 
 def with_truth_shares(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from tabwright.errors import InputError
 from tabwright.functions.labels import POSITIVE
 from tabwright.functions.values import count_true, known_number, quoted
 from tabwright.operators.fitting import CategoryStatistics, category_modes, numeric_state
-from tabwright.operators.joins import broadcast_limit, fits_broadcast
+from tabwright.operators.joins import broadcast_limit, fits_broadcast, hot_key_hashes
 from tabwright.operators.reshape import value_counts
 from tabwright.session import checkpoint, concurrently, small_table
 from tabwright.sources.locations import Location, locate
@@ -108,7 +110,7 @@ class FeatureEncoder:
         )
 
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Return ``keep``, which should identify a row, and the encoded features. Works on streams too.
+        """Return the columns ``keep`` and the encoded features. For a stream, call this on each of its batches.
 
         A logarithm outside its domain is null. An unseen category takes the code -1 or the overall positive rate.
         """
@@ -117,7 +119,7 @@ class FeatureEncoder:
         encoded |= {name: F.log1p(name) for name in self.encoding.logged}
         for no, name in enumerate(self.encoding.text):
             encoded[name] = F.coalesce(f"_value_{no}", F.lit(self._fallback(name)))
-        return self._look_up(filled, keep).select(*keep, *(value.alias(name) for name, value in encoded.items()))
+        return self._look_up(filled).select(*keep, *(value.alias(name) for name, value in encoded.items()))
 
     def _fallback(self, feature: str) -> float:
         return UNKNOWN_CODE if feature in self.encoding.ordinal else self.positive_rate
@@ -130,33 +132,58 @@ class FeatureEncoder:
         feature_no = F.array_position(F.lit(self.encoding.text), F.col("feature")) - 1
         return entries.select(F.concat(feature_no, F.lit("="), "category").alias("_key"), "_found", "n_rows")
 
+    @cached_property
+    def _is_small(self) -> bool:
+        return fits_broadcast(self._dictionary)
+
     @cached_property
     def _frequent_entries(self) -> DataFrame:
-        """As much of the dictionary as may be broadcast: all of it, or else its most frequent short entries."""
-        if fits_broadcast(self._dictionary):
-            return self._dictionary
+        """The short entries that were frequent in training. Fewer than ``room`` can hold over 1/room of the cells."""
         room = broadcast_limit(self._dictionary.sparkSession) // _BROADCAST_ENTRY_BYTES
+        (n_cells,) = self._dictionary.agg(F.sum("n_rows")).first()
         short = self._dictionary.where(F.octet_length("_key") <= _BROADCAST_ENTRY_BYTES)
-        return checkpoint(short.orderBy(F.desc("n_rows"), "_key").limit(room))
+        return checkpoint(short.where(F.col("n_rows") * room > n_cells))
 
-    def _look_up(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    def _look_up(self, rows: DataFrame) -> DataFrame:
         """Add ``_value_<number>`` for every text feature. Only rows that hold a rare category are shuffled."""
         keys = {f"_value_{no}": F.concat(F.lit(f"{no}="), name) for no, name in enumerate(self.encoding.text)}
-        frequent = F.broadcast(self._frequent_entries.drop("n_rows"))
-        for value, key in keys.items():
-            rows = rows.join(frequent, key == F.col("_key"), "left").drop("_key").withColumnRenamed("_found", value)
-        if self._frequent_entries is self._dictionary:
-            return rows
-
-        resolved = F.expr(" and ".join(f"{value} is not null" for value in keys))
-        rest = rows.where(~resolved)
-        for value, key in keys.items():
-            # A cell that has its value joins on a scattered key that matches nothing, not on its common category.
-            # Only a category that is common here but was not in training is left to the adaptive skew join.
-            wanted = F.when(F.isnull(value), key).otherwise(F.hex(F.xxhash64(*identity)))
-            rest = rest.join(self._dictionary.drop("n_rows"), wanted == F.col("_key"), "left")
-            rest = rest.withColumn(value, F.coalesce(value, "_found")).drop("_key", "_found")
-        return rows.where(resolved).unionByName(rest)
+        if self._is_small:
+            return _look_up_in_broadcast(rows, self._dictionary, keys)
+        return _look_up_in_large(rows, self._dictionary, self._frequent_entries, keys)
+
+
+def _look_up_in_broadcast(rows: DataFrame, entries: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    """Add a column for each named key, with the value of its entry or null."""
+    shared = F.broadcast(entries.select("_key", "_found"))
+    for value, key in keys.items():
+        rows = rows.join(shared, key == F.col("_key"), "left").drop("_key").withColumnRenamed("_found", value)
+    return rows
+
+
+def _look_up_in_large(
+    rows: DataFrame, dictionary: DataFrame, frequent: DataFrame, keys: Mapping[str, Column]
+) -> DataFrame:
+    """The same for a dictionary of any size, of which only the ``frequent`` entries may be broadcast.
+
+    A category can be hot in these rows although training saw it rarely or never. The entries of hot categories,
+    at most a thousand per feature, are broadcast too, so a hot category that is not found there is known to be
+    unseen and its rows stay where they are.
+    """
+    probes = [partial(hot_key_hashes, rows.select(key.alias("_key")), ["_key"]) for key in keys.values()]
+    hot = dict(zip(keys, concurrently(rows.sparkSession, *probes), strict=True))
+    is_hot = F.xxhash64("_key").isin(list(chain(*hot.values())))
+    rows = _look_up_in_broadcast(rows, frequent.where(~is_hot).union(dictionary.where(is_hot)), keys)
+
+    is_open = {value: F.isnull(value) & ~F.xxhash64(key).isin(hot[value]) for value, key in keys.items()}
+    any_open = reduce(or_, is_open.values())
+    # A settled cell joins on a key that matches nothing. That key covers the row's rare category, so it is rare too.
+    scattered = F.hex(F.xxhash64(*keys.values()))
+    rest = rows.where(any_open)
+    for value, key in keys.items():
+        wanted = F.when(is_open[value], key).otherwise(scattered)
+        rest = rest.join(dictionary.select("_key", "_found"), wanted == F.col("_key"), "left")
+        rest = rest.withColumn(value, F.coalesce(value, "_found")).drop("_key", "_found")
+    return rows.where(~any_open).unionByName(rest)
 
 
 def fill_undefined_logs(encoded: DataFrame, encoding: EncodingSpec) -> DataFrame:

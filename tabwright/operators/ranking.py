@@ -18,10 +18,15 @@ from tabwright.operators.sketches import quantile_points
 F1_DECIMALS = 12
 
 
-def rank_scores(pairs: DataFrame, keys: Sequence[str], measures: Sequence[Column] = ()) -> DataFrame:
-    """Per group and distinct score: ``positives``, ``negatives``, their running totals, and any other measures."""
+def rank_scores(pairs: DataFrame, keys: Sequence[str], measures: Sequence[Column] = (), weight: str = "1") -> DataFrame:
+    """Per group and distinct score: ``positives``, ``negatives``, their running totals, and any other measures.
+
+    Each row stands for ``weight`` pairs.
+    """
     counts = pairs.groupBy(*keys, "score").agg(
-        F.expr("count_if(actual) as positives"), F.expr("count_if(not actual) as negatives"), *measures
+        F.expr(f"sum(if(actual, {weight}, 0)) as positives"),
+        F.expr(f"sum(if(not actual, {weight}, 0)) as negatives"),
+        *measures,
     )
     return running_totals(counts, keys, ["score"], sums=["positives", "negatives"])
 
@@ -34,10 +39,10 @@ def area_under_curve() -> Column:
     return F.expr(f"try_divide(least({wins}, {contests}), {contests})")
 
 
-def exact_auc(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def exact_auc(pairs: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
     """Per group: the class sizes, the number of distinct scores and the ROC-AUC, null if a class is absent."""
     return (
-        rank_scores(pairs, keys)
+        rank_scores(pairs, keys, weight=weight)
         .groupBy(*keys)
         .agg(
             F.sum("positives").alias("n_positive"),

@@ -16,7 +16,7 @@ from tabwright.operators.ranking import F1_DECIMALS, exact_auc
 from tabwright.session import checkpoint, collect_bounded, concurrently
 from tabwright.sources.locations import new_version
 from tabwright.sources.metric_reports import CLASS_FIGURES
-from tabwright.sources.tables import read_labels, read_split_rows, read_table, stage_table, write_table
+from tabwright.sources.tables import read_labels, read_split_rows, read_table, write_table
 
 COMBINED_FILE = "metrics.json"
 
@@ -40,14 +40,15 @@ def evaluate(
     available = [name for name in features if name in rows.columns]
     models, left_out = usable_models(read_models(spark, models_path), available)
     scored = predict_each(usable_examples(rows, available), models)
-    needed = scored.selectExpr("model_name", "income as truth", "predicted", "actual", "margin as score")
-    pairs = stage_table(needed, "scored")
+    pairs = scored.selectExpr("model_name", "income as truth", "predicted", "actual", "margin as score")
+    # A model gives few distinct margins for many rows, so the pairs are counted as they are scored and never stored.
+    tally = checkpoint(pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n")))
 
     with new_version(spark, output_dir) as version:
         confusion, areas = concurrently(
             spark,
-            lambda: write_table(confusion_counts(pairs, ["model_name"]), version / "confusion"),
-            lambda: exact_auc(pairs, ["model_name"]).select("model_name", "roc_auc"),
+            lambda: write_table(confusion_counts(tally, ["model_name"], weight="n"), version / "confusion"),
+            lambda: exact_auc(tally, ["model_name"], weight="n").select("model_name", "roc_auc"),
         )
         classes = class_metrics(confusion, ["model_name"])
         overall = classes.groupBy("model_name").agg(

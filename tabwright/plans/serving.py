@@ -1,18 +1,19 @@
-"""An encoder and a model that are trained and saved together, to score records as the source delivers them."""
+"""Answering new records: raw ones with a saved encoder and model, encoded ones with the model for their case."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import census
 from tabwright.functions.values import markers_to_null
+from tabwright.models.routing import route
 from tabwright.models.scoring import predict
-from tabwright.models.terms import read_models, save_models
+from tabwright.models.terms import load_models, read_models, save_models
 from tabwright.models.training import fit_models, usable_examples
 from tabwright.operators.encoding import FeatureEncoder, fill_undefined_logs
 from tabwright.sources.locations import locate, new_version
 from tabwright.sources.tables import read_split_rows, read_table, write_table
-from tabwright.specs import EncodingSpec, ModelSpec
+from tabwright.specs import EncodingSpec, ModelSpec, Route
 
 
 def train_scorer(
@@ -26,7 +27,7 @@ def train_scorer(
     train = read_split_rows(spark, input_path, only="train")
     with new_version(spark, scorer_dir) as version:
         encoder = FeatureEncoder.fit(train, encoding).save(version / "encoder")
-        encoded = fill_undefined_logs(encoder.transform(train, ["row_id", "income"]), encoding)
+        encoded = fill_undefined_logs(encoder.transform(train, ["income"]), encoding)
         save_models(version, [spec], fit_models(usable_examples(encoded, spec.features), [spec]))
 
 
@@ -45,3 +46,19 @@ def score_table(spark: SparkSession, records_path: str, scorer_dir: str, output_
     scores = score_records(read_table(spark, records_path, ["row_id"]), scorer_dir, ["row_id"])
     with new_version(spark, output_dir) as version:
         return write_table(scores, version / "scores")
+
+
+def route_table(
+    spark: SparkSession,
+    rows_path: str,
+    models_path: str,
+    output_dir: str,
+    routes: Sequence[Route] = census.ROUTES,
+    features: Sequence[str] = census.MODEL_FEATURES,
+    margin_models: Collection[str] = census.MARGIN_MODELS,
+) -> DataFrame:
+    """Answer each encoded row with the saved model that is meant for its case, and write ``answers``."""
+    rows = read_table(spark, rows_path, ["row_id", *features])
+    routed = route(rows, load_models(spark, models_path, features), routes, margin_models)
+    with new_version(spark, output_dir) as version:
+        return write_table(routed.select("row_id", "reason", "model_name", "score", "predicted"), version / "answers")

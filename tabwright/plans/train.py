@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tabwright import census
 from tabwright.errors import InputError
-from tabwright.models.terms import Model, read_models, save_models
+from tabwright.models.terms import Model, read_models, read_specs, save_models
 from tabwright.models.training import fit_models, usable_examples
 from tabwright.sources.locations import current_version, new_version
 from tabwright.sources.tables import read_split_rows, require_columns
@@ -35,8 +35,10 @@ def train(
     rows = read_split_rows(spark, input_path, only="train")
     require_columns(rows, features, f"The table {input_path}")
     models = fit_models(usable_examples(rows, features), [spec for spec in specs if not only or spec.name in only])
-    if only and current_version(spark, model_dir):
-        models += read_models(spark, model_dir, [name for name in declared if name not in only])
+    if only and (version := current_version(spark, model_dir)):
+        kept = {name: spec for name, spec in read_specs(version).items() if name not in only}
+        models += read_models(spark, version.path, list(kept))
+        declared |= kept
     publish_models(spark, model_dir, [declared[model.name] for model in models], models)
     return models
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import census
 from tabwright.models.inspection import loss_curve, shuffle_importance, smoke_test
-from tabwright.models.routing import Route, route
+from tabwright.models.routing import route
 from tabwright.models.scoring import predict_each
 from tabwright.models.terms import Model, load_models, read_models
 from tabwright.plans.evaluate import evaluate
@@ -12,21 +12,6 @@ from tabwright.queries import _sql as sql
 from tabwright.queries._tables import load, model_examples, path_of
 from tabwright.session import scratch_folder, small_table
 
-# Which model answers which case, first match first. Age and hours are in standard deviations from their mean.
-ROUTES = (
-    Route("capital_activity", census.CAPITAL_LOGIT.name, "capital_gain > 0 or capital_loss > 0"),
-    Route("extreme_age_or_hours", census.TIME_LINEAR.name, "abs(age) > 3 or abs(hours_per_week) > 3"),
-    Route(
-        "only_employment_familiar",
-        census.WORK_BINARY.name,
-        "least(workclass, occupation) >= 0 and least(marital_status, relationship, race, sex, native_country) < 0",
-    ),
-    Route("ordinary", census.GLOBAL.name),
-    Route("incomplete_record", census.TIME_LINEAR.name),
-    Route("incomplete_record", census.WORK_BINARY.name),
-    Route("incomplete_record", census.CAPITAL_LOGIT.name),
-)
-
 
 def _saved_models(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[Model]:
     return load_models(spark, path_of(data_dir, "model_terms"), census.MODEL_FEATURES, names)
@@ -133,9 +118,11 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_to_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One answer per processed row: from the specialist whose case it is by ``ROUTES``, else from the global model.
+    """One answer per processed row: from the specialist whose case it is, else from the global model.
 
-    A row too incomplete for the global model goes to a specialist that needs none of the missing features.
+    The cases are those of ``census.ROUTES``. A row too incomplete for the global model goes to a specialist that
+    needs none of the missing features.
     """
-    routed = route(load(spark, data_dir, "model_inputs"), _saved_models(spark, data_dir), ROUTES, census.MARGIN_MODELS)
+    rows, models = load(spark, data_dir, "model_inputs"), _saved_models(spark, data_dir)
+    routed = route(rows, models, census.ROUTES, census.MARGIN_MODELS)
     return routed.select("row_id", "split", "reason", "model_name", "score", "predicted")

@@ -1,18 +1,16 @@
 """Training, validating and tuning the global model and the specialists."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright import census
-from tabwright.models.inspection import loss_curve
 from tabwright.models.linear import LinearFit, fit_logistic, fit_logistic_per_segment, fit_ridge
 from tabwright.models.scoring import predict, predict_each
-from tabwright.models.selection import out_of_fold_predictions, search_boosting
+from tabwright.models.selection import out_of_fold_predictions
 from tabwright.models.terms import Model, read_models
 from tabwright.plans.serving import score_records, train_scorer
 from tabwright.plans.train import publish_models, train
+from tabwright.plans.tune import tune
 from tabwright.queries import _sql as sql
 from tabwright.queries._tables import load, model_examples, path_of
 from tabwright.session import scratch_folder, small_table
@@ -115,19 +113,4 @@ def tune_global_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per depth and step size, at its best number of trees. Only the ``chosen`` one meets the test rows.
     """
-    trials = search_boosting(_train_examples(spark, data_dir), census.GLOBAL.features)
-    best = trials[0].boosting
-    (model,) = _train_and_reload(spark, data_dir, replace(census.GLOBAL, boosting=best))
-    curve = loss_curve(model_examples(spark, data_dir).where("split = 'test'"), model)
-    on_test = curve.where(F.col("tree_no") == best.n_trees).select("log_loss", "accuracy").first()
-    rows = [
-        (boosting.max_depth, boosting.step_size, boosting.n_trees, log_loss, accuracy, boosting == best)
-        + tuple(on_test if on_test and boosting == best else (None, None))
-        for boosting, log_loss, accuracy in trials
-    ]
-    return small_table(
-        spark,
-        rows,
-        "max_depth int, step_size double, n_trees int, holdout_log_loss double, holdout_accuracy double, "
-        "chosen boolean, test_log_loss double, test_accuracy double",
-    )
+    return tune(spark, path_of(data_dir, "model_inputs"), scratch_folder(spark, "models"))

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tabwright.session import ship_library, spread
-from tabwright.sources.locations import locate
+from tabwright.sources.locations import current_version, locate
 
 _DECIMAL = re.compile(r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *")
 
@@ -53,8 +53,8 @@ def _class_entries(model: dict) -> list[tuple]:
 
 
 def _valid_text(key: str) -> str:
-    """JSON escapes can spell half a surrogate pair, which no UTF-8 column can hold."""
-    return key.encode(errors="replace").decode()
+    """JSON escapes can spell half a surrogate pair, which no UTF-8 column can hold; it stays an escape."""
+    return key.encode(errors="backslashreplace").decode()
 
 
 _ENTRY_FIELDS = ", ".join(f"{name}: double" for name in (*CLASS_FIGURES, "accuracy", "roc_auc"))
@@ -77,7 +77,8 @@ def _decode(body: str | None, fields: tuple[str, ...]) -> list[tuple] | None:
         return None
     if not isinstance(report, dict) or not all(isinstance(model, dict) for model in report.values()):
         return None
-    return [(_valid_text(name), *(_FIELDS[field][1](model) for field in fields)) for name, model in report.items()]
+    models = {_valid_text(name): model for name, model in report.items()}
+    return [(name, *(_FIELDS[field][1](model) for field in fields)) for name, model in models.items()]
 
 
 def decode_reports(reports: DataFrame, *fields: str) -> DataFrame:
@@ -106,9 +107,10 @@ def report_models(reports: DataFrame, *fields: str) -> DataFrame:
 def read_report_files(spark: SparkSession, path: str, file_name: str = "metrics.json") -> DataFrame:
     """Read one metrics file, or all files of that name below a folder, as a table of reports.
 
+    Of the output folder of an evaluation, only the current version counts: superseded and unfinished runs do not.
     A file's ``report_id`` derives from its path and its ``run_id`` from its folder.
     """
-    location = locate(spark, path)
+    location = current_version(spark, path) or locate(spark, path)
     reader = spark.read if location.is_file() else spark.read.options(pathGlobFilter=file_name)
     return reader.text(location.path, wholetext=True, recursiveFileLookup=True).selectExpr(
         "xxhash64(_metadata.file_path) as report_id",

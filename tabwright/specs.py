@@ -79,3 +79,12 @@ class ModelSpec:
     kind: Literal["boosted_trees", "logistic", "ridge"]
     features: tuple[str, ...]
     boosting: BoostingSpec = field(default_factory=BoostingSpec)
+
+
+@dataclass(frozen=True)
+class Route:
+    """Send the encoded rows that meet a SQL ``condition`` to a model."""
+
+    reason: str
+    model_name: str
+    condition: str = "true"

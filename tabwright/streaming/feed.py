@@ -12,12 +12,11 @@ from tabwright.operators.duplicates import drop_redeliveries
 from tabwright.operators.encoding import FeatureEncoder
 from tabwright.operators.reshape import value_counts
 from tabwright.operators.rules import NOT_NULL, RANGE, failure_count, is_invalid
-from tabwright.sources.tables import read_table
+from tabwright.sources.tables import read_appended
 from tabwright.streaming.runner import (
     CATCH_UP,
     Pace,
     add_to_current,
-    append_rows,
     append_tables,
     computed_once,
     handle_batches,
@@ -93,13 +92,18 @@ def start_encoding(
 ) -> StreamingQuery:
     """Append each message to ``encoded``, transformed by a saved encoder that the stream never refits."""
     encoder = FeatureEncoder.load(spark, encoder_path)
-    feed = read_stream(spark, feed_path, census.FEED_DDL, pace).withColumns(markers_to_null(encoder.encoding.text))
-    encoded = drop_redeliveries(encoder.transform(feed, ["message_id", "row_id"]), "message_id")
-    return append_rows(encoded, output_dir, "encoded", pace)
+
+    @computed_once
+    def encode(messages: DataFrame, batch_no: int) -> None:
+        append_tables({"encoded": encoder.transform(messages, ["message_id", "row_id"])}, output_dir, batch_no)
+
+    messages = _read_messages(spark, feed_path, pace, "row_id", *encoder.encoding.features)
+    return handle_batches(messages.withColumns(markers_to_null(encoder.encoding.text)), output_dir, encode, pace)
 
 
 def read_encoded(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_table(spark, f"{output_dir}/encoded")
+    """The messages encoded so far, each once."""
+    return read_appended(spark, f"{output_dir}/encoded")
 
 
 def start_category_counts(

@@ -12,10 +12,12 @@ from tabwright.errors import InputError
 from tabwright.models.boosting import boosting_input, ensemble_terms, grow_ensemble
 from tabwright.models.scoring import predict
 from tabwright.models.selection import out_of_fold_predictions, search_boosting
-from tabwright.models.terms import Model
+from tabwright.models.terms import Model, read_models, read_specs
 from tabwright.models.training import fit_models, usable_examples
 from tabwright.plans.serving import score_records, train_scorer
 from tabwright.plans.train import train
+from tabwright.plans.tune import tune
+from tabwright.sources.locations import current_version
 from tabwright.specs import BoostingSpec
 from tests.support import assert_rows
 
@@ -64,6 +66,20 @@ def test_the_search_finds_the_depth_that_an_interaction_needs(spark):
     assert (best.boosting, best.accuracy) == (BoostingSpec(3, 2), 1.0) and worst.accuracy < 1
 
 
+def test_a_tuned_model_joins_the_others_and_keeps_its_settings_when_they_are_refitted(spark, odd_data, tmp_path):
+    paths = f"{odd_data}/model_inputs.parquet", str(tmp_path)
+    (linear,) = train(spark, *paths, only=["time_linear"])
+
+    chosen = tune(spark, *paths, grid=[BoostingSpec(2, 1, 0.5), BoostingSpec(2, 2, 0.5)]).where("chosen").first()
+    tuned, kept = read_models(spark, str(tmp_path))
+    train(spark, *paths, only=["time_linear"])
+
+    recorded = read_specs(current_version(spark, str(tmp_path)))
+    assert kept == linear and read_models(spark, str(tmp_path), ["global"]) == [tuned]
+    assert recorded["global"] == replace(census.GLOBAL, boosting=BoostingSpec(chosen.n_trees, chosen.max_depth, 0.5))
+    assert recorded["time_linear"] == census.TIME_LINEAR
+
+
 def test_every_raw_record_gets_a_score(spark, odd_data, tmp_path):
     records = spark.read.parquet(f"{odd_data}/census_features.parquet")
     train_scorer(spark, f"{odd_data}/split_records.parquet", str(tmp_path), SHORT)

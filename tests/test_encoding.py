@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
 from tabwright.operators.encoding import FeatureEncoder, fill_gaps
@@ -71,20 +72,23 @@ def test_a_dictionary_too_large_to_broadcast_is_still_applied_whole(spark):
     assert {row.job for row in expected} == set(range(2001))
 
 
-def test_a_common_category_that_training_never_saw_is_split_over_tasks(spark, saved_encoder, as_if_large):
-    rows = spark.range(0, 50_000, numPartitions=8).selectExpr(
-        "id as row_id", "id as age", "id as `capital-gain`", "'new' as job", "'pure' as school"
+def test_common_categories_that_training_saw_rarely_or_never_swamp_no_task(spark, saved_encoder, as_if_large):
+    rows = spark.range(0, 48_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) as row_id",
+        "id as age",
+        "id as `capital-gain`",
+        "case when id % 3 = 0 then 'new' when id % 3 = 1 then 'b' when id = 2 then 'a' else string(id) end as job",
+        "'pure' as school",
     )
-    tiny = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
 
-    with settings(spark, tiny):
+    # Stateful streams run without adaptive execution, so the look-up may not lean on its skew handling.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         encoded = FeatureEncoder.load(spark, saved_encoder).transform(rows, ["row_id"])
+        placed = encoded.groupBy("job", "school", F.spark_partition_id().alias("task")).count().toPandas()
 
-        assert "skew=true" in executed_plan(encoded)
-        assert_rows(encoded.groupBy("job", "school").count(), [(-1.0, 1.0, 50_000)])
+    totals = placed.groupby(["job", "school"])["count"].sum().to_dict()
+    assert totals == {(-1.0, 1.0): 31_999, (0.0, 1.0): 1, (1.0, 1.0): 16_000}
+    assert placed.groupby("task")["count"].sum().max() <= 48_000 / 8
 
 
 def test_a_feature_without_train_values_cannot_be_encoded_but_can_be_left_unfilled(spark):

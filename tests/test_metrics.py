@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import confusion
 from tabwright.operators.classification import class_metrics, report_entries
-from tabwright.operators.gating import model_verdicts, report_verdicts
+from tabwright.operators.gating import detailed_report_verdicts, model_verdicts, report_verdicts
 from tabwright.operators.prediction_log import predictions_before_labels
 from tabwright.operators.ranking import exact_auc
 from tests.support import assert_rows, executed_plan
@@ -72,7 +72,7 @@ def test_which_bodies_are_readable(spark):
     cases = {
         " {} ": (True, 0, True),
         '{"m": 1, "m": {"f1_macro": 1}}': (True, 1, True),
-        '{"\\' + 'ud800": {}}': (True, 1, False),
+        r'{"\ud800": {}}': (True, 1, False),
         **dict.fromkeys(unreadable, (False, 0, False)),
     }
     verdicts = report_verdicts(reports(spark, cases)).select("report_id", "readable", "total_models", "passed")
@@ -80,6 +80,14 @@ def test_which_bodies_are_readable(spark):
     assert_rows(verdicts, [(report_id, *verdict) for report_id, verdict in enumerate(cases.values())])
 
 
+def test_model_names_that_are_no_valid_text_stay_apart(spark):
+    body = r'{"\ud800": {"f1_macro": 0.9}, "\ud801": {"f1_macro": 0.1}}'
+
+    (verdict,) = detailed_report_verdicts(reports(spark, [body])).collect()
+
+    assert {name: detail.passed for name, detail in verdict.details.items()} == {r"\ud800": True, r"\ud801": False}
+
+
 def test_a_busy_record_is_matched_without_forming_its_billions_of_pairs(spark):
     moment = "timestamp_ntz'2025-01-01' + id * interval 1 second as moment"
     events = spark.range(100_000).selectExpr("id", "1L as row_id", moment)

@@ -9,9 +9,10 @@ import pytest
 from tabwright import census
 from tabwright.cli import EXIT_BAD_INPUT, EXIT_GATE_FAILED, build_parser, main
 from tabwright.models.terms import read_models
-from tabwright.queries import quality, reports
-from tabwright.sources.tables import read_split_rows
-from tests.odd_tables import odd_tables
+from tabwright.queries import monitoring, quality, reports, scoring
+from tabwright.sources.locations import Location, new_version
+from tabwright.sources.tables import read_split_rows, read_table
+from tests.odd_tables import odd_tables, write_folder
 from tests.support import assert_rows, run_sql
 
 SPLIT_TABLES = ["train_features", "train_labels", "test_features", "test_labels"]
@@ -160,6 +161,56 @@ def test_metrics_files_feed_the_gate(run, tmp_path):
     assert {name: detail["metrics"] for name, detail in result["details"].items()} == combined
 
 
+def test_the_gate_ignores_superseded_and_unfinished_evaluations(spark, run, tmp_path):
+    for f1_macro in (0.1, 0.9):
+        with new_version(spark, f"{tmp_path}/metrics") as version:
+            (version / "metrics.json").write_json({"global": {"f1_macro": f1_macro}})
+    Location(spark, f"{tmp_path}/metrics/v000003/metrics.json").write_json({"global": {}})
+
+    assert run("gate", tmp_path / "metrics", tmp_path, "--json-files", "--strict") == 0
+
+    assert [result["details"]["global"]["f1_macro"] for result in json_lines(tmp_path / "v000001" / "results")] == [0.9]
+
+
+def test_features_that_drift_too_far_fail(run, odd_data, tmp_path):
+    distances = {feature: ks for feature, _, _, ks in run_sql(odd_data, monitoring.TRAIN_TEST_KS_SQL)[1]}
+    limit = max(distances.values()) - 1e-9
+
+    assert run("check-drift", "@model_inputs", tmp_path, "--max-distance", limit, "--strict") == EXIT_GATE_FAILED
+
+    drift = table(tmp_path, "drift").set_index("feature")
+    assert drift.ks.to_dict() == pytest.approx(distances)
+    assert drift.passed.to_dict() == {feature: ks <= limit for feature, ks in distances.items()}
+
+
+def test_broken_constant_and_erratic_models_fail_their_check(run, tmp_path):
+    inputs = [(i, "test", float(i - 2), *[0.0] * 11, "<=50K") for i in range(5)]
+    weights = [("sound", "age", 1.0), ("constant", None, 1.0), ("time_linear", "age", 9.0), ("broken", "height", 1.0)]
+    terms = [(no, name, 0, feature, weight, []) for no, (name, feature, weight) in enumerate(weights)]
+    data = write_folder(tmp_path / "data", {"model_inputs": inputs, "model_terms": terms})
+
+    status = run("check-models", f"{data}/model_inputs.parquet", f"{data}/model_terms.parquet", tmp_path, "--strict")
+
+    assert status == EXIT_GATE_FAILED
+    assert table(tmp_path, "models")[["model_name", "intact", "stable", "passed"]].to_numpy().tolist() == [
+        ["broken", False, False, False],
+        ["constant", True, False, False],
+        ["sound", True, True, True],
+        ["time_linear", True, False, False],
+    ]
+
+
+def test_routing_needs_no_labels_and_treats_nan_like_null(spark, run, odd_data, tmp_path):
+    rows = pd.read_parquet(f"{odd_data}/model_inputs.parquet")
+    # pandas writes NaN as null.
+    rows.drop(columns=["split", "income"]).to_parquet(tmp_path / "rows.parquet")
+
+    assert run("route", tmp_path / "rows.parquet", "@model_terms", tmp_path) == 0
+
+    expected = scoring.route_to_specialists(spark, odd_data).drop("split").collect()
+    assert_rows(read_table(spark, f"{tmp_path}/answers"), expected)
+
+
 def test_evaluation_reports_the_features_that_the_test_table_lacks(run, odd_data, tmp_path):
     pd.read_parquet(f"{odd_data}/model_inputs.parquet").drop(columns="age").to_parquet(tmp_path / "test.parquet")
 
