@@ -36,7 +36,8 @@ GLOBAL = ModelSpec("global", "boosted_trees", MODEL_FEATURES)
 CAPITAL_LOGIT = ModelSpec("capital_logit", "logistic", ("capital_gain", "capital_loss"))
 TIME_LINEAR = ModelSpec("time_linear", "ridge", ("age", "hours_per_week"))
 WORK_BINARY = ModelSpec("work_binary", "logistic", ("workclass", "occupation"))
-MODELS = (GLOBAL, CAPITAL_LOGIT, TIME_LINEAR, WORK_BINARY)
+SPECIALISTS = (CAPITAL_LOGIT, TIME_LINEAR, WORK_BINARY)
+MODELS = (GLOBAL, *SPECIALISTS)
 
 # A ridge margin is no log-odds, so these models report the margin itself as their score.
 MARGIN_MODELS = tuple(model.name for model in MODELS if model.kind == "ridge")

@@ -5,12 +5,14 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabwright import census
 from tabwright.errors import InputError
 from tabwright.operators.gating import MIN_F1
 from tabwright.operators.splitting import SEED, TEST_SHARE
@@ -28,6 +30,7 @@ from tabwright.plans.validate import ValidationReport, quarantine_invalid_rows,
 from tabwright.plans.workflow import STAGE_NAMES, Settings, read_verdicts, run_stages, stages_from_lines
 from tabwright.queries.catalog import all_queries
 from tabwright.session import build_session
+from tabwright.specs import BoostingSpec
 from tabwright.streaming import feed, lines, predictions, reports
 from tabwright.streaming.runner import Pace
 
@@ -39,6 +42,9 @@ EXIT_GATE_FAILED = 3
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--test-share": {"type": float, "default": TEST_SHARE, "help": "share of the rows to hold out (%(default)s)"},
     "--seed": {"type": int, "default": SEED, "help": "seed of the split (%(default)s)"},
+    "--n-trees": {"type": int, "default": BoostingSpec.n_trees, "help": "trees of the global model (%(default)s)"},
+    "--max-depth": {"type": int, "default": BoostingSpec.max_depth, "help": "depth of each tree (%(default)s)"},
+    "--step-size": {"type": float, "default": BoostingSpec.step_size, "help": "weight of each tree (%(default)s)"},
     "--min-f1": {"type": float, "default": MIN_F1, "help": "lowest macro F1 that passes (%(default)s)"},
     "--max-distance": {"type": float, "default": MAX_DISTANCE, "help": "largest drift that passes (%(default)s)"},
     "--min-variance": {"type": float, "default": MIN_VARIANCE, "help": "lowest score variance (%(default)s)"},
@@ -50,6 +56,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--classes": {"nargs": "+", "help": "labels to accept; by default every label is a class"},
     "--write-labelled": {"action": "store_true", "help": "also write features and labels as one table"},
     "--only": {"nargs": "+", "help": "models to refit; the others stay as they are"},
+    "--names": {"nargs": "+", "help": "models that must be there and are evaluated; by default all saved ones"},
     "--until": {"choices": STAGE_NAMES, "default": STAGE_NAMES[-1], "help": "last stage to run"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most files in one batch"},
@@ -70,9 +77,19 @@ _STREAMS = {
 }
 
 
-def _run_workflow(spark: SparkSession, lines_path: str, work_dir: str, until: str, **settings: Any) -> DataFrame | None:
+def _run_workflow(
+    spark: SparkSession,
+    lines_path: str,
+    work_dir: str,
+    until: str,
+    n_trees: int,
+    max_depth: int,
+    step_size: float,
+    **settings: Any,
+) -> DataFrame | None:
     """Run all stages that are not up to date, from the raw lines to the gate."""
-    stages = stages_from_lines(lines_path, work_dir, Settings(**settings))
+    boosted = replace(census.GLOBAL, boosting=BoostingSpec(n_trees, max_depth, step_size))
+    stages = stages_from_lines(lines_path, work_dir, Settings(models=(boosted, *census.SPECIALISTS), **settings))
     run_stages(spark, stages[: STAGE_NAMES.index(until) + 1])
     return read_verdicts(spark, work_dir) if until == STAGE_NAMES[-1] else None
 
@@ -111,8 +128,8 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in arguments.split():
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
 
-    split = "--test-share --seed"
-    add("run", _run_workflow, f"lines_path work_dir --text-files {split} --min-f1 --until --strict")
+    split, boosting = "--test-share --seed", "--n-trees --max-depth --step-size"
+    add("run", _run_workflow, f"lines_path work_dir --text-files {split} {boosting} --min-f1 --until --strict")
     add("ingest", ingest, "lines_path output_dir --text-files")
     add("ingest-unkeyed", ingest_unkeyed_tables, "features_path labels_path output_dir")
     add("validate", validate, "features_path labels_path report_path")
@@ -120,7 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("clean", clean, f"features_path labels_path output_dir backup_dir {split} --classes --write-labelled")
     add("features", encode, "input_path output_dir --zero-undefined-logs --write-labelled")
     add("train", train, "input_path model_dir --only")
-    add("evaluate", evaluate, "test_path models_path output_dir")
+    add("evaluate", evaluate, "test_path models_path output_dir --names")
     add("gate", gate, "reports_path output_dir --min-f1 --json-files --strict")
     add("tune", tune, "input_path model_dir")
     add("check-drift", check_drift, "input_path output_dir --max-distance --strict")

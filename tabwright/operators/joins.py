@@ -72,6 +72,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return hot.unionByName(rows.where(~is_hot).join(table, list(keys), how))
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of a join with ``rows``, shed the part of a large ``table`` that they cannot match.
+
+    If the keys of ``rows`` measure small they filter the table where it is read, so that a small update or
+    micro-batch does not shuffle all of it. Otherwise the table is returned whole.
+    """
+    wanted = rows.select(*keys)
+    if _broadcast_unasked(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi").select(*table.columns)
+
+
 def _broadcast_unasked(table: DataFrame) -> bool:
     """Whether the table passes Spark's own size check for a broadcast, in which case no key can be a problem."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

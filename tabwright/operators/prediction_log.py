@@ -138,6 +138,7 @@ def predictions_before_labels(predictions: DataFrame, messages: DataFrame, max_d
     # At equal moments a prediction opens (step 0) before a message (1) and closes (2) after it: both ends count.
     opening, closing = "moment, 0, n_calls, n_high", f"moment + interval {max_delay_days} days, 2, -n_calls, -n_high"
     changes = calls.selectExpr("row_id", "model_name", f"stack(2, {opening}, {closing}) as (moment, step, n, n_high)")
+    # One entry per deployed model, however often the record was scored.
     models = calls.groupBy("row_id").agg(F.collect_set("model_name").alias("model_names"))
     questions = lookup(messages, models, ["row_id"]).selectExpr(
         "row_id", "explode(model_names) as model_name", "moment", "1 as step", "message_id", "actual"

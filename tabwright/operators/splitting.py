@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.errors import InputError
 from tabwright.functions.values import count_true
 from tabwright.operators.joins import attach_summary, broadcast_if_small
 from tabwright.operators.running import number_rows, running_totals
@@ -31,7 +32,7 @@ def assign_split(rows: DataFrame, stratum: str, test_share: float = TEST_SHARE,
     going to the smaller class name.
     """
     if not 0 < test_share < 1:
-        raise ValueError(f"test_share must lie between 0 and 1, not {test_share}.")
+        raise InputError(f"test_share must lie between 0 and 1, not {test_share}.")
     drawn, histogram, n_rows = _draw(rows, stratum, seed)
     n_train = math.floor(n_rows * (1 - Fraction(str(test_share))))
     # The product of two row counts does not fit a bigint.
@@ -49,7 +50,7 @@ def assign_split(rows: DataFrame, stratum: str, test_share: float = TEST_SHARE,
 def assign_folds(rows: DataFrame, stratum: str, n_folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0, so that within each class the folds differ in size by at most one row."""
     if n_folds < 2:
-        raise ValueError(f"At least two folds are needed, not {n_folds}.")
+        raise InputError(f"At least two folds are needed, not {n_folds}.")
     drawn, histogram, _ = _draw(rows, stratum, seed)
     ranks = ", ".join(f"sum(n) * {fold} div {n_folds}" for fold in range(1, n_folds))
     starts = histogram.groupBy(stratum).agg(F.expr(f"array({ranks}) as starts"))

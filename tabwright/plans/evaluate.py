@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright import census
+from tabwright.errors import MissingInputError
 from tabwright.models.scoring import predict_each
 from tabwright.models.terms import file_name, read_models, usable_models
 from tabwright.models.training import usable_examples
@@ -30,15 +31,20 @@ def evaluate(
     models_path: str,
     output_dir: str,
     features: Sequence[str] = census.MODEL_FEATURES,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Evaluate all saved models in one pass over the test rows; return the figures per model and label.
+    """Evaluate the saved models in one pass over the test rows; return the figures per model and label.
 
     Writes ``metrics_<model>.json`` per model, the combined ``metrics.json``, the tables ``confusion`` and
-    ``class_metrics``, and ``left_out.json`` with the models that could not be scored and why.
+    ``class_metrics``, and ``left_out.json`` with the models that could not be scored and why. With ``names``,
+    just those models are evaluated and each must exist, so that a lost model cannot slip past the gate.
     """
+    saved = read_models(spark, models_path, names)
+    if absent := set(names or ()) - {model.name for model in saved}:
+        raise MissingInputError(f"Input not found: {models_path} holds no model named {', '.join(sorted(absent))}.")
     rows = read_split_rows(spark, test_path, only="test")
     available = [name for name in features if name in rows.columns]
-    models, left_out = usable_models(read_models(spark, models_path), available)
+    models, left_out = usable_models(saved, available)
     scored = predict_each(usable_examples(rows, available), models)
     pairs = scored.selectExpr("model_name", "income as truth", "predicted", "actual", "margin as score")
     # A model gives few distinct margins for many rows, so the pairs are counted as they are scored and never stored.

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tabwright import census
 from tabwright.operators.encoding import FeatureEncoder, fill_undefined_logs
 from tabwright.sources.locations import new_version
-from tabwright.sources.tables import LABELLED, SPLITS, read_split_rows, require_columns, split_tables, write_tables
+from tabwright.sources.tables import (
+    LABELLED,
+    SPLITS,
+    read_split_rows,
+    require_columns,
+    split_tables,
+    write_table,
+    write_tables,
+)
 from tabwright.specs import EncodingSpec
 
 
@@ -33,7 +41,9 @@ def encode(
         encoded = encoder.transform(records, ["row_id", "split", "income"])
         if zero_undefined_logs:
             encoded = fill_undefined_logs(encoded, encoding)
-        tables = split_tables(features=encoded, labels=records) | ({LABELLED: encoded} if write_labelled else {})
+        if write_labelled:
+            encoded = write_table(encoded, version / LABELLED)
+        tables = split_tables(features=encoded, labels=records)
         tables["other_features"] = encoded.where(~F.col("split").isin(*SPLITS) | F.isnull("split")).drop("income")
         written = write_tables(tables, version)
     splits = (written[f"{split}_features"].withColumn("split", F.lit(split)) for split in SPLITS)

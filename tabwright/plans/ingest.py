@@ -11,6 +11,9 @@ from tabwright.sources.positional import number_in_file_order, read_text_lines
 from tabwright.sources.tables import read_labels, read_table, stage_table, write_tables
 from tabwright.specs import TableSpec
 
+# pandas stores an index that is no plain range as a column of this name.
+_PANDAS_INDEX = "__index_level_0__"
+
 
 def ingest(
     spark: SparkSession, lines_path: str, output_dir: str, text_files: bool = False, table: TableSpec = census.TABLE
@@ -34,7 +37,7 @@ def ingest_unkeyed_tables(spark: SparkSession, features_path: str, labels_path:
     A row's position becomes its ``row_id``, hyphens in column names become underscores, and the single column
     of the second table becomes ``income``. Returns the same summary as :func:`ingest`.
     """
-    features, labels = read_table(spark, features_path), read_table(spark, labels_path)
+    features, labels = (read_table(spark, path).drop(_PANDAS_INDEX) for path in (features_path, labels_path))
     if len(labels.columns) != 1:
         raise InputError(f"The table {labels_path} must have exactly one column, but has {labels.columns}.")
     numbered = number_in_file_order(features, "row_id")

@@ -70,6 +70,7 @@ def stages_from_tables(features_path: str, labels_path: str, work_dir: str, sett
     """The six stages that follow once the raw tables have been landed."""
     folder = {name: f"{work_dir}/{name}" for name in STAGE_NAMES}
     landed, features = [features_path, labels_path], settings.encoding.features
+    model_names = [model.name for model in settings.models]
 
     def stage(name: str, job: Callable[..., Any], inputs: Sequence[str], **arguments: Any) -> Stage:
         return Stage(name, job, inputs, folder[name], arguments)
@@ -96,7 +97,7 @@ def stages_from_tables(features_path: str, labels_path: str, work_dir: str, sett
             encoding=settings.encoding,
         ),
         stage("train", train, [folder["features"]], specs=settings.models, features=features),
-        stage("evaluate", evaluate, [folder["features"], folder["train"]], features=features),
+        stage("evaluate", evaluate, [folder["features"], folder["train"]], features=features, names=model_names),
         stage("gate", gate, [f"{folder['evaluate']}/{COMBINED_FILE}"], min_f1=settings.min_f1, json_files=True),
     ]
 

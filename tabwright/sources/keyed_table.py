@@ -1,6 +1,6 @@
 """Upserts into plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import MissingInputError
 from tabwright.operators.duplicates import keep_latest
+from tabwright.operators.joins import narrowed_to
+from tabwright.session import checkpoint
 from tabwright.sources.locations import current_version, new_version
 from tabwright.sources.tables import append_once, count_parts, read_appended, read_table
 
@@ -20,8 +22,8 @@ MAX_PARTS = 256
 class KeyedTable:
     """A stored table with one row per non-null key: the one with the greatest ``order`` so far.
 
-    It consists of a base and of the changes since. An upsert writes only the changed rows, so its cost in
-    writing follows the size of the update and not that of the table. One job may write at a time.
+    It consists of a base and of the changes since. An upsert writes only the changed rows, and a small one
+    scans the stored keys without shuffling them. One job may write at a time.
     """
 
     spark: SparkSession
@@ -34,26 +36,26 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        version = current_version(self.spark, self.path)
-        if version is None:
-            raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
-        base = read_table(self.spark, f"{version}/base")
-        n_parts = count_parts(version / "changes")
-        if n_parts == 0:
-            return base
-        changes = read_appended(self.spark, f"{version}/changes")
-        untouched = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
-        return untouched.unionByName(changes if n_parts == 1 else keep_latest(changes, self.keys, self.order))
+        return self._current_rows(lambda stored: stored)
+
+    def with_stored(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add the struct ``stored`` to rows that are unique by key: ``columns`` of the key's current row, or null."""
+        current = self._current_rows(lambda stored: narrowed_to(stored, rows, self.keys))
+        return rows.join(current.select(*self.keys, F.struct(*columns).alias("stored")), list(self.keys), "left")
 
     def merge(self, updates: DataFrame) -> None:
         """Store the updates, unique by key, that are newer than the stored row. Late and repeated ones do nothing."""
-        self.put(self.newer(updates) if self.exists() else updates)
+        self.put(self.newer(checkpoint(updates)) if self.exists() else updates)
 
     def newer(self, updates: DataFrame, stored_columns: Sequence[str] = ()) -> DataFrame:
         """The updates that :meth:`merge` would store, with some columns of the rows that they replace."""
-        stored = self.read().select(*self.keys, *stored_columns, F.struct(*self.order).alias("_stored"))
-        is_newer = F.isnull("_stored") | (F.struct(*self.order) > F.col("_stored"))
-        return updates.join(stored, list(self.keys), "left").where(is_newer).drop("_stored")
+        stored = F.col("stored")
+        stored_order = F.struct(*(stored[name].alias(name) for name in self.order))
+        return (
+            self.with_stored(updates, [*self.order, *stored_columns])
+            .where(stored.isNull() | (F.struct(*self.order) > stored_order))
+            .select(*updates.columns, *(stored[name].alias(name) for name in stored_columns))
+        )
 
     def put(self, rows: DataFrame) -> None:
         """Store rows that the caller knows to be unique by key and no older than the stored ones."""
@@ -71,6 +73,19 @@ class KeyedTable:
         """Fold the changes into a new base. What :meth:`read` returns stays the same."""
         self._publish_base(self.read())
 
+    def _current_rows(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The base overlaid with the changes, both passed through ``narrow`` first."""
+        version = current_version(self.spark, self.path)
+        if version is None:
+            raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
+        base = narrow(read_table(self.spark, f"{version}/base"))
+        n_parts = count_parts(version / "changes")
+        if n_parts == 0:
+            return base
+        changes = narrow(read_appended(self.spark, f"{version}/changes"))
+        untouched = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
+        return untouched.unionByName(changes if n_parts == 1 else keep_latest(changes, self.keys, self.order))
+
     def _publish_base(self, rows: DataFrame) -> None:
         with new_version(self.spark, self.path) as version:
             rows.write.parquet(f"{version}/base")

@@ -4,11 +4,12 @@ import uuid
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tabwright.errors import InputError
+from tabwright.errors import InputError, MissingInputError
 from tabwright.functions.labels import unwrap_label
 from tabwright.session import concurrently
 from tabwright.sources.locations import Location, current_version, locate
@@ -27,7 +28,12 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """Read a Parquet file or folder, with a clear error if it or a required column is missing."""
-    rows = spark.read.parquet(locate(spark, path).path)
+    try:
+        rows = spark.read.parquet(locate(spark, path).path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        raise MissingInputError(f"Input not found: {path} holds no Parquet files.") from error
     require_columns(rows, required, f"The table {path}")
     return rows
 

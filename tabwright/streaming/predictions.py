@@ -12,7 +12,7 @@ from tabwright.functions.labels import class_name, clean_label, is_positive, unw
 from tabwright.functions.values import all_finite, sigmoid
 from tabwright.models.scoring import margins
 from tabwright.models.terms import load_models
-from tabwright.operators.joins import lookup
+from tabwright.operators.joins import lookup, narrowed_to
 from tabwright.operators.prediction_log import decided_pairs, predictions_before_labels, with_valid_call
 from tabwright.session import checkpoint
 from tabwright.sources.tables import PART, read_labels, read_table
@@ -70,7 +70,7 @@ def start_daily_confusion(
     """Keep a tally of confusion counts per model and day, against a static table of labels."""
 
     def count(log: DataFrame, batch_no: int) -> None:
-        pairs = decided_pairs(log, read_labels(spark, labels_path))
+        pairs = decided_pairs(log, narrowed_to(read_labels(spark, labels_path), log, ["row_id"]))
         add_to_current(pairs.groupBy(*_DAY_KEYS).agg(*confusion.count_cells()), batch_no, output_dir, _DAY_KEYS)
 
     log = read_stream(spark, log_path, census.PREDICTION_LOG_DDL, pace)

@@ -103,10 +103,11 @@ def add_to_current(counts: DataFrame, batch_no: int, output_dir: str, keys: Sequ
     """Add a batch's counts to the stored totals of their keys, except to totals that already include this batch."""
     table = _current_table(counts.sparkSession, output_dir, keys)
     if table.exists():
-        stored = table.read().select(*keys, F.struct("*").alias("stored"))
-        totals = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in counts.columns if name not in keys}
+        tallies = [name for name in counts.columns if name not in keys]
+        totals = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in tallies}
         not_yet_added = F.isnull("stored") | (F.col("stored")[_MICRO_BATCH] < batch_no)
-        counts = counts.join(stored, list(keys), "left").where(not_yet_added).withColumns(totals).drop("stored")
+        beside_stored = table.with_stored(counts, [*tallies, _MICRO_BATCH])
+        counts = beside_stored.where(not_yet_added).withColumns(totals).drop("stored")
     store_current(counts, batch_no, output_dir, keys)
 
 

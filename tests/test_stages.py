@@ -58,9 +58,10 @@ def test_ingest_accounts_for_every_line(run, tmp_path):
     assert list(quarantine.rejected_line) == [lines[line_id] for line_id in quarantine.line_id]
 
 
-def test_unkeyed_tables_are_matched_by_position(run, tmp_path):
-    pd.DataFrame({"hours-per-week": range(50)}).to_parquet(tmp_path / "x.parquet", row_group_size=7)
-    pd.DataFrame({"class": map(str, range(50))}).to_parquet(tmp_path / "y.parquet", row_group_size=20)
+@pytest.mark.parametrize("index", [None, [i * 7 % 50 for i in range(50)]], ids=["plain", "shuffled"])
+def test_unkeyed_tables_are_matched_by_position(run, tmp_path, index):
+    pd.DataFrame({"hours-per-week": range(50)}, index).to_parquet(tmp_path / "x.parquet", row_group_size=7)
+    pd.DataFrame({"class": list(map(str, range(50)))}, index).to_parquet(tmp_path / "y.parquet", row_group_size=20)
 
     assert run("ingest-unkeyed", tmp_path / "x.parquet", tmp_path / "y.parquet", tmp_path) == 0
 
@@ -220,6 +221,11 @@ def test_evaluation_reports_the_features_that_the_test_table_lacks(run, odd_data
     assert "capital_logit" in set(table(tmp_path, "class_metrics").model_name)
 
 
+def test_evaluation_stops_if_a_named_model_is_not_saved(run, tmp_path, caplog):
+    assert run("evaluate", "@model_inputs", "@model_terms", tmp_path, "--names", "global", "lost") == EXIT_BAD_INPUT
+    assert "no model named lost" in caplog.text and not list(tmp_path.iterdir())
+
+
 def test_a_failed_gate_is_an_error_only_on_request(run, odd_data, tmp_path):
     expected = {(row[0], row[1]): row[3:] for row in run_sql(odd_data, reports.GATE_DETAILS_SQL)[1]}
 

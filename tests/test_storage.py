@@ -6,7 +6,7 @@ from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.locations import Location, current_version, new_version
 from tabwright.sources.positional import read_text_lines
 from tabwright.sources.tables import append_once, files_signature, read_appended, read_labels, read_table, write_table
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, executed_plan, settings
 
 
 def test_a_finished_run_replaces_the_output_and_a_failed_one_does_not(spark, tmp_path):
@@ -29,6 +29,8 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 
     with pytest.raises(MissingInputError, match="nowhere"):
         read_table(spark, f"{tmp_path}/nowhere")
+    with pytest.raises(MissingInputError, match="holds no Parquet files"):
+        read_table(spark, str(tmp_path))
     with pytest.raises(InputError, match="lacks the columns row_id, income"):
         read_labels(spark, f"{tmp_path}/ids")
 
@@ -58,6 +60,21 @@ def test_a_keyed_table_keeps_the_newest_row_through_merges_and_compaction(spark,
     assert_rows(table.read(), [("a", 2, "first"), ("b", 1, None), ("c", 4, "newest")])
 
 
+@pytest.mark.parametrize(("limit", "is_small"), [("1000", True), ("10", False)])
+def test_a_small_update_filters_the_stored_rows_where_they_are_read(spark, tmp_path, limit, is_small):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"])
+    table.put(spark.range(1000).selectExpr("id as key", "1 as version", "'base' as value"))
+    table.put(spark.range(0, 1000, 2).selectExpr("id as key", "3 as version", "'changed' as value"))
+    updates = spark.range(998, 1001).selectExpr("id as key", "2 as version")
+
+    with settings(spark, {"spark.tabwright.broadcastBytes": limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        newer = table.newer(updates, ["value"])
+        plan = executed_plan(newer)
+
+        assert plan.count("LeftSemi, BuildRight") == (plan.count("FileScan") if is_small else 0)
+        assert_rows(newer, [(999, 2, "base"), (1000, 2, None)])
+
+
 def test_the_signature_changes_with_the_files(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/rows")
     before = files_signature(spark, f"{tmp_path}/rows")
