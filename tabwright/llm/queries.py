@@ -4,9 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.bpe import round_trip
+from tabwright.llm.domains import DomainClassifier
+from tabwright.llm.frames import WHITE_SPACE
+from tabwright.llm.hamming_search import nearest_codes, sign_code
+from tabwright.llm.mixing import Mixture, mixing_plan
+from tabwright.llm.near_duplicates import ChosenPaths, near_duplicate_groups
+from tabwright.llm.repeated_passages import remove_repeats
 from tabwright.llm.secret_scan import KNOWN_SHAPES, OWNED, Ownership, scan_secrets
 from tabwright.llm.token_counts import count_tokens
 from tabwright.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tabwright.llm.url_filter import ALLOW, BLOCK, apply_listed_rules, judge_urls, mine_rules
 from tabwright.session import spread
 from tabwright.sources.tables import read_table
 
@@ -16,6 +23,16 @@ CONTEXT_TOKENS = 2048
 # Every document is published on its own, by its source.
 DOCUMENT_OWNERSHIP = Ownership(repository="doc_id", owner="source")
 
+LISTED_URL_RULES = {
+    "org/": ALLOW,
+    "example.org/es/": BLOCK,
+    "example.org/en/1": BLOCK,
+    "com/fr/": ALLOW,
+    "com/de/": BLOCK,
+}
+
+LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet")
@@ -25,6 +42,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(_table(spark, data_dir, "documents"), "doc_id")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by two-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(_documents(spark, data_dir), ChosenPaths(shingle_words=2))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and how many of them look live or are widely copied examples."""
 
@@ -43,12 +65,47 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the ten among all others whose signs differ from its own in the fewest places."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    codes = embeddings.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    return nearest_codes(codes, codes.where("id % 50 = 0"), k=10)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it overflows the context window."""
     counted = count_tokens(_documents(spark, data_dir), TOKENIZER)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep each page. The URLs that the listed rules decide are the labels for judging all others."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, LISTED_URL_RULES, mine_rules(apply_listed_rules(pages, LISTED_URL_RULES)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
+
+
+def language_classifier(spark: SparkSession, data_dir: str) -> DomainClassifier:
+    """A classifier of languages, learned from the documents that the folder's labels vouch for."""
+    docs = _table(spark, data_dir, "documents")
+    vouched = docs.join(_table(spark, data_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    return DomainClassifier.fit(docs, vouched.select("doc_id", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that all sources together give each language its weight in tokens."""
+    plan = mixing_plan(_documents(spark, data_dir), language_classifier(spark, data_dir), Mixture(LANGUAGE_WEIGHTS))
+    shares = (F.coalesce(F.col("memberships")[name], F.lit(0.0)).alias(f"share_{name}") for name in LANGUAGE_WEIGHTS)
+    return plan.select("doc_id", "source", "n_tokens", *shares, "rate", "n_copies")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats fifty or more words of an earlier one, and a digest of the words left."""
+    kept_words = F.trim(F.regexp_replace("text", WHITE_SPACE, " "))
+    cleaned = remove_repeats(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     return round_trip(_documents(spark, data_dir), TOKENIZER).select(
@@ -65,7 +122,8 @@ def _is_held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The classifier learned from the folder's labels, a quarter of which are held out."""
-    return train_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels").where(~_is_held_out()))
+    labels = _table(spark, data_dir, "labels").where(~_is_held_out())
+    return train_toxicity(_table(spark, data_dir, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

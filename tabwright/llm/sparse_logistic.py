@@ -1,11 +1,14 @@
-"""Logistic regression with an elastic-net penalty on a bounded matrix of scaled yes-or-no features."""
+"""Logistic regression with an elastic-net penalty on a sparse matrix of bounded size."""
 
 import numpy as np
 
+from tabwright.llm.arrays import offsets_of
+
 _NEW_FEATURES_PER_ROUND = 32
-_MAX_ROUNDS = 40
-_SWEEPS_PER_ROUND = 10
+_MAX_ROUNDS = 24
+_SWEEPS_PER_ROUND = 5
 _TOLERANCE = 1e-2
+_MAX_MARGIN_STEP = 2.0
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -13,41 +16,43 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_sparse_logistic(
-    presence: np.ndarray, scales: np.ndarray, labels: np.ndarray, l1: float = 1.0, l2: float = 1.0
+    cells: tuple[np.ndarray, np.ndarray, np.ndarray], n_features: int, labels: np.ndarray, l1: float, l2: float
 ) -> tuple[np.ndarray, float]:
-    """Weights and intercept for features that are ``scales[j]`` in the examples where ``presence[j]`` holds.
+    """Weights and intercept for a matrix given as the rows, columns and values of its cells, and labels 0 or 1.
 
     Coordinate descent runs on a working set, which each round widens by the features with the steepest gradients.
     """
-    weights = np.zeros(len(scales))
-    intercept = float(np.log(labels.mean() / (1 - labels.mean())))
-    margins = np.full(len(labels), intercept)
-    working: dict[int, np.ndarray] = {}
+    order = np.argsort(cells[1], kind="stable")
+    rows, features, values = (part[order] for part in cells)
+    offsets = offsets_of(np.bincount(features, minlength=n_features))
+    weights, intercept = np.zeros(n_features), float(np.log(labels.mean() / (1 - labels.mean())))
+    margins, ones = np.full(len(labels), intercept), np.ones(len(labels))
     for _ in range(_MAX_ROUNDS):
-        errors = sigmoid(margins) - labels
-        excess = np.abs(scales * np.array([errors[row].sum() for row in presence])) - l1
-        excess[list(working)] = 0
+        gradients = np.bincount(features, values * (sigmoid(margins) - labels)[rows], n_features)
+        excess = np.where(weights == 0, np.abs(gradients) - l1, 0)
         entering = [j for j in np.argsort(-excess, kind="stable")[:_NEW_FEATURES_PER_ROUND] if excess[j] > _TOLERANCE]
-        working |= {j: np.flatnonzero(presence[j]) for j in entering}
         before = margins.copy()
         for _ in range(_SWEEPS_PER_ROUND):
-            for j, rows in working.items():
-                step = _newton_step(weights[j], scales[j], margins[rows], labels[rows], l1, l2)
+            for j in np.union1d(np.flatnonzero(weights), entering).astype(int):
+                at, column = rows[offsets[j] : offsets[j + 1]], values[offsets[j] : offsets[j + 1]]
+                step = _newton_step(weights[j], column, margins[at], labels[at], l1, l2)
                 weights[j] += step
-                margins[rows] += step * scales[j]
-            step = _newton_step(intercept, 1.0, margins, labels, 0.0, 1e-9)
+                margins[at] += step * column
+            step = _newton_step(intercept, ones, margins, labels, 0.0, 1e-9)
             intercept += step
             margins += step
-        working = {j: rows for j, rows in working.items() if weights[j]}
         if not entering and np.abs(margins - before).max() < _TOLERANCE:
             break
-    return weights, intercept
+    return weights, float(intercept)
 
 
-def _newton_step(weight: float, scale: float, margins: np.ndarray, labels: np.ndarray, l1: float, l2: float) -> float:
-    """The soft-thresholded Newton step of one weight, shortened so that no margin moves by more than 1."""
+def _newton_step(
+    weight: float, column: np.ndarray, margins: np.ndarray, labels: np.ndarray, l1: float, l2: float
+) -> float:
+    """The soft-thresholded Newton step of one weight, shortened so that no margin leaps."""
     chances = sigmoid(margins)
-    curvature = scale**2 * (chances @ (1 - chances))
-    pull = curvature * weight - scale * (chances - labels).sum()
+    curvature = column**2 @ (chances * (1 - chances))
+    pull = curvature * weight - column @ (chances - labels)
     target = np.sign(pull) * max(abs(pull) - l1, 0.0) / (curvature + l2)
-    return float(np.clip(target - weight, -1 / abs(scale), 1 / abs(scale)))
+    longest = _MAX_MARGIN_STEP / np.abs(column).max()
+    return max(-longest, min(longest, target - weight))

@@ -1,8 +1,8 @@
 """A toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-A feature says whether an n-gram occurs in any word of a text, so one insult counts as much in a book as in a
-comment. Spark counts the n-grams per class and keeps the most telling. Each is scaled by the log ratio of its
-frequencies in toxic and in clean texts, and a logistic regression is fitted on the scaled features.
+Spark counts the n-grams of the labelled texts per class and keeps the most telling. A feature is the damped count of
+one of them in the words of a whole text, times the log ratio of its frequencies in toxic and in clean texts. A
+logistic regression is fitted on these features, and scoring needs no shuffle.
 """
 
 import string
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tabwright.llm.arrays import (
     GOLDEN,
     MEGABYTE,
-    distinct,
+    as_lists,
+    list_lengths,
     offsets_of,
     owners,
     ranges,
@@ -26,7 +27,7 @@ from tabwright.llm.arrays import (
     split_words,
     text_chunks,
 )
-from tabwright.llm.frames import labelled_sample, whole_text, unused_name
+from tabwright.llm.frames import labelled_sample, unused_name, whole_text
 from tabwright.llm.sparse_logistic import fit_sparse_logistic, sigmoid
 from tabwright.session import ship_library
 from tabwright.sources.locations import Location
@@ -40,7 +41,7 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashes of n-grams in ascending order, and what each adds to the log-odds: its weight times its ratio."""
+    """Hashes of n-grams in ascending order, and their effects on the log-odds: each one's weight times its ratio."""
 
     ngrams: list[int]
     effects: list[float]
@@ -61,19 +62,19 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in text_chunks(batches, 2 * MEGABYTE):
-                rows, features, _ = _occurrences(texts, ngrams)
-                yield pa.array(sigmoid(intercept + np.bincount(rows, effects[features], len(texts))))
+                rows, features, values, _ = _features(texts, ngrams)
+                yield pa.array(sigmoid(intercept + np.bincount(rows, values * effects[features], len(texts))))
 
         # Marked so that the optimiser does not copy the function into a filter and run it twice.
         return toxicity.asNondeterministic()(text)
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_features: int = 4_000
+    docs: DataFrame, labels: DataFrame, max_examples: int = 12_000, max_features: int = 2_000
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_examples`` documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    The regression is solved on a bit matrix of at most ``max_examples`` by ``max_features``. Of conflicting labels
+    The regression is solved on a sparse matrix of at most ``max_examples`` by ``max_features``. Of conflicting labels
     the toxic one counts. Without examples of both classes there is nothing to tell apart, and the model calls
     every text clean.
     """
@@ -84,8 +85,9 @@ def train_toxicity(
         return ToxicityModel([], [], -10.0)
     ship_library()
     ngrams, ratios = _telling_ngrams(examples, n_toxic, n_clean, max_features)
-    presence, is_toxic = _presence_matrix(examples, ngrams)
-    weights, intercept = fit_sparse_logistic(presence, ratios, is_toxic)
+    rows, features, values, is_toxic = _feature_matrix(examples, ngrams)
+    scaled = (rows, features, values * ratios[features])
+    weights, intercept = fit_sparse_logistic(scaled, len(ngrams), is_toxic, l1=0.1, l2=0.5)
     used = weights != 0
     return ToxicityModel(ngrams[used].tolist(), (weights * ratios)[used].tolist(), intercept)
 
@@ -107,7 +109,7 @@ def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_chunks(batches):
-            rows, features, ngrams = _occurrences(batch["text"])
+            rows, features, _, ngrams = _features(batch["text"])
             is_toxic = batch["label"].to_numpy()[rows] == 1
             counts = [np.bincount(features[side], minlength=len(ngrams)) for side in (is_toxic, ~is_toxic)]
             yield pa.record_batch([ngrams, *counts], ["ngram", "toxic", "clean"])
@@ -124,25 +126,29 @@ def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
     return ngrams, np.log((in_toxic / n_toxic + prior) / (in_clean / n_clean + prior))
 
 
-def _presence_matrix(examples: DataFrame, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which examples (columns) hold which n-grams (rows), and the examples' labels."""
+def _feature_matrix(examples: DataFrame, ngrams: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows, columns and values of the examples' features, and their labels."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_chunks(batches):
-            rows, features, _ = _occurrences(batch["text"], ngrams)
-            present = np.zeros((len(batch), len(ngrams)), bool)
-            present[rows, features] = True
-            bits = pa.array(map(bytes, np.packbits(present, axis=1)), pa.binary())
-            yield batch.select(["doc_id", "label"]).append_column("bits", bits)
+            rows, features, values, _ = _features(batch["text"], ngrams)
+            offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
+            cells = [as_lists(features.astype(np.int32), offsets), as_lists(values.astype(np.float32), offsets)]
+            yield pa.record_batch([batch["doc_id"], batch["label"], *cells], ["doc_id", "label", "features", "values"])
 
     narrow = examples.select(F.col("doc_id").cast("long"), "label", "text")
-    packed = narrow.mapInArrow(pack, "doc_id long, label int, bits binary").toArrow().sort_by("doc_id")
-    bits = np.frombuffer(b"".join(packed["bits"].to_pylist()), np.uint8).reshape(len(packed), -1)
-    return np.unpackbits(bits.T.copy(), axis=0, count=len(ngrams)).view(bool), packed["label"].to_numpy()
+    schema = "doc_id long, label int, features array<int>, values array<float>"
+    table = narrow.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
+    features, values = (pc.list_flatten(table[name]).to_numpy() for name in ("features", "values"))
+    return owners(list_lengths(table["features"])), features, values, table["label"].to_numpy()
 
 
-def _occurrences(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of text number and n-gram number, and the n-grams: the ``known`` ones, or all that occur."""
+def _features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Text number, n-gram number and value of all features, and the n-grams: the ``known`` ones or all that occur.
+
+    A value is the logarithm of a count that is shrunk by the root of the text's length, since a long text holds
+    more chance matches.
+    """
     words, word_at, n_words = split_words(pc.utf8_lower(texts))
     word_of, hashes = _word_ngrams(words, known)
     if known is None:
@@ -151,14 +157,11 @@ def _occurrences(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.n
         feature_of = np.searchsorted(known, hashes)
     per_word = np.bincount(word_of, minlength=len(words))
     matters = per_word[word_at] > 0
-    rows, used = _distinct_pairs(owners(n_words)[matters], word_at[matters])
+    rows, used = owners(n_words)[matters], word_at[matters]
     features = feature_of[np.argsort(word_of, kind="stable")][ranges(offsets_of(per_word)[used], per_word[used])]
-    return *_distinct_pairs(np.repeat(rows, per_word[used]), features), known
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = distinct((first << 32) | second)
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    cells, counts = np.unique((np.repeat(rows, per_word[used]) << 32) | features, return_counts=True)
+    rows, features = cells >> 32, cells & 0xFFFFFFFF
+    return rows, features, np.log1p(counts * np.sqrt(300 / (n_words + 100))[rows]), known
 
 
 def _word_ngrams(words: pa.Array, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
