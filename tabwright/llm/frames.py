@@ -60,10 +60,13 @@ def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> Da
 
     ``key`` maps the key columns of ``results`` to their values in ``rows``. Null matches null.
     """
-    packed = unused_name()
-    matches = [value.eqNullSafe(F.col(packed)[name]) for name, value in key.items()]
-    joined = rows.join(results.select(F.struct("*").alias(packed)), matches, "left")
-    return joined.withColumns({name: F.col(packed)[name] for name in results.columns if name not in key}).drop(packed)
+    own, packed = unused_name(), unused_name()
+    # With the key worked out ahead of the join, a text that is needed only for its hash is not shuffled.
+    keyed = rows.withColumn(own, F.struct(*(value.alias(name) for name, value in key.items())))
+    matches = [F.col(own)[name].eqNullSafe(F.col(packed)[name]) for name in key]
+    joined = keyed.join(results.select(F.struct("*").alias(packed)), matches, "left")
+    added = {name: F.col(packed)[name] for name in results.columns if name not in key}
+    return joined.withColumns(added).drop(own, packed)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
