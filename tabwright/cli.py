@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabwright import census
 from tabwright.errors import InputError
+from tabwright.models.selection import SEARCH_DEPTHS, SEARCH_STEP_SIZES, search_grid
 from tabwright.operators.gating import MIN_F1
 from tabwright.operators.splitting import SEED, TEST_SHARE
 from tabwright.plans.clean import clean
@@ -45,6 +46,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--n-trees": {"type": int, "default": BoostingSpec.n_trees, "help": "trees of the global model (%(default)s)"},
     "--max-depth": {"type": int, "default": BoostingSpec.max_depth, "help": "depth of each tree (%(default)s)"},
     "--step-size": {"type": float, "default": BoostingSpec.step_size, "help": "weight of each tree (%(default)s)"},
+    "--depths": {"type": int, "nargs": "+", "default": SEARCH_DEPTHS, "help": "tree depths to try (%(default)s)"},
+    "--step-sizes": {"type": float, "nargs": "+", "default": SEARCH_STEP_SIZES, "help": "steps to try (%(default)s)"},
     "--min-f1": {"type": float, "default": MIN_F1, "help": "lowest macro F1 that passes (%(default)s)"},
     "--max-distance": {"type": float, "default": MAX_DISTANCE, "help": "largest drift that passes (%(default)s)"},
     "--min-variance": {"type": float, "default": MIN_VARIANCE, "help": "lowest score variance (%(default)s)"},
@@ -94,6 +97,12 @@ def _run_workflow(
     return read_verdicts(spark, work_dir) if until == STAGE_NAMES[-1] else None
 
 
+def _run_tuning(
+    spark: SparkSession, input_path: str, model_dir: str, depths: list[int], step_sizes: list[float], n_trees: int
+) -> DataFrame:
+    return tune(spark, input_path, model_dir, grid=search_grid(depths, step_sizes, n_trees))
+
+
 def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> DataFrame | None:
     """Run a ready-made query on a folder of tables."""
     queries = all_queries()
@@ -139,7 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("train", train, "input_path model_dir --only")
     add("evaluate", evaluate, "test_path models_path output_dir --names")
     add("gate", gate, "reports_path output_dir --min-f1 --json-files --strict")
-    add("tune", tune, "input_path model_dir")
+    add("tune", _run_tuning, "input_path model_dir --depths --step-sizes --n-trees", tune)
     add("check-drift", check_drift, "input_path output_dir --max-distance --strict")
     add("check-models", check_models, "test_path models_path output_dir --min-variance --max-variance --strict")
     add("route", route_table, "rows_path models_path output_dir")

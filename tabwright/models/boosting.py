@@ -8,8 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.models.terms import MAX_TERMS, Condition, Term
-from tabwright.session import checkpoint, collect_bounded
+from tabwright.models.terms import Condition, Term, collect_model_parts
+from tabwright.session import checkpoint
 from tabwright.sources.locations import Location
 from tabwright.specs import BoostingSpec
 
@@ -56,7 +56,7 @@ def ensemble_terms(spark: SparkSession, ensemble: GBTClassificationModel, featur
     saved = f"{Location.temporary(spark, 'ensemble')}/model"
     ensemble.save(saved)
     trees: dict[int, dict[int, Row]] = {}
-    for tree_id, node in collect_bounded(spark.read.parquet(f"{saved}/data"), 2 * MAX_TERMS, "tree nodes"):
+    for tree_id, node in collect_model_parts(spark.read.parquet(f"{saved}/data"), "tree nodes", per_term=2):
         trees.setdefault(tree_id, {})[node.id] = node
     # Spark ML's ensembles add up to half the log-odds.
     return tuple(

@@ -11,20 +11,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
 from tabwright.functions.values import sigmoid
 from tabwright.models.terms import Term
-from tabwright.operators.joins import join_null_safe
+from tabwright.operators.joins import broadcast_if_small, join_null_safe
+from tabwright.operators.running import number_rows
 from tabwright.session import checkpoint, ship_library, small_table
 
 # A segment with at most this many distinct rows is fitted within one task.
 SMALL_SEGMENT_ROWS = 20_000
 
-# At most this many segments are fitted across the cluster; beyond that, the size of a small segment is raised.
-MAX_LARGE_SEGMENTS = 100_000
+# Larger segments are fitted across the cluster, this many at a time.
+SEGMENTS_PER_ROUND = 100_000
 
 _MAX_STEPS = 500
 _FIT_DDL = "n_train bigint, n_positive bigint, intercept double, weights array<double>, min_objective double"
@@ -76,42 +77,53 @@ def fit_logistic(examples: DataFrame, features: Sequence[str]) -> LinearFit | No
 
 
 def fit_logistic_per_segment(
-    examples: DataFrame, segment: str, features: Sequence[str], small_segment_rows: int = SMALL_SEGMENT_ROWS
+    examples: DataFrame,
+    segment: str,
+    features: Sequence[str],
+    small_segment_rows: int = SMALL_SEGMENT_ROWS,
+    segments_per_round: int = SEGMENTS_PER_ROUND,
 ) -> DataFrame:
     """Do :func:`fit_logistic` for every value of ``segment`` in which both classes occur.
 
     Returns the segment, ``n_train``, ``n_positive``, ``intercept``, ``weights`` and ``min_objective``. Small
     segments, of which there may be any number, are each solved in a task. Large ones stay spread over the
-    cluster and take their steps together.
+    cluster and take their steps together, in rounds.
     """
     ship_library()
-    spark, n_features = examples.sparkSession, len(features)
+    n_features = len(features)
     points = _distinct_points(examples, segment, features)
-    segment_ddl = f"segment {dict(points.dtypes)['segment']}"
-    ddl = f"{segment_ddl}, {_FIT_DDL}"
-
     sizes = points.groupBy("segment").agg(
         F.sum("n").alias("n_train"), F.sum("n_high").alias("n_positive"), F.count("*").alias("n_points")
     )
-    # This threshold leaves at most MAX_LARGE_SEGMENTS to be collected and broadcast.
-    large = sizes.where(F.col("n_points") > max(small_segment_rows, points.count() // MAX_LARGE_SEGMENTS)).collect()
-    large_keys = F.broadcast(small_table(spark, [(row.segment,) for row in large], segment_ddl))
-    small_fits = (
-        join_null_safe(points, large_keys, ["segment"], "left_anti")
+    large = checkpoint(sizes.where(F.col("n_points") > small_segment_rows))
+    fits = (
+        join_null_safe(points, broadcast_if_small(large.select("segment")), ["segment"], "left_anti")
         .groupBy("segment")
-        .applyInArrow(lambda table: _fit_in_task(table, n_features), ddl)
+        .applyInArrow(lambda table: _fit_in_task(table, n_features), f"{_segment_ddl(points)}, {_FIT_DDL}")
         .where("intercept is not null")
     )
+    mixed = large.where("n_positive > 0 and n_positive < n_train")
+    numbered = number_rows(mixed, [], ["segment"], "place")
+    for first in range(0, mixed.count(), segments_per_round):
+        segments = numbered.where(F.col("place").between(first, first + segments_per_round - 1)).collect()
+        fits = fits.unionByName(checkpoint(_fit_across_cluster(points, segments, n_features)))
+    return fits.withColumnRenamed("segment", segment)
+
+
+def _segment_ddl(points: DataFrame) -> str:
+    return f"segment {dict(points.dtypes)['segment']}"
+
 
-    mixed = [row for row in large if 0 < row.n_positive < row.n_train]
-    numbers = small_table(spark, [(row.segment, no) for no, row in enumerate(mixed)], f"{segment_ddl}, segment_no int")
+def _fit_across_cluster(points: DataFrame, segments: Sequence[Row], n_features: int) -> DataFrame:
+    spark, segment_ddl = points.sparkSession, _segment_ddl(points)
+    numbers = small_table(spark, enumerate(row.segment for row in segments), f"segment_no int, {segment_ddl}")
     derivatives = _cluster_derivatives(join_null_safe(points, F.broadcast(numbers), ["segment"]), n_features)
-    solutions = _minimise(derivatives, np.array([row.n_positive / row.n_train for row in mixed]), n_features)
-    large_fits = [
+    solutions = _minimise(derivatives, np.array([row.n_positive / row.n_train for row in segments]), n_features)
+    fits = [
         (row.segment, row.n_train, row.n_positive, coefficients[0], coefficients[1:], objective)
-        for row, coefficients, objective in zip(mixed, *solutions, strict=True)
+        for row, coefficients, objective in zip(segments, *solutions, strict=True)
     ]
-    return small_fits.unionByName(small_table(spark, large_fits, ddl)).withColumnRenamed("segment", segment)
+    return small_table(spark, fits, f"{segment_ddl}, {_FIT_DDL}")
 
 
 def _distinct_points(examples: DataFrame, segment: str, features: Sequence[str]) -> DataFrame:

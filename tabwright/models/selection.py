@@ -18,17 +18,30 @@ from tabwright.session import concurrently
 from tabwright.sources.tables import stage_table
 from tabwright.specs import BoostingSpec, ModelSpec
 
-# The settings to try. Each is grown to its full length, and every shorter ensemble is judged along the way.
-# A larger step needs fewer trees to go as far.
-SEARCH_GRID = tuple(BoostingSpec(n_trees, depth, step) for depth in (3, 4) for step, n_trees in ((0.1, 100), (0.3, 50)))
+SEARCH_DEPTHS = (3, 5)
+SEARCH_STEP_SIZES = (0.1, 0.3)
+
+
+def search_grid(
+    depths: Sequence[int] = SEARCH_DEPTHS, step_sizes: Sequence[float] = SEARCH_STEP_SIZES, n_trees: int = 100
+) -> tuple[BoostingSpec, ...]:
+    """The settings to try. Each is grown to its full length, and every shorter ensemble is judged along the way."""
+    return tuple(BoostingSpec(n_trees, depth, step_size) for depth in depths for step_size in step_sizes)
+
+
+SEARCH_GRID = search_grid()
 
 
 class Trial(NamedTuple):
-    """A depth and step size at their best number of trees, and how that does on the held-out rows."""
+    """A depth and step size at their best number of trees, and how that does on the held-out rows.
+
+    ``at_tree_limit`` says that the loss was still falling at the last tree, so that more trees might do better.
+    """
 
     boosting: BoostingSpec
     log_loss: float
     accuracy: float
+    at_tree_limit: bool
 
 
 def out_of_fold_predictions(examples: DataFrame, spec: ModelSpec, n_folds: int = 5) -> DataFrame:
@@ -56,7 +69,8 @@ def search_boosting(
     def run_trial(boosting: BoostingSpec) -> Trial:
         model = Model("trial", fit_boosted_trees(prepared, features, boosting))
         best = loss_curve(held_out, model).orderBy("log_loss", "tree_no").first()
-        return Trial(replace(boosting, n_trees=best.tree_no), best.log_loss, best.accuracy)
+        at_limit = best.tree_no == boosting.n_trees
+        return Trial(replace(boosting, n_trees=best.tree_no), best.log_loss, best.accuracy, at_limit)
 
     trials = concurrently(examples.sparkSession, *(partial(run_trial, boosting) for boosting in grid))
     return sorted(trials, key=lambda trial: trial.log_loss)

@@ -27,8 +27,8 @@ TERMS_DDL = (
     "conditions array<struct<feature: string, above: double, up_to: double>>"
 )
 
-# Models travel to every task, so their size is checked when they are loaded.
-MAX_TERMS = 500_000
+# A session setting and its default. Models travel to every task, so their size is checked when they are loaded.
+MAX_MODEL_TERMS = ("spark.tabwright.maxModelTerms", "500000")
 
 
 class Condition(NamedTuple):
@@ -75,9 +75,15 @@ class Model(NamedTuple):
         return None
 
 
+def collect_model_parts(parts: DataFrame, what: str, per_term: int = 1) -> list[Row]:
+    """Collect the terms or nodes of some models, unless there are more than the session allows."""
+    limit = int(parts.sparkSession.conf.get(*MAX_MODEL_TERMS))
+    return collect_bounded(parts, per_term * limit, f"{what} (see the setting {MAX_MODEL_TERMS[0]})")
+
+
 def models_from_terms(terms: DataFrame) -> list[Model]:
     """Assemble the models of a terms table, in order of name."""
-    rows = sorted(collect_bounded(terms, MAX_TERMS, "model terms"), key=lambda row: (row.model_name, row.term_id))
+    rows = sorted(collect_model_parts(terms, "model terms"), key=lambda row: (row.model_name, row.term_id))
     return [Model(name, tuple(map(_term, own))) for name, own in groupby(rows, key=lambda row: row.model_name)]
 
 

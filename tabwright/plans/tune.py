@@ -1,5 +1,6 @@
 """Choosing the settings of the boosted model, and putting the winner in the place of the saved one."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -15,9 +16,11 @@ from tabwright.session import small_table
 from tabwright.sources.tables import read_split_rows, require_columns
 from tabwright.specs import BoostingSpec, ModelSpec
 
+log = logging.getLogger(__name__)
+
 _TRIALS_DDL = (
     "max_depth int, step_size double, n_trees int, holdout_log_loss double, holdout_accuracy double, "
-    "chosen boolean, test_log_loss double, test_accuracy double"
+    "at_tree_limit boolean, chosen boolean, test_log_loss double, test_accuracy double"
 )
 
 
@@ -38,13 +41,15 @@ def tune(
     examples = usable_examples(rows, spec.features)
     trials = search_boosting(examples.where("split = 'train'"), spec.features, grid)
     best = trials[0].boosting
+    if trials[0].at_tree_limit:
+        log.warning("The best setting uses all %d trees; allow more to see whether they help.", best.n_trees)
     model, *_ = train(spark, input_path, model_dir, [replace(spec, boosting=best)], spec.features, only=[spec.name])
 
     curve = loss_curve(examples.where("split = 'test'"), model)
     on_test = curve.where(F.col("tree_no") == best.n_trees).select("log_loss", "accuracy").first()
     results = [
-        (boosting.max_depth, boosting.step_size, boosting.n_trees, log_loss, accuracy, boosting == best)
+        (boosting.max_depth, boosting.step_size, boosting.n_trees, log_loss, accuracy, at_limit, boosting == best)
         + tuple(on_test if on_test and boosting == best else (None, None))
-        for boosting, log_loss, accuracy in trials
+        for boosting, log_loss, accuracy, at_limit in trials
     ]
     return small_table(spark, results, _TRIALS_DDL)

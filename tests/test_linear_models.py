@@ -56,6 +56,14 @@ def test_awkward_segments_converge(spark, awkward, small_segment_rows):
     check_segments(fits, awkward, "case", ["a", "b"])
 
 
+def test_large_segments_are_fitted_in_as_many_rounds_as_it_takes(spark, awkward):
+    examples = spark.createDataFrame(awkward)
+
+    fits = fit_logistic_per_segment(examples, "case", ["b"], small_segment_rows=0, segments_per_round=2)
+
+    check_segments(fits, awkward, "case", ["b"])
+
+
 @pytest.mark.parametrize("data", ["odd_data", "medium_data"])
 def test_census_models_reach_their_optimum(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -80,6 +80,8 @@ def test_tuning_chooses_by_the_held_out_rows(results):
     (chosen,) = trials[trials.chosen].itertuples()
 
     assert chosen.holdout_log_loss == trials.holdout_log_loss.min()
+    assert sorted(zip(trials.max_depth, trials.step_size, strict=True)) == [(3, 0.1), (3, 0.3), (5, 0.1), (5, 0.3)]
+    assert (trials.at_tree_limit == (trials.n_trees == 100)).all()
     assert chosen.test_accuracy > 0.85 and trials.test_accuracy.count() == 1
 
 
