@@ -11,45 +11,47 @@ MIN_F1 = 0.75
 
 
 def _passes(f1_macro: Column, min_f1: float) -> Column:
-    return F.coalesce(f1_macro >= min_f1, F.lit(False))
-
-
-def _needs_warning(f1_macro: Column, f1_is_nan: Column) -> Column:
-    """NaN is a figure that was computed and fails. Anything else without a number is a fault of the file."""
-    return f1_macro.isNull() & ~f1_is_nan
+    return F.coalesce((f1_macro >= min_f1) & ~F.isnan(f1_macro), F.lit(False))
 
 
 def model_verdicts(reports: DataFrame, min_f1: float = MIN_F1) -> DataFrame:
-    """Per model of every readable report: its ``f1_macro``, whether it ``passed``, and a ``warning`` flag."""
-    f1_macro = F.col("f1_macro")
-    verdict = {"passed": _passes(f1_macro, min_f1), "warning": _needs_warning(f1_macro, F.col("f1_is_nan"))}
-    return report_models(reports, "f1_macro", "f1_is_nan").withColumns(verdict).drop("f1_is_nan")
+    """Per model of every readable report: its finite ``f1_macro``, whether that ``passed``, and a ``warning`` flag.
+
+    NaN is a figure that was computed and fails. Anything else without a finite number is a fault of the file.
+    """
+    verdict = {"passed": _passes(F.col("f1_macro"), min_f1), "warning": F.isnull("f1_macro") & ~F.isnan("f1_as_given")}
+    return report_models(reports, "f1_macro", "f1_as_given").withColumns(verdict).drop("f1_as_given")
 
 
 def report_verdicts(reports: DataFrame, min_f1: float = MIN_F1) -> DataFrame:
-    """Per report: whether it is readable, its model counts and its verdict. Works on streams too."""
-    return _judge(decode_reports(reports, "f1_macro"), min_f1).drop("models")
+    """Per report: whether it is readable, its model counts and its verdict. Works on streams too.
+
+    Any number from the minimum up passes, even one that is too large for a double.
+    """
+    return _judge(decode_reports(reports, "f1_as_given"), min_f1).drop("models")
 
 
 def detailed_report_verdicts(reports: DataFrame, min_f1: float = MIN_F1) -> DataFrame:
-    """:func:`report_verdicts` with ``details``, a map from model name to its metrics, verdict and warning."""
+    """:func:`report_verdicts` with ``details``, a map from model name to its metrics, verdict and warning.
+
+    This also reads the bare infinities that Python's ``json`` writes, and judges them as numbers.
+    """
 
     def detail(model: Column) -> Column:
-        warning = F.when(_needs_warning(model.f1_macro, model.f1_is_nan), "f1_macro is missing or not a number")
         return F.struct(
             F.try_parse_json(model.metrics_json).alias("metrics"),
             model.f1_macro.alias("f1_macro"),
-            _passes(model.f1_macro, min_f1).alias("passed"),
-            warning.alias("warning"),
+            _passes(model.f1_as_given, min_f1).alias("passed"),
+            F.when(model.f1_as_given.isNull(), "f1_macro is missing or not a number").alias("warning"),
         )
 
-    judged = _judge(decode_reports(reports, "f1_macro", "f1_is_nan", "metrics_json"), min_f1)
+    judged = _judge(decode_reports(reports, "f1_macro", "f1_as_given", "metrics_json", bare_infinities=True), min_f1)
     details = F.map_from_arrays("models.model_name", F.transform("models", detail))
     return judged.withColumn("details", details).drop("models")
 
 
 def _judge(decoded: DataFrame, min_f1: float) -> DataFrame:
-    passing = F.filter("models", lambda model: _passes(model.f1_macro, min_f1))
+    passing = F.filter("models", lambda model: _passes(model.f1_as_given, min_f1))
     counted = decoded.withColumns(
         {
             "readable": F.isnotnull("models"),

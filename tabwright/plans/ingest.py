@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabwright import census
 from tabwright.errors import InputError
+from tabwright.session import concurrently
 from tabwright.sources.lines import landing_tables, parse_lines
 from tabwright.sources.locations import new_version
 from tabwright.sources.positional import number_in_file_order, read_text_lines
@@ -35,11 +36,15 @@ def ingest_unkeyed_tables(spark: SparkSession, features_path: str, labels_path:
     """Land two Parquet tables that match row by row but have no key, as pandas writes them.
 
     A row's position becomes its ``row_id``, hyphens in column names become underscores, and the single column
-    of the second table becomes ``income``. Returns the same summary as :func:`ingest`.
+    of the second table becomes ``income``. Tables of different lengths are refused. Returns the same summary as
+    :func:`ingest`.
     """
     features, labels = (read_table(spark, path).drop(_PANDAS_INDEX) for path in (features_path, labels_path))
     if len(labels.columns) != 1:
         raise InputError(f"The table {labels_path} must have exactly one column, but has {labels.columns}.")
+    n_records, n_labels = concurrently(spark, features.count, labels.count)
+    if n_records != n_labels:
+        raise InputError(f"The tables cannot be matched by position: {n_records} records but {n_labels} labels.")
     numbered = number_in_file_order(features, "row_id")
     tables = {
         "features": numbered.toDF(*(name.replace("-", "_") for name in numbered.columns)),

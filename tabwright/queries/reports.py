@@ -10,8 +10,11 @@ from tabwright.queries._tables import load, path_of
 from tabwright.session import scratch_folder
 from tabwright.sources.metric_reports import CLASS_FIGURES, report_models
 
-# Common table expressions: ``reports`` with their readability, and ``models`` with each model's JSON as ``m``.
-_MODELS = """
+
+def _models(bare_infinities: bool = False) -> str:
+    """Common table expressions: ``reports`` with their readability, and ``models`` with each model's JSON as ``m``."""
+    without_strings = r"""regexp_replace(body, '"([^"\\]|\\.)*"', '', 'g')"""
+    return f"""
 members as (
     select report_id, key as model_name, value as m
     from metric_reports, json_each(if(json_valid(body), body, '[]'))
@@ -19,19 +22,23 @@ members as (
 reports as (
     select *, json_type(if(json_valid(body), body, '[]')) = 'OBJECT'
               and report_id not in (select report_id from members where json_type(m) is distinct from 'OBJECT')
-              as readable
+              and ({bare_infinities} or not contains({without_strings}, 'Infinity')) as readable
     from metric_reports),
 models as (
     select report_id, run_id, written_at, model_name, m from reports join members using (report_id) where readable)
 """
 
 
-def _number(parent: str, key: str, text_too: bool = False) -> str:
+_MODELS = _models()
+
+
+def _number(parent: str, key: str, text_too: bool = False, finite: bool = True) -> str:
     text, kind = f"""({parent} ->> '$."{key}"')""", f"""json_type({parent}, '$."{key}"')"""
     accepted = f"{kind} in ('DOUBLE', 'BIGINT', 'UBIGINT')"
     if text_too:
         accepted += rf" or regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
-    return f"if(({accepted}) and isfinite(try_cast({text} as double)), try_cast({text} as double), null)"
+    value = f"try_cast({text} as double)"
+    return f"if(({accepted}) and {'isfinite' if finite else 'not isnan'}({value}), {value}, null)"
 
 
 def flatten_metric_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,15 +77,20 @@ def gate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate(spark, path_of(data_dir, "metric_reports"), scratch_folder(spark, "gate"))
 
 
-GATE_MODELS_SQL = f"""
-with {_MODELS}
+def _verdicts(bare_infinities: bool) -> str:
+    return f"""
+with {_models(bare_infinities)}
 select report_id, run_id, readable, 0.75e0 as threshold, count(model_name) as total_models,
-       count(*) filter ({_number("m", "f1_macro", text_too=True)} >= 0.75) as models_passed,
+       count(*) filter ({_number("m", "f1_macro", text_too=True, finite=False)} >= 0.75) as models_passed,
        readable and models_passed = total_models as passed
 from reports left join models using (report_id, run_id) group by report_id, run_id, readable
 """
 
 
+GATE_MODELS_SQL = _verdicts(bare_infinities=True)
+REPORT_VERDICTS_SQL = _verdicts(bare_infinities=False)
+
+
 def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's macro F1 from one metrics file to the next, flagged at the moment it stops passing."""
     return f1_history(load(spark, data_dir, "metric_reports"))

@@ -11,7 +11,7 @@ from tabwright.queries import _sql as sql
 from tabwright.queries._tables import path_of, train_records
 from tabwright.queries.features import ENCODED_ROWS
 from tabwright.queries.ingestion import PARSE_SOURCE_LINES_SQL
-from tabwright.queries.reports import GATE_MODELS_SQL
+from tabwright.queries.reports import REPORT_VERDICTS_SQL
 from tabwright.queries.scoring import PREDICT_SAVED_MODELS_SQL
 from tabwright.session import scratch_folder
 from tabwright.sources.locations import Location
@@ -146,5 +146,5 @@ select run_id, count(*) as n_reports, count(*) filter (not readable) as n_unread
        count(*) filter (verdicts.passed) as n_passed,
        last(report_id order by written_at, report_id) as latest_report_id,
        last(verdicts.passed order by written_at, report_id) as passed
-from ({GATE_MODELS_SQL}) verdicts join metric_reports using (report_id, run_id) group by run_id
+from ({REPORT_VERDICTS_SQL}) verdicts join metric_reports using (report_id, run_id) group by run_id
 """

@@ -33,13 +33,26 @@ def _number(value: Any) -> float | None:
     return value if isinstance(value, float) and math.isfinite(value) else None
 
 
+def _figure(value: Any) -> float | None:
+    """A number of any size, a bare constant, or a string that holds a decimal number."""
+    is_numeric_text = isinstance(value, str) and (isinstance(value, _BareConstant) or _DECIMAL.fullmatch(value))
+    return float(value) if is_numeric_text or isinstance(value, float) else None
+
+
 def _number_or_decimal_text(value: Any) -> float | None:
-    return _number(float(value) if isinstance(value, str) and _DECIMAL.fullmatch(value) else value)
+    return _number(_figure(value))
+
+
+def _valid_json(model: dict) -> str:
+    """A number too large for a double becomes the string ``"Infinity"``, as a bare one does."""
+    text = json.dumps(model)
+    return json.dumps(json.loads(text, parse_constant=str)) if "Infinity" in text else text
 
 
-def _f1_is_nan(model: dict) -> bool:
-    value = model.get("f1_macro")
-    return isinstance(value, _BareConstant) and value == "NaN"
+def _only_nan(constant: str) -> _BareConstant:
+    if constant != "NaN":
+        raise ValueError(f"{constant} is not JSON.")
+    return _BareConstant(constant)
 
 
 def _class_entries(model: dict) -> list[tuple]:
@@ -64,15 +77,15 @@ _FIELDS = {
     "accuracy": ("double", lambda model: _number_or_decimal_text(model.get("accuracy"))),
     "f1_macro": ("double", lambda model: _number_or_decimal_text(model.get("f1_macro"))),
     "roc_auc": ("double", lambda model: _number_or_decimal_text(model.get("roc_auc"))),
-    "f1_is_nan": ("boolean", _f1_is_nan),
+    "f1_as_given": ("double", lambda model: _figure(model.get("f1_macro"))),
     "entries": (f"array<struct<entry_name: string, {_ENTRY_FIELDS}>>", _class_entries),
-    "metrics_json": ("string", json.dumps),
+    "metrics_json": ("string", _valid_json),
 }
 
 
-def _decode(body: str | None, fields: tuple[str, ...]) -> list[tuple] | None:
+def _decode(body: str | None, fields: tuple[str, ...], bare_infinities: bool) -> list[tuple] | None:
     try:
-        report = json.loads(body or "", parse_int=float, parse_constant=_BareConstant)
+        report = json.loads(body or "", parse_int=float, parse_constant=_BareConstant if bare_infinities else _only_nan)
     except (ValueError, RecursionError):
         return None
     if not isinstance(report, dict) or not all(isinstance(model, dict) for model in report.values()):
@@ -81,10 +94,11 @@ def _decode(body: str | None, fields: tuple[str, ...]) -> list[tuple] | None:
     return [(name, *(_FIELDS[field][1](model) for field in fields)) for name, model in models.items()]
 
 
-def decode_reports(reports: DataFrame, *fields: str) -> DataFrame:
+def decode_reports(reports: DataFrame, *fields: str, bare_infinities: bool = False) -> DataFrame:
     """Replace ``body`` by ``models``, an array of ``model_name`` and the chosen fields.
 
-    ``models`` is null for an unreadable body: anything but one JSON object whose values are all objects.
+    ``models`` is null for an unreadable body: anything but one JSON object whose values are all objects. A bare
+    ``NaN`` is always accepted, and a bare ``Infinity`` or ``-Infinity`` only with ``bare_infinities``.
     """
     ship_library()
     members = ", ".join(["model_name: string", *(f"{field}: {_FIELDS[field][0]}" for field in fields)])
@@ -93,7 +107,7 @@ def decode_reports(reports: DataFrame, *fields: str) -> DataFrame:
 
     @F.arrow_udf(spark_type)
     def decode(bodies: pa.Array) -> pa.Array:
-        return pa.array([_decode(body.as_py(), fields) for body in bodies], arrow_type)
+        return pa.array([_decode(body.as_py(), fields, bare_infinities) for body in bodies], arrow_type)
 
     # Without this mark the optimizer copies the call into filters and decodes each body more than once.
     return spread(reports, "report_id").withColumn("models", decode.asNondeterministic()("body")).drop("body")

@@ -1,6 +1,6 @@
 """Files whose rows have no key and are known only by their position: text downloads and DataFrame dumps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators.joins import attach_summary
@@ -12,6 +12,8 @@ from tabwright.sources.tables import stage_table
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 0, by file name and then by position, and give each file a ``batch_id``.
 
+    Numbers in file names count by value, so ``part.2`` comes before ``part.10``.
+
     Spark has no row order, so this must happen before any shuffle. Each block of a file counts its own rows
     and starts where the earlier blocks end; the numbers do not depend on how the files are divided into tasks.
     """
@@ -24,12 +26,19 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     )
     rows = stage_table(placed, "numbering")
     blocks = rows.groupBy(*block).agg(F.count("*").alias("n"), F.min("_no").alias("first_no"))
-    offsets = running_totals(blocks, [], block, sums=["n"]).select(*block, F.expr("n_before - first_no as _offset"))
+    in_order = running_totals(blocks.withColumn("rank", _with_padded_numbers("_file")), [], ["rank", *block], ["n"])
+    offsets = in_order.select(*block, F.expr("n_before - first_no as _offset"))
     return attach_summary(rows, offsets, block).select(
         F.expr("_no + _offset").alias(name), F.xxhash64("_file").alias("batch_id"), *scan.columns
     )
 
 
+def _with_padded_numbers(path: str) -> Column:
+    """The path with every run of digits brought to twenty places."""
+    padded = F.regexp_replace(F.coalesce(F.try_url_decode(path), path), "[0-9]+", "0" * 20 + "$0")
+    return F.regexp_replace(padded, "0*([0-9]{20,})", "$1")
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, or a folder of them, as ``line_id``, ``batch_id`` and ``raw_line``."""
     numbered = number_in_file_order(spark.read.text(locate(spark, path).path, lineSep="\n"), "line_id")

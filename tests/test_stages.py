@@ -69,6 +69,27 @@ def test_unkeyed_tables_are_matched_by_position(run, tmp_path, index):
     assert list(landed.row_id) == list(landed.hours_per_week) == list(landed.income.astype(int)) == list(range(50))
 
 
+def test_numbered_files_are_matched_in_the_order_of_their_numbers(run, tmp_path):
+    (tmp_path / "x").mkdir()
+    for part in range(12):
+        pd.DataFrame({"age": range(10 * part, 10 * part + 10)}).to_parquet(tmp_path / "x" / f"part.{part}.parquet")
+    pd.DataFrame({"class": list(map(str, range(120)))}).to_parquet(tmp_path / "y.parquet")
+
+    assert run("ingest-unkeyed", tmp_path / "x", tmp_path / "y.parquet", tmp_path) == 0
+
+    landed = table(tmp_path, "features").merge(table(tmp_path, "labels"))
+    assert list(landed.age) == list(landed.income.astype(int)) == list(range(120))
+
+
+def test_unkeyed_tables_of_different_lengths_are_refused(run, tmp_path, caplog):
+    pd.DataFrame({"age": range(120)}).to_parquet(tmp_path / "x.parquet")
+    pd.DataFrame({"class": ["a"] * 119}).to_parquet(tmp_path / "y.parquet")
+
+    assert run("ingest-unkeyed", tmp_path / "x.parquet", tmp_path / "y.parquet", tmp_path / "out") == EXIT_BAD_INPUT
+
+    assert "120 records but 119 labels" in caplog.text and not (tmp_path / "out").exists()
+
+
 def test_validation_report(run, odd_data, tmp_path, caplog):
     columns = run_sql(odd_data, quality.VALIDATE_RECORDS_SQL)[1]
     n_failures = len(run_sql(odd_data, quality.SCHEMA_FAILURE_CELLS_SQL)[1])
