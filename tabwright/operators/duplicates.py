@@ -1,4 +1,4 @@
-"""Duplicate records and repeated versions.
+"""Duplicate records and redelivered messages.
 
 Null equals null. Every operator aggregates before it shuffles, so a record with millions of copies leaves each
 task as one row. Those that do not return the records shuffle their SHA-256 digests instead.
@@ -23,13 +23,6 @@ def keep_first(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.min("row_id").alias("row_id")).select("row_id", *columns)
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``order`` for each key. Null is least."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
-
-
 def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
     """Keep one row per numeric ``key`` of a stream in which rows with the same key are copies.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import quoted
@@ -16,6 +16,8 @@ BROADCAST_BYTES = ("spark.tabwright.broadcastBytes", str(32 * 1024 * 1024))
 _MAX_HOT_KEYS = 1000
 _SIGHTINGS_OF_HOT_KEY = 50
 
+_MAX_LISTED_KEYS = 200
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(*BROADCAST_BYTES))
@@ -76,14 +78,25 @@ def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
     """Ahead of a join with ``rows``, shed the part of a large ``table`` that they cannot match.
 
     If the keys of ``rows`` measure small they filter the table where it is read, so that a small update or
-    micro-batch does not shuffle all of it. Otherwise the table is returned whole.
+    micro-batch does not shuffle all of it, and does not read files whose range of keys it misses. Otherwise the
+    table is returned whole.
     """
     wanted = rows.select(*keys)
     if _broadcast_unasked(table) or not fits_broadcast(wanted):
         return table
+    if dict(wanted.dtypes)[keys[0]] in ("int", "bigint"):
+        table = table.where(_scan_filter(wanted, keys[0]))
     return table.join(F.broadcast(wanted), list(keys), "left_semi").select(*table.columns)
 
 
+def _scan_filter(rows: DataFrame, key: str) -> Column:
+    """A condition for these values of ``key`` that Parquet can test on the statistics of a file."""
+    few = [value for (value,) in rows.select(key).distinct().limit(_MAX_LISTED_KEYS + 1).collect()]
+    if len(few) <= _MAX_LISTED_KEYS:
+        return F.col(key).isin(few)
+    return F.col(key).between(*rows.select(F.min(key), F.max(key)).first())
+
+
 def _broadcast_unasked(table: DataFrame) -> bool:
     """Whether the table passes Spark's own size check for a broadcast, in which case no key can be a problem."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

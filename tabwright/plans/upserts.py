@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tabwright import census
 from tabwright.functions.labels import unwrap_label
-from tabwright.operators.duplicates import keep_latest
 from tabwright.operators.labelling import attach_labels
+from tabwright.operators.versions import keep_latest
 from tabwright.session import concurrently
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.metric_reports import report_models
@@ -27,7 +27,8 @@ def merge_feed(
     """Merge feed messages into the stored ``features`` and ``labels``; return the current labelled records.
 
     The landed tables are read only to start an empty store. The latest message of a record replaces all of it.
-    ``origin`` tells whether a record is as ``landed``, has been ``updated``, or was ``inserted`` by the feed.
+    ``origin`` tells whether a record is as ``landed``, has been ``updated``, or was ``inserted`` by the feed, and
+    ``batch_id`` stays that of the landed record. The stages read the stored tables as they do the landed ones.
     """
     feed = read_table(spark, feed_path, ["row_id", *_MESSAGE_ORDER, *table.names, "income"])
     features = KeyedTable(spark, f"{store_dir}/features", ["row_id"], _MESSAGE_ORDER)
@@ -36,8 +37,9 @@ def merge_feed(
 
     def start_features() -> None:
         if not features.exists():
-            landed = read_table(spark, features_path, ["row_id", *table.names])
-            features.put(landed.select("row_id", *table.names, F.lit("landed").alias("origin")).withColumns(no_message))
+            columns = ["row_id", "batch_id", *table.names]
+            landed = read_table(spark, features_path, columns).select(*columns)
+            features.put(landed.withColumns({"origin": F.lit("landed"), **no_message}))
 
     def start_labels() -> None:
         if not labels.exists():
@@ -45,12 +47,14 @@ def merge_feed(
 
     concurrently(spark, start_features, start_labels)
     messages = feed.select("row_id", *table.names, unwrap_label("income").alias("income"), *_MESSAGE_ORDER)
-    newer = features.newer(keep_latest(messages, ["row_id"], _MESSAGE_ORDER), stored_columns=["origin"])
+    newer = features.newer(keep_latest(messages, ["row_id"], _MESSAGE_ORDER), stored_columns=["origin", "batch_id"])
     origin = F.expr("if(origin in ('landed', 'updated'), 'updated', 'inserted')")
     changes = stage_table(newer.withColumn("origin", origin), "feed-changes")
-    # The features decide what is new, so they go last: after a stop in between, both tables are written again.
-    labels.put(changes.select("row_id", "income", *_MESSAGE_ORDER))
-    features.put(changes.drop("income"))
+    # A merge that changes nothing leaves the files as they are, so that the stages see no reason to run again.
+    if not changes.isEmpty():
+        # The features decide what is new, so they go last: after a stop in between, both tables are written again.
+        labels.put(changes.select("row_id", "income", *_MESSAGE_ORDER))
+        features.put(changes.drop("income"))
     records = attach_labels(features.read(), labels.read())
     return records.select("row_id", *table.names, "income", "message_id", "origin")
 

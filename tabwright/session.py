@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 import tabwright
 from tabwright.errors import InputError
 
+_MAX_CONCURRENT_ACTIONS = 16
+
 
 def build_session(app_name: str = "tabwright", settings: dict[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one. Master and sizing come from ``spark-submit`` or ``settings``."""
@@ -74,7 +76,7 @@ def ship_library() -> None:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import MissingInputError
-from tabwright.operators.duplicates import keep_latest
 from tabwright.operators.joins import narrowed_to
+from tabwright.operators.versions import keep_latest
 from tabwright.session import checkpoint
+from tabwright.sources.layers import MIN_LAYERS_TO_FOLD, Layers
 from tabwright.sources.locations import current_version, new_version
-from tabwright.sources.tables import append_once, count_parts, read_appended, read_table
 
-# Changes are folded into the base once they lie in a few folders and outgrow it, or lie in very many.
-MIN_PARTS_TO_COMPACT = 4
-MAX_PARTS = 256
+_DECLARATION = "_keyed.json"
 
 
 @dataclass(frozen=True)
@@ -23,7 +21,8 @@ class KeyedTable:
     """A stored table with one row per non-null key: the one with the greatest ``order`` so far.
 
     It consists of a base and of the changes since. An upsert writes only the changed rows, and a small one
-    scans the stored keys without shuffling them. One job may write at a time.
+    reads the stored keys in its range without shuffling them. Small changes are folded into each other, and the
+    base is rewritten only when they have outgrown it. One job may write at a time.
     """
 
     spark: SparkSession
@@ -31,6 +30,14 @@ class KeyedTable:
     keys: Sequence[str]
     order: Sequence[str]
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The keyed table that is stored in ``path``, if that is what it holds."""
+        version = current_version(spark, path)
+        if version is None or not (version / _DECLARATION).exists():
+            return None
+        return cls(spark, path, **(version / _DECLARATION).read_json())
+
     def exists(self) -> bool:
         return current_version(self.spark, self.path) is not None
 
@@ -63,11 +70,12 @@ class KeyedTable:
         if version is None:
             self._publish_base(rows)
             return
-        changes = version / "changes"
-        n_parts = count_parts(changes) + 1
-        append_once(rows, changes, n_parts)
-        if n_parts >= MAX_PARTS or (n_parts >= MIN_PARTS_TO_COMPACT and changes.size() > (version / "base").size()):
+        changes = Layers(version / "changes")
+        changes.add(rows)
+        if changes.n_added >= MIN_LAYERS_TO_FOLD and changes.size > (version / "base").size():
             self.compact()
+        else:
+            changes.fold(lambda recent: keep_latest(recent, self.keys, self.order))
 
     def compact(self) -> None:
         """Fold the changes into a new base. What :meth:`read` returns stays the same."""
@@ -78,14 +86,15 @@ class KeyedTable:
         version = current_version(self.spark, self.path)
         if version is None:
             raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
-        base = narrow(read_table(self.spark, f"{version}/base"))
-        n_parts = count_parts(version / "changes")
-        if n_parts == 0:
+        base = narrow(self.spark.read.parquet(f"{version}/base"))
+        layers = Layers(version / "changes").paths
+        if not layers:
             return base
-        changes = narrow(read_appended(self.spark, f"{version}/changes"))
+        changes = narrow(self.spark.read.schema(base.schema).parquet(*layers))
         untouched = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
-        return untouched.unionByName(changes if n_parts == 1 else keep_latest(changes, self.keys, self.order))
+        return untouched.unionByName(changes if len(layers) == 1 else keep_latest(changes, self.keys, self.order))
 
     def _publish_base(self, rows: DataFrame) -> None:
         with new_version(self.spark, self.path) as version:
             rows.write.parquet(f"{version}/base")
+            (version / _DECLARATION).write_json({"keys": self.keys, "order": self.order})

@@ -8,6 +8,7 @@ a run that dies replaces nothing, and nobody reads half-written files.
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -38,6 +39,16 @@ class Location:
         folder._files.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def workspace(self) -> Iterator["Location"]:
+        """Make a new folder below this one that readers ignore. What is not moved out of it is removed again."""
+        folder = self / f"_pending-{uuid.uuid4().hex}"
+        folder._files.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._path, True)
+
     def __str__(self) -> str:
         return self.path
 
@@ -68,6 +79,7 @@ class Location:
         return [Location(self.spark, entry.getPath().toString()) for entry in entries]
 
     def move_to(self, target: "Location") -> None:
+        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}.")
 

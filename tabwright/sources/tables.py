@@ -1,6 +1,5 @@
 """Parquet tables: checked reads, appends that happen once, and the layout of train and test tables."""
 
-import uuid
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
@@ -12,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from tabwright.errors import InputError, MissingInputError
 from tabwright.functions.labels import unwrap_label
 from tabwright.session import concurrently
+from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.locations import Location, current_version, locate
 
 SPLITS = ("train", "test")
@@ -27,9 +27,11 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a Parquet file or folder, with a clear error if it or a required column is missing."""
+    """Read a Parquet file, folder or keyed table, with a clear error if it or a required column is missing."""
+    location = locate(spark, path).path
+    keyed = KeyedTable.at(spark, location)
     try:
-        rows = spark.read.parquet(locate(spark, path).path)
+        rows = spark.read.parquet(location) if keyed is None else keyed.read()
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -70,14 +72,9 @@ def append_once(rows: DataFrame, table: Location, part_no: int) -> None:
     """
     target = table / f"{PART}={part_no}"
     if not target.exists():
-        pending = table / f"_pending-{uuid.uuid4().hex}"
-        rows.write.parquet(pending.path)
-        pending.move_to(target)
-
-
-def count_parts(table: Location) -> int:
-    """How many partitions :func:`append_once` has added to a table."""
-    return len(table.glob(f"{PART}=*"))
+        with table.workspace() as pending:
+            rows.write.parquet(f"{pending}/rows")
+            (pending / "rows").move_to(target)
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:

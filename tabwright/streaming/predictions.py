@@ -1,6 +1,7 @@
 """Scoring records as they arrive, and judging logged predictions as they and their labels come in."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,18 @@ from tabwright.functions.values import all_finite, sigmoid
 from tabwright.models.scoring import margins
 from tabwright.models.terms import load_models
 from tabwright.operators.joins import lookup, narrowed_to
-from tabwright.operators.prediction_log import decided_pairs, predictions_before_labels, with_valid_call
+from tabwright.operators.labelling import known_classes
+from tabwright.operators.prediction_log import predictions_before_labels, with_valid_call
 from tabwright.session import checkpoint
-from tabwright.sources.tables import PART, read_labels, read_table
+from tabwright.sources.daily_table import DailyTable
+from tabwright.sources.locations import Location, current_version, new_version
+from tabwright.sources.tables import files_signature, read_labels, read_table
 from tabwright.streaming.runner import (
     CATCH_UP,
     Pace,
     add_to_current,
     append_rows,
-    append_tables,
+    computed_once,
     handle_batches,
     read_current,
     read_stream,
@@ -68,9 +72,11 @@ def start_daily_confusion(
     spark: SparkSession, log_path: str, labels_path: str, output_dir: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep a tally of confusion counts per model and day, against a static table of labels."""
+    classes = _classes_by_key_range(spark, labels_path, f"{output_dir}/labels")
 
+    @computed_once
     def count(log: DataFrame, batch_no: int) -> None:
-        pairs = decided_pairs(log, narrowed_to(read_labels(spark, labels_path), log, ["row_id"]))
+        pairs = with_valid_call(lookup(log, narrowed_to(classes, log, ["row_id"]), ["row_id"]))
         add_to_current(pairs.groupBy(*_DAY_KEYS).agg(*confusion.count_cells()), batch_no, output_dir, _DAY_KEYS)
 
     log = read_stream(spark, log_path, census.PREDICTION_LOG_DDL, pace)
@@ -78,6 +84,17 @@ def start_daily_confusion(
     return handle_batches(needed, output_dir, count, pace)
 
 
+def _classes_by_key_range(spark: SparkSession, labels_path: str, store_dir: str) -> DataFrame:
+    """The cleaned labels, stored in order of ``row_id`` whenever they change, so that a batch can skip most files."""
+    signature, version = files_signature(spark, labels_path), current_version(spark, store_dir)
+    if version is None or (version / "source.json").read_json() != signature:
+        in_order = known_classes(read_labels(spark, labels_path)).orderBy("row_id")
+        with new_version(spark, store_dir) as version:
+            in_order.write.parquet(f"{version}/classes")
+            (version / "source.json").write_json(signature)
+    return read_table(spark, f"{version}/classes")
+
+
 def read_rolling_metrics(spark: SparkSession, output_dir: str, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Metrics per model over windows that start every midnight. Days are added up, so no row is counted per window."""
     starts = F.explode(F.sequence(F.date_sub("scored_date", window_days - 1), "scored_date"))
@@ -92,7 +109,7 @@ def start_label_matching(
     """Keep, per label message and model, how many predictions of the week before it there were and how many were right.
 
     A stream-to-stream join would form every pair of a busy record in one task. Instead both sides are appended
-    to the table ``history``, and each batch recounts just the messages that its rows can affect.
+    to ``history``, by day, and each batch recounts just the messages that its rows can affect.
     """
     log = with_valid_call(read_stream(spark, log_path, census.PREDICTION_LOG_DDL, pace))
     feed = read_stream(spark, feed_path, census.FEED_DDL, pace)
@@ -100,26 +117,28 @@ def start_label_matching(
     events = log.selectExpr("row_id", "scored_at as moment", "model_name", "called").unionByName(
         labelled.selectExpr("row_id", "sent_at as moment", "message_id", "actual"), allowMissingColumns=True
     )
+    history = DailyTable(Location(spark, output_dir) / "history", events.schema)
 
+    @computed_once
     def match(batch: DataFrame, batch_no: int) -> None:
-        append_tables({"history": batch}, output_dir, batch_no)
-        history = read_table(spark, f"{output_dir}/history")
-        counts = _recount_affected(history.where(F.col(PART) == batch_no), history)
-        store_current(counts, batch_no, output_dir, _MATCH_KEYS)
+        days = history.append(batch, F.to_date("moment"), batch_no)
+        store_current(_recount_affected(batch, days, history), batch_no, output_dir, _MATCH_KEYS)
 
     return handle_batches(events, output_dir, match, pace)
 
 
-def _recount_affected(arrived: DataFrame, history: DataFrame) -> DataFrame:
-    """Count anew for the records with new events. The time bounds let the scans skip the rest of the history."""
-    span = arrived.selectExpr("string(min(moment))", "string(max(moment))").first()
-    first, last = (F.lit(moment).cast("timestamp_ntz") for moment in span)
-    delay = F.lit(timedelta(days=MAX_LABEL_DELAY_DAYS))
-    messages = history.where(F.isnotnull("actual") & F.col("moment").between(first, last + delay))
-    predictions = history.where(F.isnotnull("called") & F.col("moment").between(first - delay, last + delay))
-    affected = lookup(messages, arrived.select("row_id").distinct(), ["row_id"])
-    unique = checkpoint(affected.select("row_id", "message_id", "moment", "actual").distinct())
-    return predictions_before_labels(predictions, unique, MAX_LABEL_DELAY_DAYS)
+def _recount_affected(arrived: DataFrame, days: Sequence[date], history: DailyTable) -> DataFrame:
+    """Count anew for the records with new events, reading only the days within the delay of theirs."""
+
+    def events(earliest: int) -> DataFrame:
+        shifts = range(earliest, MAX_LABEL_DELAY_DAYS + 1)
+        return narrowed_to(history.read(day + timedelta(shift) for day in days for shift in shifts), records, ["row_id"])
+
+    records = checkpoint(arrived.select("row_id").distinct())
+    affected = lookup(events(0).where("actual is not null"), records, ["row_id"])
+    messages = checkpoint(affected.select("row_id", "message_id", "moment", "actual").distinct())
+    predictions = events(-MAX_LABEL_DELAY_DAYS).where("called is not null")
+    return predictions_before_labels(predictions, messages, MAX_LABEL_DELAY_DAYS)
 
 
 def read_label_matches(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -60,6 +60,27 @@ def test_a_keyed_table_keeps_the_newest_row_through_merges_and_compaction(spark,
     assert_rows(table.read(), [("a", 2, "first"), ("b", 1, None), ("c", 4, "newest")])
 
 
+def test_many_small_changes_are_folded_into_each_other_and_never_rewrite_the_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"])
+    table.put(spark.range(20_000).selectExpr("id as key", "0 as version"))
+
+    for version in range(1, 31):
+        table.put(spark.range(version % 7, version % 7 + 1, numPartitions=1).selectExpr("id key", f"{version} version"))
+
+    assert current_version(spark, str(tmp_path)).name == "v000001"
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 5
+    assert_rows(read_table(spark, str(tmp_path)).where("version > 0"), [(last % 7, last) for last in range(24, 31)])
+
+
+@pytest.mark.parametrize(("n_keys", "pushed"), [(3, "In(key"), (500, "LessThanOrEqual(key,499)")])
+def test_the_keys_of_a_small_update_reach_the_scan(spark, tmp_path, n_keys, pushed):
+    table = KeyedTable(spark, str(tmp_path), ["key"], ["version"])
+    table.put(spark.range(1000).selectExpr("id as key", "1 as version"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        assert pushed in executed_plan(table.newer(spark.range(n_keys).selectExpr("id as key", "2 as version")))
+
+
 @pytest.mark.parametrize(("limit", "is_small"), [("1000", True), ("10", False)])
 def test_a_small_update_filters_the_stored_rows_where_they_are_read(spark, tmp_path, limit, is_small):
     table = KeyedTable(spark, str(tmp_path), ["key"], ["version"])

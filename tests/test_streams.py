@@ -1,6 +1,7 @@
 """A stream that is cut into batches, stopped in the middle of one and resumed ends with the batch answer."""
 
 import os
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,8 @@ from tabwright import census
 from tabwright.operators.duplicates import drop_redeliveries
 from tabwright.operators.encoding import FeatureEncoder
 from tabwright.queries import streams
+from tabwright.sources.daily_table import DailyTable
+from tabwright.sources.layers import Layers
 from tabwright.sources.locations import Location
 from tabwright.sources.tables import read_appended
 from tabwright.streaming import feed, lines, predictions, reports
@@ -110,6 +113,39 @@ def test_label_matching(spark, odd_data, interrupted):
     assert_matches_sql(predictions.read_label_matches(spark, output), odd_data, streams.STREAM_PAIR_LATE_LABELS_SQL)
 
 
+def test_a_very_late_row_reopens_only_the_days_around_it(spark, tmp_path, monkeypatch):
+    def day(number):
+        return datetime(2025, 1, 1) + timedelta(number)
+
+    def deliver(name, days):
+        rows = [(1, "global", 7, ">50K", 0.9, day(number)) for number in days]
+        write_rows(tmp_path / "log" / f"{name}.parquet", "prediction_log", rows)
+
+    def catch_up():
+        paths = (f"{tmp_path}/{name}" for name in ("log", "feed", "output"))
+        predictions.start_label_matching(spark, *paths, Pace(files_per_batch=1)).awaitTermination()
+
+    def recording_read(table, days):
+        rows = read(table, days)
+        opened.update(Path(path).parents[1].name for path in rows.inputFiles())
+        return rows
+
+    messages = [(number, 7, day(number), *[None] * 14, [">50K"]) for number in (3, 50, 99)]
+    write_rows(tmp_path / "feed" / "0.parquet", "census_feed", messages)
+    for piece in range(5):
+        deliver(piece, [*range(20 * piece, 20 * piece + 20, 5), 99])
+    catch_up()
+    opened, read = set(), DailyTable.read
+    monkeypatch.setattr(DailyTable, "read", recording_read)
+    deliver("late", [1, 99])
+    catch_up()
+
+    assert opened == {str(day(number).date()) for number in (0, 1, 3, 5, 95, 99)}
+    assert len(Layers(Location(spark, f"{tmp_path}/output/history/{day(99).date()}")).paths) < 4
+    matches = predictions.read_label_matches(spark, f"{tmp_path}/output")
+    assert dict(matches.select("message_id", "n_predictions").collect()) == {3: 2, 50: 2, 99: 7}
+
+
 def test_gating(spark, odd_data, interrupted):
     output = interrupted(reports.start_gating, ["metric_reports"])
 
