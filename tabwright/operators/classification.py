@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import confusion
 from tabwright.functions.values import all_finite, ratio_or_zero
+from tabwright.operators.joins import attach_summary
 from tabwright.operators.ranking import area_under_curve, rank_scores
 from tabwright.operators.reshape import value_counts
-from tabwright.operators.running import running_totals
-from tabwright.session import ship_library
+from tabwright.session import checkpoint, ship_library
 
 CLASS_METRICS = ("class_precision", "class_recall", "class_f1")
 MACRO_AVERAGE = "macro avg"
@@ -29,7 +29,8 @@ def confusion_counts(pairs: DataFrame, keys: Sequence[str], weight: str = "1") -
 
 def with_truth_shares(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to confusion counts each cell's share of its truth, however many different predictions there are."""
-    totals = running_totals(counts, [*keys, "truth"], ["predicted"], sums=["n_pairs"])
+    counts, group = checkpoint(counts), [*keys, "truth"]
+    totals = attach_summary(counts, counts.groupBy(*group).agg(F.sum("n_pairs").alias("n_pairs_total")), group)
     return totals.select(*counts.columns, F.expr("n_pairs / n_pairs_total as truth_share"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import all_finite
-from tabwright.operators.joins import lookup
+from tabwright.operators.joins import attach_summary, lookup
 from tabwright.operators.reshape import for_every_feature, value_counts
 from tabwright.operators.running import running_totals
 from tabwright.session import checkpoint, concurrently
@@ -72,22 +72,19 @@ def category_distance(counts: DataFrame, baseline_counts: DataFrame, by: str) ->
     )
     # One row per feature.
     baseline_sizes = baseline.groupBy("feature").agg(F.sum("n_base").alias("base_size"))
+    sizes = counts.groupBy(by, "feature").agg(F.expr(f"sum({_PRESENT}) as present_total"))
     matched = (
-        lookup(counts, baseline, ["value", "feature"], "left")
+        attach_summary(lookup(counts, baseline, ["value", "feature"], "left"), sizes, [by, "feature"])
         .join(F.broadcast(baseline_sizes), "feature", "left")
         .withColumns({"present": F.expr(_PRESENT), "n_base": F.expr("coalesce(n_base, 0)")})
     )
     gaps = "sum(abs(try_divide(present, present_total) - n_base / base_size))"
     left_over = "(max(base_size) - sum(n_base)) / max(base_size)"
-    distances = (
-        running_totals(matched, [by, "feature"], ["value"], sums=["present"])
-        .groupBy(by, "feature")
-        .agg(
-            F.expr("sum(n - present) as n_missing"),
-            F.expr("sum(present) as n_values"),
-            F.expr("sum(if(n_base = 0, present, 0)) as n_unseen"),
-            F.expr(f"({gaps} + {left_over}) / 2 as distance"),
-        )
+    distances = matched.groupBy(by, "feature").agg(
+        F.expr("sum(n - present) as n_missing"),
+        F.expr("sum(present) as n_values"),
+        F.expr("sum(if(n_base = 0, present, 0)) as n_unseen"),
+        F.expr(f"({gaps} + {left_over}) / 2 as distance"),
     )
     # Rounding in the sum must not push a distance past 1.
     return distances.withColumn("distance", F.expr("if(distance > 1, 1, distance)"))

@@ -1,14 +1,14 @@
 """Duplicate records and redelivered messages.
 
 Null equals null. Every operator aggregates before it shuffles, so a record with millions of copies leaves each
-task as one row. Those that do not return the records shuffle their SHA-256 digests instead.
+task as one row. Records are compared by their SHA-256 digests, so no wide row is shuffled to find its copies.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import record_digest
@@ -18,9 +18,10 @@ from tabwright.session import checkpoint
 from tabwright.sources.tables import stage_table
 
 
-def keep_first(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``row_id`` and ``columns`` of the earliest row among those that are equal in ``columns``."""
-    return rows.groupBy(*columns).agg(F.min("row_id").alias("row_id")).select("row_id", *columns)
+def first_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each set of rows that are equal in ``columns``: the ``row_id`` of the earliest, and ``n_copies``."""
+    groups = digested(rows, columns).groupBy("digest")
+    return groups.agg(F.min("row_id").alias("row_id"), F.count("*").alias("n_copies")).drop("digest")
 
 
 def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -45,13 +46,22 @@ def digested(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def count_duplicates(
-    features: DataFrame, labels: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+    features: DataFrame,
+    labels: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    measures: Sequence[Column] = (),
 ) -> DataFrame:
-    """Per group: ``duplicates``, the rows that repeat another in ``columns`` and raw label, and ``n_unlabelled``."""
-    copies = attach_labels(digested(features, columns), labels).groupBy("digest", "income", *by).count()
+    """Per group: ``duplicates``, the rows that repeat another in ``columns`` and raw label, and ``n_unlabelled``.
+
+    Further ``measures`` can aggregate each distinct record's ``count`` and first ``row_id``.
+    """
+    records = attach_labels(digested(features, columns), labels).groupBy("digest", "income", *by)
+    copies = records.agg(F.count("*").alias("count"), F.min("row_id").alias("row_id"))
     return copies.groupBy(*by).agg(
         F.expr("coalesce(sum(count - 1), 0) as duplicates"),
         F.expr("coalesce(sum(if(income is null, count, 0)), 0) as n_unlabelled"),
+        *measures,
     )
 
 
@@ -68,7 +78,7 @@ def repeated_groups(features: DataFrame, labels: DataFrame, columns: Sequence[st
 
 
 def dropped_rows(features: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every row that :func:`keep_first` drops, the row kept in its place, and the cleaned labels of both."""
+    """Every row that is not among the :func:`first_copies`, the row kept in its place, and the cleaned labels of both."""
     records = stage_table(digested(features, columns).select("row_id", "digest"), "digests")
     groups = records.groupBy("digest").agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("n_rows"))
     members = lookup(records, groups.where("n_rows > 1"), ["digest"])

@@ -5,15 +5,17 @@ distribution distances all need an order over groups that can hold most of a tab
 operator instead.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.operators.joins import join_null_safe
+from tabwright.operators.joins import HOT_KEY_ROWS, join_null_safe
 from tabwright.session import checkpoint
 
 _SLICE = "_slice"
+_SAMPLES_PER_SLICE = 100
 
 
 def running_totals(
@@ -30,15 +32,18 @@ def running_totals(
     tie in ``order`` follow each other in no fixed order, so aggregate ties first where they matter.
 
     The rows are cut by range into slices of similar size, whatever their groups. Each slice is totalled on
-    its own, and a group that runs over several slices carries its subtotals from one into the next.
+    its own, and a group that runs over several slices carries its subtotals from one into the next. The
+    rows are shuffled once, or not at all if they are few enough for one slice.
     """
-    # The range bounds come from a sample; the checkpoint makes every later step see the same ones.
-    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    n_slices = sliced.rdd.getNumPartitions()
+    rows, settings = checkpoint(rows), rows.sparkSession.conf
+    n_rows = rows.count()
+    most_slices, fewest_rows = int(settings.get("spark.sql.shuffle.partitions")), int(settings.get(*HOT_KEY_ROWS))
+    n_slices = min(most_slices, math.ceil(n_rows / fewest_rows))
     within_slice = _window_totals([*keys, _SLICE], order, sums, maxima)
     if n_slices <= 1:
-        return sliced.withColumns(within_slice).drop(_SLICE)
+        return rows.coalesce(1).withColumn(_SLICE, F.spark_partition_id()).withColumns(within_slice).drop(_SLICE)
 
+    sliced = _with_slices(rows, F.struct(*keys, *order), n_rows, n_slices)
     local = sliced.repartitionById(n_slices, _SLICE).withColumns(within_slice)
     carried = F.broadcast(_carried_totals(sliced, keys, sums, maxima))
     merged = {f"{name}_before": F.greatest(f"{name}_before", f"_carried.{name}_before") for name in maxima}
@@ -48,6 +53,18 @@ def running_totals(
     return join_null_safe(local, carried, [_SLICE, *keys], "left").withColumns(merged).drop(_SLICE, "_carried")
 
 
+def _with_slices(rows: DataFrame, position: Column, n_rows: int, n_slices: int) -> DataFrame:
+    """Add each row's slice, found by bisecting bounds. These come from a sample and are saved for all later steps."""
+    sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
+    picks = f"transform(sequence(1L, {n_slices - 1}), no -> get(positions, int(no * size(positions) div {n_slices})))"
+    bounds = checkpoint(sample.agg(F.sort_array(F.collect_list(position)).alias("positions")).selectExpr(picks)).scalar()
+    rows, so_far = rows.withColumns({_SLICE: F.lit(0), "_bounds": bounds}), F.col(_SLICE)
+    for power in reversed(range((n_slices - 1).bit_length())):
+        is_beyond = F.get("_bounds", so_far + (2**power - 1)) < position
+        rows = rows.withColumn(_SLICE, so_far + F.when(is_beyond, 2**power).otherwise(0))
+    return rows.drop("_bounds")
+
+
 def _window_totals(
     keys: Sequence[str], order: Sequence[str], sums: Sequence[str], maxima: Sequence[str]
 ) -> dict[str, Column]:

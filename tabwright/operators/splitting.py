@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tabwright.errors import InputError
 from tabwright.functions.values import count_true
 from tabwright.operators.joins import attach_summary, broadcast_if_small
-from tabwright.operators.running import number_rows, running_totals
+from tabwright.operators.running import number_rows
 from tabwright.session import checkpoint
 
 SEED = 42
@@ -59,11 +59,12 @@ def assign_folds(rows: DataFrame, stratum: str, n_folds: int, seed: int = SEED)
 
 def split_composition(rows: DataFrame, stratum: str) -> DataFrame:
     """Per split and class: ``n_rows``, the class's share of the split, and the split's share of all rows."""
-    counts = rows.groupBy("split", stratum).agg(F.count("*").alias("n_rows"))
-    return running_totals(counts, ["split"], [stratum], sums=["n_rows"]).select(
+    counts = checkpoint(rows.groupBy("split", stratum).agg(F.count("*").alias("n_rows")))
+    splits = counts.groupBy("split").agg(F.sum("n_rows").alias("n_rows_total"))
+    return attach_summary(counts, splits, ["split"]).select(
         *counts.columns,
         F.expr("n_rows / n_rows_total as class_share"),
-        F.try_divide("n_rows_total", F.lit(rows.count())).alias("split_share"),
+        F.try_divide("n_rows_total", counts.agg(F.sum("n_rows")).scalar()).alias("split_share"),
     )
 
 

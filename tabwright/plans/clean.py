@@ -8,24 +8,43 @@ from pyspark.sql import functions as F
 
 from tabwright import census
 from tabwright.functions.values import markers_to_null
-from tabwright.operators.duplicates import keep_first
+from tabwright.operators.duplicates import first_copies
 from tabwright.operators.labelling import attach_labels, clean_labels
 from tabwright.operators.splitting import SEED, TEST_SHARE, assign_split
 from tabwright.session import concurrently
 from tabwright.sources.locations import new_version
-from tabwright.sources.tables import LABELLED, read_labels, read_table, split_tables, stage_table, write_tables
+from tabwright.sources.tables import (
+    LABELLED,
+    read_labels,
+    read_table,
+    stage_table,
+    write_apart,
+    write_splits,
+    write_tables,
+)
 from tabwright.specs import TableSpec
 
 log = logging.getLogger(__name__)
 
+_QUARANTINE = "quarantine"
+
 
 def cleaned_records(features: DataFrame, labels: DataFrame, table: TableSpec = census.TABLE) -> DataFrame:
     """Null the unknown markers, keep the first of equal records, and give each its own cleaned ``income``.
 
     The label takes no part in the comparison: one person must not reach both train and test under two labels.
     """
-    unique = keep_first(features.withColumns(markers_to_null(table.text)), table.names)
-    return attach_labels(unique, clean_labels(labels))
+    records = _without_markers(features, table)
+    return records.join(_survivors(records, labels, table).drop("n_copies"), "row_id")
+
+
+def _without_markers(features: DataFrame, table: TableSpec) -> DataFrame:
+    return features.select("row_id", *table.names).withColumns(markers_to_null(table.text))
+
+
+def _survivors(records: DataFrame, labels: DataFrame, table: TableSpec) -> DataFrame:
+    """``row_id``, ``n_copies`` and cleaned ``income`` of the first of equal records."""
+    return attach_labels(first_copies(records, table.names), clean_labels(labels))
 
 
 def clean(
@@ -46,20 +65,33 @@ def clean(
     with features, label and split together, which saves the next stage a shuffle. Returns the train and test
     rows per class, with the numbers of raw, cleaned and quarantined rows.
     """
-    features = read_table(spark, features_path, ["row_id", *table.names])
-    records = stage_table(cleaned_records(features, read_labels(spark, labels_path), table), "cleaned")
+    records = _without_markers(read_table(spark, features_path, ["row_id", *table.names]), table)
+    # Who stays, with which label and in which split is settled on narrow rows. The wide ones are joined once.
+    survivors = stage_table(_survivors(records, read_labels(spark, labels_path), table), "survivors")
     usable = F.isnotnull("income") if classes is None else F.col("income").isin(list(classes)).eqNullSafe(True)
-    assigned = assign_split(records.where(usable), "income", test_share, seed)
-    splits = split_tables(features=assigned, labels=assigned)
-    others = {"quarantine": records.where(~usable)} | ({LABELLED: assigned} if write_labelled else {})
+    assigned, (n_raw, n_clean, n_labelled) = concurrently(
+        spark,
+        lambda: assign_split(survivors.where(usable).drop("n_copies"), "income", test_share, seed),
+        survivors.select(F.zeroifnull(F.sum("n_copies")), F.count("*"), F.count_if(usable)).first,
+    )
+    decisions = assigned.unionByName(survivors.where(~usable).drop("n_copies"), allowMissingColumns=True)
+    kept = records.join(decisions, "row_id")
     with new_version(spark, output_dir) as version:
-        written = write_tables(splits | others, version)
+        if write_labelled:
+            sorted_out = kept.withColumn("table", F.when(usable, LABELLED).otherwise(_QUARANTINE))
+            kept = write_apart(sorted_out, "table", [LABELLED, _QUARANTINE], version)[LABELLED]
+        features, labels = concurrently(
+            spark,
+            lambda: write_splits(kept.drop("income"), "features", version, None if write_labelled else _QUARANTINE),
+            lambda: write_splits(assigned.select("row_id", "split", "income"), "labels", version),
+        )
+        features.pop(_QUARANTINE, None)
         with new_version(spark, backup_dir) as backup:
-            write_tables({name: written[name] for name in splits}, backup)
+            write_tables(features | labels, backup)
 
-    train, test = written["train_labels"], written["test_labels"]
-    n_raw, n_clean, n_train, n_test = concurrently(spark, features.count, records.count, train.count, test.count)
-    n_labelled = n_train + n_test
+    train, test = labels["train_labels"], labels["test_labels"]
+    n_test = test.count()
+    n_train = n_labelled - n_test
     log.info(
         "Kept %d of %d rows: %d train (%.1f%%), %d test (%.1f%%), %d set aside.",
         n_clean,

@@ -2,21 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright import census
 from tabwright.operators.encoding import FeatureEncoder, fill_undefined_logs
+from tabwright.session import concurrently
 from tabwright.sources.locations import new_version
-from tabwright.sources.tables import (
-    LABELLED,
-    SPLITS,
-    read_split_rows,
-    require_columns,
-    split_tables,
-    write_table,
-    write_tables,
-)
+from tabwright.sources.tables import LABELLED, SPLITS, read_split_rows, require_columns, write_splits, write_table
 from tabwright.specs import EncodingSpec
 
 
@@ -43,8 +36,16 @@ def encode(
             encoded = fill_undefined_logs(encoded, encoding)
         if write_labelled:
             encoded = write_table(encoded, version / LABELLED)
-        tables = split_tables(features=encoded, labels=records)
-        tables["other_features"] = encoded.where(~F.col("split").isin(*SPLITS) | F.isnull("split")).drop("income")
-        written = write_tables(tables, version)
+        written, _, others = concurrently(
+            spark,
+            lambda: write_splits(encoded.drop("income"), "features", version),
+            lambda: write_splits(records.select("row_id", "split", "income"), "labels", version),
+            lambda: write_table(encoded.where(_outside_splits()).drop("income"), version / "other_features"),
+        )
     splits = (written[f"{split}_features"].withColumn("split", F.lit(split)) for split in SPLITS)
-    return reduce(DataFrame.unionByName, splits, written["other_features"])
+    return reduce(DataFrame.unionByName, splits, others)
+
+
+def _outside_splits() -> Column:
+    """Spelt so that Parquet can skip every row group that holds only train and test rows."""
+    return F.isnull("split") | ((F.col("split") != "train") & (F.col("split") != "test"))

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tabwright import census
 from tabwright.errors import InputError
 from tabwright.session import concurrently
-from tabwright.sources.lines import landing_tables, parse_lines
+from tabwright.sources.lines import labels_and_quarantine, landed_features, parse_lines
 from tabwright.sources.locations import new_version
 from tabwright.sources.positional import number_in_file_order, read_text_lines
-from tabwright.sources.tables import read_labels, read_table, stage_table, write_tables
+from tabwright.sources.tables import read_labels, read_table, stage_table, write_table, write_tables
 from tabwright.specs import TableSpec
 
 # pandas stores an index that is no plain range as a column of this name.
@@ -26,9 +26,14 @@ def ingest(
     """
     columns = ["line_id", "batch_id", "raw_line"]
     lines = read_text_lines(spark, lines_path) if text_files else read_table(spark, lines_path, columns)
-    parsed = stage_table(parse_lines(lines, table), "parsed-lines")
+    parsed = parse_lines(lines, table)
     with new_version(spark, output_dir) as version:
-        landed = write_tables(landing_tables(parsed, table), version)
+        # The wide records go straight to their table. Only the narrow rest is staged, to be sorted into two.
+        _, landed = concurrently(
+            spark,
+            lambda: write_table(landed_features(parsed, table), version / "features"),
+            lambda: write_tables(labels_and_quarantine(stage_table(parsed.drop(*table.names), "lines")), version),
+        )
     return _landing_summary(landed["labels"], len(table.columns), landed["quarantine"].count())
 
 

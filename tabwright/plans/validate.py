@@ -12,14 +12,7 @@ from tabwright import census
 from tabwright.functions.values import is_missing
 from tabwright.operators.duplicates import count_duplicates
 from tabwright.operators.outliers import first_outlier_ids, outlying_cells
-from tabwright.operators.rules import (
-    declared_rules,
-    failing_cells,
-    failure_count,
-    first_failures,
-    is_invalid,
-    schema_mismatches,
-)
+from tabwright.operators.rules import declared_rules, failing_cells, first_failures, is_invalid, schema_mismatches
 from tabwright.session import concurrently, small_table
 from tabwright.sources.locations import Location, new_version
 from tabwright.sources.tables import read_labels, read_table, write_tables
@@ -103,7 +96,7 @@ def inspect_tables(features: DataFrame, labels: DataFrame, table: TableSpec) ->
         return dict(sorted(first_outlier_ids(outlying_cells(features, sound.numeric), REPORTED_OUTLIERS).collect()))
 
     def totals_and_examples() -> tuple[Row, list[Row]]:
-        totals = _totals(features.select("row_id", *present), sound)
+        totals = _totals(features.select("row_id", *present), labels, sound)
         if not totals.n_failures:
             return totals, []
         # Each broken rule has a first failure, so the examples lie no later than the first few of those.
@@ -112,35 +105,39 @@ def inspect_tables(features: DataFrame, labels: DataFrame, table: TableSpec) ->
         early = features.where(F.col("row_id") <= firsts[LOGGED_FAILURES - 1]) if enough else features
         return totals, first_failures(early, sound, LOGGED_FAILURES).collect()
 
-    (totals, examples), outlier_ids, repeats, n_labels = concurrently(
-        features.sparkSession,
-        totals_and_examples,
-        outliers,
-        count_duplicates(features, labels, present).first,
-        labels.count,
-    )
+    spark = features.sparkSession
+    (totals, examples), outlier_ids, n_labels = concurrently(spark, totals_and_examples, outliers, labels.count)
     return ValidationReport(
         n_rows=totals.n_rows,
         n_labels=n_labels,
         n_features=len(present),
-        duplicates=repeats.duplicates,
+        duplicates=totals.duplicates,
         n_failures=totals.n_failures,
         first_failures=[example.asDict() for example in examples],
         mismatches=mismatches,
-        null_counts=dict(zip(present, totals.null_counts, strict=True)) | {"income": repeats.n_unlabelled},
+        null_counts=dict(zip(present, totals.null_counts, strict=True)) | {"income": totals.n_unlabelled},
         outliers=outlier_ids,
     )
 
 
-def _totals(features: DataFrame, table: TableSpec) -> Row:
-    """Count rows, nulls and rule failures in one scan."""
-    nulls = [f"count_if({is_missing(name, dtype)})" for name, dtype in features.dtypes if name != "row_id"]
-    firsts = [f"min(if({rule.broken}, row_id, null))" for rule in declared_rules(table)]
-    return features.agg(
-        F.count("*").alias("n_rows"),
-        F.zeroifnull(F.sum(failure_count(table))).alias("n_failures"),
-        F.array(*map(F.expr, nulls)).alias("null_counts"),
-        F.array(*map(F.expr, firsts)).alias("first_failing_ids"),
+def _totals(features: DataFrame, labels: DataFrame, table: TableSpec) -> Row:
+    """Count rows, duplicates, nulls and rule failures in one scan.
+
+    Equal records have equal faults, so these travel with the digests as one mark per check, mostly none at all.
+    """
+    columns = [(name, dtype) for name, dtype in features.dtypes if name != "row_id"]
+    checks = [*(is_missing(name, dtype) for name, dtype in columns), *(rule.broken for rule in declared_rules(table))]
+    marks = F.rtrim(F.concat(*(F.expr(f"if({check}, 'x', ' ')") for check in checks)))
+    measures = [F.sum("count").alias("n_rows"), F.min("row_id").alias("row_id")]
+    by_faults = count_duplicates(features.withColumn("faults", marks), labels, list(dict(columns)), ["faults"], measures)
+    failed = [F.substring("faults", place, 1) == "x" for place in range(1, len(checks) + 1)]
+    n_failed = [F.zeroifnull(F.sum(F.when(check, F.col("n_rows")))) for check in failed]
+    firsts = [F.min(F.when(check, F.col("row_id"))) for check in failed[len(columns) :]]
+    return by_faults.agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "duplicates", "n_unlabelled")),
+        F.array(*n_failed[: len(columns)]).alias("null_counts"),
+        sum(n_failed[len(columns) :], F.lit(0)).alias("n_failures"),
+        F.array(*firsts).alias("first_failing_ids"),
     ).first()
 
 

@@ -31,12 +31,12 @@ def parse_lines(lines: DataFrame, table: TableSpec) -> DataFrame:
         .when(F.regexp_count(line, F.lit(",")) == n_fields - 1, "bad_number")
         .otherwise("field_count")
     )
-    label = F.nullif(F.regexp_replace(F.get("_fields", n_fields - 1), r"\r\z", ""), F.lit(""))
+    label = F.nullif(F.regexp_replace(F.substring_index(line, ",", -1), r"\r\z", ""), F.lit(""))
     return (
         lines.withColumn("status", status)
         .withColumn("_fields", F.when(F.col("status") == OK, F.split(line, ",")))
         .selectExpr("*", *(_typed_field(column, position) for position, column in enumerate(table.columns)))
-        .withColumn("income", label)
+        .withColumn("income", F.when(F.col("status") == OK, label))
         .withColumn("raw_line", F.when(F.col("status") != OK, line))
         .withColumnRenamed("raw_line", "rejected_line")
         .drop("_fields")
@@ -48,11 +48,16 @@ def _typed_field(column: ColumnSpec, position: int) -> str:
     return f"cast(nullif({text}, '') as {column.dtype}) as {quoted(column.name)}"
 
 
-def landing_tables(parsed: DataFrame, table: TableSpec) -> dict[str, DataFrame]:
-    """Sort parsed lines into ``features``, ``labels`` and ``quarantine``. A record's ``row_id`` is its ``line_id``."""
-    landed = parsed.where(F.col("status") == OK).withColumnRenamed("line_id", "row_id")
-    return {
-        "features": landed.select("row_id", "batch_id", *table.names),
-        "labels": landed.select("row_id", "income"),
-        "quarantine": parsed.where(F.col("status") != OK).select("line_id", "batch_id", "status", "rejected_line"),
-    }
+def landed_features(parsed: DataFrame, table: TableSpec) -> DataFrame:
+    """The records of the well-formed lines. Their ``line_id`` is also the ``row_id`` that later stages go by."""
+    return _landed(parsed, "batch_id", *table.names)
+
+
+def labels_and_quarantine(parsed: DataFrame) -> dict[str, DataFrame]:
+    """The raw ``labels`` of the well-formed lines, and the ``quarantine`` of all others."""
+    rejected = parsed.where(F.col("status") != OK).select("line_id", "batch_id", "status", "rejected_line")
+    return {"labels": _landed(parsed, "income"), "quarantine": rejected}
+
+
+def _landed(parsed: DataFrame, *columns: str) -> DataFrame:
+    return parsed.where(F.col("status") == OK).select(F.col("line_id").alias("row_id"), "line_id", *columns)

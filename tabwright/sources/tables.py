@@ -1,6 +1,6 @@
 """Parquet tables: checked reads, appends that happen once, and the layout of train and test tables."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
@@ -59,6 +59,20 @@ def write_tables(tables: Mapping[str, DataFrame], folder: Location) -> dict[str,
     return dict(zip(tables, concurrently(folder.spark, *writes), strict=True))
 
 
+def write_apart(rows: DataFrame, column: str, names: Sequence[str], folder: Location) -> dict[str, DataFrame]:
+    """In one pass, write each row to the table that its ``column`` names, one of ``names``. Returns their scans."""
+    contents = rows.drop(column)
+    with folder.workspace() as pending:
+        rows.write.parquet(f"{pending}/rows", partitionBy=column)
+        for name in names:
+            written = pending / f"rows/{column}={name}"
+            if written.exists():
+                written.move_to(folder / name)
+            else:
+                write_table(contents.limit(0), folder / name)
+    return {name: folder.spark.read.schema(contents.schema).parquet(f"{folder}/{name}") for name in names}
+
+
 def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of a wide table. Unlike a checkpoint, Parquet lets later steps read single columns."""
     return write_table(rows, Location.temporary(rows.sparkSession, purpose) / "rows")
@@ -82,14 +96,13 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path).drop(PART)
 
 
-def split_tables(features: DataFrame, labels: DataFrame) -> dict[str, DataFrame]:
-    """Lay out rows with a ``split`` as ``train_features``, ``train_labels``, ``test_features`` and ``test_labels``."""
-    parts = {"features": features.drop("income"), "labels": labels.select("row_id", "split", "income")}
-    return {
-        f"{split}_{part}": rows.where(F.col("split") == split).drop("split")
-        for split in SPLITS
-        for part, rows in parts.items()
-    }
+def write_splits(rows: DataFrame, part: str, folder: Location, rest: str | None = None) -> dict[str, DataFrame]:
+    """Write rows by their ``split`` to ``train_<part>`` and ``test_<part>``, and any others to ``rest`` if given."""
+    names = [f"{split}_{part}" for split in SPLITS]
+    in_split = F.col("split").isin(*SPLITS)
+    table_name = F.when(in_split, F.concat("split", F.lit(f"_{part}"))).otherwise(rest)
+    named = (rows if rest else rows.where(in_split)).withColumn("split", table_name)
+    return write_apart(named, "split", [*names, rest] if rest else names, folder)
 
 
 def read_split_rows(spark: SparkSession, path: str, only: str | None = None) -> DataFrame:

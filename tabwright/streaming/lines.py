@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwright import census
-from tabwright.sources.lines import OK, landing_tables, parse_lines
+from tabwright.sources.lines import OK, labels_and_quarantine, landed_features, parse_lines
 from tabwright.streaming.runner import (
     CATCH_UP,
     Pace,
@@ -30,7 +30,8 @@ def start_landing(spark: SparkSession, lines_path: str, output_dir: str, pace: P
             F.count_if(~is_landed).alias("n_rejected"),
             F.count_if(is_landed & F.isnull("income")).alias("n_unlabelled"),
         )
-        append_tables(landing_tables(parsed, census.TABLE), output_dir, batch_no)
+        tables = {"features": landed_features(parsed, census.TABLE), **labels_and_quarantine(parsed)}
+        append_tables(tables, output_dir, batch_no)
         add_to_current(tally, batch_no, output_dir, ["batch_id"])
 
     lines = read_stream(spark, lines_path, census.SOURCE_LINES_DDL, pace)

@@ -4,6 +4,10 @@ import re
 
 import pytest
 
+from tabwright import census
+from tabwright.operators.drift import category_distance
+from tabwright.operators.reshape import value_counts
+from tabwright.operators.running import running_totals
 from tabwright.queries import cleaning, evaluation, features, ingestion, quality
 from tests.support import executed_plan, settings
 
@@ -52,3 +56,32 @@ def test_duplicates_collapse_before_the_shuffle(plan_of):
 def test_final_predictions_reuse_the_partitioning_of_the_label_join(plan_of):
     assert plan_of(evaluation.pair_predictions).count("Exchange hashpartitioning") == 2
     assert plan_of(evaluation.compare_with_global).count("Exchange hashpartitioning") == 3
+
+
+def shuffled_columns(plan):
+    """For each shuffle in an executed plan, the line that describes what feeds it."""
+    lines = plan.splitlines()
+    return [below for line, below in zip(lines, lines[1:]) if re.search(r"\bExchange \w+partition", line, re.IGNORECASE)]
+
+
+def test_cleaning_shuffles_the_wide_records_once(plan_of):
+    feeds = shuffled_columns(plan_of(cleaning.clean_records))
+
+    assert len(feeds) == 4 and sum("native_country" in feed for feed in feeds) == 1
+
+
+def test_running_totals_shuffle_many_rows_once_and_few_rows_never(spark):
+    rows = spark.range(1000).selectExpr("id % 3 as key", "id", "1 as n", "'wide' as payload")
+
+    assert "Exchange" not in executed_plan(running_totals(rows, ["key"], ["id"], ["n"]))
+    with settings(spark, {"spark.tabwright.hotKeyRows": "10"}):
+        feeds = shuffled_columns(executed_plan(running_totals(rows, ["key"], ["id"], ["n"])))
+    assert sum("payload" in feed for feed in feeds) == 1
+
+
+def test_group_totals_need_no_sort(spark, small_data, plan_of):
+    records = spark.read.parquet(f"{small_data}/census_features.parquet")
+    counts = value_counts(records, census.TABLE.text, ["batch_id"]), value_counts(records, census.TABLE.text)
+    plans = [executed_plan(category_distance(*counts, "batch_id")), plan_of(evaluation.confusion_matrix)]
+
+    assert not any("Window" in plan or "Sort" in plan for plan in [*plans, plan_of(cleaning.split_share)])

@@ -52,8 +52,8 @@ def test_ingest_accounts_for_every_line(run, tmp_path):
     assert run("ingest", "@source_lines", tmp_path) == 0
 
     features, labels, quarantine = (table(tmp_path, name) for name in ("features", "labels", "quarantine"))
-    assert list(features.columns) == ["row_id", "batch_id", *census.TABLE.names]
-    assert list(features.row_id) == list(labels.row_id)
+    assert list(features.columns) == ["row_id", "line_id", "batch_id", *census.TABLE.names]
+    assert list(features.row_id) == list(features.line_id) == list(labels.row_id) == list(labels.line_id)
     assert sorted([*features.row_id, *quarantine.line_id]) == list(lines)
     assert list(quarantine.rejected_line) == [lines[line_id] for line_id in quarantine.line_id]
 
