@@ -5,4 +5,4 @@
 and ``queries`` answers ready-made questions about a folder of census tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -42,7 +42,8 @@ MODELS = (GLOBAL, *SPECIALISTS)
 # A ridge margin is no log-odds, so these models report the margin itself as their score.
 MARGIN_MODELS = tuple(model.name for model in MODELS if model.kind == "ridge")
 
-# Which model answers which case, first match first. Age and hours are in standard deviations from their mean.
+# Which model is meant for which case, first match first; it gets the case if it proves no worse than the global one.
+# Age and hours are in standard deviations from their mean.
 ROUTES = (
     Route("capital_activity", CAPITAL_LOGIT.name, "capital_gain > 0 or capital_loss > 0"),
     Route("extreme_age_or_hours", TIME_LINEAR.name, "abs(age) > 3 or abs(hours_per_week) > 3"),

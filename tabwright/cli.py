@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabwright import census
 from tabwright.errors import InputError
+from tabwright.functions.labels import INCOME
 from tabwright.models.selection import SEARCH_DEPTHS, SEARCH_STEP_SIZES, search_grid
 from tabwright.operators.gating import MIN_F1
 from tabwright.operators.splitting import SEED, TEST_SHARE
@@ -57,6 +58,14 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--json-files": {"action": "store_true", "help": "the reports are metrics.json files, not a table"},
     "--zero-undefined-logs": {"action": "store_true", "help": "encode amounts without a logarithm as 0, not null"},
     "--classes": {"nargs": "+", "help": "labels to accept; by default every label is a class"},
+    "--class-names": {"dest": "classes", "nargs": 2, "default": INCOME, "help": "the negative and the positive class"},
+    "--learn-classes": {
+        "dest": "classes",
+        "action": "store_const",
+        "const": None,
+        "default": INCOME,
+        "help": "take the two classes from the data; the greater is the positive one",
+    },
     "--write-labelled": {"action": "store_true", "help": "also write features and labels as one table"},
     "--only": {"nargs": "+", "help": "models to refit; the others stay as they are"},
     "--names": {"nargs": "+", "help": "models that must be there and are evaluated; by default all saved ones"},
@@ -138,21 +147,22 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **_OPTIONS.get(argument, {}))
 
     split, boosting = "--test-share --seed", "--n-trees --max-depth --step-size"
-    add("run", _run_workflow, f"lines_path work_dir --text-files {split} {boosting} --min-f1 --until --strict")
+    classes = "--class-names --learn-classes"
+    add("run", _run_workflow, f"lines_path work_dir --text-files {classes} {split} {boosting} --min-f1 --until --strict")
     add("ingest", ingest, "lines_path output_dir --text-files")
     add("ingest-unkeyed", ingest_unkeyed_tables, "features_path labels_path output_dir")
     add("validate", validate, "features_path labels_path report_path")
     add("quarantine", quarantine_invalid_rows, "features_path output_dir")
     add("clean", clean, f"features_path labels_path output_dir backup_dir {split} --classes --write-labelled")
-    add("features", encode, "input_path output_dir --zero-undefined-logs --write-labelled")
+    add("features", encode, f"input_path output_dir {classes} --zero-undefined-logs --write-labelled")
     add("train", train, "input_path model_dir --only")
     add("evaluate", evaluate, "test_path models_path output_dir --names")
     add("gate", gate, "reports_path output_dir --min-f1 --json-files --strict")
     add("tune", _run_tuning, "input_path model_dir --depths --step-sizes --n-trees", tune)
     add("check-drift", check_drift, "input_path output_dir --max-distance --strict")
     add("check-models", check_models, "test_path models_path output_dir --min-variance --max-variance --strict")
-    add("route", route_table, "rows_path models_path output_dir")
-    add("train-scorer", train_scorer, "input_path scorer_dir")
+    add("route", route_table, "rows_path evidence_path models_path output_dir")
+    add("train-scorer", train_scorer, f"input_path scorer_dir {classes}")
     add("score", score_table, "records_path scorer_dir output_dir")
     add("evaluate-log", evaluate_log, "log_path labels_path output_dir --min-f1 --strict")
     add("merge-feed", merge_feed, "features_path labels_path feed_path store_dir")

@@ -1,12 +1,14 @@
-"""The two income classes and the clean-up of their raw spellings."""
+"""Labels: their wrappers, the clean-up of their raw spellings, and the two classes that they name."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tabwright.functions.values import as_column
+from tabwright.specs import Classes
 
-NEGATIVE = "<=50K"
-POSITIVE = ">50K"
+# The classes of the census, which hold wherever no others are given or learned.
+INCOME = Classes(negative="<=50K", positive=">50K")
 
 # Every character with the Unicode White_Space property.
 _SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -17,7 +19,7 @@ def clean_label(raw: Column | str) -> Column:
     """Remove every dot, then the white space around what is left. Case and inner spaces stay."""
     raw = as_column(raw)
     trimmed = F.btrim(F.replace(raw, F.lit("."), F.lit("")), F.lit(WHITE_SPACE))
-    return F.when(raw.isin(NEGATIVE, POSITIVE), raw).otherwise(trimmed)
+    return F.when(raw.isin(*INCOME), raw).otherwise(trimmed)
 
 
 def unwrap_label(wrapped: Column | str) -> Column:
@@ -25,13 +27,22 @@ def unwrap_label(wrapped: Column | str) -> Column:
     return F.get(wrapped, 0)
 
 
-def is_positive(label: Column | str) -> Column:
+def label_text(label: Column, dtype: DataType) -> Column:
+    """A raw label of any type as text. Of an array or a struct, the first element or field is the label."""
+    if isinstance(dtype, ArrayType):
+        return label_text(unwrap_label(label), dtype.elementType)
+    if isinstance(dtype, StructType):
+        return label_text(label[dtype[0].name], dtype[0].dataType)
+    return label.cast("string")
+
+
+def is_positive(label: Column | str, classes: Classes = INCOME) -> Column:
     """True for the positive class, false for the negative class and null for any other text."""
     label = as_column(label)
-    return F.when(label == POSITIVE, True).when(label == NEGATIVE, False)
+    return F.when(label == classes.positive, True).when(label == classes.negative, False)
 
 
-def class_name(positive: Column | str) -> Column:
+def class_name(positive: Column | str, classes: Classes = INCOME) -> Column:
     """The inverse of :func:`is_positive`."""
     positive = as_column(positive)
-    return F.when(positive, POSITIVE).when(~positive, NEGATIVE)
+    return F.when(positive, classes.positive).when(~positive, classes.negative)

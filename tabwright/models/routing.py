@@ -1,26 +1,57 @@
 """Answering each row with the model that is meant for its case."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.labels import INCOME
 from tabwright.functions.values import all_finite, known_number
 from tabwright.models.scoring import margins, with_decision
 from tabwright.models.terms import Model
-from tabwright.specs import Route
+from tabwright.specs import Classes, Route
 
 NO_ROUTE = "no_usable_model"
 
 
+def proven_routes(examples: DataFrame, models: Sequence[Model], routes: Sequence[Route], default: str) -> list[Route]:
+    """Put the routes to the test on labelled rows with finite features and the boolean ``actual``.
+
+    A case stays with its specialist only if it has examples, and the specialist gets at least as many of them right
+    as the ``default`` model, which otherwise takes it over. The routes after the default's own catch the rows that
+    it cannot score, and are put in order of accuracy.
+    """
+    positions = {model.name: position for position, model in enumerate(models)}
+    routes = [own for own in routes if own.model_name in positions]
+    first_default = next((no for no, own in enumerate(routes) if own.model_name == default), None)
+    if first_default is None:
+        return routes
+
+    def accuracy(name: str, condition: str) -> str:
+        return f"avg(int((_margins[{positions[name]}] > 0) = actual)) filter (where {condition})"
+
+    figures = (f"array({accuracy(own.model_name, own.condition)}, {accuracy(default, own.condition)})" for own in routes)
+    judged = list(zip(routes, examples.withColumn("_margins", margins(models)).selectExpr(*figures).first(), strict=True))
+    cases = [
+        own if share is not None and share >= usual else replace(own, model_name=default)
+        for own, (share, usual) in judged[: first_default + 1]
+    ]
+    return cases + [own for own, _ in sorted(judged[first_default + 1 :], key=lambda pair: -(pair[1][0] or 0))]
+
+
 def route(
-    rows: DataFrame, models: Sequence[Model], routes: Sequence[Route], margin_models: Collection[str] = ()
+    rows: DataFrame,
+    models: Sequence[Model],
+    routes: Sequence[Route],
+    margin_models: Collection[str] = (),
+    classes: Classes = INCOME,
 ) -> DataFrame:
     """Add ``reason``, ``model_name``, ``margin``, ``score`` and ``predicted`` from the first route that fits.
 
     A route fits if its condition holds, its model is among ``models`` and that model's own features are
     finite in the row. To a condition, NaN is null. A row that no route fits is kept, without a prediction.
+    ``score_kind`` says whether a row's score is a ``probability`` or a ``margin``.
     """
     positions = {model.name: position for position, model in enumerate(models)}
     choice = F.expr(f"named_struct('reason', '{NO_ROUTE}', 'model_name', string(null), 'margin', double(null))")
@@ -33,4 +64,6 @@ def route(
     # Spark orders NaN above every number, so left as it is it would meet conditions such as ``amount > 0``.
     numbers = {name: F.expr(known_number(name)) for name, dtype in rows.dtypes if dtype == "double"}
     prepared = rows.withColumns({"_row": F.struct(*rows.columns), "_margins": margins(models)}).withColumns(numbers)
-    return with_decision(prepared.withColumn("_choice", choice).select("_row.*", "_choice.*"), margin_models)
+    chosen = prepared.withColumn("_choice", choice).select("_row.*", "_choice.*")
+    kind = F.when(F.col("model_name").isin(list(margin_models)), "margin").when(F.isnotnull("model_name"), "probability")
+    return with_decision(chosen, margin_models, classes).withColumn("score_kind", kind)

@@ -12,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.labels import class_name
+from tabwright.functions.labels import INCOME, class_name
 from tabwright.functions.values import name_at, sigmoid
 from tabwright.models.terms import Condition, Model, Term
 from tabwright.session import ship_library
+from tabwright.specs import Classes
 
 
 class FeatureBatch:
@@ -79,13 +80,15 @@ def margins(models: Sequence[Model]) -> Column:
     return evaluate(F.lit(True), *features)
 
 
-def predict(rows: DataFrame, model: Model) -> DataFrame:
+def predict(rows: DataFrame, model: Model, classes: Classes = INCOME) -> DataFrame:
     """Add one model's ``margin``, its probability ``score`` and the ``predicted`` class."""
     scored = rows.withColumn("margin", margins([model])[0])
-    return scored.withColumns({"score": sigmoid("margin"), "predicted": class_name(F.col("margin") > 0)})
+    return scored.withColumns({"score": sigmoid("margin"), "predicted": class_name(F.col("margin") > 0, classes)})
 
 
-def predict_each(rows: DataFrame, models: Sequence[Model], margin_models: Collection[str] = ()) -> DataFrame:
+def predict_each(
+    rows: DataFrame, models: Sequence[Model], margin_models: Collection[str] = (), classes: Classes = INCOME
+) -> DataFrame:
     """One row per input row and model, with ``model_name``, ``margin``, ``score`` and ``predicted``.
 
     The score is a probability, except for the ``margin_models``, whose score is the margin itself.
@@ -93,11 +96,11 @@ def predict_each(rows: DataFrame, models: Sequence[Model], margin_models: Collec
     # The optimizer guards a plain explode with a filter that would score every row a second time.
     scored = rows.select("*", F.posexplode_outer(margins(models)).alias("_model_no", "margin"))
     named = scored.withColumn("model_name", name_at([model.name for model in models], "_model_no"))
-    return with_decision(named if models else named.limit(0), margin_models).drop("_model_no")
+    return with_decision(named if models else named.limit(0), margin_models, classes).drop("_model_no")
 
 
-def with_decision(rows: DataFrame, margin_models: Collection[str]) -> DataFrame:
+def with_decision(rows: DataFrame, margin_models: Collection[str], classes: Classes = INCOME) -> DataFrame:
     """Add ``score`` and ``predicted`` to rows that have a ``model_name`` and a ``margin``."""
     margin = F.col("margin")
     score = F.when(F.col("model_name").isin(list(margin_models)), margin).otherwise(sigmoid(margin))
-    return rows.withColumns({"score": score, "predicted": class_name(margin > 0)})
+    return rows.withColumns({"score": score, "predicted": class_name(margin > 0, classes)})

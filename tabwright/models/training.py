@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
-from tabwright.functions.labels import POSITIVE
+from tabwright.functions.labels import INCOME
 from tabwright.functions.values import all_finite
 from tabwright.models.boosting import boosting_input, fit_boosted_trees
 from tabwright.models.linear import fit_logistic, fit_ridge
 from tabwright.models.terms import Model
 from tabwright.session import concurrently
-from tabwright.specs import ModelSpec
+from tabwright.specs import Classes, ModelSpec
 
 
-def usable_examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def usable_examples(rows: DataFrame, features: Sequence[str], classes: Classes = INCOME) -> DataFrame:
     """The rows whose features are all finite, with ``actual``: whether their income is the positive class."""
-    return rows.where(all_finite(*features)).withColumn("actual", F.col("income").eqNullSafe(POSITIVE))
+    return rows.where(all_finite(*features)).withColumn("actual", F.col("income").eqNullSafe(classes.positive))
 
 
 def require_both_classes(examples: DataFrame, min_rows: int = 1) -> int:

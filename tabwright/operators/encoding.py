@@ -1,5 +1,6 @@
 """Applying what was learned from the train rows: filling gaps and turning features into numbers."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, partial, reduce
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
-from tabwright.functions.labels import POSITIVE
+from tabwright.functions.labels import INCOME
 from tabwright.functions.values import count_true, known_number, quoted
 from tabwright.operators.fitting import CategoryStatistics, category_modes, numeric_state
 from tabwright.operators.joins import broadcast_limit, fits_broadcast, hot_key_hashes
@@ -18,7 +19,9 @@ from tabwright.operators.reshape import value_counts
 from tabwright.session import checkpoint, concurrently, small_table
 from tabwright.sources.locations import Location, locate
 from tabwright.sources.tables import read_table, write_tables
-from tabwright.specs import EncodingSpec
+from tabwright.specs import Classes, EncodingSpec
+
+log = logging.getLogger(__name__)
 
 UNKNOWN_CODE = -1.0
 
@@ -49,19 +52,20 @@ class FeatureEncoder:
     means: dict[str, float]
     scales: dict[str, float]
     modes: dict[str, str]
-    positive_rate: float
+    positive_rate: float | None
     category_codes: DataFrame
     target_encoding: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, encoding: EncodingSpec) -> "FeatureEncoder":
+    def fit(cls, train: DataFrame, encoding: EncodingSpec, classes: Classes = INCOME) -> "FeatureEncoder":
         """Learn from rows with the features and a clean ``income``. Every feature is read once."""
-        numbers, categories, rate = concurrently(
+        numbers, categories = concurrently(
             train.sparkSession,
             numeric_state(train, encoding).collect,
-            lambda: CategoryStatistics.of(train, encoding.text),
-            train.agg(F.avg(F.col("income").eqNullSafe(POSITIVE).cast("int"))).first,
+            lambda: CategoryStatistics.of(train, encoding.text, classes),
         )
+        if categories.positive_rate == 0:
+            log.warning("No train row has the positive class %r. Name the classes or have them learned.", classes[1])
         means = {row.feature: row.mean_value for row in numbers}
         empty = [name for name, fill in (means | categories.modes).items() if fill is None]
         if empty:
@@ -71,7 +75,7 @@ class FeatureEncoder:
             means=means,
             scales={row.feature: row.scale_value for row in numbers if row.feature in encoding.scaled},
             modes=categories.modes,
-            positive_rate=rate[0],
+            positive_rate=categories.positive_rate,
             category_codes=categories.ordinal_codes(encoding.ordinal),
             target_encoding=categories.target_encoding(encoding.target_encoded),
         )

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
-from tabwright.functions.labels import POSITIVE
+from tabwright.functions.labels import INCOME
 from tabwright.functions.values import known_number
 from tabwright.operators.joins import attach_summary
 from tabwright.operators.reshape import for_every_feature, value_counts
 from tabwright.operators.running import number_rows
 from tabwright.operators.splitting import assign_folds
-from tabwright.session import checkpoint
-from tabwright.specs import EncodingSpec
+from tabwright.session import checkpoint, concurrently
+from tabwright.specs import Classes, EncodingSpec
 
 
 def numeric_state(train: DataFrame, encoding: EncodingSpec) -> DataFrame:
@@ -68,25 +68,28 @@ class CategoryStatistics:
     """The modes of some text features, and their categories' counts once the gaps are filled with those modes.
 
     ``counts`` has ``feature``, ``category``, ``n_rows`` and ``n_positive``. Write-in answers make it grow with
-    the data, so it stays a distributed table.
+    the data, so it stays a distributed table. ``positive_rate`` is that of all rows, if there is a feature.
     """
 
     modes: dict[str, str | None]
     counts: DataFrame
+    positive_rate: float | None
 
     @classmethod
-    def of(cls, train: DataFrame, features: Sequence[str]) -> "CategoryStatistics":
+    def of(cls, train: DataFrame, features: Sequence[str], classes: Classes = INCOME) -> "CategoryStatistics":
         """Gather the statistics in one scan; the gaps are filled in the counts rather than in the rows."""
-        flagged = train.select(*features, (F.col("income") == POSITIVE).alias("_positive"))
+        flagged = train.select(*features, (F.col("income") == classes.positive).alias("_positive"))
         measures = [F.count("*").alias("n"), F.count_if("_positive").alias("n_positive")]
         raw = checkpoint(value_counts(flagged, features, measures=measures))
-        modes = {row.feature: row.mode_value for row in category_modes(raw, features).collect()}
+        rate = raw.select(F.try_divide(F.sum("n_positive"), F.sum("n")))
+        commonest, (positive_rate,) = concurrently(train.sparkSession, category_modes(raw, features).collect, rate.first)
+        modes = {row.feature: row.mode_value for row in commonest}
         by_feature = F.create_map(*(F.lit(text) for pair in modes.items() for text in pair))
         mode = by_feature.cast("map<string, string>")[F.col("feature")]
         filled = raw.groupBy("feature", F.coalesce("value", mode).alias("category")).agg(
             F.sum("n").alias("n_rows"), F.sum("n_positive").alias("n_positive")
         )
-        return cls(modes, filled.where("category is not null"))
+        return cls(modes, filled.where("category is not null"), positive_rate)
 
     def ordinal_codes(self, features: Sequence[str]) -> DataFrame:
         """Each category's ``code``: its position, from 0, in code point order."""
@@ -107,7 +110,7 @@ class CategoryStatistics:
         return self.counts.where(F.col("feature").isin(list(features)))
 
 
-def out_of_fold_rates(train: DataFrame, feature: str, n_folds: int = 5) -> DataFrame:
+def out_of_fold_rates(train: DataFrame, feature: str, n_folds: int = 5, classes: Classes = INCOME) -> DataFrame:
     """Target-encode each train row from the other folds only, so that its own label cannot leak into its value.
 
     Returns ``row_id``, ``fold``, the filled ``category`` and ``encoded_value``.
@@ -115,7 +118,7 @@ def out_of_fold_rates(train: DataFrame, feature: str, n_folds: int = 5) -> DataF
     mode = category_modes(value_counts(train, [feature]), [feature]).first().mode_value
     if mode is None:
         raise InputError(f"The train rows have no value for {feature}.")
-    category, actual = F.coalesce(feature, F.lit(mode)), F.col("income").eqNullSafe(POSITIVE)
+    category, actual = F.coalesce(feature, F.lit(mode)), F.col("income").eqNullSafe(classes.positive)
     rows = assign_folds(train.select("row_id", category.alias("category"), actual.alias("actual")), "actual", n_folds)
     counts = rows.groupBy("category", "fold").agg(F.count("*").alias("n"), F.count_if("actual").alias("high"))
     cells = checkpoint(counts)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.errors import InputError
 from tabwright.functions.labels import clean_label, is_positive
 from tabwright.operators.running import number_rows
+from tabwright.specs import Classes
 
 
 def attach_labels(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -22,6 +24,14 @@ def known_classes(labels: DataFrame) -> DataFrame:
     return clean_labels(labels).select("row_id", is_positive("income").alias("actual")).where("actual is not null")
 
 
+def learn_classes(train: DataFrame) -> Classes:
+    """The two non-null labels of the train rows. The greater by code point is the positive class."""
+    labels = [label for (label,) in train.select("income").dropna().distinct().orderBy("income").limit(3).collect()]
+    if len(labels) != 2:
+        raise InputError(f"The train rows must have exactly two labels, but their first ones are {labels}.")
+    return Classes(*labels)
+
+
 def misaligned_rows(features: DataFrame, labels: DataFrame) -> DataFrame:
     """The ids that have a record but no label row, a label row but no record, or a null label."""
     records, label_rows = features.withColumn("_record", F.lit(True)), labels.withColumn("_label", F.lit(True))

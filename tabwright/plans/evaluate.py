@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from tabwright import census
 from tabwright.errors import MissingInputError
 from tabwright.models.scoring import predict_each
-from tabwright.models.terms import file_name, read_models, usable_models
+from tabwright.models.terms import Model, file_name, read_models, usable_models
 from tabwright.models.training import usable_examples
 from tabwright.operators.classification import binary_metrics, class_metrics, confusion_counts, report_entries
 from tabwright.operators.gating import MIN_F1
 from tabwright.operators.prediction_log import RUN_AND_MODEL, decided_pairs
 from tabwright.operators.ranking import F1_DECIMALS, exact_auc
-from tabwright.session import checkpoint, collect_bounded, concurrently
-from tabwright.sources.locations import new_version
-from tabwright.sources.metric_reports import CLASS_FIGURES
+from tabwright.session import checkpoint, concurrently, small_table
+from tabwright.sources.class_names import read_classes
+from tabwright.sources.locations import Location, new_version
+from tabwright.sources.metric_files import ClassReport, write_metric_files
 from tabwright.sources.tables import read_labels, read_split_rows, read_table, write_table
+from tabwright.specs import Classes
 
 COMBINED_FILE = "metrics.json"
-
-# The metrics files list every label. Far more labels than this means that the column holds no classes.
-_MAX_REPORT_ENTRIES = 200_000
+NO_ROWS = "has no test rows to score"
 
 
 def evaluate(
@@ -37,50 +37,60 @@ def evaluate(
 
     Writes ``metrics_<model>.json`` per model, the combined ``metrics.json``, the tables ``confusion`` and
     ``class_metrics``, and ``left_out.json`` with the models that could not be scored and why. With ``names``,
-    just those models are evaluated and each must exist, so that a lost model cannot slip past the gate.
+    just those models are evaluated and all are required: each must exist, and one that cannot be scored gets an
+    entry with a null macro F1 and the reason, which fails the gate.
     """
     saved = read_models(spark, models_path, names)
     if absent := set(names or ()) - {model.name for model in saved}:
         raise MissingInputError(f"Input not found: {models_path} holds no model named {', '.join(sorted(absent))}.")
-    rows = read_split_rows(spark, test_path, only="test")
+    rows, classes = read_split_rows(spark, test_path, only="test"), read_classes(spark, models_path)
     available = [name for name in features if name in rows.columns]
     models, left_out = usable_models(saved, available)
-    scored = predict_each(usable_examples(rows, available), models)
-    pairs = scored.selectExpr("model_name", "income as truth", "predicted", "actual", "margin as score")
-    # A model gives few distinct margins for many rows, so the pairs are counted as they are scored and never stored.
-    tally = checkpoint(pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n")))
+    tally = tally_answers(usable_examples(rows, available, classes), models, classes)
 
     with new_version(spark, output_dir) as version:
-        confusion, areas = concurrently(
-            spark,
-            lambda: write_table(confusion_counts(tally, ["model_name"], weight="n"), version / "confusion"),
-            lambda: exact_auc(tally, ["model_name"], weight="n").select("model_name", "roc_auc"),
-        )
-        classes = class_metrics(confusion, ["model_name"])
-        overall = classes.groupBy("model_name").agg(
-            F.expr("sum(n_correct) / sum(support) as accuracy"), F.avg("class_f1").alias("f1_macro")
-        )
-        # One row per loaded model, so both sides are as bounded as the models are.
-        figures = classes.join(F.broadcast(overall), "model_name").join(F.broadcast(areas), "model_name")
-        metrics = write_table(figures.drop("n_correct"), version / "class_metrics")
-        documents = _metric_documents(metrics)
-        for name, document in documents.items():
-            (version / f"metrics_{file_name(name)}.json").write_json(document)
-        (version / COMBINED_FILE).write_json(documents)
+        metrics, documents = write_metric_tables(tally, version)
+        left_out |= {model.name: NO_ROWS for model in models if model.name not in documents}
+        documents |= {name: unscored(name, left_out[name]) for name in names or () if name in left_out}
+        files = {f"metrics_{file_name(name)}.json": document for name, document in documents.items()}
+        write_metric_files(version, files | {COMBINED_FILE: documents}, report_entries(metrics, ["model_name"]))
         (version / "left_out.json").write_json(left_out)
     return metrics
 
 
-def _metric_documents(metrics: DataFrame) -> dict[str, dict]:
-    """Nest the long metrics table into the layout of the metrics files."""
-    overall = ["model_name", "accuracy", "f1_macro", "roc_auc"]
-    entries = collect_bounded(report_entries(metrics, overall), _MAX_REPORT_ENTRIES, "pairs of model and label")
-    documents = {}
-    for entry in sorted(entries, key=lambda entry: (entry.model_name, entry.is_average, entry.entry_name)):
-        blank = {name: entry[name] for name in overall} | {"classification_report": {"accuracy": entry.accuracy}}
-        report = documents.setdefault(entry.model_name, blank)["classification_report"]
-        report[entry.entry_name] = {key: entry[column] for column, key in CLASS_FIGURES.items()}
-    return documents
+def tally_answers(examples: DataFrame, models: Sequence[Model], classes: Classes) -> DataFrame:
+    """How many examples (``n``) each model gives each margin (``score``), by ``truth``.
+
+    A model gives few distinct margins for many rows, so the pairs are counted as they are scored and never stored.
+    """
+    scored = predict_each(examples, models, classes=classes)
+    pairs = scored.selectExpr("model_name", "income as truth", "predicted", "actual", "margin as score")
+    return checkpoint(pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n")))
+
+
+def write_metric_tables(tally: DataFrame, folder: Location) -> tuple[DataFrame, dict[str, dict]]:
+    """Write ``confusion`` and ``class_metrics``. Returns the latter, and each model's entry for a metrics file."""
+    confusion, areas = concurrently(
+        folder.spark,
+        lambda: write_table(confusion_counts(tally, ["model_name"], weight="n"), folder / "confusion"),
+        lambda: exact_auc(tally, ["model_name"], weight="n").select("model_name", "roc_auc"),
+    )
+    classes = class_metrics(confusion, ["model_name"])
+    overall = classes.groupBy("model_name").agg(
+        F.expr("sum(n_correct) / sum(support) as accuracy"), F.avg("class_f1").alias("f1_macro")
+    )
+    # One row per loaded model, so these figures are as bounded as the models are.
+    figures = overall.join(areas, "model_name")
+    models = sorted(figures.collect())
+    per_model = F.broadcast(small_table(folder.spark, models, figures.schema.toDDL()))
+    metrics = write_table(classes.join(per_model, "model_name").drop("n_correct"), folder / "class_metrics")
+    reports = {row.model_name: {"classification_report": ClassReport(row.model_name, row.accuracy)} for row in models}
+    return metrics, {row.model_name: row.asDict() | reports[row.model_name] for row in models}
+
+
+def unscored(model_name: str, defect: str) -> dict:
+    """The entry of a required model that has no figures."""
+    return {"model_name": model_name, "f1_macro": None, "reason": f"The model {defect}."}
 
 
 def evaluate_log(

@@ -1,16 +1,28 @@
 """Stage 4: fit the encoder on the train rows and apply it to all rows."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright import census
+from tabwright.functions.labels import INCOME
 from tabwright.operators.encoding import FeatureEncoder, fill_undefined_logs
+from tabwright.operators.labelling import learn_classes
 from tabwright.session import concurrently
+from tabwright.sources.class_names import save_classes
 from tabwright.sources.locations import new_version
-from tabwright.sources.tables import LABELLED, SPLITS, read_split_rows, require_columns, write_splits, write_table
-from tabwright.specs import EncodingSpec
+from tabwright.sources.tables import (
+    LABELLED,
+    SPLITS,
+    read_raw_split_rows,
+    read_split_rows,
+    require_columns,
+    write_splits,
+    write_table,
+)
+from tabwright.specs import Classes, EncodingSpec
 
 
 def encode(
@@ -20,17 +32,28 @@ def encode(
     zero_undefined_logs: bool = False,
     write_labelled: bool = False,
     encoding: EncodingSpec = census.ENCODING,
+    classes: Sequence[str] | None = INCOME,
+    label_column: str | None = None,
 ) -> DataFrame:
     """Write the fitted ``encoder`` and the four processed split tables; return all rows with their ``split``.
 
     Rows of any split but train and test go to ``other_features``. With ``zero_undefined_logs``, amounts too
     negative for a logarithm become 0 instead of null, so that training and evaluation skip no row.
     ``write_labelled`` adds a table with features, label and split together, which saves those stages a shuffle.
+
+    ``classes`` names the negative and the positive class; with None they are learned from the train rows. They are
+    saved for the later stages. With ``label_column``, the input is one table with a raw label under that name.
     """
-    records = read_split_rows(spark, input_path)
+    if label_column is None:
+        records = read_split_rows(spark, input_path)
+    else:
+        records = read_raw_split_rows(spark, input_path, label_column)
     require_columns(records, encoding.features, f"The table {input_path}")
+    train = records.where("split = 'train'")
+    classes = learn_classes(train) if classes is None else Classes(*classes)
     with new_version(spark, output_dir) as version:
-        encoder = FeatureEncoder.fit(records.where("split = 'train'"), encoding).save(version / "encoder")
+        encoder = FeatureEncoder.fit(train, encoding, classes).save(version / "encoder")
+        save_classes(version, classes)
         encoded = encoder.transform(records, ["row_id", "split", "income"])
         if zero_undefined_logs:
             encoded = fill_undefined_logs(encoded, encoding)

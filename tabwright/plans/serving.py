@@ -5,15 +5,20 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import census
+from tabwright.functions.labels import INCOME
 from tabwright.functions.values import markers_to_null
-from tabwright.models.routing import route
+from tabwright.models.routing import proven_routes, route
 from tabwright.models.scoring import predict
 from tabwright.models.terms import load_models, read_models, save_models
 from tabwright.models.training import fit_models, usable_examples
 from tabwright.operators.encoding import FeatureEncoder, fill_undefined_logs
+from tabwright.operators.labelling import learn_classes
+from tabwright.sources.class_names import read_classes, save_classes
 from tabwright.sources.locations import locate, new_version
 from tabwright.sources.tables import read_split_rows, read_table, write_table
-from tabwright.specs import EncodingSpec, ModelSpec, Route
+from tabwright.specs import Classes, EncodingSpec, ModelSpec, Route
+
+ANSWER = ("reason", "model_name", "score", "score_kind", "predicted")
 
 
 def train_scorer(
@@ -22,13 +27,19 @@ def train_scorer(
     scorer_dir: str,
     spec: ModelSpec = census.GLOBAL,
     encoding: EncodingSpec = census.ENCODING,
+    classes: Sequence[str] | None = INCOME,
 ) -> None:
-    """Fit an encoder and a model on the cleaned train rows; publish them together, so that they always match."""
+    """Fit an encoder and a model on the cleaned train rows; publish them together, so that they always match.
+
+    ``classes`` names the negative and the positive class; with None they are learned from the train rows.
+    """
     train = read_split_rows(spark, input_path, only="train")
+    classes = learn_classes(train) if classes is None else Classes(*classes)
     with new_version(spark, scorer_dir) as version:
-        encoder = FeatureEncoder.fit(train, encoding).save(version / "encoder")
+        encoder = FeatureEncoder.fit(train, encoding, classes).save(version / "encoder")
         encoded = fill_undefined_logs(encoder.transform(train, ["income"]), encoding)
-        save_models(version, [spec], fit_models(usable_examples(encoded, spec.features), [spec]))
+        save_models(version, [spec], fit_models(usable_examples(encoded, spec.features, classes), [spec]))
+        save_classes(version, classes)
 
 
 def score_records(records: DataFrame, scorer_dir: str, keep: Sequence[str]) -> DataFrame:
@@ -38,7 +49,8 @@ def score_records(records: DataFrame, scorer_dir: str, keep: Sequence[str]) -> D
     encoder = FeatureEncoder.load(spark, saved_encoder.path)
     (model,) = read_models(spark, saved_encoder.parent.path)
     encoded = encoder.transform(records.withColumns(markers_to_null(encoder.encoding.text)), keep)
-    return predict(fill_undefined_logs(encoded, encoder.encoding), model).select(*keep, "score", "predicted")
+    classes = read_classes(spark, saved_encoder.parent.path)
+    return predict(fill_undefined_logs(encoded, encoder.encoding), model, classes).select(*keep, "score", "predicted")
 
 
 def score_table(spark: SparkSession, records_path: str, scorer_dir: str, output_dir: str) -> DataFrame:
@@ -48,17 +60,28 @@ def score_table(spark: SparkSession, records_path: str, scorer_dir: str, output_
         return write_table(scores, version / "scores")
 
 
-def route_table(
+def routed_answers(
     spark: SparkSession,
     rows_path: str,
+    evidence_path: str,
     models_path: str,
-    output_dir: str,
     routes: Sequence[Route] = census.ROUTES,
+    default: str = census.GLOBAL.name,
     features: Sequence[str] = census.MODEL_FEATURES,
     margin_models: Collection[str] = census.MARGIN_MODELS,
 ) -> DataFrame:
-    """Answer each encoded row with the saved model that is meant for its case, and write ``answers``."""
+    """Answer each encoded row by the routes that hold up on the labelled train rows in ``evidence_path``."""
     rows = read_table(spark, rows_path, ["row_id", *features])
-    routed = route(rows, load_models(spark, models_path, features), routes, margin_models)
+    models, classes = load_models(spark, models_path, features), read_classes(spark, models_path)
+    evidence = usable_examples(read_split_rows(spark, evidence_path, only="train"), features, classes)
+    return route(rows, models, proven_routes(evidence, models, routes, default), margin_models, classes)
+
+
+def route_table(spark: SparkSession, rows_path: str, evidence_path: str, models_path: str, output_dir: str) -> DataFrame:
+    """Answer each encoded row with the saved model that is best for its case, and write ``answers``.
+
+    A specialist gets its case only if it does no worse than the global model on the evidence's train rows.
+    """
+    answers = routed_answers(spark, rows_path, evidence_path, models_path).select("row_id", *ANSWER)
     with new_version(spark, output_dir) as version:
-        return write_table(routed.select("row_id", "reason", "model_name", "score", "predicted"), version / "answers")
+        return write_table(answers, version / "answers")

@@ -7,11 +7,13 @@ from pyspark.sql import SparkSession
 
 from tabwright import census
 from tabwright.errors import InputError
+from tabwright.functions.labels import INCOME
 from tabwright.models.terms import Model, read_models, read_specs, save_models
 from tabwright.models.training import fit_models, usable_examples
+from tabwright.sources.class_names import read_classes, save_classes
 from tabwright.sources.locations import current_version, new_version
 from tabwright.sources.tables import read_split_rows, require_columns
-from tabwright.specs import ModelSpec
+from tabwright.specs import Classes, ModelSpec
 
 log = logging.getLogger(__name__)
 
@@ -34,17 +36,22 @@ def train(
         raise InputError(f"There is no model named {', '.join(sorted(unknown))}.")
     rows = read_split_rows(spark, input_path, only="train")
     require_columns(rows, features, f"The table {input_path}")
-    models = fit_models(usable_examples(rows, features), [spec for spec in specs if not only or spec.name in only])
+    classes = read_classes(spark, input_path)
+    wanted = [spec for spec in specs if not only or spec.name in only]
+    models = fit_models(usable_examples(rows, features, classes), wanted)
     if only and (version := current_version(spark, model_dir)):
         kept = {name: spec for name, spec in read_specs(version).items() if name not in only}
         models += read_models(spark, version.path, list(kept))
         declared |= kept
-    publish_models(spark, model_dir, [declared[model.name] for model in models], models)
+    publish_models(spark, model_dir, [declared[model.name] for model in models], models, classes)
     return models
 
 
-def publish_models(spark: SparkSession, model_dir: str, specs: Sequence[ModelSpec], models: Sequence[Model]) -> None:
-    """Make these models the current content of a model folder."""
+def publish_models(
+    spark: SparkSession, model_dir: str, specs: Sequence[ModelSpec], models: Sequence[Model], classes: Classes = INCOME
+) -> None:
+    """Make these models and their class names the current content of a model folder."""
     with new_version(spark, model_dir) as version:
         save_models(version, specs, models)
+        save_classes(version, classes)
     log.info("Saved %s in %s.", ", ".join(model.name for model in models), version)

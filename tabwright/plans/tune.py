@@ -13,6 +13,7 @@ from tabwright.models.selection import SEARCH_GRID, search_boosting
 from tabwright.models.training import usable_examples
 from tabwright.plans.train import train
 from tabwright.session import small_table
+from tabwright.sources.class_names import read_classes
 from tabwright.sources.tables import read_split_rows, require_columns
 from tabwright.specs import BoostingSpec, ModelSpec
 
@@ -38,7 +39,7 @@ def tune(
     """
     rows = read_split_rows(spark, input_path)
     require_columns(rows, spec.features, f"The table {input_path}")
-    examples = usable_examples(rows, spec.features)
+    examples = usable_examples(rows, spec.features, read_classes(spark, input_path))
     trials = search_boosting(examples.where("split = 'train'"), spec.features, grid)
     best = trials[0].boosting
     if trials[0].at_tree_limit:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tabwright import __version__, census
 from tabwright.functions import confusion
-from tabwright.functions.labels import NEGATIVE, POSITIVE, is_positive
+from tabwright.functions.labels import INCOME, is_positive
 from tabwright.operators.gating import MIN_F1
 from tabwright.operators.splitting import SEED, TEST_SHARE
 from tabwright.plans.clean import clean
@@ -25,6 +25,7 @@ from tabwright.plans.gate import gate
 from tabwright.plans.ingest import ingest
 from tabwright.plans.train import train
 from tabwright.plans.validate import validate
+from tabwright.sources.class_names import read_classes
 from tabwright.sources.locations import current_version, locate, new_version
 from tabwright.sources.tables import files_signature, read_table
 from tabwright.specs import EncodingSpec, ModelSpec, TableSpec
@@ -36,10 +37,15 @@ STAGE_NAMES = ("ingest", "validate", "clean", "features", "train", "evaluate", "
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything but the data that decides what the stages produce."""
+    """Everything but the data that decides what the stages produce.
+
+    ``classes`` names the negative and the positive class, and records with other labels are set aside. With None,
+    the data must have exactly two labels, and the greater is the positive one.
+    """
 
     text_files: bool = False
     table: TableSpec = census.TABLE
+    classes: Sequence[str] | None = INCOME
     test_share: float = TEST_SHARE
     seed: int = SEED
     encoding: EncodingSpec = census.ENCODING
@@ -68,37 +74,39 @@ def stages_from_lines(lines_path: str, work_dir: str, settings: Settings) -> lis
 
 def stages_from_tables(features_path: str, labels_path: str, work_dir: str, settings: Settings) -> list[Stage]:
     """The six stages that follow once the raw tables have been landed."""
-    folder = {name: f"{work_dir}/{name}" for name in STAGE_NAMES}
-    landed, features = [features_path, labels_path], settings.encoding.features
-    model_names = [model.name for model in settings.models]
+    landed = [features_path, labels_path]
+    cleaning = {
+        "backup_dir": f"{work_dir}/clean_backup",
+        "test_share": settings.test_share,
+        "seed": settings.seed,
+        "classes": settings.classes and tuple(settings.classes),
+        "write_labelled": True,
+        "table": settings.table,
+    }
+    return [
+        Stage("validate", _validate_into_folder, landed, f"{work_dir}/validate", {"table": settings.table}),
+        Stage("clean", clean, landed, f"{work_dir}/clean", cleaning),
+        *stages_from_splits(f"{work_dir}/clean", work_dir, settings),
+    ]
 
-    def stage(name: str, job: Callable[..., Any], inputs: Sequence[str], **arguments: Any) -> Stage:
-        return Stage(name, job, inputs, folder[name], arguments)
 
+def stages_from_splits(path: str, work_dir: str, settings: Settings, label_column: str | None = None) -> list[Stage]:
+    """The four stages that follow once the records have been split, by the clean stage or by their supplier."""
+    encoded, models, metrics = (f"{work_dir}/{name}" for name in ("features", "train", "evaluate"))
+    features, model_names = settings.encoding.features, [model.name for model in settings.models]
+    encoding = {
+        "zero_undefined_logs": True,
+        "write_labelled": True,
+        "encoding": settings.encoding,
+        "classes": settings.classes and tuple(settings.classes),
+        "label_column": label_column,
+    }
+    gating = {"min_f1": settings.min_f1, "json_files": True}
     return [
-        stage("validate", _validate_into_folder, landed, table=settings.table),
-        stage(
-            "clean",
-            clean,
-            landed,
-            backup_dir=f"{work_dir}/clean_backup",
-            test_share=settings.test_share,
-            seed=settings.seed,
-            classes=(NEGATIVE, POSITIVE),
-            write_labelled=True,
-            table=settings.table,
-        ),
-        stage(
-            "features",
-            encode,
-            [folder["clean"]],
-            zero_undefined_logs=True,
-            write_labelled=True,
-            encoding=settings.encoding,
-        ),
-        stage("train", train, [folder["features"]], specs=settings.models, features=features),
-        stage("evaluate", evaluate, [folder["features"], folder["train"]], features=features, names=model_names),
-        stage("gate", gate, [f"{folder['evaluate']}/{COMBINED_FILE}"], min_f1=settings.min_f1, json_files=True),
+        Stage("features", encode, [path], encoded, encoding),
+        Stage("train", train, [encoded], models, {"specs": settings.models, "features": features}),
+        Stage("evaluate", evaluate, [encoded, models], metrics, {"features": features, "names": model_names}),
+        Stage("gate", gate, [f"{metrics}/{COMBINED_FILE}"], f"{work_dir}/gate", gating),
     ]
 
 
@@ -128,18 +136,22 @@ def run_stages(spark: SparkSession, stages: Sequence[Stage]) -> list[str]:
 
 
 def read_verdicts(spark: SparkSession, work_dir: str) -> DataFrame:
-    """From the saved outputs of a finished workflow: each model's test counts, metrics and gate verdict."""
-    counts = read_table(spark, f"{work_dir}/evaluate/confusion")
+    """From the saved outputs of a finished workflow: each model's test counts, metrics and gate verdict.
+
+    A model that could not be scored has failed, and has null figures.
+    """
+    counts, classes = read_table(spark, f"{work_dir}/evaluate/confusion"), read_classes(spark, f"{work_dir}/train")
     cells = (
-        counts.withColumns({"actual": is_positive("truth"), "called": is_positive("predicted")})
+        counts.withColumns({"actual": is_positive("truth", classes), "called": is_positive("predicted", classes)})
         .groupBy("model_name")
         .agg(*(F.expr(f"sum(if({condition}, n_pairs, 0)) as {cell}") for cell, condition in confusion.CELLS.items()))
     )
     details = "details map<string, struct<passed: boolean, metrics: struct<roc_auc: double>>>"
     results = spark.read.json(locate(spark, f"{work_dir}/gate/results").path, schema=details)
-    return cells.join(results.select(F.explode("details").alias("model_name", "verdict")), "model_name").select(
+    verdicts = results.select(F.explode("details").alias("model_name", "verdict"))
+    return verdicts.join(cells, "model_name", "left").select(
         "model_name",
-        F.lit(read_table(spark, f"{work_dir}/clean/train_labels").count()).cast("bigint").alias("n_train"),
+        F.lit(read_table(spark, f"{work_dir}/features/train_labels").count()).cast("bigint").alias("n_train"),
         confusion.n_pairs().alias("n_test"),
         *confusion.CELLS,
         confusion.accuracy(),

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import census
 from tabwright.models.inspection import loss_curve, shuffle_importance, smoke_test
-from tabwright.models.routing import route
 from tabwright.models.scoring import predict_each
 from tabwright.models.terms import Model, load_models, read_models
 from tabwright.plans.evaluate import evaluate
+from tabwright.plans.serving import ANSWER, routed_answers
 from tabwright.queries import _sql as sql
 from tabwright.queries._tables import load, model_examples, path_of
 from tabwright.session import scratch_folder, small_table
@@ -120,9 +120,8 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_to_specialists(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per processed row: from the specialist whose case it is, else from the global model.
 
-    The cases are those of ``census.ROUTES``. A row too incomplete for the global model goes to a specialist that
-    needs none of the missing features.
+    The cases are those of ``census.ROUTES``, and a specialist keeps its case only if the train rows show it to be no
+    worse there. A row too incomplete for the global model goes to the best specialist that can score it.
     """
-    rows, models = load(spark, data_dir, "model_inputs"), _saved_models(spark, data_dir)
-    routed = route(rows, models, census.ROUTES, census.MARGIN_MODELS)
-    return routed.select("row_id", "split", "reason", "model_name", "score", "predicted")
+    rows = path_of(data_dir, "model_inputs")
+    return routed_answers(spark, rows, rows, path_of(data_dir, "model_terms")).select("row_id", "split", *ANSWER)

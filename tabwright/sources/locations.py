@@ -76,7 +76,7 @@ class Location:
     def glob(self, pattern: str) -> list["Location"]:
         """Whatever matches the pattern below this folder; nothing if it is no folder."""
         entries = self._files.globStatus((self / pattern)._path) if self._files.isDirectory(self._path) else []
-        return [Location(self.spark, entry.getPath().toString()) for entry in entries]
+        return [Location(self.spark, entry.getPath().toString()) for entry in entries or []]
 
     def move_to(self, target: "Location") -> None:
         self._files.mkdirs(target._path.getParent())

@@ -4,12 +4,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tabwright.errors import InputError, MissingInputError
-from tabwright.functions.labels import unwrap_label
+from tabwright.functions.labels import clean_label, label_text
+from tabwright.functions.values import quoted
 from tabwright.session import concurrently
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.locations import Location, current_version, locate
@@ -41,10 +41,23 @@ def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``row_id`` and the raw label ``income``, taking it out of its wrapper if it comes in an array."""
+    """Read ``row_id`` and the raw label ``income``, taking it out of its wrapper if it comes in an array or struct."""
     labels = read_table(spark, path, ["row_id", "income"])
-    is_wrapped = isinstance(labels.schema["income"].dataType, ArrayType)
-    return labels.select("row_id", unwrap_label("income").alias("income") if is_wrapped else "income")
+    return labels.select("row_id", _raw_label(labels, "income").alias("income"))
+
+
+def _raw_label(rows: DataFrame, column: str) -> Column:
+    return label_text(F.col(quoted(column)), rows.schema[column].dataType)
+
+
+def read_raw_split_rows(spark: SparkSession, path: str, label_column: str) -> DataFrame:
+    """Read one table with a ``split`` and a raw label of any name and type, which becomes the cleaned ``income``.
+
+    Rows without a label belong to no split, since they can be neither learned from nor judged.
+    """
+    rows = read_table(spark, path, ["row_id", "split", label_column])
+    labelled = rows.withColumn("income", clean_label(_raw_label(rows, label_column)))
+    return labelled.withColumn("split", F.when(F.isnotnull("income"), F.col("split")))
 
 
 def write_table(rows: DataFrame, target: Location) -> DataFrame:

@@ -1,7 +1,14 @@
 """Declarations that describe a dataset to the operators: its rules, its encoding and its models."""
 
 from dataclasses import dataclass, field
-from typing import Literal
+from typing import Literal, NamedTuple
+
+
+class Classes(NamedTuple):
+    """The names of the two classes. Scores are the chance of the positive one."""
+
+    negative: str
+    positive: str
 
 
 @dataclass(frozen=True)

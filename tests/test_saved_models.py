@@ -9,11 +9,12 @@ import pandas as pd
 import pytest
 
 from tabwright import census
-from tabwright.models.routing import NO_ROUTE
+from tabwright.models.routing import NO_ROUTE, proven_routes
 from tabwright.models.terms import Condition, Model, Term, read_models, usable_models
 from tabwright.plans.train import publish_models
 from tabwright.queries import scoring
 from tabwright.specs import ModelSpec
+from tabwright.specs import Route
 from tests.odd_tables import write_folder
 from tests.support import assert_rows, executed_plan, finite_rows
 
@@ -113,6 +114,27 @@ def test_routed_answers_are_those_of_the_chosen_model(spark, odd_data):
         assert answer.predicted == (">50K" if margin > 0 else "<=50K")
         score = margin if answer.model_name == "time_linear" else 1 / (1 + math.exp(-margin))
         assert answer.score == pytest.approx(score)
+        assert answer.score_kind == ("margin" if answer.model_name == "time_linear" else "probability")
+
+
+def test_routing_costs_no_accuracy_and_answers_incomplete_rows(spark, medium_data):
+    rows = pd.read_parquet(f"{medium_data}/model_inputs.parquet").query("split == 'test'")[["row_id", "income"]]
+    alone = scoring.predict_saved_models(spark, medium_data).where("model_name = 'global'").toPandas().merge(rows)
+
+    routed = scoring.route_to_specialists(spark, medium_data).toPandas().merge(rows)
+
+    assert len(alone) < len(routed) == routed.predicted.count()
+    assert (routed.predicted == routed.income).mean() >= (alone.predicted == alone.income).mean() - 0.005
+
+
+def test_a_specialist_keeps_only_the_cases_in_which_it_has_proved_itself(spark):
+    examples = spark.range(10).selectExpr("double(id) as x", "id < 3 as actual")
+    models = [Model("no", (Term(-1.0),)), Model("yes", (Term(1.0),)), Model("low", (Term(3.5), Term(-1.0, "x")))]
+    cases = [Route("small", "yes", "x < 4"), Route("large", "yes", "x > 7"), Route("unseen", "yes", "x > 99")]
+
+    routes = proven_routes(examples, models, [*cases, *(Route("rest", name) for name in ("no", "yes", "low"))], "no")
+
+    assert [own.model_name for own in routes] == ["yes", "no", "no", "no", "low", "yes"]
 
 
 def test_without_models_there_are_no_answers(spark, tmp_path):
@@ -120,4 +142,4 @@ def test_without_models_there_are_no_answers(spark, tmp_path):
 
     assert_rows(scoring.predict_saved_models(spark, data_dir), [])
     assert_rows(scoring.permutation_importance(spark, data_dir), [])
-    assert_rows(scoring.route_to_specialists(spark, data_dir), [(1, "test", NO_ROUTE, None, None, None)])
+    assert_rows(scoring.route_to_specialists(spark, data_dir), [(1, "test", NO_ROUTE, None, None, None, None)])

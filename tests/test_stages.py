@@ -227,7 +227,7 @@ def test_routing_needs_no_labels_and_treats_nan_like_null(spark, run, odd_data,
     # pandas writes NaN as null.
     rows.drop(columns=["split", "income"]).to_parquet(tmp_path / "rows.parquet")
 
-    assert run("route", tmp_path / "rows.parquet", "@model_terms", tmp_path) == 0
+    assert run("route", tmp_path / "rows.parquet", "@model_inputs", "@model_terms", tmp_path) == 0
 
     expected = scoring.route_to_specialists(spark, odd_data).drop("split").collect()
     assert_rows(read_table(spark, f"{tmp_path}/answers"), expected)

@@ -42,6 +42,13 @@ def test_wrapped_labels_are_unwrapped_on_reading(spark, tmp_path):
     assert_rows(read_labels(spark, f"{tmp_path}/labels"), [(1, "a"), (2, None), (3, None)])
 
 
+def test_the_first_field_of_a_struct_is_its_label(spark, tmp_path):
+    rows = [(1, ("a", "remark")), (2, (None, "remark")), (3, None)]
+    spark.createDataFrame(rows, "row_id long, income struct<z: string, a: string>").write.parquet(f"{tmp_path}/labels")
+
+    assert_rows(read_labels(spark, f"{tmp_path}/labels"), [(1, "a"), (2, None), (3, None)])
+
+
 def test_a_part_is_appended_once(spark, tmp_path):
     for part_no in (0, 1, 1):
         append_once(spark.range(part_no, part_no + 1), Location(spark, tmp_path), part_no)

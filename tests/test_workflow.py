@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from tabwright import census
+from tabwright.functions.labels import INCOME
 from tabwright.plans.workflow import STAGE_NAMES, Settings, read_verdicts, run_stages, stages_from_lines
 from tabwright.sources.locations import new_version
 from tabwright.sources.tables import read_table
@@ -47,15 +48,19 @@ def test_only_unfinished_or_outdated_stages_run(spark, small_data, tmp_path):
     assert read_table(spark, f"{work_dir}/ingest/features").count() > n_landed
 
 
-def test_another_dataset_needs_only_its_own_declarations(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("low", "high", "classes"), [("<=50K", ">50K", INCOME), ("no", "yes", None), ("stays", "leaves", ("stays", "leaves"))]
+)
+def test_another_dataset_needs_only_its_own_declarations(spark, tmp_path, low, high, classes):
     table = TableSpec((ColumnSpec("hourly-pay", "double", above=0), ColumnSpec("region", "string", nullable=True)))
     encoding = EncodingSpec(scaled=("hourly-pay",), ordinal=("region",))
     model = ModelSpec("pay", "logistic", tuple(encoding.features))
-    lines = [f"{i / 4},{'north' if i % 3 else '?'},{'>50K.' if i > 140 else '<=50K'}" for i in range(200)]
+    lines = [f"{i / 4},{'north' if i % 3 else '?'},{high + '.' if i > 140 else low}" for i in range(200)]
     (tmp_path / "download.csv").write_text("\n".join(["pay,region,class", *lines, *lines[:20]]))
-    settings = Settings(text_files=True, table=table, encoding=encoding, models=(model,))
+    settings = Settings(text_files=True, table=table, classes=classes, encoding=encoding, models=(model,))
 
     run_stages(spark, stages_from_lines(f"{tmp_path}/download.csv", f"{tmp_path}/work", settings))
 
     (verdict,) = read_verdicts(spark, f"{tmp_path}/work").collect()
     assert (verdict.model_name, verdict.n_train, verdict.n_test, verdict.passed) == ("pay", 160, 40, True)
+    assert verdict.tp + verdict.fn == 12
