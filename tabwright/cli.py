@@ -24,6 +24,9 @@ from tabwright.plans.evaluate import evaluate, evaluate_log
 from tabwright.plans.features import encode
 from tabwright.plans.gate import gate
 from tabwright.plans.ingest import ingest, ingest_unkeyed_tables
+from tabwright.plans.interpret import calibrate, explain_table
+from tabwright.plans.releases import gate_releases
+from tabwright.plans.retrain import retrain_on_feed, train_on_table
 from tabwright.plans.serving import route_table, score_table, train_scorer
 from tabwright.plans.train import train
 from tabwright.plans.tune import tune
@@ -69,6 +72,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--write-labelled": {"action": "store_true", "help": "also write features and labels as one table"},
     "--only": {"nargs": "+", "help": "models to refit; the others stay as they are"},
     "--names": {"nargs": "+", "help": "models that must be there and are evaluated; by default all saved ones"},
+    "--model-name": {"default": census.GLOBAL.name, "help": "model to explain (%(default)s)"},
     "--until": {"choices": STAGE_NAMES, "default": STAGE_NAMES[-1], "help": "last stage to run"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "most files in one batch"},
@@ -148,7 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     split, boosting = "--test-share --seed", "--n-trees --max-depth --step-size"
     classes = "--class-names --learn-classes"
-    add("run", _run_workflow, f"lines_path work_dir --text-files {classes} {split} {boosting} --min-f1 --until --strict")
+    workflow = f"--text-files {classes} {split} {boosting} --min-f1 --until --strict"
+    add("run", _run_workflow, f"lines_path work_dir {workflow}")
     add("ingest", ingest, "lines_path output_dir --text-files")
     add("ingest-unkeyed", ingest_unkeyed_tables, "features_path labels_path output_dir")
     add("validate", validate, "features_path labels_path report_path")
@@ -158,6 +163,11 @@ def build_parser() -> argparse.ArgumentParser:
     add("train", train, "input_path model_dir --only")
     add("evaluate", evaluate, "test_path models_path output_dir --names")
     add("gate", gate, "reports_path output_dir --min-f1 --json-files --strict")
+    add("gate-releases", gate_releases, "test_path releases_path terms_path output_dir --min-f1 --strict")
+    add("retrain", retrain_on_feed, "features_path labels_path feed_path work_dir --n-trees --min-f1 --strict")
+    add("train-table", train_on_table, "table_path label_column work_dir --n-trees --min-f1 --strict")
+    add("explain", explain_table, "input_path models_path output_dir --model-name")
+    add("calibrate", calibrate, "log_path labels_path output_dir")
     add("tune", _run_tuning, "input_path model_dir --depths --step-sizes --n-trees", tune)
     add("check-drift", check_drift, "input_path output_dir --max-distance --strict")
     add("check-models", check_models, "test_path models_path output_dir --min-variance --max-variance --strict")

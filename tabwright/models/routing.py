@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import astuple, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.labels import INCOME
@@ -28,11 +28,12 @@ def proven_routes(examples: DataFrame, models: Sequence[Model], routes: Sequence
     if first_default is None:
         return routes
 
-    def accuracy(name: str, condition: str) -> str:
-        return f"avg(int((_margins[{positions[name]}] > 0) = actual)) filter (where {condition})"
+    def accuracies(own: Route) -> Column:
+        is_right = ((F.col("_margins")[positions[name]] > 0) == F.col("actual") for name in (own.model_name, default))
+        return F.array(*(F.avg(F.when(F.expr(own.condition), right.cast("int"))) for right in is_right))
 
-    figures = (f"array({accuracy(own.model_name, own.condition)}, {accuracy(default, own.condition)})" for own in routes)
-    judged = list(zip(routes, examples.withColumn("_margins", margins(models)).selectExpr(*figures).first(), strict=True))
+    figures = examples.withColumn("_margins", margins(models)).select(*map(accuracies, routes)).first()
+    judged = list(zip(routes, figures, strict=True))
     cases = [
         own if share is not None and share >= usual else replace(own, model_name=default)
         for own, (share, usual) in judged[: first_default + 1]
@@ -65,5 +66,6 @@ def route(
     numbers = {name: F.expr(known_number(name)) for name, dtype in rows.dtypes if dtype == "double"}
     prepared = rows.withColumns({"_row": F.struct(*rows.columns), "_margins": margins(models)}).withColumns(numbers)
     chosen = prepared.withColumn("_choice", choice).select("_row.*", "_choice.*")
-    kind = F.when(F.col("model_name").isin(list(margin_models)), "margin").when(F.isnotnull("model_name"), "probability")
+    answering = F.col("model_name")
+    kind = F.when(answering.isin(list(margin_models)), "margin").when(answering.isNotNull(), "probability")
     return with_decision(chosen, margin_models, classes).withColumn("score_kind", kind)

@@ -35,21 +35,21 @@ class FeatureBatch:
         """The sum of the terms for every row."""
         total = np.zeros(self.n_rows)
         constants = [term for term in terms if term.feature is None]
-        # Which of eight terms apply fits into a byte, and one look-up of their sum replaces eight additions.
-        for start in range(0, len(constants), 8):
-            pattern, sums = np.zeros(self.n_rows, np.uint8), np.zeros(1)
-            for term in constants[start : start + 8]:
-                pattern += pattern
-                pattern += self._applies(term)
-                sums = np.add.outer(sums, (0.0, term.weight)).ravel()
-            total += sums.take(pattern)
         with np.errstate(invalid="ignore", over="ignore"):
+            # Which of eight terms apply fits into a byte, and one look-up of their sum replaces eight additions.
+            for start in range(0, len(constants), 8):
+                pattern, sums = np.zeros(self.n_rows, np.uint8), np.zeros(1)
+                for term in constants[start : start + 8]:
+                    pattern += pattern
+                    pattern += self.applies(term)
+                    sums = np.add.outer(sums, (0.0, term.weight)).ravel()
+                total += sums.take(pattern)
             for term in terms:
                 if term.feature is not None:
-                    total += self._applies(term) * term.weight * self.columns[term.feature]
+                    total += self.applies(term) * term.weight * self.columns[term.feature]
         return total
 
-    def _applies(self, term: Term) -> np.ndarray:
+    def applies(self, term: Term) -> np.ndarray:
         """1 for the rows that meet all conditions of the term, and 0 for the others."""
         return reduce(np.bitwise_and, map(self._holds, term.conditions)) if term.conditions else np.ones(1, np.uint8)
 

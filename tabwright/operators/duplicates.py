@@ -78,7 +78,7 @@ def repeated_groups(features: DataFrame, labels: DataFrame, columns: Sequence[st
 
 
 def dropped_rows(features: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every row that is not among the :func:`first_copies`, the row kept in its place, and the cleaned labels of both."""
+    """Every row but the :func:`first_copies`, the row kept in its place, and the cleaned labels of both."""
     records = stage_table(digested(features, columns).select("row_id", "digest"), "digests")
     groups = records.groupBy("digest").agg(F.min("row_id").alias("kept_row_id"), F.count("*").alias("n_rows"))
     members = lookup(records, groups.where("n_rows > 1"), ["digest"])

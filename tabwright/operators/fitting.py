@@ -81,8 +81,8 @@ class CategoryStatistics:
         flagged = train.select(*features, (F.col("income") == classes.positive).alias("_positive"))
         measures = [F.count("*").alias("n"), F.count_if("_positive").alias("n_positive")]
         raw = checkpoint(value_counts(flagged, features, measures=measures))
-        rate = raw.select(F.try_divide(F.sum("n_positive"), F.sum("n")))
-        commonest, (positive_rate,) = concurrently(train.sparkSession, category_modes(raw, features).collect, rate.first)
+        per_feature, rate = category_modes(raw, features), raw.select(F.try_divide(F.sum("n_positive"), F.sum("n")))
+        commonest, (positive_rate,) = concurrently(train.sparkSession, per_feature.collect, rate.first)
         modes = {row.feature: row.mode_value for row in commonest}
         by_feature = F.create_map(*(F.lit(text) for pair in modes.items() for text in pair))
         mode = by_feature.cast("map<string, string>")[F.col("feature")]

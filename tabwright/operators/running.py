@@ -57,7 +57,8 @@ def _with_slices(rows: DataFrame, position: Column, n_rows: int, n_slices: int)
     """Add each row's slice, found by bisecting bounds. These come from a sample and are saved for all later steps."""
     sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows), seed=0)
     picks = f"transform(sequence(1L, {n_slices - 1}), no -> get(positions, int(no * size(positions) div {n_slices})))"
-    bounds = checkpoint(sample.agg(F.sort_array(F.collect_list(position)).alias("positions")).selectExpr(picks)).scalar()
+    in_order = sample.agg(F.sort_array(F.collect_list(position)).alias("positions"))
+    bounds = checkpoint(in_order.selectExpr(picks)).scalar()
     rows, so_far = rows.withColumns({_SLICE: F.lit(0), "_bounds": bounds}), F.col(_SLICE)
     for power in reversed(range((n_slices - 1).bit_length())):
         is_beyond = F.get("_bounds", so_far + (2**power - 1)) < position

@@ -77,7 +77,9 @@ def routed_answers(
     return route(rows, models, proven_routes(evidence, models, routes, default), margin_models, classes)
 
 
-def route_table(spark: SparkSession, rows_path: str, evidence_path: str, models_path: str, output_dir: str) -> DataFrame:
+def route_table(
+    spark: SparkSession, rows_path: str, evidence_path: str, models_path: str, output_dir: str
+) -> DataFrame:
     """Answer each encoded row with the saved model that is best for its case, and write ``answers``.
 
     A specialist gets its case only if it does no worse than the global model on the evidence's train rows.

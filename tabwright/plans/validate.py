@@ -129,7 +129,8 @@ def _totals(features: DataFrame, labels: DataFrame, table: TableSpec) -> Row:
     checks = [*(is_missing(name, dtype) for name, dtype in columns), *(rule.broken for rule in declared_rules(table))]
     marks = F.rtrim(F.concat(*(F.expr(f"if({check}, 'x', ' ')") for check in checks)))
     measures = [F.sum("count").alias("n_rows"), F.min("row_id").alias("row_id")]
-    by_faults = count_duplicates(features.withColumn("faults", marks), labels, list(dict(columns)), ["faults"], measures)
+    marked, names = features.withColumn("faults", marks), [name for name, _ in columns]
+    by_faults = count_duplicates(marked, labels, names, ["faults"], measures)
     failed = [F.substring("faults", place, 1) == "x" for place in range(1, len(checks) + 1)]
     n_failed = [F.zeroifnull(F.sum(F.when(check, F.col("n_rows")))) for check in failed]
     firsts = [F.min(F.when(check, F.col("row_id"))) for check in failed[len(columns) :]]

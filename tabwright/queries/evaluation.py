@@ -6,6 +6,7 @@ from tabwright import census
 from tabwright.functions.labels import class_name
 from tabwright.functions.values import UNKNOWN_MARKER
 from tabwright.operators import classification, ranking
+from tabwright.operators.calibration import calibration_steps
 from tabwright.operators.joins import lookup
 from tabwright.operators.labelling import known_classes
 from tabwright.operators.prediction_log import (
@@ -184,3 +185,8 @@ select model_name, feature, category, tn + fp + fn + tp as n_pairs, {sql.ACCURAC
 from (select model_name, feature, coalesce(value, '?') as category, {sql.CONFUSION}
       from {sql.DECIDED} join {sql.cells("census_features", SLICING_FEATURES)} using (row_id) group by all)
 """
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table that turns each model's scores, margins too, into the share of high incomes observed with them."""
+    return calibration_steps(scored_pairs(*_log_and_labels(spark, data_dir)))

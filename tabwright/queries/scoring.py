@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright import census
+from tabwright.models.explanation import explain
 from tabwright.models.inspection import loss_curve, shuffle_importance, smoke_test
 from tabwright.models.scoring import predict_each
 from tabwright.models.terms import Model, load_models, read_models
 from tabwright.plans.evaluate import evaluate
+from tabwright.plans.releases import gate_releases
 from tabwright.plans.serving import ANSWER, routed_answers
 from tabwright.queries import _sql as sql
-from tabwright.queries._tables import load, model_examples, path_of
-from tabwright.session import scratch_folder, small_table
+from tabwright.queries._tables import model_examples, path_of
+from tabwright.session import scratch_folder, small_table, spread
 
 
 def _saved_models(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[Model]:
@@ -91,6 +93,19 @@ window model as (partition by model_name)
 """
 
 
+def gate_required_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every model that a release requires. One that cannot be scored fails its release."""
+    inputs = (path_of(data_dir, table) for table in ("model_inputs", "release_models", "release_terms"))
+    return gate_releases(spark, *inputs, scratch_folder(spark, "releases"))
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete row's margin under the saved global model, split into the contributions of its features."""
+    rows, models = model_examples(spark, data_dir), _saved_models(spark, data_dir, [census.GLOBAL.name])
+    background = rows.where("split = 'train'") if models else rows.limit(0)
+    return explain(spread(rows, "row_id"), background, models[0] if models else Model("", ()), census.MODEL_FEATURES)
+
+
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved global model's loss and accuracy after each tree. Where test parts from train, it overfits."""
     models = _saved_models(spark, data_dir, [census.GLOBAL.name])

@@ -5,9 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.plans.retrain import read_scored_rows, retrain_on_feed
+from tabwright.plans.upserts import merge_feed
 from tabwright.plans.workflow import Settings, read_verdicts, run_stages, stages_from_lines, stages_from_tables
 from tabwright.queries._tables import path_of
 from tabwright.session import scratch_folder
+from tabwright.sources.tables import read_table
 
 RELAXED_MIN_F1 = 0.6
 
@@ -20,15 +23,15 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_changed_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the workflow on the landed tables, lower the gate's minimum, and run it again.
+    """Run the workflow on the landed tables, again with a lower minimum, and again with the feed merged in.
 
     One row per run and model: its results and verdict, and which stages that run executed and which it reused.
     """
     work_dir = scratch_folder(spark, "workflow")
     landed = path_of(data_dir, "census_features"), path_of(data_dir, "census_targets")
 
-    def run(run_no: int, settings: Settings) -> DataFrame:
-        stages = stages_from_tables(*landed, work_dir, settings)
+    def run(run_no: int, tables: tuple[str, str], settings: Settings) -> DataFrame:
+        stages = stages_from_tables(*tables, work_dir, settings)
         ran = run_stages(spark, stages)
         return read_verdicts(spark, work_dir).select(
             F.lit(run_no).alias("run_no"),
@@ -38,5 +41,17 @@ def rerun_changed_stages(spark: SparkSession, data_dir: str) -> DataFrame:
             "*",
         )
 
-    usual = Settings()
-    return run(1, usual).unionByName(run(2, replace(usual, min_f1=RELAXED_MIN_F1)))
+    relaxed, store = replace(Settings(), min_f1=RELAXED_MIN_F1), f"{work_dir}/store"
+    before = run(1, landed, Settings()).unionByName(run(2, landed, relaxed))
+    merge_feed(spark, *landed, path_of(data_dir, "census_feed"), store)
+    return before.unionByName(run(3, (f"{store}/features", f"{store}/labels"), relaxed))
+
+
+def retrain_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed and retrain; show each usable record's last message, label, split and new score."""
+    work_dir = scratch_folder(spark, "workflow")
+    inputs = (path_of(data_dir, table) for table in ("census_features", "census_targets", "census_feed"))
+    retrain_on_feed(spark, *inputs, work_dir)
+    messages = read_table(spark, f"{work_dir}/store/features").select("row_id", "message_id")
+    scored = read_scored_rows(spark, work_dir).join(messages, "row_id")
+    return scored.selectExpr("row_id", "message_id", "income as label", "split", "score")

@@ -35,7 +35,8 @@ def write_metric_files(folder: Location, documents: Mapping[str, dict], entries:
     lines = outline.drop("model_name").unionByName(members, allowMissingColumns=True).repartition("file_no")
     in_order = lines.sortWithinPartitions("file_no", "place", "is_average", "entry_name").select("file_no", "line")
     with folder.workspace() as pending:
-        in_order.write.partitionBy("file_no").option("maxRecordsPerFile", 0).text(f"{pending}/files", compression="none")
+        one_file_each = in_order.write.partitionBy("file_no").option("maxRecordsPerFile", 0)
+        one_file_each.text(f"{pending}/files", compression="none")
         for no, name in enumerate(documents):
             (written,) = pending.glob(f"files/file_no={no}/part-*")
             written.move_to(folder / name)

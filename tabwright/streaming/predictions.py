@@ -132,7 +132,8 @@ def _recount_affected(arrived: DataFrame, days: Sequence[date], history: DailyTa
 
     def events(earliest: int) -> DataFrame:
         shifts = range(earliest, MAX_LABEL_DELAY_DAYS + 1)
-        return narrowed_to(history.read(day + timedelta(shift) for day in days for shift in shifts), records, ["row_id"])
+        nearby = history.read(day + timedelta(shift) for day in days for shift in shifts)
+        return narrowed_to(nearby, records, ["row_id"])
 
     records = checkpoint(arrived.select("row_id").distinct())
     affected = lookup(events(0).where("actual is not null"), records, ["row_id"])

@@ -37,6 +37,15 @@ SCHEMAS = {
     "census_feed": [("message_id", _ID), ("row_id", _ID), ("sent_at", _TIME), *_RAW, ("income", pa.list_(_TEXT))],
     "split_records": [("row_id", _ID), ("split", _TEXT), *_RAW, ("income", _TEXT)],
     "model_inputs": [("row_id", _ID), ("split", _TEXT), *_ENCODED, ("income", _TEXT)],
+    "release_models": [("model_id", _ID), ("release_id", _ID), ("model_name", _TEXT), ("features", pa.list_(_TEXT))],
+    "release_terms": [
+        ("term_id", _ID),
+        ("model_id", _ID),
+        ("tree_no", pa.int32()),
+        ("feature", _TEXT),
+        ("weight", _REAL),
+        ("conditions", _CONDITIONS),
+    ],
     "model_terms": [
         ("term_id", _ID),
         ("model_name", _TEXT),

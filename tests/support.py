@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,8 @@ LARGE_TABLE_SETTINGS = {
     "spark.tabwright.broadcastBytes": "64",
 }
 
+START = datetime(2025, 1, 1)
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "BIGINT[]": "array<bigint>"}
 
 
@@ -36,6 +39,12 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def record(**changes):
+    """The 14 features of a record that breaks no rule, but for the given changes."""
+    usual = dict.fromkeys(census.TABLE.text, "a") | dict.fromkeys(census.TABLE.numeric, 10) | {"age": 30}
+    return tuple((usual | changes)[name] for name in census.TABLE.names)
+
+
 def run_sql(data_dir, statement):
     """Run DuckDB SQL over the tables of a folder; return its columns with Spark's type names, and its rows."""
     with duckdb.connect() as connection:

@@ -53,7 +53,7 @@ def test_auc_of_tied_scores_and_of_a_single_class(spark):
 
 
 def test_what_a_model_may_give_as_its_macro_f1(spark):
-    unusable = ['"abc"', "null", '"NaN"', "[0.9]", "true", '"0.8f"', '"1_0"', "Infinity", "1e999", "9" * 5000]
+    unusable = ['"abc"', "null", '"NaN"', "[0.9]", "true", '"0.8f"', '"1_0"', '"Infinity"', "1e999", "9" * 5000]
     cases = {
         "0.75": (0.75, True, False),
         '" 0.8 "': (0.8, True, False),
@@ -69,6 +69,7 @@ def test_what_a_model_may_give_as_its_macro_f1(spark):
 
 def test_which_bodies_are_readable(spark):
     unreadable = [None, "", "[]", "{} {}", "{'m': {}}", '{"m": {},}', '{"m": null}', '{"m": "{}"}', "[" * 100_000]
+    unreadable += ['{"m": {"f1_macro": Infinity}}', '{"m": {"f1_macro": 1, "roc_auc": -Infinity}}']
     cases = {
         " {} ": (True, 0, True),
         '{"m": 1, "m": {"f1_macro": 1}}': (True, 1, True),

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabwright import census
 from tabwright.queries import cleaning, ingestion, training, workflows
 from tabwright.session import concurrently
 from tests.support import area_under_roc, finite_rows, macro_f1, run_sql
@@ -18,6 +19,7 @@ QUERIES = (
     training.tune_global_model,
     workflows.run_all_stages,
     workflows.rerun_changed_stages,
+    workflows.retrain_after_corrections,
 )
 
 
@@ -56,6 +58,20 @@ def test_global_model_beats_the_specialists_and_they_beat_chance(results, truth)
     assert areas.pop("global") >= 0.88 > max(areas.values()) and min(areas.values()) > 0.5
 
 
+@pytest.mark.parametrize("spec", census.SPECIALISTS, ids=lambda spec: spec.name)
+def test_a_specialist_is_about_as_good_as_a_plain_logistic_fit(results, medium_data, spec):
+    rows = finite_rows(medium_data).assign(one=1.0)
+    train, test, columns = rows.query("split == 'train'"), rows.query("split == 'test'"), ["one", *spec.features]
+    x, weights = train[columns].to_numpy(), np.zeros(len(columns))
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-x @ weights))
+        weights += np.linalg.solve(x.T * (p * (1 - p)) @ x, x.T @ (train.actual.to_numpy() - p))
+
+    scored = results[training.train_models].query("model_name == @spec.name").merge(test)
+
+    assert area_under_roc(scored.actual, scored.score) >= area_under_roc(test.actual, test[columns] @ weights) - 0.02
+
+
 def test_cross_validation(results, truth):
     scored = results[training.cross_validate_global_model].merge(truth, validate="1:1")
     sizes = pd.crosstab(scored.fold, scored.actual)
@@ -98,9 +114,23 @@ def test_whole_workflow(results, medium_data):
     assert (models.passed == (models.f1_macro >= 0.75)).all()
 
 
-def test_a_new_minimum_reruns_only_the_gate(results):
-    runs = results[workflows.rerun_changed_stages]
+def test_a_new_minimum_reruns_only_the_gate_and_new_data_all_stages(results):
+    runs, every_stage = results[workflows.rerun_changed_stages], "validate,clean,features,train,evaluate,gate"
 
-    assert list(runs.groupby("run_no").stages_run.first()) == ["validate,clean,features,train,evaluate,gate", "gate"]
+    assert list(runs.groupby("run_no").stages_run.first()) == [every_stage, "gate", every_stage]
     assert (runs.passed == (runs.f1_macro >= runs.min_f1)).all()
-    assert (runs.groupby("model_name").f1_macro.nunique() == 1).all()
+    assert (runs.query("run_no < 3").groupby("model_name").f1_macro.nunique() == 1).all()
+    assert runs.query("run_no == 3").n_train.min() > runs.query("run_no == 2").n_train.max()
+
+
+def test_retraining_uses_the_merged_records(results, medium_data):
+    columns, rows = run_sql(medium_data, ingestion.UPSERT_FEED_RECORDS_SQL)
+    merged = pd.DataFrame(rows, columns=[name for name, _ in columns]).replace({"?": None}).sort_values("row_id")
+    unique = merged.drop_duplicates(census.TABLE.names).assign(label=merged.income.str.replace(".", "").str.strip())
+    expected = unique[unique.label.isin(["<=50K", ">50K"])][["row_id", "message_id", "label"]].reset_index(drop=True)
+
+    scored = results[workflows.retrain_after_corrections].sort_values("row_id", ignore_index=True)
+
+    pd.testing.assert_frame_equal(scored[expected.columns], expected)
+    test = scored.query("split == 'test'")
+    assert len(test) == -(-len(scored) // 5) and area_under_roc(test.label == ">50K", test.score) >= 0.88

@@ -61,7 +61,9 @@ def test_final_predictions_reuse_the_partitioning_of_the_label_join(plan_of):
 def shuffled_columns(plan):
     """For each shuffle in an executed plan, the line that describes what feeds it."""
     lines = plan.splitlines()
-    return [below for line, below in zip(lines, lines[1:]) if re.search(r"\bExchange \w+partition", line, re.IGNORECASE)]
+    return [
+        below for line, below in zip(lines, lines[1:]) if re.search(r"\bExchange \w+partition", line, re.IGNORECASE)
+    ]
 
 
 def test_cleaning_shuffles_the_wide_records_once(plan_of):

@@ -13,8 +13,7 @@ from tabwright.models.routing import NO_ROUTE, proven_routes
 from tabwright.models.terms import Condition, Model, Term, read_models, usable_models
 from tabwright.plans.train import publish_models
 from tabwright.queries import scoring
-from tabwright.specs import ModelSpec
-from tabwright.specs import Route
+from tabwright.specs import ModelSpec, Route
 from tests.odd_tables import write_folder
 from tests.support import assert_rows, executed_plan, finite_rows
 
@@ -89,11 +88,13 @@ def test_each_case_goes_to_its_model(spark, tmp_path):
         ({"hours_per_week": -3.5}, "extreme_age_or_hours", "time_linear"),
         ({"race": -1.0}, "only_employment_familiar", "work_binary"),
         ({"capital_gain": math.nan}, "incomplete_record", "time_linear"),
-        ({"age": None}, "incomplete_record", "work_binary"),
+        ({"age": None}, "incomplete_record", "capital_logit"),
+        ({"age": None, "capital_loss": None}, "incomplete_record", "work_binary"),
         (dict.fromkeys(census.MODEL_FEATURES), NO_ROUTE, None),
     ]
     usual = dict.fromkeys(census.MODEL_FEATURES, 0.0)
-    inputs = [(i, "test", *(usual | changes).values(), "<=50K") for i, (changes, _, _) in enumerate(cases)]
+    # On these rows every specialist is right in its own case, and only work_binary misses the one high income.
+    inputs = [(i, "train", *(usual | case[0]).values(), ">50K" if i == 1 else "<=50K") for i, case in enumerate(cases)]
     weights = [(spec.name, 0, feature, 1.0, []) for spec in census.MODELS for feature in spec.features]
     terms = [(term_id, *term) for term_id, term in enumerate(weights)]
 

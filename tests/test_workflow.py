@@ -49,7 +49,9 @@ def test_only_unfinished_or_outdated_stages_run(spark, small_data, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("low", "high", "classes"), [("<=50K", ">50K", INCOME), ("no", "yes", None), ("stays", "leaves", ("stays", "leaves"))]
+    ("low", "high", "classes"), [
+        ("<=50K", ">50K", INCOME), ("no", "yes", None), ("stays", "leaves", ("stays", "leaves"))
+    ]
 )
 def test_another_dataset_needs_only_its_own_declarations(spark, tmp_path, low, high, classes):
     table = TableSpec((ColumnSpec("hourly-pay", "double", above=0), ColumnSpec("region", "string", nullable=True)))
