@@ -1,17 +1,24 @@
 """DataFrame steps that the corpus operators share."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.sources.tables import stage_table
+from tabwright.operators.joins import fits_broadcast
+from tabwright.sources.locations import Location
+from tabwright.sources.tables import write_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Where the innermost :func:`staged` step that is running keeps its tables.
+_WORKSPACE: ContextVar[Location | None] = ContextVar("workspace", default=None)
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column as valid UTF-8, with null read as empty."""
@@ -34,15 +41,32 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
     Later steps restart from the table if executors are lost, so the shuffle files behind it are freed at once.
     """
-    settings = rows.sparkSession.conf
+    folder, settings = _WORKSPACE.get() or Location.temporary(rows.sparkSession, purpose), rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return stage_table(rows, purpose)
+        return write_table(rows, folder / f"{purpose}{unused_name()}")
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def staged(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame :func:`stage` its result, and then remove the tables that it staged on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        purpose = step.__name__.strip("_")
+        with (_WORKSPACE.get() or Location.temporary(rows.sparkSession, purpose)).workspace() as own:
+            outer = _WORKSPACE.set(own)
+            try:
+                result = step(rows, *arguments, **options)
+            finally:
+                _WORKSPACE.reset(outer)
+            return stage(result, purpose)
+
+    return run
+
+
 def unused_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"
@@ -58,13 +82,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per key, to ``rows``; null where it has none.
 
-    ``key`` maps the key columns of ``results`` to their values in ``rows``. Null matches null.
+    ``key`` maps the key columns of ``results`` to their values in ``rows``. Null matches null. If the results,
+    which should be staged, measure small they are broadcast and ``rows`` stay where they are.
     """
     own, packed = unused_name(), unused_name()
     # With the key worked out ahead of the join, a text that is needed only for its hash is not shuffled.
     keyed = rows.withColumn(own, F.struct(*(value.alias(name) for name, value in key.items())))
     matches = [F.col(own)[name].eqNullSafe(F.col(packed)[name]) for name in key]
-    joined = keyed.join(results.select(F.struct("*").alias(packed)), matches, "left")
+    table = results.select(F.struct("*").alias(packed))
+    joined = keyed.join(F.broadcast(table) if fits_broadcast(results) else table, matches, "left")
     added = {name: F.col(packed)[name] for name in results.columns if name not in key}
     return joined.withColumns(added).drop(own, packed)
 

@@ -34,7 +34,7 @@ from tabwright.llm.arrays import (
     whole_groups,
     word_hashes,
 )
-from tabwright.llm.frames import attach, document_key, keyed_texts, stage, unused_name, whole_text, with_fields
+from tabwright.llm.frames import attach, document_key, keyed_texts, stage, staged, unused_name, whole_text, with_fields
 from tabwright.llm.suffix_trees import anchored_suffixes, cut_words, repeats
 from tabwright.operators.joins import broadcast_if_small
 from tabwright.session import ship_library
@@ -76,6 +76,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, group_suffixes: int = 20_0
     return with_fields(attach(docs, spans, document_key()), without_spans(whole_text(), name)).drop(name)
 
 
+@staged
 def _passages(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     if min(window, group_suffixes) < 1:
         raise InputError("The window and the size of a group must be at least 1.")
@@ -84,12 +85,12 @@ def _passages(docs: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     seed_words = max(1, window // 4)
     prefix_lengths = [*(length for length in (1, 2, 4) if length < seed_words), seed_words]
 
-    suffixes = _shared_suffixes(stage(_suffixes(texts, window, prefix_lengths), "suffixes"))
+    suffixes = _shared_suffixes(_suffixes(texts, window, prefix_lengths))
     leaves = _in_groups(suffixes.where("doc_id = first_doc"), prefix_lengths, group_suffixes)
     contexts = stage(_with_contexts(leaves, texts), "contexts")
     spans = _subtree_repeats(contexts.where(F.col("group").isNotNull()), window)
     spans = spans.union(_crowded_repeats(contexts.where(F.col("group").isNull()), window))
-    return stage(_chained(spans.union(suffixes.where("doc_id > first_doc").select(*_SPAN))), "passages")
+    return _chained(spans.union(suffixes.where("doc_id > first_doc").select(*_SPAN)))
 
 
 def _suffixes(texts: DataFrame, window: int, prefix_lengths: list[int]) -> DataFrame:
@@ -102,12 +103,14 @@ def _suffixes(texts: DataFrame, window: int, prefix_lengths: list[int]) -> DataF
     return texts.mapInArrow(choose, schema + "".join(f", prefix_{length} int" for length in prefix_lengths[:-1]))
 
 
+@staged
 def _shared_suffixes(suffixes: DataFrame) -> DataFrame:
     """The suffixes whose seed occurs in several documents, each with the ``first_doc`` of its leaf."""
+    suffixes = stage(suffixes, "suffixes")
     seeds = suffixes.groupBy("seed").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared")).where("is_shared")
     shared = stage(suffixes.join(stage(seeds.select("seed"), "shared-seeds"), "seed"), "shared-suffixes")
     leaves = stage(shared.groupBy("seed", "context").agg(F.min("doc_id").alias("first_doc")), "leaves")
-    return stage(shared.join(leaves, ["seed", "context"]), "suffixes-with-leaves")
+    return shared.join(leaves, ["seed", "context"])
 
 
 def _in_groups(leaves: DataFrame, prefix_lengths: list[int], group_suffixes: int) -> DataFrame:
@@ -138,7 +141,8 @@ def _with_contexts(leaves: DataFrame, texts: DataFrame) -> DataFrame:
             start, stop = numbers(wanted, "start", "stop")
             first, length = offsets_of(n_words)[text_of] + start, stop - start
             for part in weighted_slices(length, MEGABYTE // 2):
-                own = from_raw_bytes(words[ranges(first[part], length[part])], 8 * offsets_of(length[part]), pa.binary())
+                copied = words[ranges(first[part], length[part])]
+                own = from_raw_bytes(copied, 8 * offsets_of(length[part]), pa.binary())
                 columns = {name: batch[name].take(text_of[part]) for name in _DOCUMENT}
                 columns |= {name: wanted[part].field(name) for name in ("group", "start", "anchor")}
                 yield pa.record_batch(columns | {"words": own})
@@ -153,7 +157,8 @@ def _subtree_repeats(leaves: DataFrame, window: int) -> DataFrame:
         for rows in whole_groups(batches, "group"):
             doc_ids, text_keys, start, anchor = numbers(rows, "doc_id", "text_key", "start", "anchor")
             found, back, ahead = repeats(rows["words"], anchor - start, doc_ids, window)
-            yield pa.record_batch([doc_ids[found], text_keys[found], anchor[found] - back, anchor[found] + ahead], _SPAN)
+            at = anchor[found]
+            yield pa.record_batch([doc_ids[found], text_keys[found], at - back, at + ahead], _SPAN)
 
     grouped = leaves.repartition("group").sortWithinPartitions("group")
     return grouped.mapInArrow(search, "doc_id long, text_key int, start int, stop int")

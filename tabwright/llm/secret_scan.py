@@ -64,7 +64,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     ``n_repositories`` and ``n_owners``, and a ``verdict``: ``example`` if it is widely copied, ``live`` if it has
     one owner and looks random, else ``unclear``.
     """
-    findings = _findings(docs, ownership).groupBy(*_DOCUMENT).agg(F.collect_list("finding").alias("secrets"))
+    by_document = _findings(docs, ownership).groupBy(*_DOCUMENT)
+    findings = stage(by_document.agg(F.collect_list("finding").alias("secrets")), "secrets")
     in_order = F.transform(F.sort_array("secrets"), lambda finding: finding.dropFields("detector"))
     return attach(docs, findings, document_key()).withColumn("secrets", F.coalesce(in_order, F.array()))
 
@@ -80,7 +81,8 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
     gap = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("start").alias("end"))
     gaps = F.sort_array(F.collect_list(F.when(F.expr("covered is null or start > covered"), gap)))
     name = unused_name()
-    plans = spans.groupBy(*_DOCUMENT).agg(F.struct(gaps.alias("gaps"), F.max("end").alias("tail")).alias(name))
+    remains = F.struct(gaps.alias("gaps"), F.max("end").alias("tail"))
+    plans = stage(spans.groupBy(*_DOCUMENT).agg(remains.alias(name)), "redactions")
     plan, text = F.col(name), whole_text()
     kept = F.transform(plan["gaps"], lambda part: F.substr(text, part["start"] + 1, part["end"] - part["start"]))
     redacted = F.when(plan.isNotNull(), F.concat_ws(mask, kept, F.substr(text, plan["tail"] + 1)))

@@ -100,6 +100,6 @@ def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) ->
     probed = urls.withColumn("index_token", F.explode("own")).join(broadcast_if_small(mined), "index_token")
     fitting = probed.where(F.size(F.array_except("tokens", "own")) == 0)
     best = F.max(F.struct("confidence", "support", F.array_join("tokens", "&").alias("mined_rule"))).alias("best")
-    matches = fitting.groupBy("url").agg(best).select("url", "best.mined_rule", "best.confidence")
+    matches = stage(fitting.groupBy("url").agg(best).select("url", "best.mined_rule", "best.confidence"), "url-matches")
     judged = apply_listed_rules(attach(pages, matches, {"url": whole_text("url")}), listed)
     return judged.withColumn("verdict", F.coalesce("verdict", F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK)))
