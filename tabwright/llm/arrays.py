@@ -126,6 +126,14 @@ def list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def lists_overlap(lists: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each pair of positions, whether the lists of numbers there have one in common."""
+    lengths, codes = list_lengths(lists), lists.flatten().dictionary_encode().indices.to_numpy()
+    held, pair = np.sort(owners(lengths) << 32 | codes), owners(lengths[left])
+    sought = right[pair] << 32 | codes[ranges(offsets_of(lengths)[left], lengths[left])]
+    return np.bincount(pair[held.take(np.searchsorted(held, sought), mode="clip") == sought], minlength=len(left)) > 0
+
+
 def as_lists(values: pa.Array | np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -8,7 +8,7 @@ aggregated, written and joined back, never computed by a window, so Spark can sp
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.frames import stage
+from tabwright.llm.frames import stage, staged
 
 
 def one_per_id(rows: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def one_per_id(rows: DataFrame) -> DataFrame:
 def representatives(rows: DataFrame) -> DataFrame:
     """For each ``digest`` that is not null, the row with the smallest ``doc_id``."""
     others = [name for name in rows.columns if name not in ("doc_id", "digest")]
-    first = rows.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min(F.struct("doc_id", *others)).alias("row"))
+    first = rows.where("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", *others)).alias("row"))
     return stage(first.select("digest", "row.*"), "representatives")
 
 
@@ -40,11 +40,13 @@ def likely_pairs(members: DataFrame, min_shared: int) -> DataFrame:
     centrality = members.groupBy("doc_id").agg(F.sum("node_size").alias("centrality"))
     ranked = members.join(centrality, "doc_id")
     leaders = ranked.groupBy("node").agg(F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id")).alias("right"))
-    meetings = members.join(stage(leaders, "leaders"), "node").where("doc_id != right").groupBy("doc_id", "right").count()
+    followers = members.join(stage(leaders, "leaders"), "node").where("doc_id != right")
+    meetings = followers.groupBy("doc_id", "right").count()
     closest = F.min_by("right", F.struct(-F.col("count"), "right")).alias("right")
     return meetings.where(F.col("count") >= min_shared).groupBy(F.col("doc_id").alias("left")).agg(closest)
 
 
+@staged
 def contested(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of nodes that span several components, the only nodes in which a link can change anything.
 
@@ -57,7 +59,7 @@ def contested(members: DataFrame, labels: DataFrame) -> DataFrame:
         (F.sum("count") - F.max("count")).alias("n_outsiders"),
     )
     found = labelled.join(stage(nodes.where("n_outsiders > 0"), "contested-nodes"), "node")
-    return stage(found.withColumn("is_outsider", F.expr("label != largest")).drop("largest"), "contested-members")
+    return found.withColumn("is_outsider", F.expr("label != largest")).drop("largest")
 
 
 def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
@@ -79,7 +81,8 @@ def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     roots = labels
     while True:
         ends = relabel(links, roots, "left", "right").where("left != right")
-        links = stage(ends.selectExpr("greatest(left, right) as left", "least(left, right) as right").distinct(), "links")
+        downward = ends.selectExpr("greatest(left, right) as left", "least(left, right) as right")
+        links = stage(downward.distinct(), "links")
         if links.isEmpty():
             return labels
         roots = _roots(links.groupBy(F.col("left").alias("doc_id")).agg(F.min("right").alias("component_id")))

@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
@@ -28,6 +28,7 @@ from tabwright.llm.arrays import (
     byte_lengths,
     combine,
     list_lengths,
+    lists_overlap,
     numbers,
     owners,
     ranges,
@@ -36,7 +37,7 @@ from tabwright.llm.arrays import (
     weighted_slices,
     whole_groups,
 )
-from tabwright.llm.frames import document_key, keyed_texts, stage, unused_name
+from tabwright.llm.frames import document_key, keyed_texts, stage, staged, unused_name
 from tabwright.llm.shingles import (
     N_MINIMA,
     are_similar,
@@ -48,7 +49,6 @@ from tabwright.llm.shingles import (
 )
 from tabwright.session import ship_library
 
-_BLOCK_ROWS = 512
 _MAX_TREES = 1000
 
 
@@ -69,7 +69,8 @@ class ChosenPaths:
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and min(self.shingle_words, self.max_rounds) > 0):
+        counts = self.shingle_words, self.leaf_size, self.max_rounds
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and min(counts) > 0):
             raise InputError(f"Settings out of range: {self}")
 
     @property
@@ -119,6 +120,7 @@ def drop_near_duplicates(docs: DataFrame, search: ChosenPaths = ChosenPaths()) -
     return firsts.union(docs.where(F.col("doc_id").isNull()))
 
 
+@staged
 def _groups(docs: DataFrame, search: ChosenPaths) -> DataFrame:
     ship_library()
     texts = keyed_texts(docs)
@@ -186,7 +188,10 @@ def _branch(parents: DataFrame, search: ChosenPaths) -> DataFrame:
 
 
 def _compare_exhaustively(members: DataFrame, sets: DataFrame, search: ChosenPaths) -> DataFrame:
-    """The pairs of a node that lie in different classes and that their sketches cannot rule out."""
+    """The pairs of a node that lie in different classes and that their sketches cannot rule out.
+
+    Similar documents share many nodes. Each carries a list of its earlier ones, and only the first reports a pair.
+    """
     threshold = search.exact_threshold
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,18 +205,22 @@ def _compare_exhaustively(members: DataFrame, sets: DataFrame, search: ChosenPat
                 is_open = (label[left] != label[right]) & ~(is_outsider[right] & (ids[right] < ids[left]))
                 left, right = left[is_open], right[is_open]
                 close = may_be_similar(left, right, sizes, rows["parity"], threshold)
-                left, right = ids[left[close]], ids[right[close]]
+                left, right = left[close], right[close]
+                is_new = ~lists_overlap(rows["earlier_nodes"], left, right)
+                left, right = ids[left[is_new]], ids[right[is_new]]
                 yield pa.record_batch({"left": np.maximum(left, right), "right": np.minimum(left, right)})
 
-    cells = _in_cells(members).join(sets.select("doc_id", "n_shingles", "parity"), "doc_id")
+    earlier = Window.partitionBy("doc_id").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
+    members = members.withColumn("earlier_nodes", F.collect_list("node").over(earlier))
+    cells = _in_cells(members, search.leaf_size).join(sets.select("doc_id", "n_shingles", "parity"), "doc_id")
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "left long, right long")
 
 
-def _in_cells(members: DataFrame) -> DataFrame:
+def _in_cells(members: DataFrame, block_rows: int) -> DataFrame:
     """Cut each node into cells of bounded size, one for every block of its outsiders and block of its members."""
 
     def blocks(count: str) -> tuple[Column, Column]:
-        n_blocks = F.ceil(F.col(count) / _BLOCK_ROWS)
+        n_blocks = F.ceil(F.col(count) / block_rows)
         return F.pmod(F.xxhash64("doc_id"), n_blocks), F.sequence(F.lit(0).cast("long"), n_blocks - 1)
 
     (probe_block, probe_blocks), (target_block, target_blocks) = blocks("n_outsiders"), blocks("node_size")
@@ -223,6 +232,7 @@ def _in_cells(members: DataFrame) -> DataFrame:
         "doc_id",
         "label",
         "is_outsider",
+        "earlier_nodes",
         (F.col("is_outsider") & (F.col("place")[0] == probe_block)).alias("is_probe"),
         (F.col("place")[1] == target_block).alias("is_target"),
     )

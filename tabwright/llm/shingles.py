@@ -87,7 +87,8 @@ def may_be_similar(
         alike, (long, short) = np.flatnonzero(shapes == shape), divmod(shape, 1 << 32)
         for part in weighted_slices(np.full(len(alike), long), MEGABYTE // 8):
             pairs = alike[part]
-            folded = np.bitwise_xor.reduce(words[starts[wide[pairs], None, None] + np.arange(long).reshape(-1, short)], 1)
+            layers = words[starts[wide[pairs], None, None] + np.arange(long).reshape(-1, short)]
+            folded = np.bitwise_xor.reduce(layers, axis=1)
             differing = np.bitwise_count(folded ^ words[starts[narrow[pairs], None] + np.arange(short)])
             unshared[open_pairs[pairs]] = differing.sum(axis=1)
     return _reaches(total, unshared, threshold)

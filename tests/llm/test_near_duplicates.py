@@ -8,11 +8,11 @@ import pyarrow as pa
 import pytest
 
 from tabwright.errors import InputError
-from tabwright.llm import near_duplicates, shingles
+from tabwright.llm import shingles
 from tabwright.llm.linking import components
 from tabwright.llm.near_duplicates import ChosenPaths, drop_near_duplicates, near_duplicate_groups
 from tabwright.session import small_table
-from tests.llm.corpora import ODD_TEXTS, Prose, brute_force_classes, by_id, documents, with_clashing_columns, words_of
+from tests.llm.corpora import ODD_TEXTS, Prose, brute_force_classes, documents, with_clashing_columns, words_of
 
 
 def shingle_set(text, width):
@@ -41,9 +41,7 @@ def test_families_of_copies_and_odd_texts(spark, search):
     assert 30 < len(set(classes)) < len(texts) - 30
 
 
-def test_large_nodes_branch_on_and_are_compared_in_blocks(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_BLOCK_ROWS", 4)
-
+def test_large_nodes_branch_on_and_are_compared_in_blocks(spark, as_if_large):
     assert_matches_brute_force(spark, Prose(2).families(1, 200, 80, 0.15), ChosenPaths(2, leaf_size=3, max_rounds=2))
 
 
