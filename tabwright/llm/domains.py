@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.frames import WHITE_SPACE, keyed_texts, labelled_sample, stage
+from tabwright.llm.frames import SAMPLE_TASKS, WHITE_SPACE, keyed_texts, labelled_sample, stage
 
 _SMOOTHING = 0.1
 
@@ -39,7 +39,8 @@ class DomainClassifier:
         known = sorted(n_examples)
         words = examples.select("label", F.explode(_words()).alias("word")).where("word != ''")
         per_domain = F.array(*(F.count_if(F.col("label") == domain) for domain in known)).cast("array<long>")
-        counts = words.groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("n"), per_domain.alias("counts"))
+        by_word = words.groupBy(F.xxhash64("word").alias("word"))
+        counts = by_word.agg(F.count("*").alias("n"), per_domain.alias("counts")).coalesce(SAMPLE_TASKS)
         counts = stage(counts.orderBy(F.desc("n"), "word").limit(max_words), "domain-words")
         n_words, *totals = counts.select(F.count("*"), *(F.sum(F.col("counts")[d]) for d in range(len(known)))).first()
         scores = (

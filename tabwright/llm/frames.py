@@ -14,6 +14,9 @@ from tabwright.sources.tables import write_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+# Counts over a bounded sample are ranked in this many tasks, since each sends its best rows to a single one.
+SAMPLE_TASKS = 16
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Where the innermost :func:`staged` step that is running keeps its tables.
@@ -102,8 +105,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     id the greatest counts. Only the drawn ids are broadcast, so no other text is shuffled.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    present = stage(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labelled-ids")
+    # Hashes far too high to be among the lowest are dropped first, so that few rows meet in the final ranking.
+    chance = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = present.where(chance * present.count() <= 2 * max_rows + 100).orderBy(chance, "doc_id").limit(max_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = examples.groupBy("doc_id", "label").agg(F.max(whole_text()).alias("text"))
     return stage(examples, "labelled-sample")

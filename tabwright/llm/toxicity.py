@@ -27,7 +27,7 @@ from tabwright.llm.arrays import (
     split_words,
     text_chunks,
 )
-from tabwright.llm.frames import labelled_sample, unused_name, whole_text
+from tabwright.llm.frames import SAMPLE_TASKS, labelled_sample, unused_name, whole_text
 from tabwright.llm.sparse_logistic import fit_sparse_logistic, sigmoid
 from tabwright.session import ship_library
 from tabwright.sources.locations import Location
@@ -108,7 +108,7 @@ def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
     """The n-grams that depend most on the class by a chi-squared test, and their log-count ratios."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_chunks(batches):
+        for batch in row_chunks(batches, MEGABYTE // 4):
             rows, features, _, ngrams = _features(batch["text"])
             is_toxic = batch["label"].to_numpy()[rows] == 1
             counts = [np.bincount(features[side], minlength=len(ngrams)) for side in (is_toxic, ~is_toxic)]
@@ -119,7 +119,8 @@ def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int)
     toxic, clean = F.col("toxic"), F.col("clean")
     pooled = (toxic + clean) / (n_toxic + n_clean + 1)
     chi_squared = (toxic / n_toxic - clean / n_clean) ** 2 / (pooled * (1 - pooled))
-    best = counts.where(toxic + clean > 1).orderBy(chi_squared.desc(), "ngram").limit(limit).toArrow().sort_by("ngram")
+    repeated = counts.where(toxic + clean > 1).coalesce(SAMPLE_TASKS)
+    best = repeated.orderBy(chi_squared.desc(), "ngram").limit(limit).toArrow().sort_by("ngram")
     ngrams, in_toxic, in_clean = (column.to_numpy() for column in best.columns)
     # Smoothing in proportion to the classes keeps a rare n-gram from looking toxic just because that class is small.
     prior = 1 / n_clean + 1 / n_toxic
