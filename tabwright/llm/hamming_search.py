@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
 from tabwright.llm.arrays import MEGABYTE, ranges, raw_bytes, starts_run
-from tabwright.llm.frames import stage
+from tabwright.llm.frames import stage, staged
 from tabwright.operators.joins import broadcast_if_small
 from tabwright.session import ship_library, small_table
 
@@ -37,6 +37,7 @@ def sign_code(vector: Column) -> Column:
     return F.when(F.size(vector) > 0, F.unhex(F.array_join(digits, "")))
 
 
+@staged
 def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, cell_rows: int = 16_384) -> DataFrame:
     """The ``k`` nearest rows of each query: ``query_id``, ``rank`` (from 1), ``neighbour_id``, Hamming ``distance``.
 
@@ -152,7 +153,7 @@ def _probe(
 
     detours = np.concatenate([_flips(layout.route_bits, n_flipped) for n_flipped in range(radius + 1)])
     visits = queries.select("code", "bound", layout.routes()).withColumn("detour", F.explode(F.lit(detours)))
-    visits = visits.withColumn("route", F.col("route").bitwiseXOR(F.col("detour"))).join(directory, ["segment", "route"])
+    visits = visits.withColumn("route", F.expr("route ^ detour")).join(directory, ["segment", "route"])
     both = cells.drop("route").unionByName(visits.select("cell", "code", "bound"), allowMissingColumns=True)
     n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = both.repartition(n_tasks, "cell").sortWithinPartitions("cell", F.col("bound").asc_nulls_first())

@@ -53,14 +53,15 @@ def mixing_plan(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture)
     """
     domains = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
     plan = _plan(docs, classifier, mixture).withColumn("memberships", F.map_from_arrays(domains, "posteriors"))
-    return attach(docs, plan.select("doc_id", "text_key", "n_tokens", "memberships", "rate", "n_copies"), document_key())
+    return attach(docs, plan.drop("n_rows", "posteriors"), document_key())
 
 
 def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
     """Each row, unchanged, as many times as :func:`mixing_plan` draws it."""
     name = unused_name()
     copies = _plan(docs, classifier, mixture).select("doc_id", "text_key", F.col("n_copies").alias(name))
-    return attach(docs, copies, document_key()).withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)))).drop(name)
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col(name)))
+    return attach(docs, copies, document_key()).withColumn(name, each_copy).drop(name)
 
 
 def _plan(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:

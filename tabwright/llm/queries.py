@@ -1,5 +1,7 @@
 """Ready-made corpus queries: each applies one operator to a whole table of a data folder."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ LISTED_URL_RULES = {
 
 LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 
+# DuckDB SQL for the words of a text, and for a text with A to Z lower-cased.
+_WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_ASCII_LOWER = "translate({}, '" + string.ascii_uppercase + "', '" + string.ascii_lowercase + "')"
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet")
@@ -47,6 +53,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir), ChosenPaths(shingle_words=2))
 
 
+NEAR_DUPLICATES_SQL = f"""
+with recursive sets as (
+    select doc_id, list_distinct([w[i:i + 1] for i in range(1, greatest(len(w), 2)) if len(w) > 0]) as shingles
+    from (select doc_id, {_WORDS.format(_ASCII_LOWER.format("text"))} as w from documents)),
+postings as (select doc_id, len(shingles) as n, unnest(shingles) as shingle from sets),
+links as (
+    select a.doc_id as source, b.doc_id as target from postings a join postings b using (shingle)
+    group by a.doc_id, b.doc_id, a.n, b.n having 100 * count(*) >= 80 * (a.n + b.n - count(*))),
+reached as (
+    select doc_id, doc_id as other from documents
+    union select doc_id, target from reached join links on other = source)
+select doc_id, len(shingles) as n_shingles, component_id, doc_id = component_id as kept
+from sets join (select doc_id, min(other) as component_id from reached group by doc_id) using (doc_id)
+"""
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and how many of them look live or are widely copied examples."""
 
@@ -72,6 +94,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_codes(codes, codes.where("id % 50 = 0"), k=10)
 
 
+NEAREST_EMBEDDINGS_SQL = """
+with codes as (
+    select vec_id, array_to_string([if(x > 0 and not isnan(x), '1', '0') for x in embedding], '')::bit as code
+    from embeddings where len(embedding) > 0)
+select query_id, (row_number() over (partition by query_id order by distance, neighbour_id))::int as rank,
+       neighbour_id, distance
+from (select q.vec_id as query_id, r.vec_id as neighbour_id, bit_count(xor(q.code, r.code))::int as distance
+      from codes q join codes r on q.vec_id != r.vec_id where q.vec_id % 50 = 0)
+qualify rank <= 10
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's length in bytes and tokens, and whether it overflows the context window."""
     counted = count_tokens(_documents(spark, data_dir), TOKENIZER)
@@ -106,6 +140,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+with texts as (select doc_id, {_WORDS.format("text")} as w from documents),
+words as (select doc_id, unnest(w) as word, generate_subscripts(w, 1) as place from texts),
+windows as (
+    select *, if(count(*) over ahead = 50, string_agg(word, ' ') over ahead, null) as passage from words
+    window ahead as (partition by doc_id order by place rows between current row and 49 following)),
+judged as (
+    select *, bool_or(repeats) over (partition by doc_id order by place rows 49 preceding) as removed
+    from (select *, passage is not null and doc_id > min(doc_id) over (partition by passage) as repeats from windows))
+select doc_id, count(word) as n_words, count(*) filter (removed) as n_removed,
+       sha256(coalesce(string_agg(word, ' ' order by place) filter (not removed), '')) as kept_sha256
+from documents left join judged using (doc_id) group by doc_id
+"""
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     return round_trip(_documents(spark, data_dir), TOKENIZER).select(

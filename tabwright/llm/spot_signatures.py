@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
 from tabwright.llm import linking
-from tabwright.llm.frames import stage, whole_text
+from tabwright.llm.frames import stage, staged, whole_text
 
 # Articles and forms of "to be" in English, German, French and Spanish.
 ANCHORS = (
@@ -83,6 +83,7 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
     return signed.withColumn("fingerprint", fingerprint(F.col("signatures")))
 
 
+@staged
 def signature_classes(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     """For each ``doc_id``, as ``class_id``, the smallest id that pairs with that much likeness lead to. Exact.
 
@@ -93,8 +94,8 @@ def signature_classes(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     if not 0 < threshold <= 1:
         raise InputError("The threshold must be above 0 and at most 1.")
     length = F.size("signatures").cast("long")
-    digest = F.when(length > 0, F.unhex(fingerprint(F.col("signatures"))))
-    described = signed.select(F.col("doc_id").cast("long"), length.alias("length"), digest.alias("digest"), "signatures")
+    digest = F.when(length > 0, F.unhex(fingerprint(F.col("signatures")))).alias("digest")
+    described = signed.select(F.col("doc_id").cast("long"), length.alias("length"), digest, "signatures")
     described = stage(linking.one_per_id(described), "signatures")
     sets = linking.representatives(described)
     exact_threshold = Fraction(threshold).limit_denominator(10_000)
@@ -102,7 +103,8 @@ def signature_classes(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     def confirmed(pairs: DataFrame) -> DataFrame:
         for side in ("left", "right"):
             pairs = pairs.join(sets.selectExpr(f"doc_id as {side}", f"signatures as {side}_set"), side)
-        return pairs.where(likeness(F.col("left_set"), F.col("right_set"), threshold) >= threshold).select("left", "right")
+        is_match = likeness(F.col("left_set"), F.col("right_set"), threshold) >= threshold
+        return pairs.where(is_match).select("left", "right")
 
     index = linking.shared_nodes(_rarest_signatures(sets, exact_threshold))
     labels = linking.components(confirmed(linking.likely_pairs(index, min_shared=1)))
@@ -123,8 +125,8 @@ def _rarest_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     postings = sets.select("doc_id", "length", F.explode("signatures").alias("node"))
     frequencies = stage(postings.groupBy("node").count().where("count > 1"), "signature-frequencies")
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "node")
-    ranked = postings.join(frequencies, "node").withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+    remaining = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "node"))
+    ranked = postings.join(frequencies, "node").withColumn("remaining", remaining.cast("long"))
     can_be_first = F.col("remaining") * threshold.denominator >= F.col("length") * threshold.numerator
     return stage(ranked.where(can_be_first).drop("count"), "signature-index")
 

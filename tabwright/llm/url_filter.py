@@ -4,6 +4,7 @@ FP-growth finds the combinations of URL tokens that go with the label ``block``
 is filed in an inverted index under its rarest token, so a URL is checked only against rules that it may satisfy.
 """
 
+import string
 from collections.abc import Mapping
 
 from pyspark.ml.fpm import FPGrowth
@@ -11,21 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
-from tabwright.llm.frames import attach, stage, whole_text
+from tabwright.llm.frames import attach, stage, staged, whole_text
 from tabwright.operators.joins import broadcast_if_small
 from tabwright.session import small_table
 
 ALLOW, BLOCK = "allow", "block"
 
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _URL = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-_MINED = "tokens array<string>, index_token string, support double, confidence double"
+_MINED = "tokens array<string>, support double, confidence double, index_token string"
 
 
 def url_parts(url: Column) -> dict[str, Column]:
     """The ``host`` (A to Z lower-cased), ``path`` and ``query`` after the first ``://``; empty without one."""
     host, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 2, 3))
-    return {"host": F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()), "path": path, "query": query}
+    return {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path, "query": query}
 
 
 def url_tokens(url: Column) -> Column:
@@ -57,10 +57,15 @@ def apply_listed_rules(pages: DataFrame, listed: Mapping[str, str]) -> DataFrame
     return ruled.withColumn("verdict", F.when(F.col("rule").isin(blocking), BLOCK).when(F.isnotnull("rule"), ALLOW))
 
 
+@staged
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.95, min_urls: int = 5, max_tokens: int = 10
+    labelled: DataFrame,
+    min_support: float = 0.005,
+    min_confidence: float = 0.95,
+    min_urls: int = 5,
+    max_tokens: int = 10,
 ) -> DataFrame:
-    """Rules (``tokens``, ``index_token``, ``support``, ``confidence``) from all rows with a ``url`` and ``verdict``.
+    """Rules (``tokens``, ``support``, ``confidence``, ``index_token``) from all rows with a ``url`` and ``verdict``.
 
     A URL counts once, as blocked if any of its rows is. A rule must hold for ``min_support`` of the URLs and for
     ``min_urls`` at least, and is dropped if one with a token less is good enough. A URL takes part with its
@@ -74,20 +79,26 @@ def mine_rules(
     min_support = max(min_support, (min_urls - 0.5) / n_urls)
 
     occurrences = urls.withColumn("token", F.explode_outer(url_tokens(F.col("url"))))
-    rates = occurrences.groupBy("token").agg(F.count("*").alias("n"), F.avg(F.col("is_blocked").cast("int")).alias("rate"))
-    frequent = broadcast_if_small(rates.where(F.round(F.col("n") * F.col("rate")) >= min_support * n_urls))
-    ranked = F.sort_array(F.collect_list(F.when(F.isnotnull("rate"), F.struct("rate", "token"))), asc=False)
-    items = F.array_append(F.slice(ranked["token"], 1, max_tokens), F.when(F.col("is_blocked"), BLOCK).otherwise(ALLOW))
-    baskets = occurrences.join(frequent, "token", "left").groupBy("url", "is_blocked").agg(items.alias("items"))
-
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(stage(baskets.select("items"), "baskets"))
-    found = model.associationRules.where(F.col("consequent")[0] == BLOCK)
-    found = stage(found.select(F.sort_array("antecedent").alias("tokens"), "support", "confidence"), "associations")
-    by_token = found.withColumn("token", F.explode("tokens")).withColumn("rest", F.array_remove("tokens", F.col("token")))
-    redundant = by_token.join(found.select(F.col("tokens").alias("rest")), "rest", "left_semi").select("tokens")
+    counts = occurrences.groupBy("token").agg(F.count("*").alias("n"), F.count_if("is_blocked").alias("n_blocked"))
+    frequent = broadcast_if_small(counts.where(F.col("n_blocked") >= min_support * n_urls))
+    baskets = stage(_baskets(occurrences.join(frequent, "token", "left"), max_tokens), "baskets")
+    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    blocking = model.associationRules.where(F.col("consequent")[0] == BLOCK)
+    rules = stage(blocking.select(F.sort_array("antecedent").alias("tokens"), "support", "confidence"), "rules")
+
+    by_token = rules.withColumn("token", F.explode("tokens"))
+    shortened = by_token.withColumn("rest", F.array_remove("tokens", F.col("token")))
+    redundant = shortened.join(rules.selectExpr("tokens as rest"), "rest", "left_semi").select("tokens")
     minimal = by_token.join(redundant, "tokens", "left_anti").join(frequent, "token")
-    indexed = minimal.groupBy("tokens", "support", "confidence").agg(F.min_by("token", F.struct("n", "token")).alias("key"))
-    return stage(indexed.select("tokens", F.col("key").alias("index_token"), "support", "confidence"), "url-rules")
+    return minimal.groupBy(*rules.columns).agg(F.min_by("token", F.struct("n", "token")).alias("index_token"))
+
+
+def _baskets(occurrences: DataFrame, max_tokens: int) -> DataFrame:
+    """One list of ``items`` per URL: its most often blocked frequent tokens, and its verdict."""
+    rated = F.when(F.isnotnull("n"), F.struct(F.expr("n_blocked / n"), "token"))
+    tokens = F.slice(F.sort_array(F.collect_list(rated), asc=False)["token"], 1, max_tokens)
+    items = F.array_append(tokens, F.when(F.col("is_blocked"), BLOCK).otherwise(ALLOW))
+    return occurrences.groupBy("url", "is_blocked").agg(items.alias("items")).select("items")
 
 
 def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ def test_random_codes_with_a_hot_code_and_a_hot_bucket(spark, n_bytes, n_rows, c
 
 
 def test_odd_rows_and_fewer_rows_than_k(spark):
-    rows = [(1, b"\0\0"), (1, b"\0\0"), (1, b"\7\7"), (2, b"\xff\xff"), (3, b"\1"), (4, None), (5, b""), (None, b"\0\0")]
+    rows = [
+        (1, b"\0\0"), (1, b"\0\0"), (1, b"\7\7"), (2, b"\xff\xff"), (3, b"\1"), (4, None), (5, b""), (None, b"\0\0")
+    ]
     usable = [(1, b"\0\0"), (2, b"\xff\xff"), (3, b"\1\0")]
 
     found = nearest_codes(table(spark, rows), table(spark, rows))

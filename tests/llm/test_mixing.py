@@ -27,14 +27,18 @@ def classifier_from(docs, marks):
 
 @pytest.fixture(scope="module")
 def classifier(corpus):
-    return classifier_from(corpus, [*((i, DOMAIN_OF[i % 7]) for i in range(280)), (None, "law"), (300, None), (301, "?")])
+    return classifier_from(
+        corpus, [*((i, DOMAIN_OF[i % 7]) for i in range(280)), (None, "law"), (300, None), (301, "?")]
+    )
 
 
 def test_posteriors_and_expected_totals(corpus, classifier):
     plan = mixing_plan(corpus, classifier, Mixture(WEIGHTS)).collect()
 
     unseen = [row for row in plan if (row.doc_id or 0) >= 280]
-    assert np.mean([max(row.memberships, key=row.memberships.get) == DOMAIN_OF[row.doc_id % 7] for row in unseen]) > 0.98
+    assert np.mean(
+        [max(row.memberships, key=row.memberships.get) == DOMAIN_OF[row.doc_id % 7] for row in unseen]
+    ) > 0.98
     assert len(plan) == corpus.count() and all(row.n_tokens == len(words_of(row.text)) for row in plan)
     assert all(sum(row.memberships.values()) == pytest.approx(1) and abs(row.n_copies - row.rate) < 1 for row in plan)
     total = sum(row.n_tokens for row in plan)
@@ -56,7 +60,9 @@ def test_mixing_returns_the_planned_copies_on_any_partitioning(corpus, classifie
 
 @pytest.mark.parametrize(("weights", "rates"), [([0.7, 0.3], [10 / 7, 4 / 7]), ([1.0, 0.0], [81 / 37, 0.0])])
 def test_rates_solve_the_least_squares_problem_and_stay_at_zero_or_more(spark, weights, rates):
-    rows = small_table(spark, [(1, 100, [0.9, 0.1]), (1, 100, [0.2, 0.8])], "n_rows long, n_tokens long, posteriors array<double>")
+    rows = small_table(
+        spark, [(1, 100, [0.9, 0.1]), (1, 100, [0.2, 0.8])], "n_rows long, n_tokens long, posteriors array<double>"
+    )
 
     fitted = fit_rates(rows, weights, Mixture(WEIGHTS, max_steps=20)).orderBy("posteriors", ascending=False)
 

@@ -58,7 +58,9 @@ def test_spans_are_maximal_and_rows_of_one_id_do_not_count_against_each_other(sp
     docs = documents(spark, texts, [-5, 1, 1, 2, 2, 2, None])
 
     assert [tuple(row) for row in repeated_spans(docs).collect()] == [(2, 2, 202)]
-    assert sorted(row.text for row in remove_repeats(docs).collect()) == sorted([*texts[:3], "x y z", "x y z", *texts[5:]])
+    assert sorted(row.text for row in remove_repeats(docs).collect()) == sorted(
+        [*texts[:3], "x y z", "x y z", *texts[5:]]
+    )
 
 
 def test_empty_table(spark):

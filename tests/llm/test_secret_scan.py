@@ -30,7 +30,9 @@ def brute_force(text):
 
 def jumbled_texts():
     chance = random.Random(1)
-    parts = ["token", "Secret", "API_KEY", "passwd", "=", ": ", '"', " ", "\n", "😀", "é", "abc", "AKIA", "Q7" * 4, HEX[:12]]
+    parts = [
+        "token", "Secret", "API_KEY", "passwd", "=", ": ", '"', " ", "\n", "😀", "é", "abc", "AKIA", "Q7" * 4, HEX[:12]
+    ]
     jumbled = ["".join(chance.choices(parts, k=n % 80)) for n in range(400)]
     return [*ODD_TEXTS, *jumbled, "secret: token: abcdefg", f"😀 token={HEX} " * 2000, "a" * 200_000]
 

@@ -54,7 +54,9 @@ def test_odd_texts_are_clean_and_the_end_of_a_long_text_counts(spark, model):
 def test_dropping_keeps_the_clean_rows_as_they_are(spark, model):
     docs = with_clashing_columns(documents(spark, ["kalo mi", "kalo mi", None, " ".join(INSULTS)], [1, 1, None, 2]))
 
-    assert sorted(drop_toxic(docs, model).collect(), key=str) == sorted(docs.where("not doc_id <=> 2").collect(), key=str)
+    assert sorted(drop_toxic(docs, model).collect(), key=str) == sorted(
+        docs.where("not doc_id <=> 2").collect(), key=str
+    )
 
 
 def test_a_saved_model_is_the_same(spark, model, tmp_path):

@@ -76,14 +76,19 @@ def test_unseen_urls_are_judged_rightly_and_listed_rules_come_first(spark, mined
     odd = [(None, "allow"), (None, "allow"), ("", "allow"), ("https://free.test/" + "a/" * 50_000 + "PILLS", "block")]
     rows = [*crawl(2, 200), *odd, ("https://casino.test/help/", "allow"), ("https://news.test/ads/", "block")]
 
-    judged = judge_urls(pages(spark, [url for url, _ in rows]), {"casino.test/help/": "allow", "test/ads": "block"}, mined)
+    judged = judge_urls(
+        pages(spark, [url for url, _ in rows]), {"casino.test/help/": "allow", "test/ads": "block"}, mined
+    )
 
     assert Counter((row.url, row.verdict) for row in judged.collect()) == Counter(rows)
 
 
 def test_many_tokens_that_always_go_together_do_not_explode(spark):
     path = "/".join(f"part{n}" for n in range(60))
-    rows = [*((f"https://a.test/{path}/{n}", "block") for n in range(20)), *((f"https://a.test/{n}", "allow") for n in range(20))]
+    rows = [
+        *((f"https://a.test/{path}/{n}", "block") for n in range(20)),
+        *((f"https://a.test/{n}", "allow") for n in range(20)),
+    ]
 
     assert [len(row.tokens) for row in mine_rules(labelled(spark, rows)).collect()] == [1] * 10
 
