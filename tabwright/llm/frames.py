@@ -28,6 +28,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, however often the body refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def document_key() -> dict[str, Column]:
     """What tells documents apart. The hash of the text matters only where an id is null or used twice."""
     return {"doc_id": F.col("doc_id").cast("long"), "text_key": F.hash(F.col("text").cast("string"))}

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.llm.frames import attach, document_key, keyed_texts, stage, unused_name, whole_text
+from tabwright.llm.frames import attach, document_key, keyed_texts, once, stage, unused_name, whole_text
 
 
 @dataclass(frozen=True)
 class Detector:
-    """Leftmost matches of ``pattern``. The secret is its ``group``, which must end the match and be long enough."""
+    """Leftmost matches of ``pattern``. The secret is its ``group``: ASCII text that ends the match."""
 
     kind: str
     pattern: str
@@ -75,7 +75,9 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
 
     All rows and columns stay, and texts without such a finding, null ones too, are unchanged.
     """
-    spans = _findings(docs, ownership).where("finding.verdict != 'example'").select(*_DOCUMENT, "finding.*")
+    # Texts are cut as bytes, since finding a code point takes as long as the text before it.
+    secrets = _findings(docs, ownership).where("finding.verdict != 'example'")
+    spans = secrets.select(*_DOCUMENT, "finding.detector", "bytes.start", "bytes.end")
     earlier = Window.partitionBy(*_DOCUMENT).orderBy("start", "detector").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("covered", F.max("end").over(earlier))
     gap = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("start").alias("end"))
@@ -83,14 +85,18 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), mask: st
     name = unused_name()
     remains = F.struct(gaps.alias("gaps"), F.max("end").alias("tail"))
     plans = stage(spans.groupBy(*_DOCUMENT).agg(remains.alias(name)), "redactions")
-    plan, text = F.col(name), whole_text()
-    kept = F.transform(plan["gaps"], lambda part: F.substr(text, part["start"] + 1, part["end"] - part["start"]))
-    redacted = F.when(plan.isNotNull(), F.concat_ws(mask, kept, F.substr(text, plan["tail"] + 1)))
+    plan = F.col(name)
+
+    def masked(text: Column) -> Column:
+        kept = F.transform(plan["gaps"], lambda part: F.substr(text, part["start"] + 1, part["end"] - part["start"]))
+        return F.array_join(F.array_append(kept, F.substr(text, plan["tail"] + 1)).cast("array<string>"), mask)
+
+    redacted = F.when(plan.isNotNull(), once(whole_text().cast("binary"), masked))
     return attach(docs, plans, document_key()).withColumn("text", F.coalesce(redacted, "text")).drop(name)
 
 
 def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
-    """One row per document and ``finding``."""
+    """One row per document and ``finding``, with its start and end in ``bytes`` too."""
     candidates = stage(_candidates(docs, ownership), "secret-candidates")
     # Counting in steps lets each task reduce a value that is everywhere to one row per repository, then per owner.
     per_owner = candidates.select("sha256", "owner", "repository").distinct().groupBy("sha256", "owner").count()
@@ -109,7 +115,7 @@ def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
     kind = F.lit([detector.kind for detector in _DETECTORS])[F.col("detector")].alias("kind")
     finding = F.struct("start", "detector", "end", kind, "sha256", "n_repositories", "n_owners", "verdict")
     reported = judged.withColumn("known_end", known_end).where(is_known | is_new)
-    return reported.select(*_DOCUMENT, finding.alias("finding"))
+    return reported.select(*_DOCUMENT, finding.alias("finding"), "bytes")
 
 
 def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
@@ -119,9 +125,17 @@ def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
     found = F.flatten(F.array(*(_matches(number, detector) for number, detector in enumerate(_DETECTORS))))
     matches = texts.select(*_DOCUMENT, *origin, F.inline(found)).distinct()
     so_far = Window.partitionBy(*_DOCUMENT, *origin, "detector").orderBy("match_no")
-    placed = matches.withColumn("end", F.sum("advance").over(so_far).cast("int")).where("long_enough")
-    start = (F.col("end") - F.col("length")).alias("start")
-    return placed.select(*_DOCUMENT, *origin, "detector", start, "end", "sha256", "looks_random")
+    ends = {"end": F.sum("advance").over(so_far), "byte_end": F.sum("byte_advance").over(so_far)}
+    return matches.withColumns(ends).where("long_enough").selectExpr(
+        *_DOCUMENT,
+        *origin,
+        "detector",
+        "int(`end` - length) as start",
+        "int(`end`) as `end`",
+        "struct(int(byte_end - length) as start, int(byte_end) as `end`) as bytes",
+        "sha256",
+        "looks_random",
+    )
 
 
 def _matches(number: int, detector: Detector) -> Column:
@@ -138,6 +152,7 @@ def _matches(number: int, detector: Detector) -> Column:
             F.lit(number).alias("detector"),
             match_no.alias("match_no"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
+            (F.octet_length(part["gap"]) + F.octet_length(part["match"])).alias("byte_advance"),
             F.length(part["value"]).alias("length"),
             (F.length(part["value"]) >= detector.min_length).alias("long_enough"),
             F.sha2(part["value"], 256).alias("sha256"),

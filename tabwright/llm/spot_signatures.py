@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
 from tabwright.llm import linking
-from tabwright.llm.frames import stage, staged, whole_text
+from tabwright.llm.frames import once, stage, staged, whole_text
 
 # Articles and forms of "to be" in English, German, French and Spanish.
 ANCHORS = (
@@ -53,12 +53,12 @@ def spot_signatures(text: Column, distance: int = 2, chain: int = 3) -> Column:
             links = [F.get(content, place - n_common_before + distance * step - 1) for step in range(1, chain + 1)]
             return F.when(words[place].isin(ANCHORS) & links[0].isNotNull(), F.xxhash64(words[place], *links))
 
-        plain = F.transform(words, lambda _, place: F.xxhash64(F.slice(words, place + 1, chain)))
+        plain = F.transform(words, lambda _, place: F.xxhash64(*(F.get(words, place + step) for step in range(chain))))
         found = F.array_compact(F.transform(parts["common_at"], anchored))
-        return _bound(found, lambda own: F.when(F.size(own) > 0, own).otherwise(plain))
+        return once(found, lambda own: F.when(F.size(own) > 0, own).otherwise(plain))
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.sort_array(F.array_distinct(_bound(_bound(words, indexed), signatures)))
+    return F.sort_array(F.array_distinct(once(once(words, indexed), signatures)))
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -72,7 +72,7 @@ def likeness(first: Column, second: Column, at_least: float = 0.0) -> Column:
     Where the lengths alone show that it is below ``at_least``, the sets are not compared and the result is 0.
     """
     lengths = F.size(first), F.size(second)
-    jaccard = _bound(F.size(F.array_intersect(first, second)), lambda shared: shared / (sum(lengths) - shared))
+    jaccard = once(F.size(F.array_intersect(first, second)), lambda shared: shared / (sum(lengths) - shared))
     is_pruned = F.least(*lengths) / F.greatest(*lengths) < at_least
     return F.when(F.greatest(*lengths) == 0, 1.0).when(is_pruned, 0.0).otherwise(jaccard)
 
@@ -113,11 +113,6 @@ def signature_classes(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
     return classes.select("doc_id", F.col("component_id").alias("class_id"))
 
 
-def _bound(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once, however often the body refers to it."""
-    return F.transform(F.array(value), lambda own: body(own))[0]
-
-
 def _rarest_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The index: each signature (``node``) that can be the rarest one that its document shares with a match.
 

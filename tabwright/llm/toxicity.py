@@ -158,10 +158,11 @@ def _features(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndar
         feature_of = np.searchsorted(known, hashes)
     per_word = np.bincount(word_of, minlength=len(words))
     matters = per_word[word_at] > 0
-    rows, used = owners(n_words)[matters], word_at[matters]
+    uses, n_uses = np.unique(owners(n_words)[matters] << 32 | word_at[matters], return_counts=True)
+    rows, used = np.divmod(uses, 1 << 32)
     features = feature_of[np.argsort(word_of, kind="stable")][ranges(offsets_of(per_word)[used], per_word[used])]
-    cells, counts = np.unique((np.repeat(rows, per_word[used]) << 32) | features, return_counts=True)
-    rows, features = cells >> 32, cells & 0xFFFFFFFF
+    cells, cell_of = np.unique(np.repeat(rows, per_word[used]) << 32 | features, return_inverse=True)
+    (rows, features), counts = np.divmod(cells, 1 << 32), np.bincount(cell_of, np.repeat(n_uses, per_word[used]))
     return rows, features, np.log1p(counts * np.sqrt(300 / (n_words + 100))[rows]), known
 
 
