@@ -28,7 +28,7 @@ class DailyTable:
             layers = self._layers(own_day)
             if layers.last_batch < batch_no:
                 layers.adopt(written, batch_no)
-                layers.fold(lambda events: events.hint("rebalance"))
+                layers.join_small()
             return own_day
 
         with self.folder.workspace() as pending:

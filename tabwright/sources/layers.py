@@ -1,5 +1,6 @@
 """A table that grows by many small additions, yet is always read from a few folders."""
 
+import math
 from bisect import bisect_left
 from collections.abc import Callable
 
@@ -9,6 +10,9 @@ from tabwright.sources.locations import Location
 
 MIN_LAYERS_TO_FOLD = 4
 
+# Where folding only joins files and drops no rows, a layer of this size gains nothing from it.
+_SETTLED_BYTES = 256 * 1024 * 1024
+
 _MANIFEST = "_layers.json"
 
 
@@ -34,11 +38,14 @@ class Layers:
     def size(self) -> int:
         return sum(self._sizes.values())
 
-    def add(self, rows: DataFrame, n_replaced: int = 0) -> None:
+    def read(self) -> DataFrame:
+        return self.folder.spark.read.parquet(*self.paths)
+
+    def add(self, rows: DataFrame, batch_no: int = -1, n_replaced: int = 0) -> None:
         """Write a new layer, which takes the place of the last ``n_replaced``."""
         with self.folder.workspace() as pending:
             rows.write.parquet(f"{pending}/rows")
-            self.adopt(pending / "rows", self.last_batch, n_replaced)
+            self.adopt(pending / "rows", max(batch_no, self.last_batch), n_replaced)
 
     def adopt(self, written: Location, batch_no: int, n_replaced: int = 0) -> None:
         """Move a finished Parquet folder in as a new layer, and remember the batch that it came from."""
@@ -48,14 +55,19 @@ class Layers:
         written.move_to(self._layer(number))
         self.n_added, self._sizes, self.last_batch = number, dict(sizes), batch_no
 
-    def fold(self, reduce_rows: Callable[[DataFrame], DataFrame]) -> None:
-        """If it is due, replace the newest layers by what ``reduce_rows`` makes of their rows."""
+    def fold(self, reduce_rows: Callable[[DataFrame], DataFrame], max_bytes: float = math.inf) -> None:
+        """If it is due, replace the newest layers, each within ``max_bytes``, by what ``reduce_rows`` makes of them."""
         sizes = list(self._sizes.values())
         for first in range(len(sizes) - MIN_LAYERS_TO_FOLD + 1):
-            if sizes[first] <= sum(sizes[first + 1 :]):
-                self.add(reduce_rows(self.folder.spark.read.parquet(*self.paths[first:])), len(sizes) - first)
+            if sizes[first] <= sum(sizes[first + 1 :]) and max(sizes[first:]) <= max_bytes:
+                recent = self.paths[first:]
+                self.add(reduce_rows(self.folder.spark.read.parquet(*recent)), n_replaced=len(recent))
                 return
 
+    def join_small(self) -> None:
+        """Fold small layers without dropping a row."""
+        self.fold(lambda rows: rows.hint("rebalance"), _SETTLED_BYTES)
+
     def _layer(self, number: int) -> Location:
         return self.folder / f"layer-{number}"
 

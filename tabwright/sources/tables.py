@@ -12,11 +12,11 @@ from tabwright.functions.labels import clean_label, label_text
 from tabwright.functions.values import quoted
 from tabwright.session import concurrently
 from tabwright.sources.keyed_table import KeyedTable
+from tabwright.sources.layers import Layers
 from tabwright.sources.locations import Location, current_version, locate
 
 SPLITS = ("train", "test")
 LABELLED = "labelled"
-PART = "part_no"
 
 
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
@@ -27,11 +27,9 @@ def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a Parquet file, folder or keyed table, with a clear error if it or a required column is missing."""
-    location = locate(spark, path).path
-    keyed = KeyedTable.at(spark, location)
+    """Read Parquet, or a keyed or appended table, with a clear error if it or a required column is missing."""
     try:
-        rows = spark.read.parquet(location) if keyed is None else keyed.read()
+        rows = _scan(locate(spark, path))
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
@@ -40,6 +38,15 @@ def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) ->
     return rows
 
 
+def _scan(table: Location) -> DataFrame:
+    if not table.is_file():
+        if keyed := KeyedTable.at(table.spark, table.path):
+            return keyed.read()
+        if (layers := Layers(table)).n_added:
+            return layers.read()
+    return table.spark.read.parquet(table.path)
+
+
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
     """Read ``row_id`` and the raw label ``income``, taking it out of its wrapper if it comes in an array or struct."""
     labels = read_table(spark, path, ["row_id", "income"])
@@ -91,22 +98,15 @@ def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, Location.temporary(rows.sparkSession, purpose) / "rows")
 
 
-def append_once(rows: DataFrame, table: Location, part_no: int) -> None:
-    """Add ``rows`` to a table as the partition ``part_no``, unless that partition is already there.
+def append_once(rows: DataFrame, table: Location, batch_no: int) -> None:
+    """Add the rows of a batch to a table, whole or not at all, unless it already has that batch or a later one.
 
-    The rows are written to a folder that readers ignore and then renamed, so the partition appears whole
-    or not at all. Like Spark's own stream checkpoints, this needs a file system with atomic renames.
+    Like Spark's own stream checkpoints, this needs a file system with atomic renames.
     """
-    target = table / f"{PART}={part_no}"
-    if not target.exists():
-        with table.workspace() as pending:
-            rows.write.parquet(f"{pending}/rows")
-            (pending / "rows").move_to(target)
-
-
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """Read all rows that :func:`append_once` has added to a table."""
-    return read_table(spark, path).drop(PART)
+    layers = Layers(table)
+    if layers.last_batch < batch_no:
+        layers.add(rows, batch_no)
+        layers.join_small()
 
 
 def write_splits(rows: DataFrame, part: str, folder: Location, rest: str | None = None) -> dict[str, DataFrame]:

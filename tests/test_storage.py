@@ -5,7 +5,7 @@ from tabwright.session import collect_bounded, scratch_folder, shared_folder
 from tabwright.sources.keyed_table import KeyedTable
 from tabwright.sources.locations import Location, current_version, new_version
 from tabwright.sources.positional import read_text_lines
-from tabwright.sources.tables import append_once, files_signature, read_appended, read_labels, read_table, write_table
+from tabwright.sources.tables import append_once, files_signature, read_labels, read_table, write_table
 from tests.support import assert_rows, executed_plan, settings
 
 
@@ -49,11 +49,14 @@ def test_the_first_field_of_a_struct_is_its_label(spark, tmp_path):
     assert_rows(read_labels(spark, f"{tmp_path}/labels"), [(1, "a"), (2, None), (3, None)])
 
 
-def test_a_part_is_appended_once(spark, tmp_path):
-    for part_no in (0, 1, 1):
-        append_once(spark.range(part_no, part_no + 1), Location(spark, tmp_path), part_no)
+def test_each_batch_is_appended_once_and_small_ones_are_joined(spark, tmp_path):
+    for batch_no in sorted([*range(10), 1, 3, 9]):
+        append_once(spark.range(batch_no, batch_no + 1, numPartitions=1), Location(spark, tmp_path), batch_no)
 
-    assert_rows(read_appended(spark, str(tmp_path)), [(0,), (1,)])
+    appended = read_table(spark, str(tmp_path))
+
+    assert_rows(appended, [(batch_no,) for batch_no in range(10)])
+    assert len(appended.inputFiles()) < 4
 
 
 def test_a_keyed_table_keeps_the_newest_row_through_merges_and_compaction(spark, tmp_path):

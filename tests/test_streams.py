@@ -13,7 +13,7 @@ from tabwright.queries import streams
 from tabwright.sources.daily_table import DailyTable
 from tabwright.sources.layers import Layers
 from tabwright.sources.locations import Location
-from tabwright.sources.tables import read_appended
+from tabwright.sources.tables import read_table
 from tabwright.streaming import feed, lines, predictions, reports
 from tabwright.streaming.runner import Pace, append_rows, read_stream
 from tests.odd_tables import odd_tables, write_rows
@@ -54,7 +54,7 @@ def train(spark, odd_data):
 
 
 def ids(spark, path, column):
-    return [row[column] for row in read_appended(spark, path).collect()]
+    return [row[column] for row in read_table(spark, path).collect()]
 
 
 def test_landing(spark, odd_data, interrupted):
