@@ -11,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.operators.joins import HOT_KEY_ROWS, join_null_safe
+from tabwright.operators.joins import join_null_safe
 from tabwright.session import checkpoint
 
+# A session setting and its default: how many rows are worth a slice of their own.
+SLICE_ROWS = ("spark.tabwright.sliceRows", "250000")
+
 _SLICE = "_slice"
 _SAMPLES_PER_SLICE = 100
 
@@ -36,8 +39,9 @@ def running_totals(
     rows are shuffled once, or not at all if they are few enough for one slice.
     """
     rows, settings = checkpoint(rows), rows.sparkSession.conf
-    n_rows = rows.count()
-    most_slices, fewest_rows = int(settings.get("spark.sql.shuffle.partitions")), int(settings.get(*HOT_KEY_ROWS))
+    # Rows that one task has just produced need not be counted to know that one task can take them.
+    n_rows = rows.count() if rows.rdd.getNumPartitions() > 1 else 0
+    most_slices, fewest_rows = int(settings.get("spark.sql.shuffle.partitions")), int(settings.get(*SLICE_ROWS))
     n_slices = min(most_slices, math.ceil(n_rows / fewest_rows))
     within_slice = _window_totals([*keys, _SLICE], order, sums, maxima)
     if n_slices <= 1:

@@ -52,18 +52,23 @@ def encode(
     train = records.where("split = 'train'")
     classes = learn_classes(train) if classes is None else Classes(*classes)
     with new_version(spark, output_dir) as version:
-        encoder = FeatureEncoder.fit(train, encoding, classes).save(version / "encoder")
+        encoder, has_others = concurrently(
+            spark,
+            lambda: FeatureEncoder.fit(train, encoding, classes).save(version / "encoder"),
+            lambda: not records.where(_outside_splits()).isEmpty(),
+        )
         save_classes(version, classes)
         encoded = encoder.transform(records, ["row_id", "split", "income"])
         if zero_undefined_logs:
             encoded = fill_undefined_logs(encoded, encoding)
         if write_labelled:
             encoded = write_table(encoded, version / LABELLED)
+        rest = encoded.where(_outside_splits() & F.lit(has_others)).drop("income")
         written, _, others = concurrently(
             spark,
             lambda: write_splits(encoded.drop("income"), "features", version),
             lambda: write_splits(records.select("row_id", "split", "income"), "labels", version),
-            lambda: write_table(encoded.where(_outside_splits()).drop("income"), version / "other_features"),
+            lambda: write_table(rest, version / "other_features"),
         )
     splits = (written[f"{split}_features"].withColumn("split", F.lit(split)) for split in SPLITS)
     return reduce(DataFrame.unionByName, splits, others)

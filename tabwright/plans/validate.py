@@ -1,6 +1,7 @@
 """Stage 2: say whether the landed tables are fit to train on."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from fractions import Fraction
@@ -95,51 +96,48 @@ def inspect_tables(features: DataFrame, labels: DataFrame, table: TableSpec) ->
             return {}
         return dict(sorted(first_outlier_ids(outlying_cells(features, sound.numeric), REPORTED_OUTLIERS).collect()))
 
-    def totals_and_examples() -> tuple[Row, list[Row]]:
-        totals = _totals(features.select("row_id", *present), labels, sound)
-        if not totals.n_failures:
-            return totals, []
+    def totals_and_examples() -> tuple[dict[int, Row], list[Row]]:
+        totals = _totals(features.select("row_id", *present), labels, checks)
         # Each broken rule has a first failure, so the examples lie no later than the first few of those.
-        firsts = sorted(row_id for row_id in totals.first_failing_ids if row_id is not None)
+        firsts = sorted(own.row_id for no, own in totals.items() if no > len(present))
+        if not firsts:
+            return totals, []
         enough = len(firsts) >= LOGGED_FAILURES
         early = features.where(F.col("row_id") <= firsts[LOGGED_FAILURES - 1]) if enough else features
         return totals, first_failures(early, sound, LOGGED_FAILURES).collect()
 
-    spark = features.sparkSession
+    def total(check_no: int, name: str = "n_rows") -> int:
+        return totals[check_no][name] if check_no in totals else 0
+
+    spark, types = features.sparkSession, dict(features.dtypes)
+    gaps = [is_missing(name, types[name]) for name in present]
+    checks = ["true", *gaps, *(rule.broken for rule in declared_rules(sound))]
     (totals, examples), outlier_ids, n_labels = concurrently(spark, totals_and_examples, outliers, labels.count)
     return ValidationReport(
-        n_rows=totals.n_rows,
+        n_rows=total(0),
         n_labels=n_labels,
         n_features=len(present),
-        duplicates=totals.duplicates,
-        n_failures=totals.n_failures,
+        duplicates=total(0, "duplicates"),
+        n_failures=sum(map(total, range(len(present) + 1, len(checks)))),
         first_failures=[example.asDict() for example in examples],
         mismatches=mismatches,
-        null_counts=dict(zip(present, totals.null_counts, strict=True)) | {"income": totals.n_unlabelled},
+        null_counts={name: total(no) for no, name in enumerate(present, 1)} | {"income": total(0, "n_unlabelled")},
         outliers=outlier_ids,
     )
 
 
-def _totals(features: DataFrame, labels: DataFrame, table: TableSpec) -> Row:
-    """Count rows, duplicates, nulls and rule failures in one scan.
+def _totals(features: DataFrame, labels: DataFrame, checks: Sequence[str]) -> dict[int, Row]:
+    """In one scan, by the position of each SQL check that holds anywhere: the counts and first id of those rows.
 
-    Equal records have equal faults, so these travel with the digests as one mark per check, mostly none at all.
+    Equal records meet the same checks, so the outcomes travel with the digests, as one mark each.
     """
-    columns = [(name, dtype) for name, dtype in features.dtypes if name != "row_id"]
-    checks = [*(is_missing(name, dtype) for name, dtype in columns), *(rule.broken for rule in declared_rules(table))]
-    marks = F.rtrim(F.concat(*(F.expr(f"if({check}, 'x', ' ')") for check in checks)))
+    marks = F.expr("rtrim(concat(" + ", ".join(f"if({check}, 'x', ' ')" for check in checks) + "))")
     measures = [F.sum("count").alias("n_rows"), F.min("row_id").alias("row_id")]
-    marked, names = features.withColumn("faults", marks), [name for name, _ in columns]
-    by_faults = count_duplicates(marked, labels, names, ["faults"], measures)
-    failed = [F.substring("faults", place, 1) == "x" for place in range(1, len(checks) + 1)]
-    n_failed = [F.zeroifnull(F.sum(F.when(check, F.col("n_rows")))) for check in failed]
-    firsts = [F.min(F.when(check, F.col("row_id"))) for check in failed[len(columns) :]]
-    return by_faults.agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "duplicates", "n_unlabelled")),
-        F.array(*n_failed[: len(columns)]).alias("null_counts"),
-        sum(n_failed[len(columns) :], F.lit(0)).alias("n_failures"),
-        F.array(*firsts).alias("first_failing_ids"),
-    ).first()
+    columns = features.drop("row_id").columns
+    by_marks = count_duplicates(features.withColumn("_marks", marks), labels, columns, ["_marks"], measures)
+    holding = by_marks.selectExpr("*", "posexplode(split(_marks, '')) as (check_no, mark)").where("mark = 'x'")
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "duplicates", "n_unlabelled"))
+    return {row.check_no: row for row in holding.groupBy("check_no").agg(*sums, measures[1]).collect()}
 
 
 def validate(

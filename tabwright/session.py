@@ -25,7 +25,8 @@ def build_session(app_name: str = "tabwright", settings: dict[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Where the small side of every partition measures small, hash it instead of sorting the wide side.
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # The measure is of compressed bytes, which can take eight times the room in a hash table.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
         # Recording the Python call site of every column operation makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

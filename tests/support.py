@@ -11,11 +11,12 @@ import pandas as pd
 
 from tabwright import census
 
-# Nothing is broadcast unasked, partitions are not merged, and a handful of rows makes a key hot.
+# Nothing is broadcast unasked, partitions are not merged, and a handful of rows makes a key hot or a slice.
 LARGE_TABLE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.tabwright.hotKeyRows": "12",
+    "spark.tabwright.sliceRows": "12",
     "spark.tabwright.broadcastBytes": "64",
 }
 

@@ -76,7 +76,7 @@ def test_running_totals_shuffle_many_rows_once_and_few_rows_never(spark):
     rows = spark.range(1000).selectExpr("id % 3 as key", "id", "1 as n", "'wide' as payload")
 
     assert "Exchange" not in executed_plan(running_totals(rows, ["key"], ["id"], ["n"]))
-    with settings(spark, {"spark.tabwright.hotKeyRows": "10"}):
+    with settings(spark, {"spark.tabwright.sliceRows": "10"}):
         feeds = shuffled_columns(executed_plan(running_totals(rows, ["key"], ["id"], ["n"])))
     assert sum("payload" in feed for feed in feeds) == 1
 
