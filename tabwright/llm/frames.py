@@ -87,18 +87,18 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: F.col(packed)[name] for name in rows.schema[packed].dataType.names}).drop(packed)
 
 
-def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> DataFrame:
+def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column], sparse: bool = True) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per key, to ``rows``; null where it has none.
 
-    ``key`` maps the key columns of ``results`` to their values in ``rows``. Null matches null. If the results,
-    which should be staged, measure small they are broadcast and ``rows`` stay where they are.
+    ``key`` maps the key columns of ``results`` to their values in ``rows``. Null matches null. ``sparse``
+    results concern only some of the rows and should be staged: if they measure small, ``rows`` are not shuffled.
     """
     own, packed = unused_name(), unused_name()
     # With the key worked out ahead of the join, a text that is needed only for its hash is not shuffled.
     keyed = rows.withColumn(own, F.struct(*(value.alias(name) for name, value in key.items())))
     matches = [F.col(own)[name].eqNullSafe(F.col(packed)[name]) for name in key]
     table = results.select(F.struct("*").alias(packed))
-    joined = keyed.join(F.broadcast(table) if fits_broadcast(results) else table, matches, "left")
+    joined = keyed.join(F.broadcast(table) if sparse and fits_broadcast(results) else table, matches, "left")
     added = {name: F.col(packed)[name] for name in results.columns if name not in key}
     return joined.withColumns(added).drop(own, packed)
 

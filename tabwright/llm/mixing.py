@@ -53,7 +53,7 @@ def mixing_plan(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture)
     """
     domains = F.array(*map(F.lit, classifier.domains)).cast("array<string>")
     plan = _plan(docs, classifier, mixture).withColumn("memberships", F.map_from_arrays(domains, "posteriors"))
-    return attach(docs, plan.drop("n_rows", "posteriors"), document_key())
+    return attach(docs, plan.drop("n_rows", "posteriors"), document_key(), sparse=False)
 
 
 def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
@@ -61,7 +61,7 @@ def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> Data
     name = unused_name()
     copies = _plan(docs, classifier, mixture).select("doc_id", "text_key", F.col("n_copies").alias(name))
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col(name)))
-    return attach(docs, copies, document_key()).withColumn(name, each_copy).drop(name)
+    return attach(docs, copies, document_key(), sparse=False).withColumn(name, each_copy).drop(name)
 
 
 def _plan(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
