@@ -50,6 +50,7 @@ from tabwright.llm.shingles import (
 from tabwright.session import ship_library
 
 _MAX_TREES = 1000
+_REMEMBERED_NODES = 24
 
 
 @dataclass(frozen=True)
@@ -190,7 +191,8 @@ def _branch(parents: DataFrame, search: ChosenPaths) -> DataFrame:
 def _compare_exhaustively(members: DataFrame, sets: DataFrame, search: ChosenPaths) -> DataFrame:
     """The pairs of a node that lie in different classes and that their sketches cannot rule out.
 
-    Similar documents share many nodes. Each carries a list of its earlier ones, and only the first reports a pair.
+    Similar documents share many nodes. Each carries its first few along, and a pair that has met in one of those is
+    not reported again.
     """
     threshold = search.exact_threshold
 
@@ -210,8 +212,10 @@ def _compare_exhaustively(members: DataFrame, sets: DataFrame, search: ChosenPat
                 left, right = ids[left[is_new]], ids[right[is_new]]
                 yield pa.record_batch({"left": np.maximum(left, right), "right": np.minimum(left, right)})
 
-    earlier = Window.partitionBy("doc_id").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
-    members = members.withColumn("earlier_nodes", F.collect_list("node").over(earlier))
+    in_order = Window.partitionBy("doc_id").orderBy("node")
+    members = members.withColumn("early", F.when(F.row_number().over(in_order) <= _REMEMBERED_NODES, F.col("node")))
+    earlier = F.collect_list("early").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    members = members.withColumn("earlier_nodes", earlier)
     cells = _in_cells(members, search.leaf_size).join(sets.select("doc_id", "n_shingles", "parity"), "doc_id")
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "left long, right long")
 

@@ -17,7 +17,6 @@ from tabwright.llm.arrays import (
     ranges,
     raw_bytes,
     starts_run,
-    weighted_slices,
     word_hashes,
 )
 
@@ -60,9 +59,9 @@ def minwise_tokens(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def parity_maps(shingles: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """For each set, a bitmap of two to four bits per shingle in which every shingle has flipped one bit."""
+    """For each set, a bitmap of four to eight bits per shingle in which every shingle has flipped one bit."""
     sizes = np.diff(offsets)
-    n_bits = np.maximum(64, 2 << np.frexp(sizes)[1].astype(np.int64))
+    n_bits = np.maximum(64, 4 << np.frexp(sizes)[1].astype(np.int64))
     starts = offsets_of(n_bits)
     flipped = np.repeat(starts[:-1], sizes) + (shingles.view(np.int64) & np.repeat(n_bits - 1, sizes))
     return from_raw_bytes(np.packbits(np.bincount(flipped, minlength=starts[-1]) & 1), starts // 8, pa.binary())
@@ -75,25 +74,24 @@ def may_be_similar(
 
     Shared shingles cancel between two parity maps, so each bit in which they differ proves an unshared shingle.
     """
-    data, offsets = raw_bytes(parities)
-    words, starts, widths = data.copy().view(np.uint64), offsets // 8, byte_lengths(parities) // 8
-    total = sizes[left] + sizes[right]
+    widths, total = byte_lengths(parities) // 8, sizes[left] + sizes[right]
     unshared = np.abs(sizes[left] - sizes[right])
-    open_pairs = np.flatnonzero(_reaches(total, unshared, threshold))
-    wide = np.where(widths[left] >= widths[right], left, right)[open_pairs]
-    narrow = (left + right)[open_pairs] - wide
-    shapes = (widths[wide] << 32) | widths[narrow]
-    for shape in np.unique(shapes):
-        alike, (long, short) = np.flatnonzero(shapes == shape), divmod(shape, 1 << 32)
-        for part in weighted_slices(np.full(len(alike), long), MEGABYTE // 8):
-            pairs = alike[part]
-            layers = words[starts[wide[pairs], None, None] + np.arange(long).reshape(-1, short)]
-            folded = np.bitwise_xor.reduce(layers, axis=1)
-            differing = np.bitwise_count(folded ^ words[starts[narrow[pairs], None] + np.arange(short)])
-            unshared[open_pairs[pairs]] = differing.sum(axis=1)
+    common_width = np.minimum(widths[left], widths[right]) * _reaches(total, unshared, threshold)
+    for width in np.unique(widths):
+        pairs = np.flatnonzero(common_width == width)
+        is_needed = np.bincount(np.append(left[pairs], right[pairs]), minlength=len(widths)) > 0
+        maps, row_of = _folded(parities.filter(is_needed), width), np.cumsum(is_needed) - 1
+        for part in np.array_split(pairs, 1 + 32 * len(pairs) * width // MEGABYTE):
+            unshared[part] = np.bitwise_count(maps[row_of[left[part]]] ^ maps[row_of[right[part]]]).sum(axis=1)
     return _reaches(total, unshared, threshold)
 
 
+def _folded(parities: pa.Array, width: int) -> np.ndarray:
+    """Parity maps folded onto ``width`` words, which gives the maps that their sets would have at that width."""
+    data, offsets = raw_bytes(parities)
+    return np.bitwise_xor.reduceat(data.copy().view(np.uint64).reshape(-1, width), offsets[:-1] // (8 * width))
+
+
 def are_similar(left: pa.Array, right: pa.Array, width: int, threshold: Fraction) -> np.ndarray:
     """Whether the full shingle sets of each pair of texts reach the threshold."""
     (ours, our_offsets), (theirs, their_offsets) = shingle_sets(left, width), shingle_sets(right, width)
