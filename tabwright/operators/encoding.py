@@ -65,7 +65,7 @@ class FeatureEncoder:
             lambda: CategoryStatistics.of(train, encoding.text, classes),
         )
         if categories.positive_rate == 0:
-            log.warning("No train row has the positive class %r. Name the classes or have them learned.", classes[1])
+            log.warning("No train row has the class %r. Name the classes or have them learned.", classes.positive)
         means = {row.feature: row.mean_value for row in numbers}
         empty = [name for name, fill in (means | categories.modes).items() if fill is None]
         if empty:

@@ -12,7 +12,7 @@ from tabwright.operators.duplicates import first_copies
 from tabwright.operators.labelling import attach_labels, clean_labels
 from tabwright.operators.splitting import SEED, TEST_SHARE, assign_split
 from tabwright.session import concurrently
-from tabwright.sources.locations import new_version
+from tabwright.sources.locations import Location, new_version
 from tabwright.sources.tables import (
     LABELLED,
     read_labels,
@@ -47,6 +47,16 @@ def _survivors(records: DataFrame, labels: DataFrame, table: TableSpec) -> DataF
     return attach_labels(first_copies(records, table.names), clean_labels(labels))
 
 
+def _write_records(kept: DataFrame, folder: Location, write_labelled: bool) -> dict[str, DataFrame]:
+    """Write the features of each split, which are returned, and the records without a split to the quarantine."""
+    if write_labelled:
+        sorted_out = kept.withColumn("_table", F.when(F.isnull("split"), _QUARANTINE).otherwise(LABELLED))
+        labelled = write_apart(sorted_out, "_table", [LABELLED, _QUARANTINE], folder)[LABELLED]
+        return write_splits(labelled.drop("income"), "features", folder)
+    written = write_splits(kept.drop("income"), "features", folder, rest=_QUARANTINE)
+    return {name: rows for name, rows in written.items() if name != _QUARANTINE}
+
+
 def clean(
     spark: SparkSession,
     features_path: str,
@@ -75,17 +85,12 @@ def clean(
         survivors.select(F.zeroifnull(F.sum("n_copies")), F.count("*"), F.count_if(usable)).first,
     )
     decisions = assigned.unionByName(survivors.where(~usable).drop("n_copies"), allowMissingColumns=True)
-    kept = records.join(decisions, "row_id")
     with new_version(spark, output_dir) as version:
-        if write_labelled:
-            sorted_out = kept.withColumn("table", F.when(usable, LABELLED).otherwise(_QUARANTINE))
-            kept = write_apart(sorted_out, "table", [LABELLED, _QUARANTINE], version)[LABELLED]
         features, labels = concurrently(
             spark,
-            lambda: write_splits(kept.drop("income"), "features", version, None if write_labelled else _QUARANTINE),
+            lambda: _write_records(records.join(decisions, "row_id"), version, write_labelled),
             lambda: write_splits(assigned.select("row_id", "split", "income"), "labels", version),
         )
-        features.pop(_QUARANTINE, None)
         with new_version(spark, backup_dir) as backup:
             write_tables(features | labels, backup)
 

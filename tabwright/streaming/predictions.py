@@ -17,6 +17,7 @@ from tabwright.operators.joins import lookup, narrowed_to
 from tabwright.operators.labelling import known_classes
 from tabwright.operators.prediction_log import predictions_before_labels, with_valid_call
 from tabwright.session import checkpoint
+from tabwright.sources.class_names import read_classes
 from tabwright.sources.daily_table import DailyTable
 from tabwright.sources.locations import Location, current_version, new_version
 from tabwright.sources.tables import files_signature, read_labels, read_table
@@ -58,7 +59,7 @@ def start_scoring(
             "scored",
             F.expr("array_size(filter(margins, margin -> margin > 0)) as n_high"),
             sigmoid(global_margin).alias("global_score"),
-            class_name(global_margin > 0).alias("global_predicted"),
+            class_name(global_margin > 0, read_classes(spark, models_path)).alias("global_predicted"),
         )
     )
     return append_rows(scores, output_dir, "scores", pace)

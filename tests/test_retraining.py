@@ -5,7 +5,7 @@ import json
 import pandas as pd
 import pytest
 
-from tabwright.cli import EXIT_BAD_INPUT, main
+from tabwright.cli import EXIT_BAD_INPUT, EXIT_GATE_FAILED, main
 from tabwright.plans.retrain import read_scored_rows
 from tabwright.sources.locations import current_version
 from tabwright.sources.tables import read_split_rows, read_table
@@ -80,3 +80,10 @@ def test_another_number_of_labels_is_refused(spark, tmp_path, labels, caplog):
 
     assert main(["train-table", table, "fate", str(tmp_path)]) == EXIT_BAD_INPUT
     assert "exactly two labels" in caplog.text
+
+
+def test_a_workflow_without_test_rows_fails_its_gate(spark, tmp_path):
+    table = churn_table(tmp_path / "rows.parquet", lambda label: label)
+    pd.read_parquet(table).query("split == 'train'").to_parquet(table, index=False)
+
+    assert main(["train-table", table, "fate", str(tmp_path), "--n-trees", "1", "--strict"]) == EXIT_GATE_FAILED

@@ -260,6 +260,16 @@ def test_a_failed_gate_is_an_error_only_on_request(run, odd_data, tmp_path):
     }
 
 
+def test_contributions_and_calibration_are_written(run, tmp_path):
+    assert run("explain", "@model_inputs", "@model_terms", tmp_path, "--model-name", "time_linear") == 0
+    assert run("explain", "@model_inputs", "@model_terms", tmp_path, "--model-name", "nan_weight") == EXIT_BAD_INPUT
+    assert run("calibrate", "@prediction_log", "@census_targets", tmp_path) == 0
+
+    contributions, steps = table(tmp_path, "contributions"), table(tmp_path, "calibration", version=2)
+    assert list(contributions.base_margin + contributions.age) == pytest.approx(list(contributions.margin))
+    assert steps.sort_values("lowest_score").groupby("model_name").probability.diff().min() > 0
+
+
 def test_logged_runs_get_one_record_each(run, tmp_path):
     assert run("evaluate-log", "@prediction_log", "@census_targets", tmp_path) == 0
 
