@@ -4,8 +4,11 @@ FP-growth finds the combinations of URL tokens that go with the label ``block``
 is filed in an inverted index under its rarest token, so a URL is checked only against rules that it may satisfy.
 """
 
+import math
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _URL = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _MINED = "tokens array<string>, support double, confidence double, index_token string"
+_TALLIES = ("n_blocked", "n_allowed")
 
 
 def url_parts(url: Column) -> dict[str, Column]:
@@ -63,42 +67,108 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.95,
     min_urls: int = 5,
-    max_tokens: int = 10,
+    tree_tokens: int = 10,
 ) -> DataFrame:
     """Rules (``tokens``, ``support``, ``confidence``, ``index_token``) from all rows with a ``url`` and ``verdict``.
 
-    A URL counts once, as blocked if any of its rows is. A rule must hold for ``min_support`` of the URLs and for
-    ``min_urls`` at least, and is dropped if one with a token less is good enough. A URL takes part with its
-    ``max_tokens`` frequent tokens that are blocked most, since its combinations double with each token.
+    A URL counts once, as blocked if any of its rows is. The result is every combination that holds for
+    ``min_support`` of the URLs and for ``min_urls`` at least, reaches ``min_confidence`` and contains no other rule.
+
+    FP-growth lists all combinations, and they double with each token. URLs with more than ``tree_tokens`` frequent
+    tokens are therefore searched token by token instead. That setting changes the cost, never the rules.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).groupBy(whole_text("url").alias("url"))
     urls = stage(known.agg(F.max(F.col("verdict") == BLOCK).alias("is_blocked")), "labelled-urls")
     n_urls = urls.count()
-    if n_urls < max(min_urls, 1):
+    bar = _Bar(max(math.ceil(min_support * n_urls), min_urls, 1), min_confidence)
+    if n_urls < bar.min_blocked:
         return small_table(labelled.sparkSession, [], _MINED)
-    min_support = max(min_support, (min_urls - 0.5) / n_urls)
 
-    occurrences = urls.withColumn("token", F.explode_outer(url_tokens(F.col("url"))))
-    counts = occurrences.groupBy("token").agg(F.count("*").alias("n"), F.count_if("is_blocked").alias("n_blocked"))
-    frequent = broadcast_if_small(counts.where(F.col("n_blocked") >= min_support * n_urls))
-    baskets = stage(_baskets(occurrences.join(frequent, "token", "left"), max_tokens), "baskets")
-    model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    blocking = model.associationRules.where(F.col("consequent")[0] == BLOCK)
-    rules = stage(blocking.select(F.sort_array("antecedent").alias("tokens"), "support", "confidence"), "rules")
+    tallies = F.count_if("is_blocked").alias("n_blocked"), F.count_if(~F.col("is_blocked")).alias("n_allowed")
+    occurrences = urls.withColumn("token", F.explode(url_tokens(F.col("url"))))
+    frequent = broadcast_if_small(occurrences.groupBy("token").agg(*tallies).where(bar.is_frequent))
+    rarity = F.struct(F.col("n_blocked") + F.col("n_allowed"), "token")
+    rarest_first = F.sort_array(F.collect_list(rarity))["token"].alias("own")
+    per_url = occurrences.join(frequent, "token").groupBy("url", "is_blocked").agg(rarest_first)
+    baskets = stage(per_url.select("own", "is_blocked", (F.size("own") > tree_tokens).alias("is_long")), "baskets")
+    counted = stage(baskets.groupBy("own", "is_long").agg(*tallies), "distinct-baskets")
+
+    # Long URLs can only lower the confidence of a rule that none of the blocked ones holds, so none is missed.
+    proposed = _fp_growth_rules(baskets.where("not is_long"), bar)
+    confirmed = _holding(counted, proposed).groupBy("tokens").agg(*_totals()).where(bar.is_confident)
+    found = reduce(DataFrame.unionByName, _rules_of_long_urls(counted, frequent, bar), confirmed)
+    rules = stage(found.withColumn("tokens", F.sort_array("tokens")).distinct(), "rules")
+
+    redundant = _holding(rules.selectExpr("tokens as own"), rules.select("tokens")).where("own != tokens")
+    minimal = rules.join(redundant.selectExpr("own as tokens"), "tokens", "left_anti")
+    rated = minimal.select("tokens", (F.col("n_blocked") / n_urls).alias("support"), _confidence().alias("confidence"))
+    by_token = rated.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    return by_token.groupBy(*rated.columns).agg(F.min_by("token", rarity).alias("index_token"))
+
+
+@dataclass(frozen=True)
+class _Bar:
+    """What a combination that ``n_blocked`` blocked and ``n_allowed`` allowed URLs hold must reach to be a rule."""
+
+    min_blocked: int
+    min_confidence: float
+
+    @property
+    def is_frequent(self) -> Column:
+        return F.col("n_blocked") >= self.min_blocked
+
+    @property
+    def is_confident(self) -> Column:
+        return _confidence() >= self.min_confidence
 
-    by_token = rules.withColumn("token", F.explode("tokens"))
-    shortened = by_token.withColumn("rest", F.array_remove("tokens", F.col("token")))
-    redundant = shortened.join(rules.selectExpr("tokens as rest"), "rest", "left_semi").select("tokens")
-    minimal = by_token.join(redundant, "tokens", "left_anti").join(frequent, "token")
-    return minimal.groupBy(*rules.columns).agg(F.min_by("token", F.struct("n", "token")).alias("index_token"))
 
+def _confidence() -> Column:
+    return F.col("n_blocked") / (F.col("n_blocked") + F.col("n_allowed"))
 
-def _baskets(occurrences: DataFrame, max_tokens: int) -> DataFrame:
-    """One list of ``items`` per URL: its most often blocked frequent tokens, and its verdict."""
-    rated = F.when(F.isnotnull("n"), F.struct(F.expr("n_blocked / n"), "token"))
-    tokens = F.slice(F.sort_array(F.collect_list(rated), asc=False)["token"], 1, max_tokens)
-    items = F.array_append(tokens, F.when(F.col("is_blocked"), BLOCK).otherwise(ALLOW))
-    return occurrences.groupBy("url", "is_blocked").agg(items.alias("items")).select("items")
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _TALLIES]
+
+
+def _fp_growth_rules(baskets: DataFrame, bar: _Bar) -> DataFrame:
+    """The ``tokens`` of all combinations that clear the bar within these baskets."""
+    n_baskets = baskets.count()
+    if n_baskets < bar.min_blocked:
+        return small_table(baskets.sparkSession, [], "tokens array<string>")
+    items = baskets.select(F.array_append("own", F.when(F.col("is_blocked"), BLOCK).otherwise(ALLOW)).alias("items"))
+    model = FPGrowth(minSupport=(bar.min_blocked - 0.5) / n_baskets, minConfidence=bar.min_confidence).fit(items)
+    return model.associationRules.where(F.col("consequent")[0] == BLOCK).selectExpr("antecedent as tokens")
+
+
+def _rules_of_long_urls(baskets: DataFrame, frequent: DataFrame, bar: _Bar) -> Iterator[DataFrame]:
+    """Size by size, the rules that some long blocked URL holds, counted over all URLs.
+
+    A combination stops growing once it is a rule or too rare. A token that shuts out no allowed URL is never added,
+    since any rule with it would be as good without. Tokens that always go together thus do not multiply.
+    """
+    is_wanted = F.col("is_long") & (F.col("n_blocked") > 0)
+    if baskets.where(is_wanted).isEmpty():
+        return
+    later = F.slice("own", F.array_position("own", F.element_at("tokens", -1)).cast("int") + 1, F.size("own"))
+    level = stage(frequent.select(F.array("token").alias("tokens"), *_TALLIES), "combinations")
+    while not level.isEmpty():
+        yield level.where(bar.is_confident)
+        unsettled = level.where(~bar.is_confident).selectExpr("tokens", "n_allowed as n_allowed_before")
+        extended = _holding(baskets, unsettled).withColumn("token", F.explode(later))
+        grown = extended.groupBy(F.array_append("tokens", F.col("token")).alias("tokens"), "n_allowed_before")
+        useful = grown.agg(*_totals(), F.max(is_wanted).alias("is_wanted")).where(bar.is_frequent & F.col("is_wanted"))
+        level = stage(useful.where("n_allowed < n_allowed_before").select("tokens", *_TALLIES), "combinations")
+
+
+def _holding(rows: DataFrame, combinations: DataFrame) -> DataFrame:
+    """Pair each row with the combinations whose ``tokens`` are all among its ``own``.
+
+    They meet in an inverted index, in which a combination is filed under its ``index_token`` or else its first.
+    """
+    if "index_token" not in combinations.columns:
+        combinations = combinations.withColumn("index_token", F.col("tokens")[0])
+    probed = rows.withColumn("index_token", F.explode("own")).join(broadcast_if_small(combinations), "index_token")
+    return probed.where(F.size(F.array_except("tokens", "own")) == 0)
 
 
 def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) -> DataFrame:
@@ -108,8 +178,7 @@ def judge_urls(pages: DataFrame, listed: Mapping[str, str], mined: DataFrame) ->
     nulls. A null or malformed URL has an empty host and path, fits no rule and is allowed.
     """
     urls = pages.select(whole_text("url").alias("url")).distinct().withColumn("own", url_tokens(F.col("url")))
-    probed = urls.withColumn("index_token", F.explode("own")).join(broadcast_if_small(mined), "index_token")
-    fitting = probed.where(F.size(F.array_except("tokens", "own")) == 0)
+    fitting = _holding(urls, mined)
     best = F.max(F.struct("confidence", "support", F.array_join("tokens", "&").alias("mined_rule"))).alias("best")
     matches = stage(fitting.groupBy("url").agg(best).select("url", "best.mined_rule", "best.confidence"), "url-matches")
     judged = apply_listed_rules(attach(pages, matches, {"url": whole_text("url")}), listed)

@@ -90,7 +90,39 @@ def test_many_tokens_that_always_go_together_do_not_explode(spark):
         *((f"https://a.test/{n}", "allow") for n in range(20)),
     ]
 
-    assert [len(row.tokens) for row in mine_rules(labelled(spark, rows)).collect()] == [1] * 10
+    assert [len(row.tokens) for row in mine_rules(labelled(spark, rows)).collect()] == [1] * 60
+
+
+def test_a_rule_of_weak_tokens_is_found_behind_many_stronger_ones(spark):
+    path = "/".join(f"part{n}" for n in range(40))
+    cases = [("free", "pills", path, "block"), ("news", "maps", path, "allow")]
+    cases += [("free", "maps", "", "allow"), ("news", "pills", "", "allow")] * 3
+    rows = [(f"https://{host}.test/{topic}/{rest}/{n}", v) for n, (host, topic, rest, v) in enumerate(cases * 6)]
+
+    rules = {tuple(row.tokens): row.support for row in mine_rules(labelled(spark, rows)).collect()}
+
+    assert len(rules) == 1 + 2 * 40 and rules["host:free", "path:pills"] == 1 / 8
+
+
+@pytest.mark.parametrize("tree_tokens", [0, 4, 10])
+def test_rules_do_not_depend_on_which_urls_count_as_long(spark, tree_tokens):
+    chance, rows, seen, blocked = random.Random(3), [], Counter(), Counter()
+    for number in range(300):
+        words = set(chance.sample("abcdefg", chance.randint(1, 7)))
+        is_bad = ({"a", "b"} <= words or {"c", "d", "e"} <= words or words == {"g"}) and chance.random() < 0.93
+        rows.append((f"://{number}/{'/'.join(sorted(words))}", "block" if is_bad else "allow"))
+        subsets = [own for size in range(1, 8) for own in combinations(sorted(f"path:{w}" for w in words), size)]
+        seen.update(subsets)
+        blocked.update(subsets if is_bad else [])
+    reliable = [subset for subset, count in blocked.items() if count >= 5 and count / seen[subset] >= 0.9]
+    smallest = [subset for subset in reliable if not any(set(other) < set(subset) for other in reliable)]
+
+    rules = mine_rules(labelled(spark, rows), min_confidence=0.9, tree_tokens=tree_tokens).collect()
+
+    assert sorted((tuple(row.tokens), row.support, row.confidence) for row in rules) == sorted(
+        (subset, blocked[subset] / 300, blocked[subset] / seen[subset]) for subset in smallest
+    )
+    assert {2, 3} <= set(map(len, smallest))
 
 
 @pytest.mark.parametrize("rows", [[], [(f"https://a.test/{n}", "allow") for n in range(9)]])
