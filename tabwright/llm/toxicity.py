@@ -36,6 +36,8 @@ THRESHOLD = 0.3
 
 _NGRAM_LENGTHS = range(3, 11)
 _SIEVE_BITS = 20
+# Values are added up in whole steps, so that the order in which Spark adds them cannot change the model.
+_COUNT_STEP = 1 / 64
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -105,23 +107,31 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _telling_ngrams(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that depend most on the class by a chi-squared test, and their log-count ratios."""
+    """The n-grams that depend most on the class by a chi-squared test, and their log-count ratios.
+
+    A text counts by the value of its feature, so a chance match in a long text weighs little.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_chunks(batches, MEGABYTE // 4):
-            rows, features, _, ngrams = _features(batch["text"])
-            is_toxic = batch["label"].to_numpy()[rows] == 1
-            counts = [np.bincount(features[side], minlength=len(ngrams)) for side in (is_toxic, ~is_toxic)]
-            yield pa.record_batch([ngrams, *counts], ["ngram", "toxic", "clean"])
-
-    partial = examples.mapInArrow(count, "ngram long, toxic long, clean long")
-    counts = partial.groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-    pooled = (toxic + clean) / (n_toxic + n_clean + 1)
-    chi_squared = (toxic / n_toxic - clean / n_clean) ** 2 / (pooled * (1 - pooled))
-    repeated = counts.where(toxic + clean > 1).coalesce(SAMPLE_TASKS)
+            rows, features, values, ngrams = _features(batch["text"])
+            is_toxic, steps = batch["label"].to_numpy()[rows] == 1, np.ceil(values / _COUNT_STEP)
+            terms = steps * is_toxic, steps * ~is_toxic, steps**2
+            sums = [np.bincount(features, term, len(ngrams)).astype(np.int64) for term in terms]
+            yield pa.record_batch([ngrams, *sums], ["ngram", "toxic", "clean", "squares"])
+
+    counts = examples.mapInArrow(count, "ngram long, toxic long, clean long, squares long").groupBy("ngram").agg(
+        (F.sum("toxic") * _COUNT_STEP).alias("toxic"),
+        (F.sum("clean") * _COUNT_STEP).alias("clean"),
+        (F.sum("squares") * _COUNT_STEP**2).alias("squares"),
+    )
+    toxic, clean, squares, n_texts = F.col("toxic"), F.col("clean"), F.col("squares"), n_toxic + n_clean + 1
+    variance = squares / n_texts - ((toxic + clean) / n_texts) ** 2
+    chi_squared = (toxic / n_toxic - clean / n_clean) ** 2 / variance
+    is_in_several_texts = (toxic + clean) * (toxic + clean) > squares
+    repeated = counts.where(is_in_several_texts).coalesce(SAMPLE_TASKS)
     best = repeated.orderBy(chi_squared.desc(), "ngram").limit(limit).toArrow().sort_by("ngram")
-    ngrams, in_toxic, in_clean = (column.to_numpy() for column in best.columns)
+    ngrams, in_toxic, in_clean = (best[name].to_numpy() for name in ("ngram", "toxic", "clean"))
     # Smoothing in proportion to the classes keeps a rare n-gram from looking toxic just because that class is small.
     prior = 1 / n_clean + 1 / n_toxic
     return ngrams, np.log((in_toxic / n_toxic + prior) / (in_clean / n_clean + prior))

@@ -51,6 +51,19 @@ def test_odd_texts_are_clean_and_the_end_of_a_long_text_counts(spark, model):
     assert all(0 <= row.score <= 1 for row in found.values()) and found[2].score == found[3].score
 
 
+def test_an_insult_is_learned_although_long_clean_texts_mention_it(spark):
+    prose = Prose(3)
+    toxic = [f"{prose.text(20)} grobnik grobnik" for _ in range(20)]
+    docs = documents(spark, [*toxic, *(f"{prose.text(3000)} grobnik" for _ in range(20)), *map(prose.text, [20] * 20)])
+    marks = labels(spark, [(i, int(i < 20)) for i in range(60)])
+
+    model = train_toxicity(docs, marks, max_features=20)
+
+    unseen = documents(spark, [f"grobnik {prose.text(20)} grobnik", f"grobnik {prose.text(3000)}", prose.text(20)])
+    assert {i: row.predicted for i, row in by_id(score_toxicity(unseen, model)).items()} == {0: 1, 1: 0, 2: 0}
+    assert train_toxicity(docs.repartition(5), marks, max_features=20) == model
+
+
 def test_dropping_keeps_the_clean_rows_as_they_are(spark, model):
     docs = with_clashing_columns(documents(spark, ["kalo mi", "kalo mi", None, " ".join(INSULTS)], [1, 1, None, 2]))
 
