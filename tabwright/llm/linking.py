@@ -5,7 +5,7 @@
 aggregated, written and joined back, never computed by a window, so Spark can split a node or class of any size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.frames import stage, staged
@@ -62,6 +62,28 @@ def contested(members: DataFrame, labels: DataFrame) -> DataFrame:
     return found.withColumn("is_outsider", F.expr("label != largest")).drop("largest")
 
 
+def in_cells(members: DataFrame, block_rows: int) -> DataFrame:
+    """Cut :func:`contested` nodes into cells of bounded size, one per block of outsiders and block of members.
+
+    The node's columns give way to ``cell``. An outsider (``is_probe``) meets each member (``is_target``) in one cell.
+    """
+
+    def blocks(count: str) -> tuple[Column, Column]:
+        n_blocks = F.ceil(F.col(count) / block_rows)
+        return F.pmod(F.xxhash64("doc_id"), n_blocks), F.sequence(F.lit(0).cast("long"), n_blocks - 1)
+
+    (probe_block, probe_blocks), (target_block, target_blocks) = blocks("n_outsiders"), blocks("node_size")
+    as_target = F.transform(probe_blocks, lambda block: F.array(block, target_block))
+    as_probe = F.transform(F.array_remove(target_blocks, target_block), lambda block: F.array(probe_block, block))
+    places = F.when(F.col("is_outsider"), F.concat(as_target, as_probe)).otherwise(as_target)
+    return members.withColumn("place", F.explode(places)).select(
+        F.xxhash64("node", "place").alias("cell"),
+        *members.drop("node", "node_size", "n_outsiders").columns,
+        (F.col("is_outsider") & (F.col("place")[0] == probe_block)).alias("is_probe"),
+        (F.col("place")[1] == target_block).alias("is_target"),
+    )
+
+
 def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """Replace the ids in ``columns`` by their components."""
     for column in columns:

@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.errors import InputError
@@ -215,33 +215,11 @@ def _compare_exhaustively(members: DataFrame, sets: DataFrame, search: ChosenPat
     in_order = Window.partitionBy("doc_id").orderBy("node")
     members = members.withColumn("early", F.when(F.row_number().over(in_order) <= _REMEMBERED_NODES, F.col("node")))
     earlier = F.collect_list("early").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    members = members.withColumn("earlier_nodes", earlier)
-    cells = _in_cells(members, search.leaf_size).join(sets.select("doc_id", "n_shingles", "parity"), "doc_id")
+    members = members.withColumn("earlier_nodes", earlier).drop("early")
+    cells = linking.in_cells(members, search.leaf_size).join(sets.select("doc_id", "n_shingles", "parity"), "doc_id")
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "left long, right long")
 
 
-def _in_cells(members: DataFrame, block_rows: int) -> DataFrame:
-    """Cut each node into cells of bounded size, one for every block of its outsiders and block of its members."""
-
-    def blocks(count: str) -> tuple[Column, Column]:
-        n_blocks = F.ceil(F.col(count) / block_rows)
-        return F.pmod(F.xxhash64("doc_id"), n_blocks), F.sequence(F.lit(0).cast("long"), n_blocks - 1)
-
-    (probe_block, probe_blocks), (target_block, target_blocks) = blocks("n_outsiders"), blocks("node_size")
-    as_target = F.transform(probe_blocks, lambda block: F.array(block, target_block))
-    as_probe = F.transform(F.array_remove(target_blocks, target_block), lambda block: F.array(probe_block, block))
-    places = F.when(F.col("is_outsider"), F.concat(as_target, as_probe)).otherwise(as_target)
-    return members.withColumn("place", F.explode(places)).select(
-        F.xxhash64("node", "place").alias("cell"),
-        "doc_id",
-        "label",
-        "is_outsider",
-        "earlier_nodes",
-        (F.col("is_outsider") & (F.col("place")[0] == probe_block)).alias("is_probe"),
-        (F.col("place")[1] == target_block).alias("is_target"),
-    )
-
-
 def _confirmed(pairs: DataFrame, texts: DataFrame, search: ChosenPaths) -> DataFrame:
     """The pairs whose full shingle sets are similar."""
     width, threshold = search.shingle_words, search.exact_threshold

@@ -84,15 +84,16 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
 
 
 @staged
-def signature_classes(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
+def signature_classes(signed: DataFrame, threshold: float = 0.8, block_rows: int = 1024) -> DataFrame:
     """For each ``doc_id``, as ``class_id``, the smallest id that pairs with that much likeness lead to. Exact.
 
     Documents are partitioned by their number of ``signatures``, such that a match lies in the same or an adjacent
-    partition, and meet there in an inverted index of their rarest signatures. Documents without signatures match
+    partition, and meet there in an inverted index of their rarest signatures. A signature that many hold is joined
+    in blocks of about ``block_rows``, which spreads it over the cluster. Documents without signatures match
     nothing. Of several sets under one id the longest counts, and rows without an id are left out.
     """
-    if not 0 < threshold <= 1:
-        raise InputError("The threshold must be above 0 and at most 1.")
+    if not 0 < threshold <= 1 or block_rows < 1:
+        raise InputError("The threshold must be above 0 and at most 1, and a block must have at least one row.")
     length = F.size("signatures").cast("long")
     digest = F.when(length > 0, F.unhex(fingerprint(F.col("signatures")))).alias("digest")
     described = signed.select(F.col("doc_id").cast("long"), length.alias("length"), digest, "signatures")
@@ -108,7 +109,8 @@ def signature_classes(signed: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     index = linking.shared_nodes(_rarest_signatures(sets, exact_threshold))
     labels = linking.components(confirmed(linking.likely_pairs(index, min_shared=1)))
-    links = confirmed(_candidates(linking.contested(index, labels), exact_threshold))
+    cells = linking.in_cells(linking.contested(index, labels), block_rows)
+    links = confirmed(_candidates(cells, exact_threshold))
     classes = linking.with_components(described, sets, linking.components(links, labels))
     return classes.select("doc_id", F.col("component_id").alias("class_id"))
 
@@ -126,13 +128,14 @@ def _rarest_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return stage(ranked.where(can_be_first).drop("count"), "signature-index")
 
 
-def _candidates(index: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(cells: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of different classes that share an indexed signature and that no bound rules out."""
     # Partitions grow by a little more than the largest ratio of lengths that a match can have.
-    index = index.withColumn("partition", F.floor(F.log(1.01 / float(threshold), "length")))
+    cells = cells.withColumn("partition", F.floor(F.log(1.01 / float(threshold), "length")))
     nearby = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1))
-    probes = index.where("is_outsider").withColumn("partition", nearby)
-    pairs = probes.alias("a").join(index.alias("b"), ["node", "partition"]).where("a.label != b.label")
+    probes, targets = cells.where("is_probe").withColumn("partition", nearby), cells.where("is_target")
+    # Spark sizes these sides as they were before their rows were copied to the cells, so neither may be broadcast.
+    pairs = probes.alias("a").join(targets.hint("merge").alias("b"), ["cell", "partition"]).where("a.label != b.label")
     most_shared = F.least("a.remaining", "b.remaining")
     least_union = F.col("a.length") + F.col("b.length") - most_shared
     possible = pairs.where(most_shared * threshold.denominator >= least_union * threshold.numerator)

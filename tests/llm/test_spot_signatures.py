@@ -49,15 +49,15 @@ def test_case_spacing_and_a_menu_do_not_change_the_fingerprint(spark):
     assert found[0].fingerprint == found[1].fingerprint == found[2].fingerprint != found[3].fingerprint
 
 
-@pytest.mark.parametrize("percent", [50, 80])
-def test_classes_equal_those_of_all_pairs(spark, as_if_large, percent):
+@pytest.mark.parametrize(("percent", "block_rows"), [(50, 1024), (80, 1024), (50, 3)])
+def test_classes_equal_those_of_all_pairs(spark, as_if_large, percent, block_rows):
     prose = Prose(3)
     base = prose.text(400).split()
     shortened = [" ".join(base[:n]) for n in range(100, 400, 45)]
     texts = [*prose.families(10, 10, 150, 0.1), *prose.families(1, 80, 150, 0.1), *shortened, *ODD_TEXTS, *ODD_TEXTS]
     docs = documents(spark, [*texts, texts[0], texts[1]], [*range(len(texts)), 0, None])
 
-    found = signature_classes(with_fingerprints(with_clashing_columns(docs)), percent / 100)
+    found = signature_classes(with_fingerprints(with_clashing_columns(docs)), percent / 100, block_rows)
 
     expected = brute_force_classes([signatures_of(text) for text in texts], percent)
     assert sorted(map(tuple, found.collect())) == list(enumerate(expected))
