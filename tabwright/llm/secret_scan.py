@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.frames import attach, document_key, keyed_texts, once, stage, unused_name, whole_text
+from tabwright.operators.joins import lookup
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,8 @@ def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
         (n_owners > 1) & (n_repositories >= ownership.example_repositories)
     )
     verdict = F.when(is_example, "example").when((n_owners == 1) & F.col("looks_random"), "live").otherwise("unclear")
-    judged = candidates.drop("owner", "repository").join(stage(spread, "secret-spread"), "sha256")
+    # Spark does not split a skewed join whose partitioning the next step uses, so hot values are set apart here.
+    judged = lookup(candidates.drop("owner", "repository"), stage(spread, "secret-spread"), ["sha256"])
     judged = judged.withColumn("verdict", verdict).distinct()
 
     is_known = F.col("detector") < len(KNOWN_SHAPES)

@@ -3,9 +3,11 @@
 import random
 import re
 
+from tabwright.llm import frames
 from tabwright.llm.secret_scan import Ownership, redact_secrets, scan_secrets
 from tabwright.session import small_table
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashing_columns
+from tests.support import executed_plan
 
 # All credentials in this file are made up for the tests.
 HEX, TOKEN, COPIED = "4f1c09be77d2a6e83b5c90d1f2a7", "zq_8Xk2Lm9Pw4Rt7Vb1Nc6Yh3", "Tk5Wd8Qz2Xc7Vb4Nm1Lp9Jh6G"
@@ -66,6 +68,23 @@ def test_ownership_tells_examples_from_live_secrets(spark, as_if_large):
     assert judged[23] == judged[24] == []
 
 
+def test_a_value_in_a_third_of_all_documents_is_not_sent_to_one_task(spark, as_if_large, monkeypatch):
+    rows = [(n, f"token={COPIED if n % 3 == 0 else f'own-{n:04d}'}", f"repo{n}", f"owner{n % 10}") for n in range(300)]
+    plans, write = [], frames.write_table
+
+    def note_plan_and_write(table, target):
+        plans.append(executed_plan(table))
+        return write(table, target)
+
+    monkeypatch.setattr(frames, "write_table", note_plan_and_write)
+
+    found = by_id(scan_secrets(small_table(spark, rows, "doc_id long, text string, repository string, owner string")))
+
+    spreads = [[(s.n_repositories, s.n_owners) for s in found[n].secrets] for n in range(300)]
+    assert spreads == [[(100, 10)], [(1, 1)], [(1, 1)]] * 100
+    assert "BroadcastHashJoin [sha256" in plans[-1]
+
+
 def test_all_but_examples_are_masked(spark):
     found = by_id(redact_secrets(holdings(spark), mask="#"))
 
