@@ -70,13 +70,21 @@ from sets join (select doc_id, min(other) as component_id from reached group by
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, and how many of them look live or are widely copied examples."""
+    """Where each document holds credentials, and how many of them look live or are widely copied examples.
+
+    A span covers its whole match, so that of an assignment starts at the name that is assigned to.
+    """
+    kinds = F.lit([detector.kind for detector in (*KNOWN_SHAPES, OWNED)])
 
     def count(field: str, value: str) -> Column:
         return F.size(F.filter("secrets", lambda found: found[field] == value)).cast("long").alias(f"n_{value}")
 
+    def span(found: Column) -> Column:
+        kind, start = found["kind"], found["match_start"]
+        return F.struct(start, F.array_position(kinds, kind), F.concat_ws(":", kind, start, found["end"]).alias("span"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["span"], ",")
 
     return scan_secrets(_documents(spark, data_dir), DOCUMENT_OWNERSHIP).select(
         "doc_id",

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 
 from tabwright.llm import queries
-from tests.llm.corpora import by_id
-from tests.llm.test_secret_scan import brute_force
+from tests.llm.corpora import by_id, documents
+from tests.llm.test_secret_scan import HEX, brute_force, jumbled_texts
 from tests.llm.test_tokens import library, library_ids
 from tests.support import assert_matches_sql, executed_plan
 
@@ -28,14 +28,29 @@ def test_query_matches_its_sql(spark, medium_data, query):
     assert_matches_sql(query(spark, medium_data), medium_data, getattr(queries, f"{query.__name__.upper()}_SQL"))
 
 
+def listed_matches(text):
+    return ",".join(f"{kind}:{start}:{end}" for kind, start, end in brute_force(text, whole_matches=True))
+
+
 def test_secret_report(spark, medium_data, docs):
     found = by_id(queries.secret_report(spark, medium_data))
 
-    spans = [",".join(f"{kind}:{start}:{end}" for kind, start, end in brute_force(text)) for text in docs.text]
+    spans = [listed_matches(text) for text in docs.text]
     assert [found[i].base_sha256 for i in docs.doc_id] == list(map(sha256, spans))
     assert [found[i].n_assign for i in docs.doc_id] == [own.count("assign") for own in spans]
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f'😀 token = "{HEX}"', f"{HEX}api_key=abcdef", *jumbled_texts()]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = by_id(queries.secret_report(spark, str(tmp_path)))
+
+    assert found[0].spans == "assign:2:39,hex:11:39"
+    assert [found[i].base_sha256 for i in range(len(texts))] == [sha256(listed_matches(text)) for text in texts]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizer files")
 def test_token_counts_and_digests(spark, medium_data, docs):
     ids = library_ids(queries.TOKENIZER, docs.text)

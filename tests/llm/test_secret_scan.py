@@ -20,9 +20,9 @@ PATTERNS = [
 ]
 
 
-def brute_force(text):
+def brute_force(text, whole_matches=False):
     found = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(0 if whole_matches else group), order, match.end(group), kind)
         for order, (kind, pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
