@@ -1,5 +1,6 @@
 """The Spark session and the few services that every job needs from it."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 import tabwright
 from tabwright.errors import InputError
 
+# A session setting and its default: how many rows one task should sort, join or group in memory.
+TASK_ROWS = ("spark.tabwright.taskRows", "500000")
+
 _MAX_CONCURRENT_ACTIONS = 16
 
 
@@ -70,6 +74,11 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(n_cores, key)
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """How many partitions give every core work and keep a task's share of the rows bounded, however many they are."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / int(spark.conf.get(*TASK_ROWS))))
+
+
 def ship_library() -> None:
     """Send task code along with each task, so that executors need not have this package installed."""
     cloudpickle.register_pickle_by_value(tabwright)

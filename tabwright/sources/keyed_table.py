@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import MissingInputError
-from tabwright.operators.joins import narrowed_to
+from tabwright.operators.joins import broadcast_limit, fits_broadcast, narrowed_to
 from tabwright.operators.versions import keep_latest
-from tabwright.session import checkpoint
+from tabwright.session import checkpoint, partitions_for
 from tabwright.sources.layers import MIN_LAYERS_TO_FOLD, Layers
 from tabwright.sources.locations import current_version, new_version
 
 _DECLARATION = "_keyed.json"
 
+# Changes whose files take less than this share of the broadcast limit are not worth measuring.
+_TINY_SHARE = 1 / 32
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -87,11 +90,17 @@ class KeyedTable:
         if version is None:
             raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
         base = narrow(self.spark.read.parquet(f"{version}/base"))
-        layers = Layers(version / "changes").paths
+        stored = Layers(version / "changes")
+        layers = stored.paths
         if not layers:
             return base
         changes = narrow(self.spark.read.schema(base.schema).parquet(*layers))
-        untouched = base.join(changes, list(self.keys), "left_anti").select(*base.columns)
+        changed = changes.select(*self.keys)
+        if stored.size > _TINY_SHARE * broadcast_limit(self.spark) and not fits_broadcast(changed):
+            # Spark guesses the size of the keys from their share of the compressed files. Left to itself, it
+            # would gather millions of them on the driver for a broadcast, anew for every pass over the table.
+            changed = changed.repartition(partitions_for(self.spark, changed.count()), *self.keys).hint("shuffle_hash")
+        untouched = base.join(changed, list(self.keys), "left_anti").select(*base.columns)
         return untouched.unionByName(changes if len(layers) == 1 else keep_latest(changes, self.keys, self.order))
 
     def _publish_base(self, rows: DataFrame) -> None:
