@@ -1,4 +1,8 @@
-"""Gradient-boosted trees, grown by Spark ML and flattened into terms."""
+"""Gradient-boosted trees, flattened into terms.
+
+Spark ML grows them on small tables. It caches several objects per row and visits them all for every level of every
+tree, so on large tables the same trees are grown from packed blocks instead.
+"""
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
@@ -8,13 +12,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.errors import InputError
+from tabwright.models.binning import MAX_BINS, binned_blocks, fit_bins
+from tabwright.models.histogram_boosting import boost
 from tabwright.models.terms import Condition, Term, collect_model_parts
 from tabwright.session import checkpoint
 from tabwright.sources.locations import Location
 from tabwright.specs import BoostingSpec
 
-# Candidate thresholds per feature. Amounts that are mostly zero need many to get any among the rest.
-MAX_BINS = 256
+# A session setting and its default: from how many distinct rows on they are packed, and a task's least share of them.
+PACKED_ROWS = ("spark.tabwright.packedRows", "200000")
+_MAX_PACKED_ROWS_PER_TASK = 20_000_000
 
 # Every level of every tree is a Spark job, so small tables are kept in few partitions.
 _MIN_ROWS_PER_PARTITION = 25_000
@@ -34,8 +42,7 @@ def boosting_input(examples: DataFrame, features: Sequence[str], n_rows: int) ->
     # Single precision hides the last-digit noise that a fitted scale picks up from the order of summation.
     coarse = [F.col(name).cast("float") for name in features]
     laid_out = points.repartition(n_partitions, *coarse).sortWithinPartitions(*features, "actual")
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_vector").transform(laid_out)
-    return checkpoint(assembled.selectExpr("_vector as features", "double(actual) as label", "_weight as weight"))
+    return checkpoint(laid_out)
 
 
 def grow_ensemble(prepared: DataFrame, spec: BoostingSpec, seed: int = 42) -> GBTClassificationModel:
@@ -48,7 +55,9 @@ def grow_ensemble(prepared: DataFrame, spec: BoostingSpec, seed: int = 42) -> GB
         weightCol="weight",
         seed=seed,
     )
-    return classifier.fit(prepared)
+    assembler = VectorAssembler(inputCols=prepared.drop("actual", "_weight").columns, outputCol="_vector")
+    assembled = assembler.transform(prepared)
+    return classifier.fit(assembled.selectExpr("_vector as features", "double(actual) as label", "_weight as weight"))
 
 
 def ensemble_terms(spark: SparkSession, ensemble: GBTClassificationModel, features: Sequence[str]) -> tuple[Term, ...]:
@@ -78,6 +87,21 @@ def _leaves(
     yield from _leaves(nodes, features, node.rightChild, (*path, Condition(feature, above=threshold)))
 
 
-def fit_boosted_trees(prepared: DataFrame, features: Sequence[str], spec: BoostingSpec) -> tuple[Term, ...]:
-    """Fit an ensemble to the output of :func:`boosting_input` and return its terms."""
-    return ensemble_terms(prepared.sparkSession, grow_ensemble(prepared, spec), features)
+def fit_boosted_trees(
+    prepared: DataFrame, features: Sequence[str], spec: BoostingSpec, n_fits: int = 1
+) -> tuple[Term, ...]:
+    """Fit an ensemble to the output of :func:`boosting_input` and return its terms.
+
+    ``n_fits`` says how many fits run side by side. They fill the cores together, each with fewer and longer tasks.
+    """
+    spark = prepared.sparkSession
+    packed_rows = int(spark.conf.get(*PACKED_ROWS))
+    n_points, total_weight = prepared.agg(F.count("*"), F.sum("_weight")).first()
+    if n_points < packed_rows:
+        return ensemble_terms(spark, grow_ensemble(prepared, spec), features)
+    if spec.n_trees < 1 or spec.max_depth < 0 or not 0 < spec.step_size <= 1:
+        raise InputError(f"Boosting needs a tree, a depth from 0 and a step size above 0 and up to 1, not {spec}.")
+    bins = fit_bins(prepared, features, n_points, total_weight)
+    own_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / (n_fits + 1))
+    n_tasks = max(min(own_cores, n_points // max(packed_rows, 1)), math.ceil(n_points / _MAX_PACKED_ROWS_PER_TASK))
+    return boost(binned_blocks(prepared.coalesce(n_tasks), bins), bins, spec)

@@ -67,7 +67,7 @@ def search_boosting(
     prepared = boosting_input(fitting, features, fitting.count())
 
     def run_trial(boosting: BoostingSpec) -> Trial:
-        model = Model("trial", fit_boosted_trees(prepared, features, boosting))
+        model = Model("trial", fit_boosted_trees(prepared, features, boosting, n_fits=len(grid)))
         best = loss_curve(held_out, model).orderBy("log_loss", "tree_no").first()
         at_limit = best.tree_no == boosting.n_trees
         return Trial(replace(boosting, n_trees=best.tree_no), best.log_loss, best.accuracy, at_limit)

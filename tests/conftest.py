@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tabwright.models import boosting
 from tabwright.session import build_session
 from tests.odd_tables import odd_tables, write_folder
 from tests.support import LARGE_TABLE_SETTINGS, settings
@@ -61,3 +62,11 @@ def as_if_large(spark):
     """Make small tables take the paths that are meant for large ones."""
     with settings(spark, LARGE_TABLE_SETTINGS):
         yield
+
+
+@pytest.fixture
+def packed(spark, monkeypatch):
+    """Boost small tables as large ones, and fail if their rows are still handed to Spark ML."""
+    monkeypatch.setattr(boosting, "grow_ensemble", lambda *_: pytest.fail("The rows were not packed."))
+    with settings(spark, {"spark.tabwright.packedRows": "2"}):
+        yield
