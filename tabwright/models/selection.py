@@ -50,7 +50,7 @@ def out_of_fold_predictions(examples: DataFrame, spec: ModelSpec, n_folds: int =
     dealt = stage_table(assign_folds(examples, "actual", n_folds), "folds")
 
     def score_fold(fold: int) -> DataFrame:
-        (model,) = fit_models(dealt.where(F.col("fold") != fold), [spec])
+        (model,) = fit_models(dealt.where(F.col("fold") != fold), [spec], n_fits=n_folds)
         return predict(dealt.where(F.col("fold") == fold), model)
 
     folds = concurrently(examples.sparkSession, *(partial(score_fold, fold) for fold in range(n_folds)))

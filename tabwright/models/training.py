@@ -32,14 +32,17 @@ def require_both_classes(examples: DataFrame, min_rows: int = 1) -> int:
     return n_positive + n_negative
 
 
-def fit_models(examples: DataFrame, specs: Sequence[ModelSpec]) -> list[Model]:
-    """Fit the declared models side by side on the output of :func:`usable_examples`."""
+def fit_models(examples: DataFrame, specs: Sequence[ModelSpec], n_fits: int = 1) -> list[Model]:
+    """Fit the declared models side by side on the output of :func:`usable_examples`.
+
+    ``n_fits`` says how many such calls share the cluster.
+    """
     n_rows = require_both_classes(examples)
 
     def fit(spec: ModelSpec) -> Model:
         if spec.kind == "boosted_trees":
             prepared = boosting_input(examples, spec.features, n_rows)
-            return Model(spec.name, fit_boosted_trees(prepared, spec.features, spec.boosting))
+            return Model(spec.name, fit_boosted_trees(prepared, spec.features, spec.boosting, n_fits))
         fit_linear = {"logistic": fit_logistic, "ridge": fit_ridge}[spec.kind]
         return Model(spec.name, fit_linear(examples, spec.features).terms)
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tabwright.models.selection import search_boosting
-from tabwright.specs import BoostingSpec
+from tabwright.models.selection import out_of_fold_predictions, search_boosting
+from tabwright.specs import BoostingSpec, ModelSpec
 
 pytestmark = pytest.mark.usefixtures("packed")
 
@@ -17,3 +17,9 @@ def test_search(spark):
     best, worst = search_boosting(corner(spark), ["a", "b"], [BoostingSpec(2, depth) for depth in (1, 2)])
 
     assert (best.boosting, best.accuracy) == (BoostingSpec(2, 2), 1.0) and worst.accuracy < 1
+
+
+def test_cross_validation(spark):
+    scored = out_of_fold_predictions(corner(spark), ModelSpec("m", "boosted_trees", ("a", "b"), BoostingSpec(1, 2)))
+
+    assert scored.where("actual = (score > 0.5)").count() == 900
