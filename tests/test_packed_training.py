@@ -3,6 +3,7 @@
 import pytest
 
 from tabwright.models.selection import out_of_fold_predictions, search_boosting
+from tabwright.plans.retrain import retrain_on_feed
 from tabwright.specs import BoostingSpec, ModelSpec
 
 pytestmark = pytest.mark.usefixtures("packed")
@@ -23,3 +24,9 @@ def test_cross_validation(spark):
     scored = out_of_fold_predictions(corner(spark), ModelSpec("m", "boosted_trees", ("a", "b"), BoostingSpec(1, 2)))
 
     assert scored.where("actual = (score > 0.5)").count() == 900
+
+
+def test_retraining(spark, small_data, tmp_path):
+    inputs = (f"{small_data}/census_{name}.parquet" for name in ("features", "targets", "feed"))
+
+    assert retrain_on_feed(spark, *inputs, str(tmp_path), n_trees=2).first().roc_auc > 0.7
