@@ -1,9 +1,13 @@
 """Every job that boosts a large table does so on packed rows."""
 
+from dataclasses import replace
+
 import pytest
 
+from tabwright import census
 from tabwright.models.selection import out_of_fold_predictions, search_boosting
 from tabwright.plans.retrain import retrain_on_feed
+from tabwright.plans.workflow import Settings, read_verdicts, run_stages, stages_from_lines
 from tabwright.specs import BoostingSpec, ModelSpec
 
 pytestmark = pytest.mark.usefixtures("packed")
@@ -30,3 +34,11 @@ def test_retraining(spark, small_data, tmp_path):
     inputs = (f"{small_data}/census_{name}.parquet" for name in ("features", "targets", "feed"))
 
     assert retrain_on_feed(spark, *inputs, str(tmp_path), n_trees=2).first().roc_auc > 0.7
+
+
+def test_all_stages(spark, small_data, tmp_path):
+    short = Settings(models=(replace(census.GLOBAL, boosting=BoostingSpec(2)),))
+
+    run_stages(spark, stages_from_lines(f"{small_data}/source_lines.parquet", str(tmp_path), short))
+
+    assert read_verdicts(spark, str(tmp_path)).first().roc_auc > 0.7
