@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import quoted
-from tabwright.session import checkpoint
+from tabwright.session import checkpoint, partitions_for
 
 # Session settings and their defaults: the fewest rows of a hot key, and the largest broadcast.
 HOT_KEY_ROWS = ("spark.tabwright.hotKeyRows", "50000")
@@ -42,13 +42,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], n_partitions: int | None = None) -> list[int]:
     """Hashes of the keys that are large in themselves and would also fill half a shuffle partition or more.
 
     The counts are estimated from a sample. They only ever choose a join strategy, never a row of the result.
     """
     settings = rows.sparkSession.conf
-    hot_rows, n_partitions = int(settings.get(*HOT_KEY_ROWS)), int(settings.get("spark.sql.shuffle.partitions"))
+    hot_rows = int(settings.get(*HOT_KEY_ROWS))
+    n_partitions = n_partitions or int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SIGHTINGS_OF_HOT_KEY / hot_rows)
     hashes = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
     large = hashes.rollup("key_hash").count().where(F.col("count") >= hot_rows * fraction)
@@ -67,11 +68,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     hashes = [] if _broadcast_unasked(table) else hot_key_hashes(rows, keys)
     if not hashes:
         return rows.join(table, list(keys), how)
+    hot, others = _join_hot_rows(rows, table, keys, how, hashes)
+    return hot.unionByName(others.join(table, list(keys), how))
+
+
+def lookup_in_parts(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> list[DataFrame]:
+    """The rows of :func:`lookup`, in parts that share no key and can therefore be grouped by key one by one.
+
+    The ordinary join takes as many tasks as its rows need, which counts both sides. Spark would size the tasks by
+    compressed bytes, which says little about the memory of narrow rows. Grouping that part needs no further shuffle.
+    """
+    n_partitions, parts = partitions_for(rows.sparkSession, rows.count() + table.count()), []
+    if hashes := hot_key_hashes(rows, keys, n_partitions):
+        hot, rows = _join_hot_rows(rows, table, keys, how, hashes)
+        parts.append(hot)
+    return [*parts, rows.repartition(n_partitions, *keys).join(table.repartition(n_partitions, *keys), list(keys), how)]
+
+
+def _join_hot_rows(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hashes: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys have these hashes, joined by broadcast, and the other rows as they are."""
     # Equal keys hash equally only if their types agree.
     types = dict(rows.dtypes)
     is_hot = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys)).isin(hashes)
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how)
-    return hot.unionByName(rows.where(~is_hot).join(table, list(keys), how))
+    return rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how), rows.where(~is_hot)
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

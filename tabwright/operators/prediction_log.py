@@ -1,6 +1,7 @@
 """The log of what deployed models said: pairing it with the truth, and checking it for gaps and instability."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tabwright.functions import confusion
 from tabwright.functions.labels import is_positive
 from tabwright.functions.values import all_finite
-from tabwright.operators.joins import attach_summary, lookup
+from tabwright.operators.joins import attach_summary, lookup, lookup_in_parts
 from tabwright.operators.labelling import clean_labels, known_classes
 from tabwright.operators.quantiles import quantiles, rank_values
 from tabwright.operators.running import running_totals
@@ -95,18 +96,21 @@ def score_stability(log: DataFrame, tolerance: float = 2.0) -> DataFrame:
 
 def log_integrity(log: DataFrame, records: DataFrame, model_names: Sequence[str]) -> DataFrame:
     """Per run and expected model: how its rows fall short of one usable prediction for each record of the run."""
-    known = lookup(log, records.select("row_id", F.lit(True).alias("is_known")), ["row_id"], "left")
-    faults = {
-        "n_bad_label": is_positive("predicted").isNull(),
-        "n_bad_score": ~all_finite("score"),
-        "n_unknown": F.isnull("is_known"),
-    }
-    flagged = known.withColumns({"model_no": F.array_position(F.lit(list(model_names)), F.col("model_name")), **faults})
-    models = dict(enumerate(model_names, start=1))
-    per_record = flagged.groupBy("run_id", "row_id").agg(
+    flagged = log.select(
+        "run_id",
+        "row_id",
+        F.array_position(F.lit(list(model_names)), F.col("model_name")).alias("model_no"),
+        is_positive("predicted").isNull().alias("n_bad_label"),
+        (~all_finite("score")).alias("n_bad_score"),
+    )
+    parts = lookup_in_parts(flagged, records.select("row_id", F.lit(True).alias("is_known")), ["row_id"], "left")
+    models, faults = dict(enumerate(model_names, start=1)), ("n_bad_label", "n_bad_score", "n_unknown")
+    counts = [
         *(F.expr(f"count_if(model_no = {no}) as n_logged_{no}") for no in models),
         *(F.expr(f"count_if(model_no = {no} and {fault}) as {fault}_{no}") for no in models for fault in faults),
-    )
+    ]
+    grouped = (part.withColumn("n_unknown", F.isnull("is_known")).groupBy("run_id", "row_id") for part in parts)
+    per_record = reduce(DataFrame.unionByName, (part.agg(*counts) for part in grouped))
     per_model = [
         F.struct(
             F.lit(name).alias("model_name"),
