@@ -6,7 +6,7 @@ import pytest
 
 from tabwright import census
 from tabwright.models.selection import out_of_fold_predictions, search_boosting
-from tabwright.plans.retrain import retrain_on_feed
+from tabwright.plans.retrain import retrain_on_feed, train_on_table
 from tabwright.plans.workflow import Settings, read_verdicts, run_stages, stages_from_lines
 from tabwright.specs import BoostingSpec, ModelSpec
 
@@ -42,3 +42,12 @@ def test_all_stages(spark, small_data, tmp_path):
     run_stages(spark, stages_from_lines(f"{small_data}/source_lines.parquet", str(tmp_path), short))
 
     assert read_verdicts(spark, str(tmp_path)).first().roc_auc > 0.7
+
+
+def test_learned_classes(spark, tmp_path):
+    columns = "row_id", "a", "b", "if(row_id < 720, 'train', 'test') as split", "if(actual, 'yes', 'no') as outcome"
+    corner(spark).selectExpr(*columns).write.parquet(f"{tmp_path}/table")
+
+    verdict = train_on_table(spark, f"{tmp_path}/table", "outcome", f"{tmp_path}/work", n_trees=1).first()
+
+    assert (verdict.tn, verdict.fp, verdict.fn, verdict.tp) == (160, 0, 0, 20)
