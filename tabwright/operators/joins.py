@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.values import quoted
-from tabwright.session import checkpoint, partitions_for
+from tabwright.session import TASK_ROWS, checkpoint, partitions_for
 
 # Session settings and their defaults: the fewest rows of a hot key, and the largest broadcast.
 HOT_KEY_ROWS = ("spark.tabwright.hotKeyRows", "50000")
@@ -42,6 +42,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def paired_by_hash(rows: DataFrame, narrow: DataFrame, key: str, n_narrow: int) -> tuple[DataFrame, DataFrame]:
+    """Prepare both sides of a join without hot keys, so that each task hashes a bounded share of the narrow one.
+
+    Nothing is then sorted or spilled. If one task could hold all ``n_narrow`` rows, the choice is left to Spark.
+    """
+    spark = rows.sparkSession
+    if n_narrow <= int(spark.conf.get(*TASK_ROWS)):
+        return rows, narrow
+    n_partitions = partitions_for(spark, n_narrow)
+    return rows.repartition(n_partitions, key), narrow.repartition(n_partitions, key).hint("shuffle_hash")
+
+
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str], n_partitions: int | None = None) -> list[int]:
     """Hashes of the keys that are large in themselves and would also fill half a shuffle partition or more.
 

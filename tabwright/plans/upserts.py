@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabwright import census
 from tabwright.functions.labels import unwrap_label
+from tabwright.operators.joins import fits_broadcast
 from tabwright.operators.labelling import attach_labels
 from tabwright.operators.versions import keep_latest
 from tabwright.session import concurrently
@@ -31,30 +32,33 @@ def merge_feed(
     ``batch_id`` stays that of the landed record. The stages read the stored tables as they do the landed ones.
     """
     feed = read_table(spark, feed_path, ["row_id", *_MESSAGE_ORDER, *table.names, "income"])
-    features = KeyedTable(spark, f"{store_dir}/features", ["row_id"], _MESSAGE_ORDER)
-    labels = KeyedTable(spark, f"{store_dir}/labels", ["row_id"], _MESSAGE_ORDER)
     no_message = {name: F.lit(None).cast(feed.schema[name].dataType) for name in _MESSAGE_ORDER}
 
-    def start_features() -> None:
-        if not features.exists():
-            columns = ["row_id", "batch_id", *table.names]
-            landed = read_table(spark, features_path, columns).select(*columns)
-            features.put(landed.withColumns({"origin": F.lit("landed"), **no_message}))
+    def landed_features() -> DataFrame:
+        columns = ["row_id", "batch_id", *table.names]
+        landed = read_table(spark, features_path, columns).select(*columns)
+        return landed.withColumns({"origin": F.lit("landed"), **no_message})
 
-    def start_labels() -> None:
-        if not labels.exists():
-            labels.put(read_labels(spark, labels_path).withColumns(no_message))
+    def landed_labels() -> DataFrame:
+        return read_labels(spark, labels_path).withColumns(no_message)
 
-    concurrently(spark, start_features, start_labels)
+    features = KeyedTable(spark, f"{store_dir}/features", ["row_id"], _MESSAGE_ORDER).starting_from(landed_features)
+    labels = KeyedTable(spark, f"{store_dir}/labels", ["row_id"], _MESSAGE_ORDER).starting_from(landed_labels)
     messages = feed.select("row_id", *table.names, unwrap_label("income").alias("income"), *_MESSAGE_ORDER)
     newer = features.newer(keep_latest(messages, ["row_id"], _MESSAGE_ORDER), stored_columns=["origin", "batch_id"])
     origin = F.expr("if(origin in ('landed', 'updated'), 'updated', 'inserted')")
     changes = stage_table(newer.withColumn("origin", origin), "feed-changes")
-    # A merge that changes nothing leaves the files as they are, so that the stages see no reason to run again.
-    if not changes.isEmpty():
-        # The features decide what is new, so they go last: after a stop in between, both tables are written again.
-        labels.put(changes.select("row_id", "income", *_MESSAGE_ORDER))
-        features.put(changes.drop("income"))
+    new_labels, new_features = changes.select("row_id", "income", *_MESSAGE_ORDER), changes.drop("income")
+    # The features decide what is new, so they go last: after a stop in between, both tables are written again.
+    if fits_broadcast(changes.select("row_id")):
+        concurrently(spark, features.start, labels.start)
+        # A merge that changes nothing leaves the files as they are, so that the stages see no reason to run again.
+        if not changes.isEmpty():
+            labels.put(new_labels)
+            features.put(new_features)
+    else:
+        labels.rewrite(new_labels)
+        features.rewrite(new_features)
     records = attach_labels(features.read(), labels.read())
     return records.select("row_id", *table.names, "income", "message_id", "origin")
 

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.operators.joins import paired_by_hash
 from tabwright.plans.retrain import read_scored_rows, retrain_on_feed
 from tabwright.plans.upserts import merge_feed
 from tabwright.plans.workflow import Settings, read_verdicts, run_stages, stages_from_lines, stages_from_tables
@@ -53,5 +54,5 @@ def retrain_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = (path_of(data_dir, table) for table in ("census_features", "census_targets", "census_feed"))
     retrain_on_feed(spark, *inputs, work_dir)
     messages = read_table(spark, f"{work_dir}/store/features").select("row_id", "message_id")
-    scored = read_scored_rows(spark, work_dir).join(messages, "row_id")
-    return scored.selectExpr("row_id", "message_id", "income as label", "split", "score")
+    scored, messages = paired_by_hash(read_scored_rows(spark, work_dir), messages, "row_id", messages.count())
+    return scored.join(messages, "row_id").selectExpr("row_id", "message_id", "income as label", "split", "score")

@@ -1,7 +1,7 @@
 """Upserts into plain Parquet."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +26,15 @@ class KeyedTable:
     It consists of a base and of the changes since. An upsert writes only the changed rows, and a small one
     reads the stored keys in its range without shuffling them. Small changes are folded into each other, and the
     base is rewritten only when they have outgrown it. One job may write at a time.
+
+    Until something is stored, the table reads as its ``initial`` rows, if it has any.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     order: Sequence[str]
+    initial: DataFrame | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
@@ -44,6 +47,15 @@ class KeyedTable:
     def exists(self) -> bool:
         return current_version(self.spark, self.path) is not None
 
+    def starting_from(self, rows: Callable[[], DataFrame]) -> "KeyedTable":
+        """This table with ``initial`` rows, which are asked for only if nothing is stored yet."""
+        return self if self.exists() else replace(self, initial=rows())
+
+    def start(self) -> None:
+        """Store the ``initial`` rows, unless something is stored already."""
+        if self.initial is not None and not self.exists():
+            self._publish_base(self.initial)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._current_rows(lambda stored: stored)
@@ -69,6 +81,7 @@ class KeyedTable:
 
     def put(self, rows: DataFrame) -> None:
         """Store rows that the caller knows to be unique by key and no older than the stored ones."""
+        self.start()
         version = current_version(self.spark, self.path)
         if version is None:
             self._publish_base(rows)
@@ -80,6 +93,10 @@ class KeyedTable:
         else:
             changes.fold(lambda recent: keep_latest(recent, self.keys, self.order))
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Do :meth:`put` by writing a new base. Where the rows are many, this spares every later read a shuffle."""
+        self._publish_base(self._without(self.read(), rows, many=True).unionByName(rows))
+
     def compact(self) -> None:
         """Fold the changes into a new base. What :meth:`read` returns stays the same."""
         self._publish_base(self.read())
@@ -88,6 +105,8 @@ class KeyedTable:
         """The base overlaid with the changes, both passed through ``narrow`` first."""
         version = current_version(self.spark, self.path)
         if version is None:
+            if self.initial is not None:
+                return narrow(self.initial)
             raise MissingInputError(f"Nothing has been stored in {self.path} yet.")
         base = narrow(self.spark.read.parquet(f"{version}/base"))
         stored = Layers(version / "changes")
@@ -95,13 +114,18 @@ class KeyedTable:
         if not layers:
             return base
         changes = narrow(self.spark.read.schema(base.schema).parquet(*layers))
+        tiny = stored.size <= _TINY_SHARE * broadcast_limit(self.spark)
+        untouched = self._without(base, changes, many=not (tiny or fits_broadcast(changes.select(*self.keys))))
+        return untouched.unionByName(changes if len(layers) == 1 else keep_latest(changes, self.keys, self.order))
+
+    def _without(self, base: DataFrame, changes: DataFrame, many: bool) -> DataFrame:
+        """The rows of ``base`` whose keys are not among those of the changes."""
         changed = changes.select(*self.keys)
-        if stored.size > _TINY_SHARE * broadcast_limit(self.spark) and not fits_broadcast(changed):
+        if many:
             # Spark guesses the size of the keys from their share of the compressed files. Left to itself, it
             # would gather millions of them on the driver for a broadcast, anew for every pass over the table.
             changed = changed.repartition(partitions_for(self.spark, changed.count()), *self.keys).hint("shuffle_hash")
-        untouched = base.join(changed, list(self.keys), "left_anti").select(*base.columns)
-        return untouched.unionByName(changes if len(layers) == 1 else keep_latest(changes, self.keys, self.order))
+        return base.join(changed, list(self.keys), "left_anti").select(*base.columns)
 
     def _publish_base(self, rows: DataFrame) -> None:
         with new_version(self.spark, self.path) as version:
