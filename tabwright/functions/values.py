@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField
 
 # The source writes this in place of an answer that it does not know.
 UNKNOWN_MARKER = "?"
@@ -55,6 +56,21 @@ def record_digest(columns: Sequence[str]) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*(F.col(name).alias(str(no)) for no, name in enumerate(columns)))), 256))
 
 
+def joined_digest(fields: Iterable[StructField]) -> Column:
+    """A cheaper SHA-256 of some columns than :func:`record_digest`, which the saved state of streams goes by.
+
+    The two bytes that part the values and mark a null occur in no UTF-8 text, so nothing needs escaping.
+    """
+
+    def text(field: StructField) -> Column:
+        value = F.col(quoted(field.name))
+        if not isinstance(field.dataType, NumericType | StringType):
+            return F.to_json(F.struct(value.alias("value")))
+        return F.coalesce(value.cast("string"), F.expr("string(x'FE')"))
+
+    return F.unhex(F.sha2(F.call_function("concat_ws", F.expr("string(x'FF')"), *map(text, fields)), 256))
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 

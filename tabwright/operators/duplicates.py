@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.values import record_digest
-from tabwright.operators.joins import lookup
+from tabwright.functions.values import joined_digest
+from tabwright.operators.joins import lookup, paired_by_hash
 from tabwright.operators.labelling import attach_labels, clean_labels
 from tabwright.session import checkpoint
 from tabwright.sources.tables import stage_table
@@ -42,7 +42,7 @@ def drop_redeliveries(stream: DataFrame, key: str) -> DataFrame:
 
 def digested(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``columns`` by their ``digest``."""
-    return rows.withColumn("digest", record_digest(columns)).drop(*columns)
+    return rows.withColumn("digest", joined_digest(rows.select(*columns).schema)).drop(*columns)
 
 
 def count_duplicates(
@@ -56,7 +56,8 @@ def count_duplicates(
 
     Further ``measures`` can aggregate each distinct record's ``count`` and first ``row_id``.
     """
-    records = attach_labels(digested(features, columns), labels).groupBy("digest", "income", *by)
+    sides = paired_by_hash(digested(features, columns), labels, "row_id", labels.count())
+    records = attach_labels(*sides).groupBy("digest", "income", *by)
     copies = records.agg(F.count("*").alias("count"), F.min("row_id").alias("row_id"))
     return copies.groupBy(*by).agg(
         F.expr("coalesce(sum(count - 1), 0) as duplicates"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tabwright import census
 from tabwright.functions.values import markers_to_null
 from tabwright.operators.duplicates import first_copies
+from tabwright.operators.joins import paired_by_hash
 from tabwright.operators.labelling import attach_labels, clean_labels
 from tabwright.operators.splitting import SEED, TEST_SHARE, assign_split
 from tabwright.session import concurrently
@@ -85,6 +86,7 @@ def clean(
         survivors.select(F.zeroifnull(F.sum("n_copies")), F.count("*"), F.count_if(usable)).first,
     )
     decisions = assigned.unionByName(survivors.where(~usable).drop("n_copies"), allowMissingColumns=True)
+    records, decisions = paired_by_hash(records, decisions, "row_id", n_clean)
     with new_version(spark, output_dir) as version:
         features, labels = concurrently(
             spark,
