@@ -8,7 +8,7 @@ from tabwright.errors import InputError
 from tabwright.session import concurrently
 from tabwright.sources.lines import labels_and_quarantine, landed_features, parse_lines
 from tabwright.sources.locations import new_version
-from tabwright.sources.positional import number_in_file_order, read_text_lines
+from tabwright.sources.positional import number_parquet_rows, read_text_lines
 from tabwright.sources.tables import read_labels, read_table, stage_table, write_table, write_tables
 from tabwright.specs import TableSpec
 
@@ -50,10 +50,10 @@ def ingest_unkeyed_tables(spark: SparkSession, features_path: str, labels_path:
     n_records, n_labels = concurrently(spark, features.count, labels.count)
     if n_records != n_labels:
         raise InputError(f"The tables cannot be matched by position: {n_records} records but {n_labels} labels.")
-    numbered = number_in_file_order(features, "row_id")
+    numbered = number_parquet_rows(features, "row_id")
     tables = {
         "features": numbered.toDF(*(name.replace("-", "_") for name in numbered.columns)),
-        "labels": number_in_file_order(labels, "row_id").drop("batch_id").toDF("row_id", "income"),
+        "labels": number_parquet_rows(labels, "row_id").drop("batch_id").toDF("row_id", "income"),
     }
     with new_version(spark, output_dir) as version:
         write_tables(tables, version)

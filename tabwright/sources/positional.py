@@ -17,19 +17,28 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     Spark has no row order, so this must happen before any shuffle. Each block of a file counts its own rows
     and starts where the earlier blocks end; the numbers do not depend on how the files are divided into tasks.
     """
-    block = ["_file", "_block"]
     placed = scan.selectExpr(
         "*",
         "_metadata.file_path as _file",
         "_metadata.file_block_start as _block",
         "monotonically_increasing_id() as _no",
     )
-    rows = stage_table(placed, "numbering")
+    return _numbered(stage_table(placed, "numbering"), ["_file", "_block"], name, scan.columns)
+
+
+def number_parquet_rows(scan: DataFrame, name: str) -> DataFrame:
+    """The same for Parquet, which knows the position of each row in its file, so that no copy needs staging."""
+    placed = scan.selectExpr("*", "_metadata.file_path as _file", "_metadata.row_index as _no")
+    return _numbered(placed, ["_file"], name, scan.columns)
+
+
+def _numbered(rows: DataFrame, block: list[str], name: str, columns: list[str]) -> DataFrame:
+    """Turn ``_no``, which counts up within each block, into a number that counts through all blocks."""
     blocks = rows.groupBy(*block).agg(F.count("*").alias("n"), F.min("_no").alias("first_no"))
     in_order = running_totals(blocks.withColumn("rank", _with_padded_numbers("_file")), [], ["rank", *block], ["n"])
     offsets = in_order.select(*block, F.expr("n_before - first_no as _offset"))
     return attach_summary(rows, offsets, block).select(
-        F.expr("_no + _offset").alias(name), F.xxhash64("_file").alias("batch_id"), *scan.columns
+        F.expr("_no + _offset").alias(name), F.xxhash64("_file").alias("batch_id"), *columns
     )
 
 
