@@ -21,7 +21,7 @@ _SAMPLE_SEED = 444206279
 
 # A histogram of this many cells, and the arrays of a block of this many rows, stay in the processor's cache.
 _MAX_CELLS = 16384
-_ROWS_PER_BLOCK = 100_000
+_ROWS_PER_BLOCK = 40_000
 
 
 class Block(NamedTuple):
@@ -65,18 +65,19 @@ class Bins:
             unit = 1
             for name, n_bins in reversed(pack.items()):
                 if name in features:
-                    numbers[name] = own // unit - own // (unit * n_bins) * n_bins
+                    upper = own // unit if unit > 1 else own
+                    numbers[name] = upper if name == next(iter(pack)) else upper - upper // n_bins * n_bins
                 unit *= n_bins
         return numbers
 
     def empty_cells(self, *shape: int) -> list[np.ndarray]:
-        """For each pack, zeros of this shape with a last axis for its codes."""
-        return [np.zeros((*shape, math.prod(pack.values()))) for pack in self.packs]
+        """For each pack, complex zeros of this shape with a last axis for its codes."""
+        return [np.zeros((*shape, math.prod(pack.values())), complex) for pack in self.packs]
 
     def histograms(self, cells: Sequence[np.ndarray]) -> np.ndarray:
         """Turn sums per pack and code into one array whose last two axes are the feature and the bin."""
         shape, features = cells[0].shape[:-1], list(self.thresholds)
-        sums = np.zeros((*shape, len(features), MAX_BINS))
+        sums = np.zeros((*shape, len(features), MAX_BINS), cells[0].dtype)
         for pack, flat in zip(self.packs, cells, strict=True):
             grid, axes = flat.reshape(*shape, *pack.values()), range(len(shape), len(shape) + len(pack))
             for axis, (name, n_bins) in zip(axes, pack.items(), strict=True):

@@ -4,9 +4,9 @@ Each level of a tree is one Spark aggregation over all points: the weight and th
 and bin. Only these histograms reach the driver, and a point takes about twenty bytes of the executors' cache.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
-from operator import add
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, groupby, pairwise
+from operator import add, attrgetter
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -23,6 +23,7 @@ Path = tuple[Condition, ...]
 _MAX_PENDING_TERMS = 40
 _REWRITES_PER_CHECKPOINT = 20
 _NODES_PER_PASS = 32
+_MAX_LEAF_COMBINATIONS = 4096
 _MAX_TASKS_SUMMED_BY_DRIVER = 64
 
 # Gains below the first are rounding noise, and gains within the second share of each other are a tie.
@@ -30,6 +31,45 @@ _MIN_GAIN = 1e-18
 _TIE = 1e-10
 
 
+class TreeSums:
+    """What some whole trees add to a margin. A point's leaves in several of them are the digits of one look-up."""
+
+    def __init__(self, bins: Bins, terms: Sequence[Term]):
+        self.bins = bins
+        self.features = {condition.feature for term in terms for condition in term.conditions}
+        self.tables: list[tuple[list[list[Path]], np.ndarray]] = []
+        for _, tree in groupby(terms, attrgetter("tree_no")):
+            paths, weights = zip(*((term.conditions, term.weight) for term in tree), strict=True)
+            roomy = self.tables and len(self.tables[-1][1]) * len(paths) <= _MAX_LEAF_COMBINATIONS
+            trees, sums = self.tables.pop() if roomy else ([], np.zeros(1))
+            self.tables.append(([*trees, list(paths)], np.add.outer(sums, weights).ravel()))
+
+    def margins(self, block: Block) -> np.ndarray:
+        """The margins of the block with the trees added."""
+        numbers = self.bins.unpack(block.codes, self.features)
+        margins = np.full(len(block.weights), block.margins)
+        for trees, sums in self.tables:
+            places = np.zeros(len(margins), np.min_scalar_type(len(sums)))
+            for paths in trees:
+                places *= len(paths)
+                places += _leaf_numbers(paths, numbers)
+            margins += sums.take(places, mode="clip")
+        return margins
+
+
+def _leaf_numbers(paths: Sequence[Path], numbers: Mapping[str, np.ndarray], depth: int = 0) -> np.ndarray | int:
+    """Which of the leaves below a node each point would reach from there, counted from the left."""
+    if len(paths) == 1:
+        return 0
+    turn = paths[0][depth]
+    goes_right = (numbers[turn.feature] > turn.up_to).view(np.uint8)
+    if len(paths) == 2:
+        return goes_right
+    n_left = sum(path[depth] == turn for path in paths)
+    left, right = (_leaf_numbers(side, numbers, depth + 1) for side in (paths[:n_left], paths[n_left:]))
+    return left + goes_right * (np.add(right, n_left, dtype=np.min_scalar_type(len(paths))) - left)
+
+
 def boost(blocks: RDD, bins: Bins, spec: BoostingSpec) -> tuple[Term, ...]:
     """Fit an ensemble to the output of :func:`binned_blocks` and return one term per leaf."""
     terms, pending, n_rewrites = [], [], 0
@@ -56,18 +96,15 @@ def boost(blocks: RDD, bins: Bins, spec: BoostingSpec) -> tuple[Term, ...]:
 
 def _advanced(blocks: RDD, bins: Bins, terms: Sequence[Term]) -> RDD:
     """The blocks with the terms added to their margins."""
+    trees = TreeSums(bins, terms)
 
     def advance(fields: tuple) -> tuple:
         block = Block(*fields)
-        return block.codes, block.weights, _margins(block, bins, terms)
+        return block.codes, block.weights, trees.margins(block)
 
     return blocks.map(advance)
 
 
-def _margins(block: Block, bins: Bins, terms: Sequence[Term]) -> np.ndarray:
-    return block.margins + _batch(block, bins, [term.conditions for term in terms]).margin(terms)
-
-
 def _batch(block: Block, bins: Bins, paths: Sequence[Path]) -> FeatureBatch:
     tested = {condition.feature for path in paths for condition in path}
     return FeatureBatch(bins.unpack(block.codes, tested), len(block.weights))
@@ -118,19 +155,22 @@ def _grow_tree(blocks: RDD, bins: Bins, pending: Sequence[Term], max_depth: int)
 
 def _histograms(blocks: RDD, bins: Bins, pending: Sequence[Term], nodes: Sequence[Path]) -> np.ndarray:
     """Per node, the weights and the weighted residuals by feature and bin. The margins lack the ``pending`` terms."""
+    trees = TreeSums(bins, pending)
 
     def partial_sums(partition: Iterator[tuple]) -> Iterator[np.ndarray]:
-        cells = bins.empty_cells(len(nodes), 2)
+        cells = bins.empty_cells(len(nodes))
         for block in map(Block._make, partition):
             members, spans = _members(block, bins, nodes)
-            weights = np.abs(members.weights).astype(float)
-            residuals = _weighted_residuals(members.weights, _margins(members, bins, pending))
+            # As the parts of a complex number, weight and residual reach their cell in one addition.
+            pairs = np.empty(len(members.weights), complex)
+            pairs.real = np.abs(members.weights)
+            pairs.imag = _weighted_residuals(members.weights, trees.margins(members))
             for sums, codes in zip(cells, members.codes, strict=True):
                 places = codes.astype(np.intp)
                 for no, span in enumerate(spans):
-                    np.add.at(sums[no, 0], places[span], weights[span])
-                    np.add.at(sums[no, 1], places[span], residuals[span])
-        yield bins.histograms(cells)
+                    np.add.at(sums[no], places[span], pairs[span])
+        histograms = bins.histograms(cells)
+        yield np.stack([histograms.real, histograms.imag], axis=1)
 
     sums = blocks.mapPartitions(partial_sums)
     return sums.reduce(add) if sums.getNumPartitions() <= _MAX_TASKS_SUMMED_BY_DRIVER else sums.treeReduce(add)
